@@ -1,0 +1,43 @@
+"""The edges of the token graph: ``source, target, weight``, each edge in both directions."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lexitally.functions.tokens import SIGN_FREE, TokenRules, is_word
+from lexitally.operators.corpus.stripes import neighbor_counts
+from lexitally.plans.joins import lookup
+from lexitally.plans.scratch import materialize, summarize
+
+
+def token_links(lines: DataFrame, rules: TokenRules = SIGN_FREE) -> DataFrame:
+    """The entries of all stripes, as edges."""
+    return neighbor_counts(lines, rules).where(F.col("cnt") > 0).toDF("source", "target", "weight")
+
+
+def word_links(lines: DataFrame, rules: TokenRules = SIGN_FREE) -> DataFrame:
+    """The edges between two different words. Numbers take a position but are not linked."""
+    source, target = F.col("source"), F.col("target")
+    return token_links(lines, rules).where(is_word(source) & is_word(target) & (source != target))
+
+
+def with_both_ends(links: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add ``source_total`` and ``target_total`` from a table of two columns: vertex and its total."""
+    with_source = lookup(links, totals.toDF("source", "source_total"), ["source"], "source_total")
+    return lookup(materialize(with_source), totals.toDF("target", "target_total"), ["target"], "target_total")
+
+
+def numbering(tokens: DataFrame) -> Callable[[str], Column]:
+    """A hash that gives each ``token`` of a vocabulary its own 64-bit number, checked for collisions.
+
+    Iterations are much cheaper on numbers than on text, and a hash numbers the edges without a join.
+    """
+    for seed in count():
+        clashes = F.count("*") - F.count_distinct(F.xxhash64(F.lit(seed), "token"))
+        if not summarize(tokens, clashes=clashes)["clashes"]:
+            break
+    return lambda column: F.xxhash64(F.lit(seed), column)
