@@ -1,0 +1,197 @@
+"""The command line. It exits with 2 on wrong arguments and with 1 on a failed run."""
+
+from __future__ import annotations
+
+import inspect
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
+
+from lexitally.functions.tokens import SIGN_COUNTED, SIGN_FREE, TokenRules
+from lexitally.functions.values import DEFAULT_AGE
+from lexitally.jobs import cumulative, merges, passengers, text_files
+from lexitally.jobs.edit_upserts import EditedCorpus
+from lexitally.jobs.shard_upserts import ShardCounts
+from lexitally.operators.corpus.report import STANDARD_REPORT, ReportSpec
+from lexitally.plans.scratch import scratch_scope
+from lexitally.queries import all_queries
+from lexitally.session import open_session
+from lexitally.sources.feeds import watch_table, watch_text_tree
+from lexitally.sources.filesystem import require_new
+from lexitally.sources.shards import ShardList, count_shard_files, scan_shards
+from lexitally.sources.tables import read_corpus, read_table, table_path
+from lexitally.streaming.counts import StripeStream, TokenCountStream
+from lexitally.streaming.daily import DailyTopWordStream
+from lexitally.streaming.edits import EditedWordCountStream
+from lexitally.streaming.milestones import MilestoneStream
+from lexitally.streaming.passengers import PassengerStatisticsStream
+from lexitally.streaming.report import ReportStream
+
+Command = Callable[[SparkSession, Namespace], object]
+
+# The commands that take just input paths and an output folder.
+_PATH_JOBS = {
+    "token-counts": text_files.token_count_job,
+    "pair-counts": text_files.adjacent_pair_count_job,
+    "stripes": text_files.stripes_job,
+    "line-count": text_files.line_count_job,
+    "token-totals": text_files.token_totals_job,
+    "load-passengers": passengers.load_passenger_csv_job,
+    "merge-counts": merges.merge_count_files_job,
+    "merge-stripes": merges.merge_stripes_job,
+}
+
+# The streams on a table of the data folder, each with that table.
+_TABLE_STREAMS = {
+    "report": (ReportStream, "line_feed"),
+    "stripes": (StripeStream, "line_feed"),
+    "daily-top-words": (DailyTopWordStream, "line_feed"),
+    "milestones": (MilestoneStream, "line_feed"),
+    "edited-word-counts": (EditedWordCountStream, "line_edits"),
+    "passenger-statistics": (PassengerStatisticsStream, "passengers"),
+}
+
+_ARGUMENTS = {
+    "inputs": {"help": "comma list of files, folders or globs"},
+    "output": {"help": "folder to write"},
+    "root": {"help": "folder tree of text files"},
+    "shards": {"help": "ordered comma list of folders in the root", "type": lambda names: names.split(",")},
+    "data_dir": {"help": "folder of Parquet tables"},
+    "folder": {"help": "folder that holds the job's state; reuse it to continue"},
+    "--interval": {"help": "keep running and look for input this often, such as '1 minute'"},
+    "--target": {"help": "count that the exact tasks look for", "type": int, "default": STANDARD_REPORT.target},
+    "--k": {"help": "length of the top lists", "type": int, "default": STANDARD_REPORT.k},
+    "--window": {"help": "how many tokens ahead a pair reaches", "type": int, "default": STANDARD_REPORT.window},
+    "--default-age": {"help": "age assumed where it is missing", "type": float, "default": DEFAULT_AGE},
+}
+_REPORT_OPTIONS = ("--target", "--k", "--window")
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, and return the exit status."""
+    options = build_parser().parse_args(arguments)
+    try:
+        with scratch_scope():
+            options.run(open_session(f"lexitally {options.command}"), options)
+    except (PySparkException, OSError, ValueError) as error:
+        print(f"lexitally {options.command}: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
+    parser = ArgumentParser(prog="lexitally", description="Word frequency, co-occurrence and passenger statistics.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(name: str, run: Command, *arguments: str, about: Callable | None = None) -> ArgumentParser:
+        summary = inspect.getdoc(about or run).splitlines()[0].replace("``", "")
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+        return command
+
+    add("report", _report, "inputs", "output", *_REPORT_OPTIONS)
+    add("report-globs", _report_from_globs, "inputs", "output", *_REPORT_OPTIONS)
+    add("cumulative", _cumulative, "root", "shards", "output", *_REPORT_OPTIONS)
+    add("passengers", _passengers, "inputs", "--default-age")
+    for name, job in _PATH_JOBS.items():
+        add(name, _path_job, "inputs", "output", about=job)
+    add("load-tree", _load_tree, "root", "output")
+    add("validate-passengers", _validate_passengers, "data_dir", "output")
+    add("add-shards", _add_shards, "root", "shards", "folder")
+    add("apply-edits", _apply_edits, "data_dir", "folder")
+    add("watch-tokens", _watch_tokens, "root", "folder", "--interval")
+    stream = add("stream", _stream, "data_dir", "folder", "--interval")
+    stream.add_argument("--job", required=True, choices=_TABLE_STREAMS)
+    query = add("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("data_dir", **_ARGUMENTS["data_dir"])
+    query.add_argument("output", nargs="?", help="Parquet folder to write; without it, rows are shown")
+    return parser
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Write the four-task frequency report of folder trees."""
+    text_files.frequency_report_job(spark, options.inputs, options.output, _spec(options))
+
+
+def _report_from_globs(spark: SparkSession, options: Namespace) -> None:
+    """Write the report of the files that globs name, not counting a number's sign in its length."""
+    text_files.frequency_report_from_globs_job(spark, options.inputs, options.output, _spec(options, SIGN_FREE))
+
+
+def _cumulative(spark: SparkSession, options: Namespace) -> None:
+    """Write the report of every prefix of a shard list, and summary.tsv. A rerun replaces them."""
+    shards = ShardList.of(options.shards)
+    reports = cumulative.cumulative_reports_job(spark, options.root, shards, options.output, _spec(options))
+    file_counts = count_shard_files(spark, options.root, shards.names)
+    cumulative.cumulative_summary_job(reports, file_counts, shards, f"{options.output}/summary.tsv")
+
+
+def _passengers(spark: SparkSession, options: Namespace) -> None:
+    """Show the imputed median age, the older passengers and the average fare by survival of CSV files."""
+    passengers.passenger_analysis_job(spark, options.inputs, options.default_age)
+
+
+def _path_job(spark: SparkSession, options: Namespace) -> None:
+    _PATH_JOBS[options.command](spark, options.inputs, options.output)
+
+
+def _load_tree(spark: SparkSession, options: Namespace) -> None:
+    """Load a folder tree into a Parquet table of numbered lines."""
+    text_files.load_text_tree_job(spark, options.root, options.output)
+
+
+def _validate_passengers(spark: SparkSession, options: Namespace) -> None:
+    """Sort the manifest_lines table into typed passengers and a quarantine."""
+    passengers.validate_passenger_csv_job(read_table(spark, options.data_dir, "manifest_lines"), options.output)
+
+
+def _add_shards(spark: SparkSession, options: Namespace) -> None:
+    """Add those shards of the list to a stored count table that it does not have yet."""
+    table = ShardCounts(spark, options.folder)
+    pending = table.pending(ShardList.of(options.shards))
+    table.add(scan_shards(spark, options.root, pending.names), pending)
+    print(f"ADDED_SHARDS={','.join(pending.names)}")
+
+
+def _apply_edits(spark: SparkSession, options: Namespace) -> None:
+    """Apply the line_edits table to a stored copy of corpus_lines and its counts."""
+    corpus = EditedCorpus(spark, options.folder)
+    corpus.load(read_corpus(spark, options.data_dir))
+    print(f"CHANGED_TERMS={corpus.apply(read_table(spark, options.data_dir, 'line_edits')).count()}")
+
+
+def _watch_tokens(spark: SparkSession, options: Namespace) -> None:
+    """Keep token counts current while text files arrive in a folder tree."""
+    job = TokenCountStream(spark, options.folder)
+    job.start(watch_text_tree(spark, options.root), options.interval).awaitTermination()
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a result current while files arrive in a table of the data folder."""
+    job_type, table = _TABLE_STREAMS[options.job]
+    job = job_type(spark, options.folder)
+    if isinstance(job, EditedWordCountStream):
+        job.load(read_corpus(spark, options.data_dir))
+    source = watch_table(spark, table_path(options.data_dir, table), table)
+    job.start(source, options.interval).awaitTermination()
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables."""
+    query = all_queries()[options.name]
+    if options.output:
+        require_new(spark, options.output)
+        query(spark, options.data_dir).write.parquet(options.output)
+    else:
+        query(spark, options.data_dir).show(truncate=60)
+
+
+def _spec(options: Namespace, rules: TokenRules = SIGN_COUNTED) -> ReportSpec:
+    return ReportSpec(options.target, options.k, options.window, rules)

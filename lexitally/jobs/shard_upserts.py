@@ -38,18 +38,22 @@ class ShardCounts:
         self._window = window
         self._rules = rules
 
-    def add(self, lines: DataFrame, delivery: ShardList) -> ShardList:
-        """Add the lines of the delivered shards that are not applied yet, and return those shards."""
+    def pending(self, delivery: ShardList) -> ShardList:
+        """The shards of a delivery that are not applied yet."""
         offered = delivery.to_table(self._spark).select("shard")
         known = self._store.read(_APPLIED, matching=offered).take(len(delivery.names))
-        fresh = delivery.without({row.shard for row in known})
-        if fresh.names:
-            occurrences = report_terms(fresh.with_step(lines), self._window, self._rules, ["step"]).withColumns(
-                {"cnt": F.lit(1), "first_step": F.col("step"), "last_step": F.col("step")}
-            )
-            changes = {_TOTALS: _merge_totals(occurrences), _APPLIED: fresh.to_table(self._spark)}
-            self._store.commit(self._store.version + 1, changes)
-        return fresh
+        return delivery.without({row.shard for row in known})
+
+    def add(self, lines: DataFrame, delivery: ShardList) -> None:
+        """Add the lines of the delivery's pending shards. The lines need a ``shard`` column."""
+        pending = self.pending(delivery)
+        if not pending.names:
+            return
+        occurrences = report_terms(pending.with_step(lines), self._window, self._rules, ["step"])
+        totals = occurrences.groupBy("term").agg(
+            F.count("*").alias("cnt"), F.min("step").alias("first_step"), F.max("step").alias("last_step")
+        )
+        self._store.commit(self._store.version + 1, {_TOTALS: totals, _APPLIED: pending.to_table(self._spark)})
 
     def counts(self) -> DataFrame:
         """``tag, term, cnt``, with the ``first_step`` and ``last_step`` whose shard has the term."""

@@ -64,7 +64,8 @@ def heavy_word_pairs(
             F.count("*").alias("pairs"),
         )
     )
-    merged = partial.agg(
+    # Grouped by a constant, so that a corpus without pairs gives no row instead of an unusable sketch.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("pairs").alias("total_pairs"),
     )

@@ -4,3 +4,26 @@ A query binds operators or a job to the tables in ``lexitally.sources.tables``.
 scratch space; call the job itself to choose where. The ``*_SQL`` constant beside a query states the same
 result for DuckDB, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by its function name."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{listed.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_query = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+            if is_query and function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
+    return dict(sorted(found.items()))

@@ -18,7 +18,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             path = table_path(data_dir, name)
             files = f"{path}/*.parquet" if Path(path).is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
