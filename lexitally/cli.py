@@ -7,6 +7,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,7 @@ from lexitally.jobs.shard_upserts import ShardCounts
 from lexitally.operators.corpus.report import STANDARD_REPORT, ReportSpec
 from lexitally.plans.scratch import scratch_scope
 from lexitally.queries import all_queries
-from lexitally.session import open_session
+from lexitally.session import recommended_settings, using_settings
 from lexitally.sources.feeds import watch_table, watch_text_tree
 from lexitally.sources.filesystem import require_new
 from lexitally.sources.shards import ShardList, count_shard_files, scan_shards
@@ -73,10 +74,11 @@ _REPORT_OPTIONS = ("--target", "--k", "--window")
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = build_parser().parse_args(arguments)
+    spark = SparkSession.builder.appName(f"lexitally {options.command}").getOrCreate()
     try:
-        with scratch_scope():
-            options.run(open_session(f"lexitally {options.command}"), options)
-    except (PySparkException, OSError, ValueError) as error:
+        with using_settings(spark, recommended_settings(spark)), scratch_scope():
+            options.run(spark, options)
+    except (PySparkException, Py4JJavaError, OSError, ValueError) as error:
         print(f"lexitally {options.command}: {error}", file=sys.stderr)
         return 1
     return 0

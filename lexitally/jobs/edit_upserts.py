@@ -32,7 +32,8 @@ class EditedCorpus:
     def __init__(self, spark: SparkSession, path: str, counter: Counter = tagged_counts) -> None:
         no_counts = counter(spark.range(0).select(F.lit("").alias("line")))
         self._counter = counter
-        self._term = no_counts.drop("cnt").columns
+        # The term itself comes before its tag, because joins sort fastest on a first key that varies.
+        self._term = no_counts.drop("cnt").columns[::-1]
         self._counts = StoredTable("counts", no_counts.schema.toNullable().toDDL(), net_counts)
         self._store = Store(spark, path, [_LINES, self._counts])
 
@@ -54,7 +55,7 @@ class EditedCorpus:
 
         old_cnt = F.coalesce("old_cnt", F.lit(0))
         return changes.join(before.withColumnRenamed("cnt", "old_cnt"), self._term, "left").select(
-            *self._term, old_cnt.alias("old_cnt"), (old_cnt + F.col("cnt")).alias("new_cnt")
+            *changes.drop("cnt").columns, old_cnt.alias("old_cnt"), (old_cnt + F.col("cnt")).alias("new_cnt")
         )
 
     def lines(self) -> DataFrame:

@@ -79,13 +79,10 @@ def _tf_idf(counts: DataFrame, files: int) -> DataFrame:
     """``file_id, word, weight``. A word of just one file says nothing about what files share, and has none."""
     spread_of_words = counts.groupBy("word").agg(F.count("*").alias("files")).where(F.col("files") > 1)
     weight = F.log1p("cnt") * F.ln((files + 1) / F.col("files"))
-    raw = materialize(
-        lookup(counts, materialize(spread_of_words), ["word"], "files").select(
-            "file_id", "word", weight.alias("weight")
-        )
-    )
-    lengths = raw.groupBy("file_id").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    return lookup(raw, lengths, ["file_id"], "length").select(
+    raw = lookup(counts, materialize(spread_of_words), ["word"], "files").withColumn("weight", weight)
+    length = F.sqrt(F.sum(F.pow("weight", 2)))
+    lengths = materialize(raw.groupBy("file_id").agg(length.alias("length"), F.count("*").alias("words")))
+    return lookup(raw, lengths, ["file_id"], "words").select(
         "file_id", "word", (F.col("weight") / F.col("length")).alias("weight")
     )
 

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
-from lexitally.operators.corpus.counts import word_counts
-from lexitally.operators.graph.links import token_links, with_both_ends
-from lexitally.plans.joins import keep_keys
+from lexitally.operators.graph.token_graph import TokenGraph, with_both_ends
 from lexitally.plans.scratch import materialize
 from lexitally.plans.sparse import SparseMatrix
 from lexitally.plans.tall import axes, gram, transform, uniform_draw
@@ -32,23 +30,12 @@ def word_vectors(
 
     Stacked as rows, the vectors have orthonormal columns; so there are no more dimensions than words.
     """
-    counts = word_counts(lines, rules, name="id")
-    vocabulary = materialize(counts.where(F.col("cnt") >= min_count).select("id"))
-    association = positive_pmi(token_links(lines, rules), vocabulary)
-    basis = leading_subspace(materialize(association), vocabulary, dimensions, tolerance)
+    graph = TokenGraph(lines, rules)
+    vocabulary = materialize(graph.words(min_count))
+    edges = with_both_ends(graph.edges(), vocabulary.select("id", "cnt")).select("source", "target", "weight")
+    basis = leading_subspace(_positive_pmi(materialize(edges)), vocabulary.select("id"), dimensions, tolerance)
     vector = F.array(*basis.columns[1:]).cast("array<double>")
-    return basis.select(F.col("id").alias("word"), vector.alias("vector"))
-
-
-def positive_pmi(links: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The links within a vocabulary, weighted by their pointwise mutual information where it is positive."""
-    for end in ("source", "target"):
-        links = keep_keys(links, vocabulary.toDF(end))
-    links = materialize(links)
-    totals = materialize(links.groupBy("source").agg(F.sum("weight").cast("double").alias("total")))
-    lift = F.col("weight") * totals.agg(F.sum("total")).scalar() / (F.col("source_total") * F.col("target_total"))
-    scored = with_both_ends(links, totals).select("source", "target", F.ln(lift).alias("weight"))
-    return scored.where(F.col("weight") > 0)
+    return vocabulary.join(basis, "id").select("word", vector.alias("vector"))
 
 
 def leading_subspace(entries: DataFrame, ids: DataFrame, dimensions: int, tolerance: float) -> DataFrame:
@@ -75,6 +62,15 @@ def leading_subspace(entries: DataFrame, ids: DataFrame, dimensions: int, tolera
     return _complete_basis(ids.join(block, "id", "left").fillna(0.0), min(width, dimensions), dimensions)
 
 
+def _positive_pmi(edges: DataFrame) -> DataFrame:
+    """The edges weighted by their pointwise mutual information, where it is positive."""
+    totals = materialize(edges.groupBy("source").agg(F.sum("weight").cast("double").alias("total")))
+    observed = F.col("weight") * totals.agg(F.sum("total")).scalar()
+    pmi = F.ln(observed / (F.col("source_total") * F.col("target_total")))
+    scored = with_both_ends(edges, totals).select("source", "target", pmi.alias("weight"))
+    return materialize(scored.where(F.col("weight") > 0))
+
+
 def _complete_basis(block: DataFrame, found: int, dimensions: int) -> DataFrame:
     """Keep ``found`` directions, and add random orthonormal ones if the matrix has too low a rank."""
     basis = block.select("id", *axes(found))

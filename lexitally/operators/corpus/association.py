@@ -21,7 +21,7 @@ YEAR_PATTERN = r"(?:1[0-9]|20)[0-9]{2}\.?"
 def next_token_probabilities(lines: DataFrame, rules: TokenRules = SIGN_FREE) -> DataFrame:
     """For each adjacent pair, the ``probability`` that the second token follows the first."""
     counts = materialize(count_by(adjacent_pairs(lines, rules), "first_token", "second_token"))
-    return _with_total(counts, "first_token", "followed").select(
+    return _with_total(counts, "first_token", "followed", counts).select(
         "first_token", "second_token", "cnt", (F.col("cnt") / F.col("followed")).alias("probability")
     )
 
@@ -39,7 +39,7 @@ def collocation_scores(
     )
     scored = counts.where(F.col("cnt") >= min_count)
     scored = _with_total(scored, "first_word", "as_first", counts)
-    scored = _with_total(materialize(scored), "second_word", "as_second", counts)
+    scored = _with_total(scored, "second_word", "as_second", counts)
     cnt, as_first, as_second = map(F.col, ("cnt", "as_first", "as_second"))
     all_pairs = counts.agg(F.sum("cnt")).scalar()
     return scored.select(
@@ -88,9 +88,9 @@ def top_words_per_year(
     )
 
 
-def _with_total(rows: DataFrame, key: str, name: str, counts: DataFrame | None = None) -> DataFrame:
-    """Add to each row the sum of ``cnt`` for its key, over ``counts`` or else over the rows themselves."""
-    totals = (rows if counts is None else counts).groupBy(key).agg(F.sum("cnt").alias(name))
+def _with_total(rows: DataFrame, key: str, name: str, counts: DataFrame) -> DataFrame:
+    """Add to each row the sum of ``cnt`` for its key in ``counts``."""
+    totals = counts.groupBy(key).agg(F.sum("cnt").alias(name))
     return lookup(rows, materialize(totals), [key], name)
 
 

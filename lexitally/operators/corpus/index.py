@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
-from lexitally.operators.corpus.counts import terms_with_count, word_counts
+from lexitally.operators.corpus.counts import word_counts
 from lexitally.operators.corpus.tokens import token_contexts
-from lexitally.plans.joins import keep_keys, lookup
+from lexitally.plans.joins import lookup
 from lexitally.plans.scratch import materialize
 from lexitally.plans.top_k import top_k
 
@@ -45,9 +45,11 @@ def exact_count_concordance(
     """Every occurrence of the words with exactly ``target``, with ``width`` tokens on either side."""
     left = {f"left_{distance}": -distance for distance in range(width, 0, -1)}
     right = {f"right_{distance}": distance for distance in range(1, width + 1)}
-    wanted = materialize(terms_with_count(word_counts(lines, rules, name="token"), target).select("token"))
+    # More frequent words are looked up too and dropped afterwards, so that the join knows its hot keys.
+    frequent = materialize(word_counts(lines, rules, name="token").where(F.col("cnt") >= target))
     contexts = token_contexts(lines.select("file_id", "line_no", "line"), left | right, rules)
-    return keep_keys(contexts, wanted).select(
+    occurrences = lookup(contexts, frequent, ["token"], "cnt").where(F.col("cnt") == target)
+    return occurrences.select(
         "file_id",
         "line_no",
         "pos",

@@ -9,7 +9,7 @@ from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.corpus.counts import add_counts, count_by
 from lexitally.operators.corpus.pairs import adjacent_pairs, offsets_ahead
 from lexitally.operators.corpus.tokens import token_contexts
-from lexitally.plans.joins import keep_keys
+from lexitally.plans.joins import lookup
 from lexitally.plans.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def frequent_phrases(
     if max_tokens > 2:
         runs = materialize(_runs_from_frequent_pairs(lines, pairs, max_tokens, rules))
         triples = frequent(count_by(runs, "phrase"))
-        longer = frequent(_count_longer_starts(keep_keys(runs, triples.select("phrase"))))
+        longer = frequent(_count_longer_starts(_only_at(runs, triples)))
         phrases = pairs.unionByName(triples).unionByName(longer)
     return _mark_maximal(phrases.select("phrase", _token_count(F.col("phrase")).alias("token_count"), "cnt"))
 
@@ -47,10 +47,14 @@ def _runs_from_frequent_pairs(
     tokens = ["token", *ahead]
     starts = token_contexts(lines.select("line"), ahead, rules).where(F.col(tokens[2]).isNotNull())
     for pair in (tokens[0:2], tokens[1:3]):
-        starts = keep_keys(starts.withColumn("phrase", F.concat_ws(" ", *pair)), pairs.select("phrase"))
+        starts = _only_at(starts.withColumn("phrase", F.concat_ws(" ", *pair)), pairs)
     return starts.select(F.concat_ws(" ", *tokens[:3]).alias("phrase"), F.concat_ws(" ", *tokens).alias("run"))
 
 
+def _only_at(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    return lookup(rows, frequent, ["phrase"], "cnt").drop("cnt")
+
+
 def _count_longer_starts(runs: DataFrame) -> DataFrame:
     """Count the starts of four or more tokens of each ``run``."""
     length = _token_count(F.col("run"))

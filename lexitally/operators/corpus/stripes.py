@@ -34,12 +34,14 @@ def neighbor_counts(lines: DataFrame, rules: TokenRules = SIGN_FREE, by: Sequenc
         F.greatest(token, following).alias("token"),
         F.least(token, following).alias("neighbor"),
     )
-    entries = (
-        F.when(neighbor == NO_NEIGHBOR, F.array(_entry(token, neighbor, cnt * 0)))
-        .when(neighbor == token, F.array(_entry(token, token, cnt * 2)))
-        .otherwise(F.array(_entry(token, neighbor, cnt), _entry(neighbor, token, cnt)))
-    )
-    return half.select(*by, F.inline(entries))
+    entries = F.when(neighbor == NO_NEIGHBOR, F.array(_entry(token, neighbor, cnt * 0)))
+    return half.select(*by, F.inline(entries.otherwise(both_directions(token, neighbor, cnt))))
+
+
+def both_directions(token: Column, neighbor: Column, cnt: Column) -> Column:
+    """The stripe entries of two tokens that are adjacent ``cnt`` times. Equal tokens share one entry."""
+    mirrored = F.array(_entry(token, neighbor, cnt), _entry(neighbor, token, cnt))
+    return F.when(token == neighbor, F.array(_entry(token, token, cnt * 2))).otherwise(mirrored)
 
 
 def stripes(lines: DataFrame, rules: TokenRules = SIGN_FREE, by: Sequence[str] = ()) -> DataFrame:
@@ -72,18 +74,16 @@ def stripe_texts(entries: DataFrame) -> DataFrame:
     Neighbours are sorted and rendered apart for each initial character. That spreads a frequent
     token over many tasks, and leaves the last one to join a few dozen finished strings.
     """
-    item = F.when(F.col("cnt") > 0, F.concat(F.lit(" "), "neighbor", F.lit(":"), "cnt")).otherwise("")
-    sections = (
-        entries.withColumn("initial", F.substring("neighbor", 1, 1))
-        .groupBy("token", "initial")
-        .agg(_joined_in_order(item, "neighbor").alias("section"))
-    )
-    return sections.groupBy("token").agg(_joined_in_order(F.col("section"), "initial").alias("stripe"))
+    # A stand-in for the colon that sorts before any token character lets items sort as plain text.
+    item = F.when(F.col("cnt") > 0, F.concat(F.lit(" "), "neighbor", F.lit("!"), "cnt"))
+    sections = entries.groupBy("token", F.ascii("neighbor")).agg(_joined_in_order(item).alias("section"))
+    stripe = F.replace(_joined_in_order(F.col("section")), F.lit("!"), F.lit(":"))
+    return sections.groupBy("token").agg(stripe.alias("stripe"))
 
 
 def _entry(token: Column, neighbor: Column, cnt: Column) -> Column:
     return F.struct(token.alias("token"), neighbor.alias("neighbor"), cnt.alias("cnt"))
 
 
-def _joined_in_order(text: Column, order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
+def _joined_in_order(text: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(text)), "")

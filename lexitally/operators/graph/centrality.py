@@ -2,87 +2,78 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
-from lexitally.operators.corpus.stripes import neighbor_counts
-from lexitally.operators.graph.links import numbering
+from lexitally.operators.graph.token_graph import TokenGraph
+from lexitally.plans.joins import lookup
 from lexitally.plans.scratch import materialize, summarize
 from lexitally.plans.sparse import SparseMatrix
 
-# Iterations between two stored states, at which convergence is checked.
-_STEPS_PER_CHECK = 6
+# The steps between two stored states.
+_CYCLE_STEPS = 9
 
 
 def token_centrality(
     lines: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-8,
-    max_steps: int = 600,
+    tolerance: float = 1e-7,
+    max_cycles: int = 100,
     rules: TokenRules = SIGN_FREE,
 ) -> DataFrame:
-    """Each ``token`` with its ``score``. Scores are positive and sum to 1.
+    """Each ``token`` with its ``score``, to a relative ``tolerance``. Scores are positive and sum to 1.
 
     The walk follows a stripe's counts with chance ``damping``, and otherwise, or from an empty stripe,
     jumps to any token. Jumps reach all tokens alike, so the scores are the solution of
-    ``x = 1 + damping * inflow(x)``, scaled. It is iterated until no score changes by more than
-    ``tolerance`` of itself.
+    ``x = 1 + damping * inflow(x)``, scaled.
+
+    The graph is undirected, so the walk has real eigenvalues. That allows Chebyshev step sizes, which
+    need a third of the passes over the edges that plain power iteration does.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be from 0 to below 1, not {damping}")
-    stripes = materialize(neighbor_counts(lines, rules))
-    tokens = materialize(stripes.groupBy("token").agg(F.sum("cnt").alias("strength")))
-    number = numbering(tokens)
-    # An edge of weight 0 from each token to itself carries its own values through the aggregation.
-    edges = (
-        stripes.where(F.col("cnt") > 0)
-        .select(number("token"), number("neighbor"), "cnt")
-        .union(tokens.select(number("token"), number("token"), F.lit(0)))
-        .toDF("source", "target", "weight")
+    graph = TokenGraph(lines, rules)
+    edges = materialize(graph.edges())
+    strengths = materialize(edges.groupBy("source").agg(F.sum("weight").alias("strength")))
+    shares = lookup(edges, strengths, ["source"], "strength").select(
+        "source", "target", (damping * F.col("weight") / F.col("strength")).alias("weight")
     )
-    state = _first_guess(tokens.select(number("token").alias("id"), "strength"), damping)
-    with SparseMatrix(edges).resident() as matrix:
-        for _ in range(0, max_steps, _STEPS_PER_CHECK):
-            for _ in range(_STEPS_PER_CHECK):
-                state = _step(matrix, state, damping)
+    # An entry without weight from each token to itself carries its own value through the aggregation.
+    entries = shares.union(graph.tokens.select("id", "id", F.lit(None)))
+
+    sizes = [1 / (1 + damping * math.cos(math.pi * (step + 0.5) / _CYCLE_STEPS)) for step in range(_CYCLE_STEPS)]
+    shrink = abs(math.prod(1 - size * (1 - damping) for size in sizes))
+    state = materialize(_first_guess(graph.tokens, strengths, damping))
+    with SparseMatrix(materialize(entries)).resident() as matrix:
+        for _ in range(max_cycles):
+            before = state
+            for size in sizes:
+                state = _step(matrix, state, size)
             state = materialize(state)
-            if state.where(F.abs(F.col("x") - F.col("previous")) > tolerance * F.col("x")).isEmpty():
-                break
-        else:
-            raise RuntimeError(f"centrality did not converge in {max_steps} steps")
-    score = F.col("x") / state.agg(F.sum("x")).scalar()
-    return tokens.join(state, number("token") == F.col("id")).select("token", score.alias("score"))
+            if _largest_change(before, state) * shrink / (1 - shrink) <= tolerance:
+                score = F.col("x") / state.agg(F.sum("x")).scalar()
+                return graph.tokens.join(state, "id").select("token", score.alias("score"))
+    raise RuntimeError(f"centrality did not converge in {max_cycles} cycles")
 
 
-def _first_guess(vertices: DataFrame, damping: float) -> DataFrame:
+def _first_guess(tokens: DataFrame, strengths: DataFrame, damping: float) -> DataFrame:
     """On an undirected graph the inflow is close to proportional to a vertex's strength."""
-    mean_strength = summarize(vertices, mean=F.avg("strength"))["mean"] or 1.0
-    x = 1 + F.col("strength") * (damping / (1 - damping) / mean_strength)
-    return vertices.withColumns({"x": x, "previous": x, "boost": F.lit(1.0)})
+    inflow = F.col("strength") / strengths.agg(F.avg("strength")).scalar() / (1 - damping)
+    x = 1 + damping * F.coalesce(inflow, F.lit(0.0))
+    return tokens.join(strengths.toDF("id", "strength"), "id", "left").select("id", x.alias("x"))
 
 
-def _step(matrix: SparseMatrix, state: DataFrame, damping: float) -> DataFrame:
-    """One step of Chebyshev iteration.
+def _step(matrix: SparseMatrix, state: DataFrame, size: float) -> DataFrame:
+    """``x + size * (1 + damping * inflow(x) - x)``, as one sum over the entries that reach a vertex."""
+    x = F.col("x")
+    parts = state.select("id", (size * x).alias("sent"), (size + (1 - size) * x).alias("kept"))
+    gathered = F.sum(F.coalesce(F.col("weight") * F.col("sent"), "kept"))
+    return matrix.spread(parts).groupBy("target").agg(gathered).toDF("id", "x")
 
-    The graph is undirected, so the walk has real eigenvalues, and extrapolating from the previous
-    iterate by ``boost`` needs under a third of the steps that plain power iteration does.
-    """
-    own = F.col("weight") == 0
-    outflow = F.when(F.col("strength") > 0, F.col("x") / F.col("strength")).otherwise(0.0)
-    gathered = (
-        matrix.spread(state.withColumn("outflow", outflow))
-        .groupBy(F.col("target").alias("id"))
-        .agg(
-            F.sum(F.col("weight") * F.col("outflow")).alias("inflow"),
-            *[F.max(F.when(own, F.col(name))).alias(name) for name in ("strength", "x", "previous", "boost")],
-        )
-    )
-    previous, boost = F.col("previous"), F.col("boost")
-    return gathered.select(
-        "id",
-        "strength",
-        (previous + boost * (1 + damping * F.col("inflow") - previous)).alias("x"),
-        F.col("x").alias("previous"),
-        (1 / (1 - boost * damping**2 / 4)).alias("boost"),
-    )
+
+def _largest_change(before: DataFrame, after: DataFrame) -> float:
+    both = before.toDF("id", "before").join(after, "id")
+    return summarize(both, change=F.max(F.abs(F.try_divide("before", "x") - 1)))["change"] or 0.0

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
-from lexitally.operators.corpus.counts import word_counts
-from lexitally.operators.graph.links import numbering, word_links
+from lexitally.operators.graph.token_graph import TokenGraph
 from lexitally.plans.joins import lookup
 from lexitally.plans.scratch import materialize, summarize
 from lexitally.plans.sparse import SparseMatrix
@@ -33,18 +32,16 @@ def word_communities(lines: DataFrame, min_gain: float = 0.01, rules: TokenRules
 
     A community is named by its most frequent word. A word that is never next to another is alone in its own.
     """
-    words = materialize(word_counts(lines, rules, name="token"))
-    number = numbering(words)
-    edges = word_links(lines, rules).withColumns({end: number(end) for end in ("source", "target")})
+    graph = TokenGraph(lines, rules)
     members = materialize(
-        words.select(F.col("token").alias("word"), "cnt", number("token").alias("id"))
-        .join(louvain(edges, min_gain), "id", "left")
+        graph.words()
+        .join(louvain(graph.word_edges(), min_gain), "id", "left")
         .select("word", "cnt", F.coalesce("label", "id").alias("label"))
     )
     communities = members.groupBy("label").agg(
         F.min(F.struct(-F.col("cnt"), "word"))["word"].alias("community"), F.count("*").alias("community_size")
     )
-    return lookup(members, communities, ["label"], "community_size").drop("label")
+    return lookup(members, materialize(communities), ["label"], "community_size").drop("label")
 
 
 def louvain(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -115,7 +112,7 @@ def _level(graph: DataFrame, vertices: DataFrame, total: float, attempt: int) ->
 
 def _sweep(matrix: SparseMatrix, state: DataFrame, total: float, may_move: Column) -> DataFrame:
     """Move the vertices that ``may_move`` to the label with the highest modularity gain."""
-    volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
+    volumes = materialize(state.groupBy("label").agg(F.sum("strength").alias("volume")))
     votes = (
         matrix.spread(lookup(state, volumes, ["label"], "volume").select("id", "label", "volume"))
         .groupBy(F.col("target").alias("id"), "label")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
-from lexitally.operators.corpus.counts import word_counts
-from lexitally.operators.graph.links import with_both_ends, word_links
+from lexitally.operators.graph.token_graph import TokenGraph, with_both_ends
 from lexitally.plans.joins import lookup
 from lexitally.plans.scratch import materialize
 
@@ -20,21 +19,21 @@ def collocation_clusters(
     Two words are linked if they are adjacent at least ``min_count`` times, and at least once for every
     ``one_in`` occurrences of each.
     """
-    weight = F.col("weight")
-    repeated = materialize(word_links(lines, rules).where(weight >= min_count))
-    links = with_both_ends(repeated, materialize(word_counts(lines, rules)))
+    graph, weight = TokenGraph(lines, rules), F.col("weight")
+    # Each occurrence has two sides, so a word rarer than half of min_count has no link.
+    words = graph.words((min_count + 1) // 2)
+    links = with_both_ends(graph.word_edges().where(weight >= min_count), words.select("id", "cnt"))
     strong = links.where(weight * one_in >= F.greatest("source_total", "target_total"))
-    members = connected_components(strong.select("source", "target"))
+    members = materialize(connected_components(strong.select("source", "target")).join(words, "id"))
     clusters = members.groupBy("component").agg(
-        F.min("vertex").alias("cluster_word"), F.count("*").alias("cluster_size")
-    )
-    return lookup(members, clusters, ["component"], "cluster_size").select(
-        F.col("vertex").alias("word"), "cluster_word", "cluster_size"
+        F.min("word").alias("cluster_word"), F.count("*").alias("cluster_size")
     )
+    named = lookup(members, materialize(clusters), ["component"], "cluster_size")
+    return named.select("word", "cluster_word", "cluster_size")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``vertex`` with its ``component``, given ``source, target`` edges in both directions.
+    """Each vertex ``id`` with its ``component``, given ``source, target`` edges in both directions.
 
     This is randomised contraction. At each level every vertex is replaced by its leader, the first
     of itself and its neighbours in a hashed order. The graph shrinks by a constant factor on average,
@@ -47,20 +46,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(leaders)
         edges = materialize(_contract(edges, leaders))
 
-    components = levels.pop().toDF("vertex", "component")
+    components = levels.pop().toDF("id", "component")
     for leaders in reversed(levels):
         components = leaders.join(components.toDF("leader", "component"), "leader", "left").select(
-            "vertex", F.coalesce("component", "leader").alias("component")
+            "id", F.coalesce("component", "leader").alias("component")
         )
-    return materialize(components)
+    return components
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("vertex"))
+        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
         for end in ("source", "target")
     ]
-    return edges.groupBy(F.col("source").alias("vertex")).agg(F.min(F.least(*ends))["vertex"].alias("leader"))
+    return edges.groupBy(F.col("source").alias("id")).agg(F.min(F.least(*ends))["id"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
-from lexitally.operators.graph.links import word_links
+from lexitally.operators.graph.token_graph import TokenGraph
 from lexitally.plans.scratch import materialize
 from lexitally.plans.sparse import SparseMatrix
 
 
 def cooccurrence_core(lines: DataFrame, k: int = 5, rules: TokenRules = SIGN_FREE) -> DataFrame:
     """The largest set of words that each have ``k`` neighbours in it, with ``core_degree`` and ``degree``."""
-    return k_core(word_links(lines, rules).select("source", "target"), k).withColumnRenamed("id", "word")
+    graph = TokenGraph(lines, rules)
+    core = k_core(graph.word_edges().select("source", "target"), k)
+    return core.join(graph.words(), "id").select("word", "core_degree", "degree")
 
 
 def k_core(edges: DataFrame, k: int) -> DataFrame:

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.terms import by_frequency
-from lexitally.functions.tokens import SIGN_FREE, TokenRules, is_word
-from lexitally.operators.corpus.counts import word_counts
-from lexitally.operators.graph.links import token_links
-from lexitally.plans.joins import keep_keys
-from lexitally.plans.scratch import materialize
+from lexitally.functions.tokens import SIGN_FREE, TokenRules
+from lexitally.operators.graph.token_graph import TokenGraph
+from lexitally.plans.joins import lookup
+from lexitally.plans.scratch import materialize, summarize
 from lexitally.plans.sparse import SparseMatrix
 from lexitally.plans.top_k import top_k
 
@@ -20,44 +17,45 @@ from lexitally.plans.top_k import top_k
 _PROBES_PER_BLOCK = 25
 
 
-@dataclass(frozen=True)
 class WordStripes:
-    """The stripes of some words: ``entries`` has ``word, neighbor, weight``, and ``sizes`` has
-    ``word, norm, degree``."""
+    """The whole stripes of the words that occur at least ``min_count`` times.
 
-    entries: DataFrame
-    sizes: DataFrame
+    ``entries`` holds their edges, and ``words`` has ``id, word, cnt, norm, degree`` of those that have any.
+    """
 
-    @classmethod
-    def of(cls, lines: DataFrame, words: DataFrame, rules: TokenRules) -> WordStripes:
-        links = token_links(lines, rules).toDF("word", "neighbor", "weight").where(is_word(F.col("word")))
-        entries = materialize(keep_keys(links, words.select("word")))
-        norm = F.sqrt(F.sum(F.pow("weight", 2)))
-        return cls(entries, materialize(entries.groupBy("word").agg(norm.alias("norm"), F.count("*").alias("degree"))))
+    def __init__(self, graph: TokenGraph, min_count: int) -> None:
+        vocabulary = graph.words(min_count)
+        sources = vocabulary.select("id", "cnt").toDF("source", "cnt")
+        self.entries = materialize(lookup(graph.edges(), sources, ["source"], "cnt").drop("cnt"))
+        sizes = self.entries.groupBy(F.col("source").alias("id")).agg(
+            F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"), F.count("*").alias("degree")
+        )
+        self.words = materialize(vocabulary.join(sizes, "id"))
 
     def cosines(self, pairs: DataFrame) -> DataFrame:
-        """The ``cosine`` of each ``word, other_word`` pair that shares a neighbour.
+        """``word, other_word, cosine`` for each ``id, other_id`` pair that shares a neighbour.
 
         The shorter stripe of a pair is looked up in the longer, so a huge stripe is not copied for
         every word that resembles it.
         """
-        sized = pairs.join(self.sizes, "word").join(
-            self.sizes.toDF("other_word", "other_norm", "other_degree"), "other_word"
-        )
-        flipped = F.col("degree") > F.col("other_degree")
+        others = self.words.toDF(*[f"other_{column}" for column in self.words.columns])
+        by_length = F.struct("degree", "id"), F.struct(F.col("other_degree").alias("degree"), F.col("other_id").alias("id"))
         oriented = materialize(
-            sized.select(
+            lookup(pairs.join(self.words, "id"), others, ["other_id"], "other_degree").select(
                 "word",
                 "other_word",
-                F.when(flipped, F.col("other_word")).otherwise(F.col("word")).alias("id"),
-                F.when(flipped, F.col("word")).otherwise(F.col("other_word")).alias("longer"),
+                F.least(*by_length)["id"].alias("id"),
+                F.greatest(*by_length)["id"].alias("longer"),
                 (F.col("norm") * F.col("other_norm")).alias("norms"),
             )
         )
+        # Hashed into one leading key, an entry's two ids sort far faster than one after the other.
+        cell = F.xxhash64("longer", "target")
         dots = (
-            SparseMatrix(self.entries.toDF("source", "target", "weight"))
+            SparseMatrix(self.entries)
             .spread(oriented.select("id", "longer").distinct())
-            .join(self.entries.toDF("longer", "target", "other_weight"), ["longer", "target"])
+            .withColumn("cell", cell)
+            .join(self.entries.toDF("longer", "target", "other_weight").withColumn("cell", cell), ["cell", "longer", "target"])
             .groupBy(F.col("source").alias("id"), "longer")
             .agg(F.sum(F.col("weight").cast("double") * F.col("other_weight")).alias("dot"))
         )
@@ -73,35 +71,37 @@ def similar_words(
     The top words' stripes become the columns of one table. A single sparse product with it gives all
     dot products, in place of one joined row for every two words and shared neighbour.
     """
-    counts = materialize(word_counts(lines, rules, name="word"))
-    probes = materialize(top_k(counts, top_words, by_frequency("word"), rank="probe").select("word", "probe"))
-    candidates = counts.where(F.col("cnt") >= min_count).select("word")
-    stripes = WordStripes.of(lines, candidates.union(probes.select("word")), rules)
+    graph = TokenGraph(lines, rules)
+    top = materialize(top_k(graph.words(), top_words, by_frequency("word"), rank="probe"))
+    rarest_top = summarize(top, cnt=F.min("cnt"))["cnt"] or min_count
+    stripes = WordStripes(graph, min(min_count, rarest_top))
 
-    others = stripes.sizes.join(candidates, "word").select("word", "norm").toDF("other_word", "other_norm")
+    probes = F.broadcast(top.select("id", "probe"))
+    others = stripes.words.where(F.col("cnt") >= min_count).select("id", "word", "norm")
     scored = (
-        _dots_with_probes(stripes.entries, probes)
-        .join(others, "other_word")
-        .join(F.broadcast(stripes.sizes.join(F.broadcast(probes), "word")), "probe")
+        _dots_with_probes(stripes.entries, probes, others.toDF("id", "other_word", "other_norm"))
+        .join(F.broadcast(stripes.words.join(probes, "id")), "probe")
         .where(F.col("word") != F.col("other_word"))
         .select("word", "other_word", (F.col("dot") / (F.col("norm") * F.col("other_norm"))).alias("cosine"))
     )
     return top_k(scored, k, [F.round("cosine", 9).desc(), "other_word"], ["word"], rank="other_rank")
 
 
-def _dots_with_probes(entries: DataFrame, probes: DataFrame) -> DataFrame:
-    """The positive ``dot`` products of every ``other_word`` with every ``probe``, numbered from 1."""
+def _dots_with_probes(entries: DataFrame, probes: DataFrame, others: DataFrame) -> DataFrame:
+    """Each of the ``others`` with its ``dot`` product with each ``probe``, where that is positive."""
     slots = [f"slot_{slot}" for slot in range(_PROBES_PER_BLOCK)]
-    block, slot = F.floor((F.col("probe") - 1) / _PROBES_PER_BLOCK), (F.col("probe") - 1) % _PROBES_PER_BLOCK
-    weights = [F.sum(F.when(slot == i, F.col("weight")).otherwise(0.0)).alias(s) for i, s in enumerate(slots)]
+    place = F.col("probe") - 1
+    in_slot, weight = place % _PROBES_PER_BLOCK, F.col("weight")
     columns = (
-        entries.join(F.broadcast(probes), "word")
-        .groupBy(F.col("neighbor").alias("id"), block.alias("block"))
-        .agg(*weights)
+        entries.join(probes.toDF("source", "probe"), "source")
+        .groupBy(F.col("target").alias("id"), F.floor(place / _PROBES_PER_BLOCK).alias("block"))
+        .agg(*[F.sum(F.when(in_slot == slot, weight).otherwise(0.0)).alias(name) for slot, name in enumerate(slots)])
     )
-    products = SparseMatrix(entries.toDF("target", "source", "weight")).times(columns, slots, ["block"])
+    transposed = SparseMatrix(entries.toDF("target", "source", "weight"))
     return (
-        products.select(F.col("id").alias("other_word"), "block", F.posexplode(F.array(*slots)).alias("slot", "dot"))
+        transposed.times(columns, slots, ["block"])
+        .join(others, "id")
+        .select(*others.columns[1:], "block", F.posexplode(F.array(*slots)).alias("slot", "dot"))
         .where(F.col("dot") > 0)
-        .select("other_word", (F.col("block") * _PROBES_PER_BLOCK + F.col("slot") + 1).alias("probe"), "dot")
+        .withColumn("probe", F.col("block") * _PROBES_PER_BLOCK + F.col("slot") + 1)
     )

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
-from lexitally.operators.corpus.counts import word_counts
 from lexitally.operators.graph.similarity import WordStripes
+from lexitally.operators.graph.token_graph import TokenGraph
 from lexitally.plans.joins import lookup
 from lexitally.plans.scratch import materialize
 from lexitally.plans.top_k import top_k
@@ -51,28 +51,26 @@ def approx_similar_words(
     rules: TokenRules = SIGN_FREE,
 ) -> DataFrame:
     """Up to ``k`` rows of ``word, other_word, cosine`` for each word with at least ``min_count``."""
-    vocabulary = materialize(word_counts(lines, rules, name="word").where(F.col("cnt") >= min_count))
-    stripes = WordStripes.of(lines, vocabulary, rules)
+    stripes = WordStripes(TokenGraph(lines, rules), min_count)
     profiles = materialize(_profiles(stripes, effort.profile_entries))
     batches = profiles.count() * effort.buckets_per_word // _VISITORS_PER_BATCH + 1
     candidates = (
         _bucket_slices(profiles, effort)
         .groupBy(F.pmod(F.xxhash64("bucket", "slice"), batches))
-        .applyInArrow(_best_champions(k), "word string, other_word string, score float")
-        .groupBy("word", "other_word")
+        .applyInArrow(_best_champions(k), "id bigint, other_id bigint, score float")
+        .groupBy("id", "other_id")
         .agg(F.max("score").alias("score"))
     )
-    return stripes.cosines(top_k(candidates, k, [F.desc("score"), "other_word"], ["word"]).drop("score"))
+    return stripes.cosines(top_k(candidates, k, [F.desc("score"), "other_id"], ["id"]).drop("score"))
 
 
 def _profiles(stripes: WordStripes, entries: int) -> DataFrame:
-    """Each ``word`` with its ``degree`` and a ``profile`` of hashed neighbours, heaviest first."""
-    hashed = stripes.entries.select("word", F.xxhash64("neighbor").alias("bucket"), "weight")
+    """Each word's ``id`` with its ``degree`` and its ``profile``, heaviest neighbour first."""
     entry = F.struct((F.col("weight") / F.col("norm")).cast("float").alias("pull"), "bucket")
     return (
-        top_k(hashed, entries, [F.desc("weight"), F.desc("bucket")], ["word"])
-        .join(stripes.sizes, "word")
-        .groupBy("word", "degree")
+        top_k(stripes.entries.toDF("id", "bucket", "weight"), entries, [F.desc("weight"), F.desc("bucket")], ["id"])
+        .join(stripes.words, "id")
+        .groupBy("id", "degree")
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("profile"))
     )
 
@@ -81,7 +79,7 @@ def _bucket_slices(profiles: DataFrame, effort: SearchEffort) -> DataFrame:
     """The visitors of each ``bucket`` cut into slices, and a copy of its champions for each ``slice``."""
     common_bucket = F.struct(F.col("degree").cast("float").alias("pull"), F.lit(0).cast("bigint").alias("bucket"))
     visited = F.array_append(F.slice("profile", 1, effort.buckets_per_word), common_bucket)
-    visits = profiles.select("word", F.inline(visited))
+    visits = profiles.select("id", F.inline(visited))
     buckets = materialize(
         visits.groupBy("bucket")
         .agg(F.count("*").alias("visitors"))
@@ -89,15 +87,15 @@ def _bucket_slices(profiles: DataFrame, effort: SearchEffort) -> DataFrame:
         .withColumn("slices", F.ceil(F.col("visitors") / _VISITORS_PER_SLICE))
     )
     visitors = lookup(visits, buckets, ["bucket"], "visitors").select(
-        "bucket", F.pmod(F.xxhash64("word"), "slices").alias("slice"), "word", F.lit(False).alias("champion")
+        "bucket", F.pmod(F.xxhash64("id"), "slices").alias("slice"), "id", F.lit(False).alias("champion")
     )
     champions = (
-        top_k(visits, effort.champions, [F.desc("pull"), "word"], ["bucket"])
+        top_k(visits, effort.champions, [F.desc("pull"), "id"], ["bucket"])
         .join(buckets, "bucket")
-        .select("bucket", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)), "word", F.lit(True))
+        .select("bucket", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)), "id", F.lit(True))
     )
-    arrays = profiles.select("word", F.col("profile.bucket").alias("keys"), F.col("profile.pull").alias("pulls"))
-    return visitors.union(champions).join(arrays, "word")
+    arrays = profiles.select("id", F.col("profile.bucket").alias("keys"), F.col("profile.pull").alias("pulls"))
+    return visitors.union(champions).join(arrays, "id")
 
 
 def _best_champions(k: int) -> Callable[[pa.Table], pa.Table]:
@@ -110,12 +108,10 @@ def _best_champions(k: int) -> Callable[[pa.Table], pa.Table]:
         return matrix
 
     def score_batch(batch: pa.Table) -> pa.Table:
-        batch = batch.sort_by([(name, "ascending") for name in ("bucket", "slice", "word")])
+        batch = batch.sort_by([(name, "ascending") for name in ("bucket", "slice", "id")])
         keys, pulls = (padded(batch[name].combine_chunks()) for name in ("keys", "pulls"))
         keys = np.unique(keys, return_inverse=True)[1].reshape(pulls.shape)
-        words = batch["word"].combine_chunks()
-        identity = words.dictionary_encode().indices.to_numpy()
-        bucket, part, is_champion = (batch[name].to_numpy() for name in ("bucket", "slice", "champion"))
+        ids, bucket, part, is_champion = (batch[name].to_numpy() for name in ("id", "bucket", "slice", "champion"))
         starts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])) + 1
 
         # Row 0 of a slice's dense matrix stays zero, for the neighbours that no champion has.
@@ -130,12 +126,12 @@ def _best_champions(k: int) -> Callable[[pa.Table], pa.Table]:
             dense_row[held] = np.arange(1, len(held) + 1)
             scores = np.einsum("vp,vpc->vc", pulls[visitors], dense[dense_row[keys[visitors]]])
             dense_row[held] = 0
-            scores[identity[visitors, None] == identity[champions]] = 0
+            scores[ids[visitors, None] == ids[champions]] = 0
             best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
             top_scores = np.take_along_axis(scores, best, axis=1)
             positive = top_scores > 0
             found.append((visitors[np.nonzero(positive)[0]], champions[best[positive]], top_scores[positive]))
-        word, other_word, score = map(np.concatenate, zip(*found, strict=True))
-        return pa.table({"word": words.take(word), "other_word": words.take(other_word), "score": score})
+        visitor, champion, score = map(np.concatenate, zip(*found, strict=True))
+        return pa.table({"id": ids[visitor], "other_id": ids[champion], "score": score})
 
     return score_batch

@@ -114,7 +114,7 @@ def fill_from_group_medians(
         at_level = medians.where(F.col("basis") == basis).select(
             *level, F.col("value_count").alias("_rows"), F.col("value").alias(f"_{basis}")
         )
-        missing = lookup(missing, at_level, level, "_rows", "left").drop("_rows")
+        missing = lookup(missing, at_level, level, "_rows", keep_unmatched=True).drop("_rows")
     found = {basis: F.col(f"_{basis}") for basis in levels}
     bases = [F.when(median.isNotNull(), basis) for basis, median in found.items()]
     return missing.withColumns(

@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.plans.scratch import materialize
+from lexitally.plans.scratch import summarize
 
-# How many of the heaviest keys a lookup broadcasts: well under a megabyte of tokens and totals.
-HOT_KEYS = 10_000
-
-# The most keys that are broadcast as a filter: some tens of megabytes of words or short phrases.
-BROADCAST_KEYS = 500_000
+# The setting for the most entries that a lookup broadcasts. The default is some tens of megabytes.
+BROADCAST_SETTING = "spark.lexitally.broadcastEntries"
+DEFAULT_BROADCAST_ENTRIES = 500_000
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,37 +22,28 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def lookup(
-    rows: DataFrame,
-    entries: DataFrame,
-    keys: Sequence[str],
-    weight: str,
-    how: str = "inner",
-    hot_keys: int = HOT_KEYS,
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], weight: str, keep_unmatched: bool = False
 ) -> DataFrame:
-    """Add to each row the columns of the one entry with its keys; ``how`` is ``inner`` or ``left``.
-
-    ``weight`` is a column of ``entries`` that grows with the rows a key has. The ``hot_keys`` heaviest
-    entries are broadcast, so their rows never move. The others meet in a shuffle join, where no key
-    can hold more than one part in ``hot_keys`` of the weight.
-
-    Both tables are read twice, so materialize them first if they are costly.
-    """
-    hot = entries.orderBy(F.desc(weight), *keys).limit(hot_keys)
-    hot_rows = join_groups(rows, F.broadcast(hot), keys)
-    other_rows = join_groups(rows, F.broadcast(hot), keys, "left_anti")
-    return hot_rows.unionByName(join_groups(other_rows, entries, keys, how))
-
+    """Add to each row the columns of the one entry with its keys.
 
-def keep_keys(rows: DataFrame, wanted: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """The rows whose keys are among ``wanted``, a table of just the key columns that is cheap to read.
+    ``entries`` is a stored table of short rows, and its column ``weight`` grows with the rows that a key
+    has. It is counted, and broadcast if it is within the limit.
 
-    Up to ``broadcast_keys`` wanted keys are broadcast. With more, the rows of the most frequent keys
-    are settled by a broadcast of those keys, and only the others are shuffled.
+    Beyond the limit, only the entries with more than one part in that limit of the weight are broadcast,
+    and there cannot be as many of those. The rows they settle are salted, so they pass evenly spread
+    through the shuffle join that settles the others.
     """
-    keys = wanted.columns
-    if wanted.count() <= broadcast_keys:
-        return rows.join(F.broadcast(wanted), keys, "left_semi")
-    hot = materialize(rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS).drop("count"))
-    hot_rows = rows.join(F.broadcast(wanted.join(F.broadcast(hot), keys, "left_semi")), keys, "left_semi")
-    other_rows = rows.join(F.broadcast(hot), keys, "left_anti").join(wanted, keys, "left_semi")
-    return hot_rows.unionByName(other_rows)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ENTRIES)))
+    size = summarize(entries, entries=F.count("*"), weight=F.sum(weight))
+    if size["entries"] <= limit:
+        return join_groups(rows, F.broadcast(entries), keys, "left" if keep_unmatched else "inner")
+
+    packed = entries.select(*keys, F.struct(*entries.drop(*keys).columns).alias("_entry"))
+    hot = packed.where(F.col("_entry")[weight] > size["weight"] / limit).withColumnRenamed("_entry", "_hot")
+    plain, salted = F.xxhash64(*keys), F.xxhash64(*keys, F.spark_partition_id())
+    routed = join_groups(rows, F.broadcast(hot), keys, "left").withColumn(
+        "_route", F.when(F.col("_hot").isNull(), plain).otherwise(salted)
+    )
+    joined = join_groups(routed, packed.withColumn("_route", plain), ["_route", *keys], "left")
+    found = joined.withColumn("_entry", F.coalesce("_hot", "_entry"))
+    return found.where(F.col("_entry").isNotNull() | keep_unmatched).select(*rows.columns, "_entry.*")

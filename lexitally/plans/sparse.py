@@ -26,8 +26,8 @@ class SparseMatrix:
         partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slice_entries = max(min_slice_entries, entries.count() // (2 * partitions))
         slices = F.ceil(F.count("*") / slice_entries).alias("_slices")
-        long_rows = entries.groupBy("source").agg(slices).where(F.col("_slices") > 1)
-        self._long_rows = None if long_rows.isEmpty() else materialize(long_rows)
+        long_rows = materialize(entries.groupBy("source").agg(slices).where(F.col("_slices") > 1))
+        self._long_rows = None if long_rows.isEmpty() else long_rows
         self._keys = ["source"]
         if self._long_rows is not None:
             self._keys.append("_slice")

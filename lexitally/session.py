@@ -1,24 +1,39 @@
-"""The Spark session of the command line."""
+"""The session settings that the jobs run best with. The command line applies them; no result needs them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
-# Used unless the cluster or spark-submit sets them. Streaming state grows with the messages and terms
-# seen, so it is kept on disk and checkpointed by its changes.
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+def recommended_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that suit these jobs, without those that the cluster or the user has already chosen."""
+    settings = {
+        # Streaming state grows with the messages and terms seen, so it lives on disk and only its changes
+        # are checkpointed.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # A corpus has many small files, and by default a batch spends one task on listing each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
-def open_session(name: str) -> SparkSession:
-    """The running session, or a new one on the master that spark-submit names."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    for setting, value in DEFAULTS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
-    return spark
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings for the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

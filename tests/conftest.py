@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.plans.scratch import scratch_scope
+from lexitally.session import using_settings
 from tests import made_up
 
 
@@ -68,13 +70,5 @@ def corpus(table: Callable[[str, list[tuple]], DataFrame]) -> Callable[..., Data
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Changes Spark settings for one test."""
-    changed = []
-
-    def change(values: dict) -> None:
-        for name, value in values.items():
-            changed.append((name, spark.conf.get(name)))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in reversed(changed):
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(using_settings(spark, values))

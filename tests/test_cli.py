@@ -9,12 +9,13 @@ import pytest
 import lexitally
 from lexitally.cli import main
 from lexitally.jobs.shard_upserts import ShardCounts
-from lexitally.session import DEFAULTS
 from lexitally.streaming.counts import TokenCountStream
 from tests import brute_force
 from tests.brute_force import as_dict, rows
 from tests.made_up import CENSUS, HEADER, write_tree
 
+pytestmark = pytest.mark.usefixtures("spark")
+
 CENSUS_REPORT = """\
 TASK1\tcensus\t3
 TASK1\tcounted\t3
@@ -48,14 +49,6 @@ Fare,Name,Cabin,Survived,Age
 '''
 
 
-@pytest.fixture(autouse=True)
-def restore_session(spark):
-    before = {name: spark.conf.get(name, None) for name in DEFAULTS}
-    yield
-    for name in (name for name, value in before.items() if value is None):
-        spark.conf.unset(name)
-
-
 @pytest.fixture
 def root(tmp_path):
     first, *others = CENSUS.splitlines(keepends=True)

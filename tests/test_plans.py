@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexitally.plans import tall
-from lexitally.plans.joins import keep_keys, lookup
+from lexitally.plans.joins import BROADCAST_SETTING, lookup
 from lexitally.plans.running import running_totals
 from lexitally.plans.scratch import materialize, scratch_scope, shared_root
 from lexitally.plans.sparse import SparseMatrix
@@ -50,20 +50,29 @@ def test_top_k_cuts_before_the_shuffle(spark, capsys, k):
     assert plan.index("Exchange") < plan.index(f"row_number(), {k}, Partial")
 
 
-@pytest.mark.parametrize("hot_keys", [1, 3, 100])
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_lookup_is_a_null_safe_join_however_many_keys_are_hot(skewed, hot_keys, how):
+@pytest.mark.parametrize("limit", [1, 15, 100])
+@pytest.mark.parametrize("keep_unmatched", [False, True])
+def test_lookup_is_a_null_safe_join_on_both_sides_of_the_broadcast_limit(skewed, settings, limit, keep_unmatched):
+    settings({BROADCAST_SETTING: limit})
     sizes = skewed.where("key IS NULL OR key <> 7").groupBy("key").count()
     known = as_dict(sizes)
-    expected = {(key, n): known.get(key) for key, n in SKEWED if how == "left" or key in known}
-    assert as_dict(lookup(skewed, sizes, ["key"], "count", how, hot_keys)) == expected
-
-
-@pytest.mark.parametrize("broadcast_keys", [0, 100_000])
-def test_keep_keys_on_both_sides_of_the_broadcast_limit(spark, broadcast_keys):
-    numbers = spark.range(30_000).withColumn("key", F.greatest(F.col("id") - 10_000, F.lit(0)))
-    kept = keep_keys(numbers, spark.range(0, 40_000, 2).toDF("key"), broadcast_keys)
-    assert sorted(row.id for row in kept.collect()) == [*range(10_000), *range(10_000, 30_000, 2)]
+    expected = {(key, n): known.get(key) for key, n in SKEWED if keep_unmatched or key in known}
+    assert as_dict(lookup(skewed, sizes, ["key"], "count", keep_unmatched)) == expected
+
+
+def test_lookup_spreads_a_hot_key_over_the_tasks(spark, settings):
+    settings(
+        {
+            BROADCAST_SETTING: 10,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    numbers = spark.range(0, 30_000, numPartitions=100).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    joined = lookup(numbers, numbers.groupBy("key").count(), ["key"], "count")
+    task_rows = as_dict(joined.groupBy(F.spark_partition_id()).count()).values()
+    assert (len(task_rows), sum(task_rows)) == (8, 30_000)
+    assert max(task_rows) < 6_000
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
