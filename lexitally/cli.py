@@ -19,7 +19,7 @@ from lexitally.jobs.shard_upserts import ShardCounts
 from lexitally.operators.corpus.report import STANDARD_REPORT, ReportSpec
 from lexitally.plans.scratch import scratch_scope
 from lexitally.queries import all_queries
-from lexitally.session import recommended_settings, using_settings
+from lexitally.session import recommended_settings, session_builder, using_settings
 from lexitally.sources.feeds import watch_table, watch_text_tree
 from lexitally.sources.filesystem import require_new
 from lexitally.sources.shards import ShardList, count_shard_files, scan_shards
@@ -74,7 +74,7 @@ _REPORT_OPTIONS = ("--target", "--k", "--window")
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = build_parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"lexitally {options.command}").getOrCreate()
+    spark = session_builder(f"lexitally {options.command}").getOrCreate()
     try:
         with using_settings(spark, recommended_settings(spark)), scratch_scope():
             options.run(spark, options)

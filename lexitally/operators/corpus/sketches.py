@@ -14,6 +14,7 @@ from lexitally.functions.tokens import SIGN_COUNTED, WORD, TokenRules
 from lexitally.operators.corpus.counts import count_by, report_terms, word_counts
 from lexitally.operators.corpus.cumulative import for_every_step_and_tag
 from lexitally.operators.corpus.pairs import DEFAULT_WINDOW, forward_pairs, pairs_of_kind
+from lexitally.session import SHUFFLE_PARTITIONS
 from lexitally.sources.shards import ShardList
 
 # 2^15 registers: at most 32 kB for a summary, with a standard error of about 0.6%.
@@ -53,7 +54,7 @@ def heavy_word_pairs(
     """
     # A sketch with m slots errs by at most 3.5 N / m, and Spark gives it more slots than tracked items.
     tracked = F.lit(7 * one_in)
-    fan_in = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fan_in = int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     term = pair_term("first_token", "second_token")
     partial = (
         pairs_of_kind(forward_pairs(lines.select("line"), window, rules), WORD, WORD)

@@ -9,37 +9,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.plans.scratch import cached, materialize
+from lexitally.session import SHUFFLE_PARTITIONS, using_settings
 
 # Rows shorter than this are never worth slicing.
 MIN_SLICE_ENTRIES = 10_000
 
+# Adaptive execution cannot merge the partitions of a cached table, so a small matrix gets few from the start.
+_ENTRIES_PER_PARTITION = 2_000_000
+
 
 class SparseMatrix:
-    """A matrix given as a cheaply read table of ``source, target, weight`` entries.
+    """A matrix given as a stored table of ``source, target, weight`` entries.
 
     In a word graph a few rows hold much of the matrix. A row that would fill more than half a task is
     cut into slices, and its vector is copied to each. There are at most two such rows for each
-    shuffle partition, which bounds the list of them that is broadcast.
+    partition, which bounds the list of them that is broadcast.
     """
 
     def __init__(self, entries: DataFrame, min_slice_entries: int = MIN_SLICE_ENTRIES) -> None:
-        partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slice_entries = max(min_slice_entries, entries.count() // (2 * partitions))
-        slices = F.ceil(F.count("*") / slice_entries).alias("_slices")
+        spark, size = entries.sparkSession, entries.count()
+        needed = max(spark.sparkContext.defaultParallelism, size // _ENTRIES_PER_PARTITION)
+        self._partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+        slices = F.ceil(F.count("*") / max(min_slice_entries, size / (2 * self._partitions))).alias("_slices")
         long_rows = materialize(entries.groupBy("source").agg(slices).where(F.col("_slices") > 1))
         self._long_rows = None if long_rows.isEmpty() else long_rows
         self._keys = ["source"]
         if self._long_rows is not None:
             self._keys.append("_slice")
             entries = self._with_slices(entries).withColumn("_slice", F.pmod(F.xxhash64("target"), "_slices"))
-        self._entries = (
-            entries.drop("_slices").repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
-        )
+        partitioned = entries.drop("_slices").repartition(self._partitions, *self._keys)
+        self._entries = partitioned.sortWithinPartitions(*self._keys)
 
     @contextmanager
     def resident(self) -> Iterator[SparseMatrix]:
-        """Keep the entries partitioned and sorted on the executors, so that only vectors move."""
-        with cached(self._entries) as entries:
+        """Keep the entries on the executors and shuffle to their partitions, so that only vectors move."""
+        with (
+            using_settings(self._entries.sparkSession, {SHUFFLE_PARTITIONS: self._partitions}),
+            cached(self._entries) as entries,
+        ):
             entries.count()
             yield self
 

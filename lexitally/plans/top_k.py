@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexitally.session import SHUFFLE_PARTITIONS
+
 
 def top_k(
     rows: DataFrame,
@@ -27,7 +29,7 @@ def top_k(
         rows = rows.orderBy(*order).limit(k)
         return rows.withColumn(rank, F.row_number().over(Window.orderBy(*order))) if rank else rows
     if k > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), int(settings.get("spark.sql.shuffle.partitions")))
+        salt = F.pmod(F.xxhash64(*rows.columns), int(settings.get(SHUFFLE_PARTITIONS)))
         rows = _first_rows(rows, k, order, [*by, salt]).drop("_rank")
     ranked = _first_rows(rows, k, order, by)
     return ranked.withColumnRenamed("_rank", rank) if rank else ranked.drop("_rank")

@@ -7,6 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def session_builder(name: str) -> SparkSession.Builder:
+    """A builder for a session on the master that spark-submit names."""
+    # Recording the Python call site of every column expression takes much of the time to build a plan.
+    return SparkSession.builder.appName(name).config("spark.python.sql.dataFrameDebugging.enabled", "false")
+
 
 def recommended_settings(spark: SparkSession) -> dict[str, str]:
     """Settings that suit these jobs, without those that the cluster or the user has already chosen."""

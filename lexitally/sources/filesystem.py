@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -15,8 +16,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        given = self._hadoop.Path(path)
+        given = self._hadoop_class("Path")(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
 
@@ -68,12 +68,15 @@ class Location:
     def move_onto(self, target: Location) -> None:
         """Rename this file to ``target``, taking the place of a file of that name."""
         target.parent.make_folder()
-        rename = self._hadoop.Options.Rename
+        rename = self._hadoop_class("Options").Rename
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._path.toUri(), self._system.getConf())
+        context = self._hadoop_class("FileContext").getFileContext(self._path.toUri(), self._system.getConf())
         context.rename(self._path, target._path, options)
 
+    def _hadoop_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
 
 class OwnFolder(Location):
     """A folder with a unique name, made by this run. It is the only kind of path that can be removed."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,10 @@ Paths = str | Sequence[str]
 
 # A slash before a name that is not hidden. Hidden names start with an underscore or a dot.
 _INTO_VISIBLE = "/(?![_.])"
-VISIBLE_NAME = f"{_INTO_VISIBLE}[^/]++"
+
+# What may follow a named path in the path of a file to read: one more visible name, or any number.
+ONE_LEVEL = f"(?:{_INTO_VISIBLE}[^/]++)?"
+ANY_DEPTH = f"(?:{_INTO_VISIBLE}[^/]++)*"
 
 _GLOB_PART = re.compile(r"\\.|\[.+?\]|\{.*?\}|.", re.DOTALL)
 _WILDCARDS = {"*": "[^/]*", "?": "[^/]", "/": _INTO_VISIBLE}
@@ -29,21 +33,26 @@ def split_paths(paths: Paths) -> list[str]:
     return entries
 
 
-def resolve(spark: SparkSession, path: str) -> tuple[Location, str]:
-    """The fixed start of a path or glob, and a regular expression for the full paths that it names."""
+def split_glob(spark: SparkSession, path: str) -> tuple[Location, str]:
+    """The fixed start of a path, and the glob that follows it from the first name with a wildcard."""
     parts = _GLOB_PART.findall(path.rstrip("/") or path)
-    wild = next((i for i, part in enumerate(parts) if part[0] in "*?[{"), None)
+    wild = next((place for place, part in enumerate(parts) if part[0] in "*?[{"), None)
     fixed = len(parts)
     if wild is not None:
-        fixed = max((i + 1 for i in range(wild) if parts[i] == "/"), default=0)
-    start = Location(spark, "".join(part[-1] for part in parts[:fixed]) or ".")
-    rest = "".join(parts[fixed:])
-    return start, location_regex(start) + (_glob_regex(f"/{rest}") if rest else "")
-
-
-def location_regex(location: Location) -> str:
-    """A regular expression for a location's full path, however its scheme and host are spelled."""
-    return "[^/]*+(?://[^/]*+)?" + re.escape(location.absolute_path.rstrip("/"))
+        fixed = max((place + 1 for place in range(wild) if parts[place] == "/"), default=0)
+    unescaped = "".join(part[-1] for part in parts[:fixed])
+    return Location(spark, unescaped or "."), "".join(parts[fixed:])
+
+
+def paths_regex(*globs: tuple[Location, str]) -> str:
+    """A regular expression for the full paths that any of the globs names, with any scheme and host."""
+    starts = [start.absolute_path.rstrip("/") for start, _ in globs]
+    common = commonprefix(starts)
+    endings = [
+        re.escape(start.removeprefix(common)) + (_glob_regex(f"/{glob}") if glob else "")
+        for start, (_, glob) in zip(starts, globs, strict=True)
+    ]
+    return f"[^/]*+(?://[^/]*+)?{re.escape(common)}(?:{'|'.join(endings)})"
 
 
 def _glob_regex(glob: str) -> str:

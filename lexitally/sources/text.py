@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.sources.filesystem import Location
-from lexitally.sources.paths import VISIBLE_NAME, Paths, location_regex, resolve, split_paths
+from lexitally.sources.paths import ANY_DEPTH, ONE_LEVEL, Paths, paths_regex, split_glob, split_paths
 
 # The columns of a scan that sort its lines as they stand in the files.
 FILE_ORDER = ("file_path", "split_start", "line_order")
@@ -18,12 +18,12 @@ FILE_ORDER = ("file_path", "split_start", "line_order")
 
 def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of the named files, and of the files lying directly in the named folders."""
-    return _in_file_order(_read_files(spark, paths, below=f"(?:{VISIBLE_NAME})?"))
+    return _in_file_order(_read_files(spark, paths, ONE_LEVEL))
 
 
 def scan_text_recursive(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of the named files, and of the files at any depth in the named folders."""
-    return _in_file_order(_read_files(spark, paths, below=f"(?:{VISIBLE_NAME})*"))
+    return _in_file_order(_read_files(spark, paths, ANY_DEPTH))
 
 
 def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +32,7 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     Each split of a large file is numbered by its own task and then shifted by the lines of the splits
     before it. Only files that have several splits are read a second time to count those.
     """
-    rows = _read_files(spark, [Location(spark, root).pattern], below=f"(?:{VISIBLE_NAME})*")
+    rows = _read_files(spark, [Location(spark, root).pattern], ANY_DEPTH)
     split = ["file_path", "split_start"]
     earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -55,7 +55,8 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def path_below(spark: SparkSession, root: str) -> Column:
     """The ``file_path`` of a scan, relative to a folder above it."""
-    return F.regexp_replace("file_path", rf"\A{location_regex(Location(spark, root))}/", "")
+    folder = paths_regex((Location(spark, root), ""))
+    return F.regexp_replace("file_path", rf"\A{folder}/", "")
 
 
 def from_files_matching(regex: str) -> Column:
@@ -74,10 +75,11 @@ def document_lines(documents: DataFrame, text: str = "text") -> DataFrame:
 def _read_files(spark: SparkSession, paths: Paths, below: str) -> DataFrame:
     # Handing a glob to Spark would enter hidden folders that it matches, and list each match in a task
     # of its own. Listing from the glob's fixed start and filtering the listing avoids both.
-    resolved = [resolve(spark, path) for path in split_paths(paths)]
-    starts = sorted({start.pattern for start, _ in resolved})
-    named = "|".join(regex for _, regex in resolved)
-    return spark.read.text(starts, recursiveFileLookup=True).where(from_files_matching(f"(?:{named}){below}"))
+    globs = [split_glob(spark, path) for path in split_paths(paths)]
+    rows = spark.read.text(sorted({start.pattern for start, _ in globs}), recursiveFileLookup=True)
+    wanted = from_files_matching(paths_regex(*globs) + below)
+    # Spark would also test every line, so the filter is left out when it excludes no file with text.
+    return rows if rows.where(~wanted).isEmpty() else rows.where(wanted)
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:

@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitally.plans.scratch import scratch_scope
-from lexitally.session import using_settings
+from lexitally.session import session_builder, using_settings
 from tests import made_up
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("lexitally tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
