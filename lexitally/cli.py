@@ -38,6 +38,7 @@ _PATH_JOBS = {
     "token-counts": text_files.token_count_job,
     "pair-counts": text_files.adjacent_pair_count_job,
     "stripes": text_files.stripes_job,
+    "stripe-table": text_files.stripe_table_job,
     "line-count": text_files.line_count_job,
     "token-totals": text_files.token_totals_job,
     "load-passengers": passengers.load_passenger_csv_job,

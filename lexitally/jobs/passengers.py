@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.values import DEFAULT_AGE, or_default
+from lexitally.operators.preview import preview_rows
 from lexitally.operators.records.imputation import imputed_median
-from lexitally.operators.records.manifests import OK, judge_lines, parse_passengers
+from lexitally.operators.records.manifests import OK, classify_lines, parse_passengers
 from lexitally.operators.records.summaries import group_average
 from lexitally.plans.scratch import materialize
 from lexitally.sources.csv_files import scan_named_columns, scan_typed_csv
 from lexitally.sources.filesystem import require_new
 from lexitally.sources.paths import Paths
 from lexitally.sources.tables import SCHEMAS, write_table
+from lexitally.sources.text import FILE_ORDER
 
 # The columns that the analysis needs. The files may have any others, in any order.
 ANALYSIS_COLUMNS = "Name string, Survived int, Age double, Fare double"
@@ -49,14 +51,14 @@ def passenger_analysis_job(
     # Parsed once, for the three results and their previews.
     passengers = materialize(scan_named_columns(spark, inputs, ANALYSIS_COLUMNS))
     median_age = imputed_median(passengers, "Age", default_age).first().median_value
-    older = passengers.where(or_default(F.col("Age"), default_age) > F.lit(median_age)).select("Name", "Fare")
+    older = passengers.where(or_default(F.col("Age"), default_age) > F.lit(median_age))
     average_fares = group_average(passengers, ["Survived"], "Fare")
 
-    show(f"Loaded passengers\n{_first_rows(passengers)}")
+    show(f"Loaded passengers\n{_first_rows(passengers, FILE_ORDER)}")
     show(f"Median age: {median_age}")
-    show(f"Older than the median\n{_first_rows(older)}")
-    show(f"Average fare by survival\n{_first_rows(average_fares.orderBy('Survived'))}")
-    return PassengerAnalysis(median_age, older, average_fares)
+    show(f"Older than the median\n{_first_rows(older.drop('Survived', 'Age'), FILE_ORDER)}")
+    show(f"Average fare by survival\n{_first_rows(average_fares, ['Survived'])}")
+    return PassengerAnalysis(median_age, older.select("Name", "Fare"), average_fares)
 
 
 def load_passenger_csv_job(spark: SparkSession, inputs: Paths, output: str) -> DataFrame:
@@ -71,13 +73,14 @@ def validate_passenger_csv_job(lines: DataFrame, output: str) -> DataFrame:
     Returns the ``status`` of each ``manifest_id, line_no``.
     """
     require_new(lines.sparkSession, output)
-    judged = materialize(judge_lines(lines))
+    classified = materialize(classify_lines(lines))
     usable = F.col("status") == OK
-    write_table(parse_passengers(judged.where(usable)), f"{output}/passengers")
-    write_table(judged.where(~usable), f"{output}/quarantine")
-    return judged.drop("line")
+    write_table(parse_passengers(classified.where(usable)), f"{output}/passengers")
+    write_table(classified.where(~usable), f"{output}/quarantine")
+    return classified.drop("line")
 
 
-def _first_rows(table: DataFrame, n: int = 20) -> str:
-    rows = [table.columns, *table.take(n)]
+def _first_rows(table: DataFrame, order_by: Sequence[str], n: int = 20) -> str:
+    preview = preview_rows(table, order_by, n).drop(*FILE_ORDER)
+    rows = [preview.columns, *preview.take(n)]
     return "\n".join("\t".join("" if value is None else str(value) for value in row) for row in rows)

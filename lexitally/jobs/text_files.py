@@ -24,7 +24,7 @@ from lexitally.operators.corpus.report import (
     frequency_report,
     report_summary,
 )
-from lexitally.operators.corpus.stripes import neighbor_counts, stripe_texts
+from lexitally.operators.corpus.stripes import neighbor_counts, stripe_texts, stripes
 from lexitally.operators.preview import preview_lines, preview_report, preview_tokens
 from lexitally.plans.scratch import materialize
 from lexitally.sources import result_files
@@ -89,6 +89,14 @@ def stripes_job(spark: SparkSession, inputs: Paths, output: str, rules: TokenRul
     return result_files.read_stripes(spark, [escape_glob(output)])
 
 
+def stripe_table_job(
+    spark: SparkSession, inputs: Paths, output: str, rules: TokenRules = SIGN_FREE
+) -> DataFrame:
+    """Write the stripes as a Parquet table of entries, which can be merged and has no limit on a stripe."""
+    require_new(spark, output)
+    return write_table(stripes(scan_text(spark, inputs), rules), output)
+
+
 def line_count_job(spark: SparkSession, inputs: Paths, output: str, show: Show = print) -> DataFrame:
     """Check that folder trees load: write ``TOTAL_LINES``, and show it with the first ten lines."""
     require_new(spark, output)

@@ -12,12 +12,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
 from lexitally.operators.corpus.counts import word_counts
 from lexitally.plans.joins import lookup
 from lexitally.plans.scratch import materialize, summarize
 from lexitally.plans.sparse import SparseMatrix
-from lexitally.plans.tall import axes, gram, transform, uniform_draw
+from lexitally.plans.tall import axes, gram, transform
 from lexitally.plans.top_k import top_k
 
 
@@ -57,7 +58,7 @@ def fit_topics(
     all_files = materialize(counts.select(F.col("file_id").alias("id")).distinct())
     weights = materialize(_tf_idf(counts, all_files.count()))
 
-    files = all_files.withColumns({name: uniform_draw("id", axis, seed) for axis, name in enumerate(names)})
+    files = all_files.withColumns({name: uniform_draw(seed, axis, "id") for axis, name in enumerate(names)})
     with (
         SparseMatrix(weights.toDF("source", "target", "weight")).resident() as files_to_words,
         SparseMatrix(weights.toDF("target", "source", "weight")).resident() as words_to_files,

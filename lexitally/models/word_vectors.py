@@ -6,11 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph, with_both_ends
 from lexitally.plans.scratch import materialize
 from lexitally.plans.sparse import SparseMatrix
-from lexitally.plans.tall import axes, gram, transform, uniform_draw
+from lexitally.plans.tall import axes, gram, transform
 
 # Directions that are iterated beyond those asked for. They speed up the last of the wanted ones.
 _SPARE_DIMENSIONS = 8
@@ -82,4 +83,4 @@ def _complete_basis(block: DataFrame, found: int, dimensions: int) -> DataFrame:
 
 def _with_random_axes(block: DataFrame, start: int, width: int) -> DataFrame:
     names = axes(width)
-    return block.withColumns({names[axis]: uniform_draw("id", axis) - 0.5 for axis in range(start, width)})
+    return block.withColumns({names[axis]: uniform_draw(axis, "id") - 0.5 for axis in range(start, width)})

@@ -40,7 +40,7 @@ def dropped_token_profile(
     lines: DataFrame, rules: TokenRules = SIGN_COUNTED, by: Sequence[str] = ()
 ) -> DataFrame:
     """How many pieces are kept as words and numbers, and how many are dropped for each reason."""
-    # Pieces are counted first, so that each distinct piece is judged once.
+    # Pieces are counted first, so that each distinct piece is matched once.
     return (
         count_by(raw_tokens(lines), *by, "token")
         .groupBy(*by, _outcome(F.col("token"), rules).alias("outcome"))

@@ -117,8 +117,9 @@ def _previous_ranks(counts: DataFrame, chosen: DataFrame) -> DataFrame:
         .count()
         .select(*level, (F.sum("count").over(higher) - F.col("count")).alias("words_above"))
     )
+    # There are k chosen words for each step of the shard list, whatever the size of the corpus.
     among_ties = (
-        rivals.join(chosen.select(*level, "word"), level)
+        rivals.join(F.broadcast(chosen.select(*level, "word")), level)
         .groupBy(*level, "word")
         .agg(F.count_if(F.col("rival") <= F.col("word")).alias("place"))
     )

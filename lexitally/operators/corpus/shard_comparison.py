@@ -9,6 +9,7 @@ from lexitally.functions.terms import by_frequency
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
 from lexitally.operators.corpus.counts import tagged_counts, word_counts
 from lexitally.operators.corpus.report import STANDARD_REPORT, ReportSpec
+from lexitally.plans.joins import lookup
 from lexitally.plans.scratch import materialize
 from lexitally.plans.top_k import top_k
 
@@ -28,8 +29,7 @@ def shard_keywords(lines: DataFrame, k: int = 20, rules: TokenRules = SIGN_COUNT
     rate = (cnt + other_cnt) / (size + other_size)
     score = 2 * (_times_log_ratio(cnt, size * rate) + _times_log_ratio(other_cnt, other_size * rate))
     scored = (
-        counts.join(sizes, "shard")
-        .withColumn("other_cnt", F.sum("cnt").over(Window.partitionBy("word")) - cnt)
+        counts.withColumn("other_cnt", F.sum("cnt").over(Window.partitionBy("word")) - cnt)
         .withColumn("other_size", sizes.agg(F.sum("size")).scalar() - size)
         # In decimals, because these products pass 64 bits on a large corpus.
         .where(cnt.cast("decimal(19)") * other_size > other_cnt.cast("decimal(19)") * size)
@@ -45,7 +45,7 @@ def shard_divergence(lines: DataFrame, rules: TokenRules = SIGN_COUNTED) -> Data
     words are joined. A word has one row for each shard, however frequent it is.
     """
     counts, sizes = _counts_and_sizes(lines, rules)
-    shares = counts.join(sizes, "shard").select("shard", "word", (F.col("cnt") / F.col("size")).alias("share"))
+    shares = counts.select("shard", "word", (F.col("cnt") / F.col("size")).alias("share"))
     # All shards get the empty word with no share, which gives a row to those that have nothing in common.
     shares = shares.union(sizes.select("shard", F.lit(""), F.lit(0.0)))
     p, q = F.col("p"), F.col("q")
@@ -64,9 +64,10 @@ def shard_divergence(lines: DataFrame, rules: TokenRules = SIGN_COUNTED) -> Data
 
 
 def _counts_and_sizes(lines: DataFrame, rules: TokenRules) -> tuple[DataFrame, DataFrame]:
-    """``shard, word, cnt``, and each shard's ``size`` in words, stored so that Spark sees how few they are."""
+    """``shard, word, cnt, size``, and just ``shard, size``. A shard's size is its word occurrences."""
     counts = materialize(word_counts(lines, rules, ["shard"], name="word"))
-    return counts, materialize(counts.groupBy("shard").agg(F.sum("cnt").alias("size")))
+    sizes = materialize(counts.groupBy("shard").agg(F.sum("cnt").alias("size")))
+    return lookup(counts, sizes, ["shard"], "size"), sizes
 
 
 def _times_log_ratio(observed: Column, expected: Column) -> Column:

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.draws import uniform_draw
 from lexitally.functions.terms import pair_term, tag_of
 from lexitally.functions.tokens import SIGN_COUNTED, WORD, TokenRules
 from lexitally.operators.corpus.counts import count_by, report_terms, word_counts
 from lexitally.operators.corpus.cumulative import for_every_step_and_tag
 from lexitally.operators.corpus.pairs import DEFAULT_WINDOW, forward_pairs, pairs_of_kind
-from lexitally.session import SHUFFLE_PARTITIONS
 from lexitally.sources.shards import ShardList
 
 # 2^15 registers: at most 32 kB for a summary, with a standard error of about 0.6%.
 HLL_REGISTER_BITS = 15
 
+# With this many branches, no task merges more than about a thousand sketches of up to a million splits.
+_MERGE_BRANCHES = 1024
+
 
 def distinct_term_sketches(
     lines: DataFrame, window: int = DEFAULT_WINDOW, rules: TokenRules = SIGN_COUNTED
@@ -54,11 +56,10 @@ def heavy_word_pairs(
     """
     # A sketch with m slots errs by at most 3.5 N / m, and Spark gives it more slots than tracked items.
     tracked = F.lit(7 * one_in)
-    fan_in = int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     term = pair_term("first_token", "second_token")
     partial = (
         pairs_of_kind(forward_pairs(lines.select("line"), window, rules), WORD, WORD)
-        .select(term.alias("term"), (F.spark_partition_id() % fan_in).alias("branch"))
+        .select(term.alias("term"), (F.spark_partition_id() % _MERGE_BRANCHES).alias("branch"))
         .groupBy("branch")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("term"), tracked).alias("sketch"),
@@ -71,10 +72,8 @@ def heavy_word_pairs(
         F.sum("pairs").alias("total_pairs"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    return (
-        merged.select(F.inline(leaders).alias("term", "estimate"), "total_pairs")
-        .where(F.col("estimate") > F.col("total_pairs") / one_in)
-    )
+    estimates = merged.select(F.inline(leaders).alias("term", "estimate"), "total_pairs")
+    return estimates.where(F.col("estimate") > F.col("total_pairs") / one_in)
 
 
 @dataclass(frozen=True)
@@ -124,8 +123,7 @@ def sampled_word_counts(
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
-    draws = 1 << 32
-    sample = lines.where(F.pmod(F.xxhash64(*key, F.lit(seed)), draws) < math.ceil(fraction * draws))
+    sample = lines.where(uniform_draw(seed, *key) <= fraction)
     estimate = F.round(F.col("cnt") / fraction).cast("bigint")
     return word_counts(sample, rules, name="word").select("word", estimate.alias("estimate"))
 

@@ -11,12 +11,12 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph
 from lexitally.plans.joins import lookup
 from lexitally.plans.scratch import materialize, summarize
 from lexitally.plans.sparse import SparseMatrix
-from lexitally.plans.tall import uniform_draw
 
 _SWEEPS_PER_LEVEL = 3
 
@@ -30,7 +30,7 @@ _RETRIES = 2
 def word_communities(lines: DataFrame, min_gain: float = 0.01, rules: TokenRules = SIGN_FREE) -> DataFrame:
     """Every ``word`` with its ``cnt``, its ``community`` and the ``community_size`` in words.
 
-    A community is named by its most frequent word. A word that is never next to another is alone in its own.
+    A community is named by its most frequent word. A word that is never next to another stays alone.
     """
     graph = TokenGraph(lines, rules)
     members = materialize(
@@ -38,10 +38,9 @@ def word_communities(lines: DataFrame, min_gain: float = 0.01, rules: TokenRules
         .join(louvain(graph.word_edges(), min_gain), "id", "left")
         .select("word", "cnt", F.coalesce("label", "id").alias("label"))
     )
-    communities = members.groupBy("label").agg(
-        F.min(F.struct(-F.col("cnt"), "word"))["word"].alias("community"), F.count("*").alias("community_size")
-    )
-    return lookup(members, materialize(communities), ["label"], "community_size").drop("label")
+    most_frequent = F.min(F.struct(-F.col("cnt"), "word"))["word"]
+    names = members.groupBy("label").agg(most_frequent.alias("community"), F.count("*").alias("community_size"))
+    return lookup(members, materialize(names), ["label"], "community_size").drop("label")
 
 
 def louvain(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -50,85 +49,90 @@ def louvain(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     At each level vertices move to the neighbouring community that raises modularity most, and then each
     community becomes a vertex. It ends with the first level that gains less than ``min_gain``.
     """
-    graph = materialize(edges)
-    vertices = materialize(_vertices(graph))
-    total = summarize(vertices, total=F.sum("strength"))["total"]
-    levels = [vertices.select("id", F.col("id").alias("label"))]
-    if not total:
-        return levels[0]
-
-    quality, failures = _modularity(vertices, total), 0
+    level, memberships, failures = _Level(edges), [], 0
     for attempt in count():
-        labels, coarse_graph = _level(graph, vertices, total, attempt)
-        coarse_vertices = materialize(_vertices(coarse_graph))
-        gain = _modularity(coarse_vertices, total) - quality
-        if gain > 1e-12:
-            graph, vertices, quality, failures = coarse_graph, coarse_vertices, quality + gain, 0
-            levels.append(labels)
-        else:
+        if not level.total or failures > _RETRIES:
+            break
+        membership, coarser = level.coarsen(seed=attempt)
+        gain = coarser.modularity - level.modularity
+        if gain <= 1e-12:
             failures += 1
-        if failures > _RETRIES or (not failures and gain < min_gain):
+            continue
+        memberships.append(membership)
+        level, failures = coarser, 0
+        if gain < min_gain:
             break
 
-    final = levels.pop()
-    for labels in reversed(levels[1:]):
-        final = labels.toDF("id", "via").join(final.toDF("via", "label"), "via").drop("via")
-    return final
-
-
-def _vertices(graph: DataFrame) -> DataFrame:
-    """Each ``id`` with its ``strength``, and the part of it that stays ``inside`` the vertex."""
-    inside = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
-    return graph.groupBy(F.col("source").alias("id")).agg(
-        F.sum("weight").alias("strength"), F.sum(inside).alias("inside")
-    )
-
-
-def _modularity(vertices: DataFrame, total: float) -> float:
-    """The modularity when each vertex is a community."""
-    excess = F.col("inside") / total - F.pow(F.col("strength") / total, 2)
-    return summarize(vertices, modularity=F.sum(excess))["modularity"]
-
-
-def _level(graph: DataFrame, vertices: DataFrame, total: float, attempt: int) -> tuple[DataFrame, DataFrame]:
-    """Sweep the graph, and give the ``id, label`` of its vertices and the graph of the labels."""
-    # Each edge is turned around and keeps its target's strength, and each vertex gets an edge of weight 0
-    # to itself. The votes that reach a vertex then hold all it needs to choose, with no further join.
-    to_others = lookup(
-        graph.where(F.col("source") != F.col("target")), vertices.toDF("source", "reach", "inside"), ["source"], "reach"
-    ).select("target", "source", "weight", "reach")
-    ballots = to_others.union(vertices.select("id", "id", F.lit(0), "strength"))
-    state = vertices.select("id", "strength", F.col("id").alias("label"))
-    with SparseMatrix(materialize(ballots.toDF("source", "target", "weight", "reach"))).resident() as matrix:
-        for sweep in range(_SWEEPS_PER_LEVEL):
-            state = materialize(_sweep(matrix, state, total, uniform_draw("id", sweep, attempt) < _MOVING_SHARE))
-        labels = state.select("id", "label")
-        by_source_label = matrix.spread(labels).groupBy("label", "target").agg(F.sum("weight").alias("weight"))
-        between = by_source_label.toDF("source", "id", "weight").join(labels.toDF("id", "target"), "id")
-        within = vertices.join(labels, "id").select("label", "label", "inside")
-        coarse = between.select("source", "target", "weight").union(within).where(F.col("weight") > 0)
-        return labels, materialize(coarse.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-
-
-def _sweep(matrix: SparseMatrix, state: DataFrame, total: float, may_move: Column) -> DataFrame:
-    """Move the vertices that ``may_move`` to the label with the highest modularity gain."""
+    labels = level.vertices.select("id", "strength", F.col("id").alias("label"))
+    for membership in reversed(memberships):
+        above = labels.toDF("parent", "parent_strength", "label")
+        below = lookup(membership.withColumnRenamed("label", "parent"), above, ["parent"], "parent_strength")
+        labels = materialize(below.select("id", "strength", "label"))
+    return labels.drop("strength")
+
+
+class _Level:
+    """A graph whose vertices are the communities found so far. A loop holds the weight inside one."""
+
+    def __init__(self, edges: DataFrame) -> None:
+        edges = materialize(edges)
+        loop = F.col("source") == F.col("target")
+        self._links = edges.where(~loop)
+        self.vertices = materialize(
+            edges.groupBy(F.col("source").alias("id")).agg(
+                F.sum("weight").alias("strength"), F.sum(F.when(loop, F.col("weight"))).alias("inside")
+            )
+        )
+        sums = summarize(
+            self.vertices, total=F.sum("strength"), inside=F.sum("inside"), squares=F.sum(F.pow("strength", 2))
+        )
+        self.total = sums["total"]
+        self.modularity = self.total and (sums["inside"] or 0) / self.total - sums["squares"] / self.total**2
+
+    def coarsen(self, seed: int) -> tuple[DataFrame, _Level]:
+        """Let the vertices move. Gives their ``id, strength, label``, and the graph of those labels."""
+        state = self.vertices.select("id", "strength", F.col("id").alias("label"))
+        with SparseMatrix(self._ballots()).resident() as matrix:
+            for sweep in range(_SWEEPS_PER_LEVEL):
+                may_move = uniform_draw(seed, sweep, "id") < _MOVING_SHARE
+                state = materialize(self._choose(_votes(matrix, state), may_move))
+            received = matrix.spread(state).groupBy("label", "target").agg(F.sum("weight"))
+            own_labels = state.withColumnRenamed("label", "target")
+            between = lookup(received.toDF("source", "id", "weight"), own_labels, ["id"], "strength")
+            within = self.vertices.join(state, "id").select("label", "label", "inside")
+            edges = between.select("source", "target", "weight").union(within).where(F.col("weight") > 0)
+            return state, _Level(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+
+    def _ballots(self) -> DataFrame:
+        """The links with their ``target_strength``, and one of weight 0 from each vertex to itself.
+
+        The votes that reach a vertex over these hold all that it needs to choose, with no further join.
+        """
+        strengths = self.vertices.select("id", "strength").toDF("target", "target_strength")
+        to_itself = self.vertices.select("id", "id", F.lit(0), "strength")
+        return materialize(lookup(self._links, strengths, ["target"], "target_strength").union(to_itself))
+
+    def _choose(self, votes: DataFrame, may_move: Column) -> DataFrame:
+        """Give each vertex that may move the label with the highest modularity gain."""
+        own, strength = F.col("own"), F.col("strength")
+        volume_of_others = F.col("volume") - F.when(own, strength).otherwise(0)
+        # The nudge settles ties the same way on every run, and in favour of staying.
+        nudge = F.when(own, 2).otherwise(uniform_draw("label")) * strength * 1e-9
+        gain = F.col("attachment") - strength / self.total * volume_of_others + nudge
+        label = F.when(may_move, F.max_by("label", gain)).otherwise(F.max_by("label", own))
+        return votes.groupBy("id", "strength").agg(label.alias("label"))
+
+
+def _votes(matrix: SparseMatrix, state: DataFrame) -> DataFrame:
+    """For each vertex and each label around it: its ``attachment`` to the label, and the label's ``volume``."""
     volumes = materialize(state.groupBy("label").agg(F.sum("strength").alias("volume")))
-    votes = (
-        matrix.spread(lookup(state, volumes, ["label"], "volume").select("id", "label", "volume"))
+    return (
+        matrix.spread(lookup(state.drop("strength"), volumes, ["label"], "volume"))
         .groupBy(F.col("target").alias("id"), "label")
         .agg(
             F.sum("weight").alias("attachment"),
             F.max("volume").alias("volume"),
-            F.max("reach").alias("strength"),
+            F.max("target_strength").alias("strength"),
             F.bool_or(F.col("source") == F.col("target")).alias("own"),
         )
     )
-    own, strength = F.col("own"), F.col("strength")
-    others = F.col("volume") - F.when(own, strength).otherwise(0)
-    # The nudge settles ties the same way on every run, and in favour of staying.
-    nudge = F.when(own, 2).otherwise(uniform_draw("label", 0)) * strength * 1e-9
-    gain = F.col("attachment") - strength / total * others + nudge
-    choices = votes.groupBy("id", "strength").agg(
-        F.max_by("label", gain).alias("best"), F.max(F.when(own, F.col("label"))).alias("current")
-    )
-    return choices.select("id", "strength", F.when(may_move, F.col("best")).otherwise(F.col("current")).alias("label"))

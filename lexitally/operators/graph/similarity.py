@@ -38,29 +38,31 @@ class WordStripes:
         The shorter stripe of a pair is looked up in the longer, so a huge stripe is not copied for
         every word that resembles it.
         """
-        others = self.words.toDF(*[f"other_{column}" for column in self.words.columns])
-        by_length = F.struct("degree", "id"), F.struct(F.col("other_degree").alias("degree"), F.col("other_id").alias("id"))
+        words = self.words.select("id", "word", "norm", "degree", F.struct("degree", "id").alias("length"))
+        others = words.toDF(*[f"other_{column}" for column in words.columns])
         oriented = materialize(
-            lookup(pairs.join(self.words, "id"), others, ["other_id"], "other_degree").select(
+            lookup(pairs.join(words, "id"), others, ["other_id"], "other_degree").select(
                 "word",
                 "other_word",
-                F.least(*by_length)["id"].alias("id"),
-                F.greatest(*by_length)["id"].alias("longer"),
+                F.least("length", "other_length")["id"].alias("id"),
+                F.greatest("length", "other_length")["id"].alias("longer"),
                 (F.col("norm") * F.col("other_norm")).alias("norms"),
             )
         )
+        scored = oriented.join(self._dots(oriented.select("id", "longer").distinct()), ["id", "longer"])
+        return scored.select("word", "other_word", (F.col("dot") / F.col("norms")).alias("cosine"))
+
+    def _dots(self, pairs: DataFrame) -> DataFrame:
+        """The ``dot`` product of the stripes ``id`` and ``longer`` of each pair."""
         # Hashed into one leading key, an entry's two ids sort far faster than one after the other.
         cell = F.xxhash64("longer", "target")
-        dots = (
-            SparseMatrix(self.entries)
-            .spread(oriented.select("id", "longer").distinct())
-            .withColumn("cell", cell)
-            .join(self.entries.toDF("longer", "target", "other_weight").withColumn("cell", cell), ["cell", "longer", "target"])
+        wanted = SparseMatrix(self.entries).spread(pairs).withColumn("cell", cell)
+        present = self.entries.toDF("longer", "target", "other_weight").withColumn("cell", cell)
+        return (
+            wanted.join(present, ["cell", "longer", "target"])
             .groupBy(F.col("source").alias("id"), "longer")
             .agg(F.sum(F.col("weight").cast("double") * F.col("other_weight")).alias("dot"))
         )
-        cosine = F.col("dot") / F.col("norms")
-        return oriented.join(dots, ["id", "longer"]).select("word", "other_word", cosine.alias("cosine"))
 
 
 def similar_words(

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.draws import poisson_count, uniform_draw
 from lexitally.functions.values import finite
 from lexitally.plans.running import running_totals
 
@@ -124,13 +123,13 @@ def bootstrap_gap(
     only their sums are shuffled, and reruns and retried tasks draw the same weights.
     """
     original = F.col("resample") == 0
-    weight = F.when(original, 1).otherwise(_poisson_draw(F.col("hash")))
+    weight = F.when(original, 1).otherwise(poisson_count(F.col("draw")))
     sizes = {side: F.sum(F.when(F.col(side).isNotNull(), F.col("weight")).otherwise(0)) for side in "ab"}
     means = {side: F.try_divide(F.sum(F.col("weight") * F.col(side)), sizes[side]) for side in "ab"}
     gaps = (
         groups.values(table, keep=[key])
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("hash", F.xxhash64(F.lit(seed), key, "resample"))
+        .withColumn("draw", uniform_draw(seed, key, "resample"))
         .withColumn("weight", weight)
         .groupBy("resample")
         .agg((means["a"] - means["b"]).alias("gap"), F.least(*sizes.values()).alias("smaller_size"))
@@ -147,10 +146,3 @@ def bootstrap_gap(
         .where(F.col("smaller_size") >= min_size)
         .drop("smaller_size")
     )
-
-
-def _poisson_draw(uniform_bits: Column, largest: int = 15) -> Column:
-    """A Poisson count with mean 1 from a uniform signed 64-bit number, by inverting the distribution."""
-    at_most = accumulate(math.exp(-1) / math.factorial(count) for count in range(largest))
-    draws = [F.when(uniform_bits < int((chance - 0.5) * 2**64), count) for count, chance in enumerate(at_most)]
-    return F.coalesce(*draws, F.lit(largest))

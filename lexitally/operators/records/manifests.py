@@ -36,7 +36,7 @@ def infer_csv_types(lines: DataFrame) -> DataFrame:
     return widths.select("manifest_id", "column_name", "filled", inferred.alias("inferred_type"))
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` to each line after the header: ``ok``, or the first reason to reject it."""
     line, record = F.col("line"), F.col("record")
     all_fields = f"{_FIELD_PATTERN}(?:,{_FIELD_PATTERN}){{{len(MANIFEST_HEADER) - 1}}}"

@@ -1,4 +1,4 @@
-"""Each result format written to a new folder. The queries return the lines of the files as they are."""
+"""The lines of each kind of result file, exactly as they are written."""
 
 from __future__ import annotations
 
@@ -24,35 +24,39 @@ FROM ({STRIPE_ENTRIES}) GROUP BY token
 )
 
 
-def write_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _written_lines(result_files.write_counts, counts.word_counts(spark, sf_dir))
+def count_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count files of the corpus's words."""
+    return _written_lines(result_files.write_counts, counts.word_counts(spark, data_dir))
 
 
-WRITE_COUNTS_SQL = f"SELECT concat_ws(chr(9), term, cnt) AS line FROM ({counts.WORD_COUNTS_SQL})"
+COUNT_FILE_LINES_SQL = f"SELECT concat_ws(chr(9), term, cnt) AS line FROM ({counts.WORD_COUNTS_SQL})"
 
 
-def write_stripes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    stripes = stripe_texts(neighbor_counts(read_corpus(spark, sf_dir)))
+def stripe_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stripe files of the corpus."""
+    stripes = stripe_texts(neighbor_counts(read_corpus(spark, data_dir)))
     return _written_lines(result_files.write_stripes, stripes)
 
 
-WRITE_STRIPES_SQL = f"SELECT concat_ws(chr(9), token, stripe) AS line FROM ({STRIPE_TEXTS_SQL})"
+STRIPE_FILE_LINES_SQL = f"SELECT concat_ws(chr(9), token, stripe) AS line FROM ({STRIPE_TEXTS_SQL})"
 
 
-def write_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _written_lines(result_files.write_report, reports.frequency_report(spark, sf_dir))
+def report_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report file of the corpus."""
+    return _written_lines(result_files.write_report, reports.frequency_report(spark, data_dir))
 
 
-WRITE_REPORT_SQL = f"SELECT concat_ws(chr(9), task, term, cnt) AS line FROM ({reports.FREQUENCY_REPORT_SQL})"
+REPORT_FILE_LINES_SQL = f"SELECT concat_ws(chr(9), task, term, cnt) AS line FROM ({reports.FREQUENCY_REPORT_SQL})"
 
 
-def write_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    metrics = inspection.line_count(spark, sf_dir).union(inspection.token_kind_totals(spark, sf_dir))
+def metric_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A metric file with the corpus's totals of lines, words and numbers."""
+    metrics = inspection.line_count(spark, data_dir).union(inspection.token_kind_totals(spark, data_dir))
     names = [tokens.TOTAL_LINES, tokens.VALID_WORD_TOKENS, tokens.VALID_NUMBER_TOKENS]
     return _written_lines(partial(result_files.write_metrics, names=names), metrics)
 
 
-WRITE_METRICS_SQL = f"""
+METRIC_FILE_LINES_SQL = f"""
 SELECT name || '=' || value AS line
 FROM (({inspection.LINE_COUNT_SQL}) UNION ALL ({inspection.TOKEN_KIND_TOTALS_SQL}))
 """

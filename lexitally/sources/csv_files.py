@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lexitally.functions.values import parse_strictly
 from lexitally.sources.paths import Paths, split_paths
+from lexitally.sources.text import file_order
 
 # The header of a passenger manifest. Its fields are the columns of the passengers table, in order.
 MANIFEST_HEADER = (
@@ -50,7 +51,8 @@ def scan_typed_csv(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
 def scan_named_columns(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
     """The columns of a declared schema, found by name in the header that all the files share.
 
-    Text that holds doubled quotes is given as it is written in the file, outer quotes included.
+    They follow the ``FILE_ORDER`` columns. Text that holds doubled quotes is given as it is written in
+    the file, outer quotes included.
     """
     header = scan_csv(spark, paths, inferSchema=False, **_DIALECT).columns
     # Without column pruning, Spark gives the raw line of every record that has too few or many fields.
@@ -64,7 +66,7 @@ def scan_named_columns(spark: SparkSession, paths: Paths, schema: str) -> DataFr
     )
     declared = StructType.fromDDL(schema)
     written = [_as_written(F.col(name), F.col("_damaged_line")) for name in declared.names]
-    return fields.select(*typed_columns(written, declared))
+    return fields.select(*file_order(), *typed_columns(written, declared))
 
 
 def split_record(line: Column, names: Sequence[str]) -> Column:

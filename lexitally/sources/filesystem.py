@@ -59,6 +59,10 @@ class Location:
         """How many files lie directly in this folder."""
         return sum(entry.isFile() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -2,12 +2,13 @@
 
 A commit is a new folder with the changes to each table. It counts once its marker file exists, so a
 run that stops halfway leaves all tables as they were. Readers fold the commits together, which keeps
-the cost of a commit in proportion to its changes. Every so often a commit is a snapshot of the whole
-tables instead, and reading starts from there. A store has one writer at a time.
+the cost of a commit in proportion to its changes. When there are too many, a commit also takes in the
+smaller ones before it. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,75 +18,91 @@ from pyspark.sql import DataFrame, SparkSession
 from lexitally.sources.filesystem import Location, OwnFolder
 
 _MARKER = "_COMMITTED"
-_COMMIT_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>changes|snapshot)-\w+")
+_COMMIT_NAME = re.compile(r"(?P<last>\d+)-from-(?P<first>\d+)-\w+")
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. ``merge`` folds the rows of several commits into one row for each key."""
+    """A table of a store. ``merge`` folds the rows of any run of commits into those of a single commit."""
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """A folder with the changes of the versions ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: Location
+
+
 class Store:
     """Tables in one folder that change together."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, tables: Sequence[StoredTable], snapshot_every: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, tables: Sequence[StoredTable], max_commits: int = 16) -> None:
         self._spark = spark
         self._root = Location(spark, path)
         self._tables = tuple(tables)
-        self._snapshot_every = snapshot_every
-        self._written: list[OwnFolder] = []
+        self._max_commits = max_commits
+        self._written: dict[str, OwnFolder] = {}
         self._superseded: list[OwnFolder] = []
 
     @property
     def version(self) -> int:
         """The number of the last commit, or -1 for a new store."""
-        commits = self._live_commits()
-        return int(commits[0]["version"]) if commits else -1
+        return max((commit.last for commit in self._live_commits()), default=-1)
 
     def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
         """A table as it is now, or just its rows whose key columns equal a row of ``matching``."""
-        folders = [(self._root / f"{commit.string}/{table.name}").pattern for commit in self._live_commits()]
-        rows = self._spark.read.schema(table.schema).parquet(*folders)
+        commits = self._live_commits()
+        rows = self._rows(table, commits)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return table.merge(rows) if len(folders) > 1 else rows
+        return table.merge(rows) if len(commits) > 1 else rows
 
     def commit(self, version: int, changes: Mapping[StoredTable, DataFrame]) -> None:
-        """Apply changes to all tables at once. They hold one row for each key that changes."""
+        """Apply changes to all tables at once. Each table's changes must be merged already."""
         if version <= self.version:
             raise ValueError(f"version {version} is already committed in {self._root}")
-        snapshot = len(self._live_commits()) >= self._snapshot_every
-        folder = OwnFolder(self._root, f"{version:012d}-{'snapshot' if snapshot else 'changes'}")
+        taken_in = self._commits_to_take_in()
+        folder = OwnFolder(self._root, f"{version:012d}-from-{taken_in[0].first if taken_in else version}")
         for table in self._tables:
-            stored = self.read(table)
-            rows = changes[table].select(*stored.columns)
-            if snapshot:
-                rows = table.merge(stored.unionByName(rows))
-            rows.write.parquet(str(folder / table.name))
+            earlier = self._rows(table, taken_in)
+            rows = changes[table].select(*earlier.columns)
+            (table.merge(earlier.union(rows)) if taken_in else rows).write.parquet(str(folder / table.name))
         (folder / _MARKER).make_empty_file()
-        if snapshot:
-            self._retire_written()
-        self._written.append(folder)
+        self._written[folder.name] = folder
+        if taken_in:
+            self._retire({commit.folder.name for commit in taken_in})
 
-    def _live_commits(self) -> list[re.Match[str]]:
-        """The finished commits from the newest back to the last snapshot."""
-        live = []
+    def _rows(self, table: StoredTable, commits: Sequence[_Commit]) -> DataFrame:
+        folders = [(commit.folder / table.name).pattern for commit in commits]
+        return self._spark.read.schema(table.schema).parquet(*folders)
+
+    def _live_commits(self) -> list[_Commit]:
+        """The finished commits that no later one has taken in, oldest first."""
+        live, covered_from = [], math.inf
         for name in reversed(self._root.names()):
-            commit = _COMMIT_NAME.fullmatch(name)
-            if commit and (self._root / f"{name}/{_MARKER}").exists():
-                live.append(commit)
-                if commit["kind"] == "snapshot":
-                    break
-        return live
-
-    def _retire_written(self) -> None:
-        """Remove this run's own commits one snapshot after they were superseded, to let readers finish."""
+            versions = _COMMIT_NAME.fullmatch(name)
+            if versions and int(versions["last"]) < covered_from and (self._root / name / _MARKER).exists():
+                covered_from = int(versions["first"])
+                live.append(_Commit(covered_from, int(versions["last"]), self._root / name))
+        return live[::-1]
+
+    def _commits_to_take_in(self) -> list[_Commit]:
+        """A commit is rewritten only once the later ones have grown to its size, so a large one seldom is."""
+        commits = self._live_commits()
+        if len(commits) < self._max_commits:
+            return []
+        sizes = [commit.folder.size() for commit in commits]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return commits[next(outgrown, -1) :]
+
+    def _retire(self, names: set[str]) -> None:
+        """Remove superseded commits of this run, but one turn late, which lets their readers finish."""
         for folder in self._superseded:
             folder.remove()
-        self._superseded, self._written = self._written, []
+        self._superseded = [self._written.pop(name) for name in names & self._written.keys()]

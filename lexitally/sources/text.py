@@ -53,6 +53,12 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def file_order() -> list[Column]:
+    """The ``FILE_ORDER`` columns, to be selected straight from a file source."""
+    places = [_file_path(), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+    return [place.alias(name) for place, name in zip(places, FILE_ORDER, strict=True)]
+
+
 def path_below(spark: SparkSession, root: str) -> Column:
     """The ``file_path`` of a scan, relative to a folder above it."""
     folder = paths_regex((Location(spark, root), ""))
@@ -83,12 +89,7 @@ def _read_files(spark: SparkSession, paths: Paths, below: str) -> DataFrame:
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        _file_path().alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_order"),
-        F.col("value").alias("line"),
-    )
+    return rows.select(*file_order(), F.col("value").alias("line"))
 
 
 def _file_path() -> Column:

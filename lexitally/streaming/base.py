@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,6 +70,13 @@ class StreamJob(ABC):
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each message of a feed once.
 
-    A copy may come any time later, so there is no watermark and Spark keeps every ``message_id``.
+    A copy may come any time later, so there is no watermark and Spark keeps every ``message_id``. Spark
+    would send all copies of a message to one task, so the tasks that read them thin them out first.
     """
-    return feed.dropDuplicates(["message_id"])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            yield batch.take(first_copies)
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["message_id"])

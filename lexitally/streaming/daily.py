@@ -11,7 +11,7 @@ from lexitally.functions.terms import by_frequency
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
 from lexitally.functions.values import utc_date
 from lexitally.operators.corpus.counts import add_counts, word_counts
-from lexitally.plans.scratch import materialize
+from lexitally.plans.scratch import materialize, summarize
 from lexitally.plans.top_k import top_k
 from lexitally.sources.result_files import replace_partitions
 from lexitally.sources.store import Store, StoredTable
@@ -45,15 +45,19 @@ class DailyTopWordStream(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         delay = F.unix_micros("sent_at") - F.unix_micros("written_at")
-        on_time = delay <= self._max_delay // timedelta(microseconds=1)
-        return first_deliveries(source).withColumn("written_on", F.when(on_time, utc_date(F.col("written_at"))))
+        day = F.when(delay <= self._max_delay // timedelta(microseconds=1), utc_date(F.col("written_at")))
+        return first_deliveries(source).withColumn("written_on", day)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where(F.col("written_on").isNotNull())
+        day = F.col("written_on")
+        on_time, aside = batch.where(day.isNotNull()), batch.where(day.isNull())
         if batch_id > self._store.version:
-            counts = word_counts(dated, self._rules, ["written_on"], name="word")
-            self._store.commit(batch_id, {_COUNTS: counts, _SET_ASIDE: batch.where(F.col("written_on").isNull())})
-        totals = self._store.read(_COUNTS, matching=materialize(dated.select("written_on").distinct()))
+            counts = word_counts(on_time, self._rules, ["written_on"], name="word")
+            self._store.commit(batch_id, {_COUNTS: counts, _SET_ASIDE: aside})
+
+        days = materialize(on_time.select(day).distinct())
+        # The filter changes no row, but it lets Parquet's statistics skip the commits of older days.
+        totals = self._store.read(_COUNTS, matching=days).where(day >= summarize(days, day=F.min(day))["day"])
         rankings = top_k(totals, self._k, by_frequency("word"), ["written_on"], rank="word_rank")
         replace_partitions(rankings, str(self.folder / "rankings"), "written_on")
 

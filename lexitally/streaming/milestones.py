@@ -51,8 +51,9 @@ class MilestoneStream(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self._store.version:
             return
-        word = F.explode(self._rules.words("line")).alias("word")
-        arrived = materialize(self._earliest(batch.select(word, F.col("written_at").alias("reached_at"), "message_id")))
+        word = F.explode(self._rules.words("line"))
+        occurrences = batch.select(word, "written_at", "message_id").toDF("word", *_EVENT_ORDER)
+        arrived = materialize(self._before_last_milestone(self._earliest(occurrences)))
         touched = materialize(arrived.select("word").distinct())
         reached = (
             self._store.read(self._occurrences, touched)
@@ -68,3 +69,10 @@ class MilestoneStream(StreamJob):
 
     def _earliest(self, occurrences: DataFrame) -> DataFrame:
         return top_k(occurrences, max(self._milestones), _EVENT_ORDER, ["word"])
+
+    def _before_last_milestone(self, occurrences: DataFrame) -> DataFrame:
+        """Without the occurrences that change nothing, a word that has all its milestones costs no work."""
+        moment = F.struct(*_EVENT_ORDER)
+        last = self.result().where(F.col("milestone") == max(self._milestones))
+        joined = occurrences.join(last.select("word", moment.alias("last")), "word", "left")
+        return joined.where(F.col("last").isNull() | (moment < F.col("last"))).drop("last")

@@ -90,10 +90,11 @@ def random_lines(count: int, vocabulary: int, seed: int) -> list[str]:
 
 def odd_rows() -> dict[str, list[tuple]]:
     """Rows for every table."""
+    stock_notice = "one of eleven copies: " + " ".join(map(made_up_word, range(500, 510)))
     files = {
         (1, "AA"): ODD_LINES,
         (2, "AA"): ["<doc x", "thousand together", *random_lines(150, 160, seed=1)],
-        (3, "AB"): [*["thousand together"] * 999, *["one of eleven copies: " + " ".join(map(made_up_word, range(500, 510)))] * 11],
+        (3, "AB"): [*["thousand together"] * 999, *[stock_notice] * 11],
         (4, "a b"): ["<doc y", "thousand", *random_lines(150, 160, seed=2)],
         (5, "incoming"): ["<doc z", " ".join(["echoing"] * 1000), *random_lines(20, 160, seed=3)],
         (-6, "silent"): [None, "no big ones"],

@@ -9,6 +9,7 @@ import pytest
 import lexitally
 from lexitally.cli import main
 from lexitally.jobs.shard_upserts import ShardCounts
+from lexitally.sources.tables import read_table
 from lexitally.streaming.counts import TokenCountStream
 from tests import brute_force
 from tests.brute_force import as_dict, rows
@@ -92,6 +93,16 @@ def test_stripes(root, out):
     assert written(out) == CENSUS_STRIPES
 
 
+def test_merged_stripe_tables(spark, root, out):
+    for shard in ("AA", "AB"):
+        run("stripe-table", f"{root}/{shard}", out / shard)
+    run("merge-stripes", f"{out}/A?", out / "merged")
+    stripes = brute_force.stripes(CENSUS.splitlines())
+    expected = {(token, neighbor): cnt for token in stripes for neighbor, cnt in stripes[token].items()}
+    merged = spark.read.parquet(str(out / "merged")).drop("shard_count")
+    assert as_dict(merged) == {**expected, ("solitary", ""): 0}
+
+
 @pytest.mark.parametrize(
     ("command", "first_lines"),
     [("token-counts", "2010.\t1\n2011\t2\ncensus\t3\n"), ("pair-counts", "2011:census\t2\ncensus:census\t1\n")],
@@ -160,7 +171,7 @@ def test_load_passengers_keeps_damaged_records(spark, tmp_path, out):
 def test_validation_puts_each_line_in_one_place(spark, odd_tables, out):
     run("validate-passengers", odd_tables, out)
     usable, quarantine = (spark.read.parquet(str(out / name)) for name in ("passengers", "quarantine"))
-    lines = {(row["manifest_id"], row["line_no"]): row["line"] for row in brute_force.load(odd_tables, "manifest_lines")}
+    lines = as_dict(read_table(spark, odd_tables, "manifest_lines"))
     assert usable.count() + quarantine.count() == sum(line_no > 1 for _, line_no in lines)
     assert as_dict(quarantine.drop("status")).items() <= lines.items()
     reasons = {row.status for row in quarantine.collect()}

@@ -90,7 +90,8 @@ def test_bootstrap_agrees_with_plain_resampling(spark, request, tables):
 @pytest.mark.parametrize(("smaller", "expected_rows"), [(29, 0), (30, 1)])
 def test_bootstrap_needs_thirty_in_each_group(table, smaller, expected_rows):
     paid = [(n, "x" if n < smaller else "y", float(n)) for n in range(100)]
-    assert comparison.bootstrap_gap(table("n int, side string, paid double", paid), GROUPS, "n").count() == expected_rows
+    records = table("n int, side string, paid double", paid)
+    assert comparison.bootstrap_gap(records, GROUPS, "n").count() == expected_rows
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])

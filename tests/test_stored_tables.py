@@ -22,8 +22,8 @@ from tests.stops import stop_before_commit
 COUNTS = StoredTable("counts", "term string, cnt bigint", add_counts)
 
 
-def test_store_folds_commits_and_snapshots(spark, table, tmp_path):
-    store = Store(spark, str(tmp_path), [COUNTS], snapshot_every=2)
+def test_store_folds_its_commits(spark, table, tmp_path):
+    store = Store(spark, str(tmp_path), [COUNTS], max_commits=2)
     assert (store.version, rows(store.read(COUNTS))) == (-1, [])
     for version in range(4):
         store.commit(version, {COUNTS: table(COUNTS.schema, [("always", 1), (f"only {version}", 5)])})
@@ -37,13 +37,25 @@ def test_store_folds_commits_and_snapshots(spark, table, tmp_path):
 def test_store_removes_only_superseded_commits_of_its_own_run(spark, table, tmp_path):
     changes = {COUNTS: table(COUNTS.schema, [("always", 1)])}
     Store(spark, str(tmp_path), [COUNTS]).commit(0, changes)
-    store = Store(spark, str(tmp_path), [COUNTS], snapshot_every=1)
+    store = Store(spark, str(tmp_path), [COUNTS], max_commits=1)
     for version in range(1, 5):
         store.commit(version, changes)
     assert sorted(int(path.name.split("-")[0]) for path in tmp_path.iterdir()) == [0, 3, 4]
     assert rows(store.read(COUNTS)) == [("always", 5)]
 
 
+def test_small_changes_do_not_rewrite_a_large_commit(spark, table, tmp_path):
+    store = Store(spark, str(tmp_path), [COUNTS], max_commits=3)
+    store.commit(0, {COUNTS: spark.range(20_000).selectExpr("string(id) AS term", "id AS cnt")})
+    large_files = set(store.read(COUNTS).inputFiles())
+    for version in range(1, 6):
+        store.commit(version, {COUNTS: table(COUNTS.schema, [("7", 1)])})
+    files = set(store.read(COUNTS).inputFiles())
+    assert large_files < files
+    assert len(files - large_files) <= 2
+    assert rows(store.read(COUNTS).where("term = '7'")) == [("7", 12)]
+
+
 def test_shards_count_once_through_stops_and_repeats(spark, odd_tables, tmp_path):
     lines, shards = read_table(spark, odd_tables, "corpus_lines"), read_shard_list(spark, odd_tables)
     ShardCounts(spark, str(tmp_path)).add(lines, shards.without(["AA", "silent"]))
