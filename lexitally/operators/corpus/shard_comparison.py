@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from lexitally.plans.top_k import top_k
 def top_terms_per_shard(lines: DataFrame, spec: ReportSpec = STANDARD_REPORT) -> DataFrame:
     """The top terms of each shard and tag, beside their ``corpus_cnt`` over all shards."""
     counts = materialize(tagged_counts(lines, spec.window, spec.rules, ["shard"]))
-    top = materialize(top_k(counts, spec.k, by_frequency(), ["shard", "tag"], rank="term_rank"))
+    group = ["shard", "tag"]
+    top = materialize(top_k(_contenders(counts, spec.k, group), spec.k, by_frequency(), group, rank="term_rank"))
     totals = counts.join(top, "term", "left_semi").groupBy("term").agg(F.sum("cnt").alias("corpus_cnt"))
     return top.join(totals, "term").select("shard", "tag", "term_rank", "term", "cnt", "corpus_cnt")
 
@@ -63,6 +66,19 @@ def shard_divergence(lines: DataFrame, rules: TokenRules = SIGN_COUNTED) -> Data
     )
 
 
+def _contenders(counts: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
+    """The rows that reach their group's k-th highest count, which spares sorting the mass of rare terms."""
+    ahead = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("cnt"))) - F.col("count")
+    floors = (
+        counts.groupBy(*by, "cnt")
+        .count()
+        .withColumn("ahead", ahead)
+        .groupBy(*by)
+        .agg(F.min(F.when(F.col("ahead") < k, F.col("cnt"))).alias("floor"), F.sum("count").alias("terms"))
+    )
+    return lookup(counts, materialize(floors), by, "terms").where(F.col("cnt") >= F.col("floor"))
+
+
 def _counts_and_sizes(lines: DataFrame, rules: TokenRules) -> tuple[DataFrame, DataFrame]:
     """``shard, word, cnt, size``, and just ``shard, size``. A shard's size is its word occurrences."""
     counts = materialize(word_counts(lines, rules, ["shard"], name="word"))

@@ -84,9 +84,10 @@ def similar_words(
         _dots_with_probes(stripes.entries, probes, others.toDF("id", "other_word", "other_norm"))
         .join(F.broadcast(stripes.words.join(probes, "id")), "probe")
         .where(F.col("word") != F.col("other_word"))
-        .select("word", "other_word", (F.col("dot") / (F.col("norm") * F.col("other_norm"))).alias("cosine"))
+        .withColumn("cosine", F.col("dot") / (F.col("norm") * F.col("other_norm")))
     )
-    return top_k(scored, k, [F.round("cosine", 9).desc(), "other_word"], ["word"], rank="other_rank")
+    ranked = top_k(scored, k, [F.round("cosine", 9).desc(), "other_word"], ["probe"], rank="other_rank")
+    return ranked.select("word", "other_word", "cosine", "other_rank")
 
 
 def _dots_with_probes(entries: DataFrame, probes: DataFrame, others: DataFrame) -> DataFrame:

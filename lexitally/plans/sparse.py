@@ -61,7 +61,7 @@ class SparseMatrix:
 
     def times(self, vectors: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """For each target ``id``, the weighted sum of its sources' ``columns``."""
-        sums = [F.sum(F.col("weight") * F.col(column)).alias(column) for column in columns]
+        sums = [F.expr(f"sum(weight * {column}) AS {column}") for column in columns]
         return self.spread(vectors).groupBy(F.col("target").alias("id"), *by).agg(*sums)
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:

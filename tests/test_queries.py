@@ -1,9 +1,12 @@
 """Every ready-made query against its DuckDB statement, on typical, awkward and empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from lexitally.plans.joins import BROADCAST_SETTING
+from lexitally.plans.scratch import scratch_scope
 from lexitally.queries import all_queries
 from tests.comparison import assert_matches_sql
 
@@ -11,11 +14,46 @@ QUERIES = all_queries()
 STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side: each is a chain of small jobs that leaves most cores idle."""
+
+    def compare(data_dir, name):
+        with scratch_scope():
+            assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {
+            (case["tables"], case["name"]): pool.submit(compare, request.getfixturevalue(case["tables"]), case["name"])
+            for case in selected
+        }
+
+
 @pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "above_voyage_median",
+        "collocation_clusters",
+        "collocation_scores",
+        "exact_count_concordance",
+        "file_keywords",
+        "frequent_phrases",
+        "group_median_imputation",
+        "shard_keywords",
+        "similar_words",
+        "top_terms_per_shard",
+    ],
+)
+def test_query_gives_the_same_when_its_tables_are_too_large_to_broadcast(spark, odd_tables, settings, name):
+    settings({BROADCAST_SETTING: 3, "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_matches_sql(QUERIES[name](spark, odd_tables), STATEMENTS[name], odd_tables)
 
 
 @pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if not sql])
