@@ -4,6 +4,7 @@ Two stripes have a high cosine when both are heavy on the same neighbours. So th
 inverted index:
 
 1. A word's *profile* is the heaviest entries of its stripe, scaled by the norm of the whole stripe.
+   Neighbours that no other word has add nothing to any cosine, and are left out.
 2. Each neighbour is a bucket. Its *champions* are the words in whose profiles it weighs most. One more
    bucket has the words with the widest stripes as champions, since they resemble many words a little.
 3. A word visits that bucket and those of its heaviest neighbours, and compares profiles with the champions.
@@ -66,9 +67,12 @@ def approx_similar_words(
 
 def _profiles(stripes: WordStripes, entries: int) -> DataFrame:
     """Each word's ``id`` with its ``degree`` and its ``profile``, heaviest neighbour first."""
+    edges = stripes.entries.toDF("id", "bucket", "weight")
+    shared = materialize(edges.groupBy("bucket").count().where(F.col("count") > 1))
+    telling = lookup(edges, shared, ["bucket"], "count").drop("count")
     entry = F.struct((F.col("weight") / F.col("norm")).cast("float").alias("pull"), "bucket")
     return (
-        top_k(stripes.entries.toDF("id", "bucket", "weight"), entries, [F.desc("weight"), F.desc("bucket")], ["id"])
+        top_k(telling, entries, [F.desc("weight"), F.desc("bucket")], ["id"])
         .join(stripes.words, "id")
         .groupBy("id", "degree")
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("profile"))

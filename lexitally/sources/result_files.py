@@ -23,8 +23,9 @@ from lexitally.functions.terms import by_frequency
 from lexitally.sources.filesystem import Location, require_new, staging_folder
 from lexitally.sources.paths import Paths, split_paths
 
-# The name of the file in a folder that holds just one.
+# The name of the file in a folder that holds just one, and of the marker that a new folder is complete.
 SINGLE_FILE = "part-00000"
+SUCCESS_MARKER = "_SUCCESS"
 
 
 def write_counts(counts: DataFrame, path: str) -> None:
@@ -51,6 +52,7 @@ def write_report(report: DataFrame, path: str) -> None:
     """Write a report as the one file of a new folder."""
     require_new(report.sparkSession, path)
     replace_report(report, path)
+    (Location(report.sparkSession, path) / SUCCESS_MARKER).make_empty_file()
 
 
 def replace_report(report: DataFrame, path: str) -> None:
@@ -77,8 +79,9 @@ def write_metrics(metrics: DataFrame, path: str, names: Sequence[str]) -> None:
     """Write ``name, value`` rows as the one file of a new folder, in the order of ``names``."""
     require_new(metrics.sparkSession, path)
     ordered = metrics.repartition(1).sortWithinPartitions(F.array_position(F.lit(list(names)), F.col("name")))
-    lines = ordered.select(F.concat_ws("=", "name", "value"))
-    _replace_file(lines, Location(metrics.sparkSession, path) / SINGLE_FILE)
+    folder = Location(metrics.sparkSession, path)
+    _replace_file(ordered.select(F.concat_ws("=", "name", "value")), folder / SINGLE_FILE)
+    (folder / SUCCESS_MARKER).make_empty_file()
 
 
 def read_metrics(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -77,13 +77,18 @@ def test_communities_recover_planted_groups_despite_a_hub(corpus):
     assert all(counts[row.community] >= row.cnt for row in found.values())
 
 
-@pytest.mark.parametrize("source", ["sample", "odd", "uniform"])
+@pytest.mark.parametrize("source", ["sample", "odd", "uniform", "mostly private"])
 def test_thesaurus_is_nearly_as_good_as_comparing_all_pairs(corpus, sample_tables, source):
     draw = random.Random(4)
     lines = {
         "sample": lambda: brute_force.load_lines(sample_tables),
         "odd": lambda: [*ODD_LINES * 10, *random_lines(100, 40, seed=5)],
         "uniform": lambda: [" ".join(map(made_up_word, draw.choices(range(2000), k=12))) for _ in range(2500)],
+        "mostly private": lambda: [
+            f"{made_up_word(word)} {1000 + word // 2 if use == 0 else 10_000 + 40 * word + use}"
+            for word in range(600)
+            for use in range(40)
+        ],
     }[source]()
     stripes = brute_force.stripes(lines)
     vocabulary = [word for word, cnt in brute_force.word_counts(lines).items() if cnt >= 10 and stripes[word]]
@@ -96,5 +101,5 @@ def test_thesaurus_is_nearly_as_good_as_comparing_all_pairs(corpus, sample_table
     place = {word: number for number, word in enumerate(vocabulary)}
     assert found == pytest.approx({(word, other): cosines[place[word], place[other]] for word, other in found})
     assert min(found.values()) > 0
-    assert max(Counter(word for word, _ in found).values()) == 5
+    assert max(Counter(word for word, _ in found).values()) == min(5, (cosines > 0).sum(axis=1).max())
     assert sum(found.values()) >= 0.93 * np.sort(cosines, axis=1)[:, -5:].sum()

@@ -107,5 +107,5 @@ def test_a_failed_replacement_leaves_the_previous_report(table, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
         failing = report.repartition(2).where("assert_true(rand() > 1, 'made-up failure') IS NULL")
         result_files.replace_report(failing, str(tmp_path / "out"))
-    assert [path.name for path in (tmp_path / "out").glob("[!.]*")] == ["part-00000"]
+    assert {path.name for path in (tmp_path / "out").glob("[!.]*")} == {"part-00000", "_SUCCESS"}
     assert (tmp_path / "out/part-00000").read_text() == "TASK3\tcensus\t3\n"
