@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph
-from lexitally.plans.joins import lookup
+from lexitally.plans.joins import EntrySize, lookup
 from lexitally.plans.scratch import materialize, summarize
 from lexitally.plans.sparse import SparseMatrix
 
@@ -49,25 +49,25 @@ def louvain(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     At each level vertices move to the neighbouring community that raises modularity most, and then each
     community becomes a vertex. It ends with the first level that gains less than ``min_gain``.
     """
-    level, memberships, failures = _Level(edges), [], 0
+    level, finer_levels, failures = _Level(edges), [], 0
     for attempt in count():
-        if not level.total or failures > _RETRIES:
+        if not level.size.entries or failures > _RETRIES:
             break
         membership, coarser = level.coarsen(seed=attempt)
         gain = coarser.modularity - level.modularity
         if gain <= 1e-12:
             failures += 1
             continue
-        memberships.append(membership)
+        finer_levels.append((membership, coarser.size))
         level, failures = coarser, 0
         if gain < min_gain:
             break
 
-    labels = level.vertices.select("id", "strength", F.col("id").alias("label"))
-    for membership in reversed(memberships):
-        above = labels.toDF("parent", "parent_strength", "label")
-        below = lookup(membership.withColumnRenamed("label", "parent"), above, ["parent"], "parent_strength")
-        labels = materialize(below.select("id", "strength", "label"))
+    labels = level.singletons()
+    for membership, size in reversed(finer_levels):
+        children = membership.withColumnRenamed("label", "parent")
+        parents = materialize(labels).toDF("parent", "parent_strength", "label")
+        labels = lookup(children, parents, ["parent"], "parent_strength", size=size).select(*membership.columns)
     return labels.drop("strength")
 
 
@@ -78,39 +78,52 @@ class _Level:
         edges = materialize(edges)
         loop = F.col("source") == F.col("target")
         self._links = edges.where(~loop)
-        self.vertices = materialize(
+        self._vertices = materialize(
             edges.groupBy(F.col("source").alias("id")).agg(
-                F.sum("weight").alias("strength"), F.sum(F.when(loop, F.col("weight"))).alias("inside")
+                F.sum("weight").alias("strength"), F.sum(F.when(loop, F.col("weight")).otherwise(0)).alias("inside")
             )
         )
-        sums = summarize(
-            self.vertices, total=F.sum("strength"), inside=F.sum("inside"), squares=F.sum(F.pow("strength", 2))
-        )
-        self.total = sums["total"]
-        self.modularity = self.total and (sums["inside"] or 0) / self.total - sums["squares"] / self.total**2
+        total = F.sum("strength")
+        modularity = F.sum("inside") / total - F.sum(F.pow("strength", 2)) / F.pow(total, 2)
+        figures = summarize(self._vertices, vertices=F.count("*"), total=total, modularity=modularity)
+        self.size = EntrySize(figures["vertices"], figures["total"])
+        self.modularity = figures["modularity"]
+
+    def singletons(self) -> DataFrame:
+        """``id, strength, label`` with every vertex in a community of its own."""
+        return self._vertices.select("id", "strength", F.col("id").alias("label"))
 
     def coarsen(self, seed: int) -> tuple[DataFrame, _Level]:
         """Let the vertices move. Gives their ``id, strength, label``, and the graph of those labels."""
-        state = self.vertices.select("id", "strength", F.col("id").alias("label"))
+        state = self.singletons()
         with SparseMatrix(self._ballots()).resident() as matrix:
             for sweep in range(_SWEEPS_PER_LEVEL):
                 may_move = uniform_draw(seed, sweep, "id") < _MOVING_SHARE
-                state = materialize(self._choose(_votes(matrix, state), may_move))
-            received = matrix.spread(state).groupBy("label", "target").agg(F.sum("weight"))
-            own_labels = state.withColumnRenamed("label", "target")
-            between = lookup(received.toDF("source", "id", "weight"), own_labels, ["id"], "strength")
-            within = self.vertices.join(state, "id").select("label", "label", "inside")
-            edges = between.select("source", "target", "weight").union(within).where(F.col("weight") > 0)
-            return state, _Level(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+                state = materialize(self._choose(self._votes(matrix, state), may_move))
+            return state, _Level(self._edges_between_labels(matrix, state))
 
     def _ballots(self) -> DataFrame:
         """The links with their ``target_strength``, and one of weight 0 from each vertex to itself.
 
         The votes that reach a vertex over these hold all that it needs to choose, with no further join.
         """
-        strengths = self.vertices.select("id", "strength").toDF("target", "target_strength")
-        to_itself = self.vertices.select("id", "id", F.lit(0), "strength")
-        return materialize(lookup(self._links, strengths, ["target"], "target_strength").union(to_itself))
+        strengths = self._vertices.select("id", "strength").toDF("target", "target_strength")
+        to_others = lookup(self._links, strengths, ["target"], "target_strength", size=self.size)
+        return materialize(to_others.union(self._vertices.select("id", "id", F.lit(0), "strength")))
+
+    def _votes(self, matrix: SparseMatrix, state: DataFrame) -> DataFrame:
+        """For each vertex and each label around it: its ``attachment`` to the label, and that label's ``volume``."""
+        volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
+        return (
+            matrix.spread(lookup(state.drop("strength"), volumes, ["label"], "volume", size=self.size))
+            .groupBy(F.col("target").alias("id"), "label")
+            .agg(
+                F.sum("weight").alias("attachment"),
+                F.max("volume").alias("volume"),
+                F.max("target_strength").alias("strength"),
+                F.bool_or(F.col("source") == F.col("target")).alias("own"),
+            )
+        )
 
     def _choose(self, votes: DataFrame, may_move: Column) -> DataFrame:
         """Give each vertex that may move the label with the highest modularity gain."""
@@ -118,21 +131,13 @@ class _Level:
         volume_of_others = F.col("volume") - F.when(own, strength).otherwise(0)
         # The nudge settles ties the same way on every run, and in favour of staying.
         nudge = F.when(own, 2).otherwise(uniform_draw("label")) * strength * 1e-9
-        gain = F.col("attachment") - strength / self.total * volume_of_others + nudge
+        gain = F.col("attachment") - strength / self.size.weight * volume_of_others + nudge
         label = F.when(may_move, F.max_by("label", gain)).otherwise(F.max_by("label", own))
         return votes.groupBy("id", "strength").agg(label.alias("label"))
 
-
-def _votes(matrix: SparseMatrix, state: DataFrame) -> DataFrame:
-    """For each vertex and each label around it: its ``attachment`` to the label, and the label's ``volume``."""
-    volumes = materialize(state.groupBy("label").agg(F.sum("strength").alias("volume")))
-    return (
-        matrix.spread(lookup(state.drop("strength"), volumes, ["label"], "volume"))
-        .groupBy(F.col("target").alias("id"), "label")
-        .agg(
-            F.sum("weight").alias("attachment"),
-            F.max("volume").alias("volume"),
-            F.max("target_strength").alias("strength"),
-            F.bool_or(F.col("source") == F.col("target")).alias("own"),
-        )
-    )
+    def _edges_between_labels(self, matrix: SparseMatrix, state: DataFrame) -> DataFrame:
+        received = matrix.spread(state).groupBy("label", "target").agg(F.sum("weight")).toDF("source", "id", "weight")
+        between = lookup(received, state.withColumnRenamed("label", "target"), ["id"], "strength", size=self.size)
+        within = self._vertices.join(state, "id").select("label", "label", "inside")
+        edges = between.select("source", "target", "weight").union(within).where(F.col("weight") > 0)
+        return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))

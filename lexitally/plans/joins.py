@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ BROADCAST_SETTING = "spark.lexitally.broadcastEntries"
 DEFAULT_BROADCAST_ENTRIES = 500_000
 
 
+class EntrySize(NamedTuple):
+    """An upper bound on the entries of a lookup, and their summed weight."""
+
+    entries: int
+    weight: float
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` the way ``groupBy`` compares them: null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -22,24 +30,29 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def lookup(
-    rows: DataFrame, entries: DataFrame, keys: Sequence[str], weight: str, keep_unmatched: bool = False
+    rows: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    keep_unmatched: bool = False,
+    size: EntrySize | None = None,
 ) -> DataFrame:
     """Add to each row the columns of the one entry with its keys.
 
     ``entries`` is a stored table of short rows, and its column ``weight`` grows with the rows that a key
-    has. It is counted, and broadcast if it is within the limit.
+    has. It is counted unless its ``size`` is known, and broadcast if it is within the limit.
 
     Beyond the limit, only the entries with more than one part in that limit of the weight are broadcast,
     and there cannot be as many of those. The rows they settle are salted, so they pass evenly spread
     through the shuffle join that settles the others.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ENTRIES)))
-    size = summarize(entries, entries=F.count("*"), weight=F.sum(weight))
-    if size["entries"] <= limit:
+    size = size or EntrySize(**summarize(entries, entries=F.count("*"), weight=F.sum(weight)))
+    if size.entries <= limit:
         return join_groups(rows, F.broadcast(entries), keys, "left" if keep_unmatched else "inner")
 
     packed = entries.select(*keys, F.struct(*entries.drop(*keys).columns).alias("_entry"))
-    hot = packed.where(F.col("_entry")[weight] > size["weight"] / limit).withColumnRenamed("_entry", "_hot")
+    hot = packed.where(F.col("_entry")[weight] > size.weight / limit).withColumnRenamed("_entry", "_hot")
     plain, salted = F.xxhash64(*keys), F.xxhash64(*keys, F.spark_partition_id())
     routed = join_groups(rows, F.broadcast(hot), keys, "left").withColumn(
         "_route", F.when(F.col("_hot").isNull(), plain).otherwise(salted)

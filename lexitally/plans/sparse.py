@@ -23,7 +23,7 @@ class SparseMatrix:
 
     In a word graph a few rows hold much of the matrix. A row that would fill more than half a task is
     cut into slices, and its vector is copied to each. There are at most two such rows for each
-    partition, which bounds the list of them that is broadcast.
+    partition, which bounds the list of them that is fetched and broadcast.
     """
 
     def __init__(self, entries: DataFrame, min_slice_entries: int = MIN_SLICE_ENTRIES) -> None:
@@ -32,8 +32,8 @@ class SparseMatrix:
         self._partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
         slices = F.ceil(F.count("*") / max(min_slice_entries, size / (2 * self._partitions))).alias("_slices")
-        long_rows = materialize(entries.groupBy("source").agg(slices).where(F.col("_slices") > 1))
-        self._long_rows = None if long_rows.isEmpty() else long_rows
+        long_rows = entries.groupBy("source").agg(slices).where(F.col("_slices") > 1).toArrow()
+        self._long_rows = spark.createDataFrame(long_rows) if len(long_rows) else None
         self._keys = ["source"]
         if self._long_rows is not None:
             self._keys.append("_slice")

@@ -11,6 +11,8 @@ from lexitally.sources.paths import ANY_DEPTH, paths_regex
 from lexitally.sources.tables import SCHEMAS
 from lexitally.sources.text import from_files_matching
 
+_BATCH_BYTES_PER_CORE = 512 * 2**20
+
 
 def watch_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet folder or file at ``path`` as a stream with the declared schema of the table ``name``."""
@@ -31,4 +33,7 @@ def watch_text_tree(spark: SparkSession, root: str, files_per_batch: int | None
 def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file whose modification time is a week behind the newest one it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    # A backlog is worked off in batches that the cluster can hold, each of which survives a stop.
+    return reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

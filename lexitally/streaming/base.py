@@ -41,12 +41,12 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new input every ``interval``, such as ``1 minute``, or else stop after what is there."""
+        prepared = self.prepare(source)
         return (
-            self.prepare(source)
-            .writeStream.outputMode(self.output_mode)
+            prepared.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(self.folder / "checkpoint"))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .foreachBatch(self._handle)
+            .foreachBatch(self._handle if prepared is source else self._handle_stateful)
             .start()
         )
 
@@ -56,11 +56,15 @@ class StreamJob(ABC):
         return self.result()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(), cached(batch):
-            # Spark's state only advances when the batch is computed, which must happen once and in full.
-            batch.count()
+        with scratch_scope():
             self.update(batch, batch_id)
 
+    def _handle_stateful(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark's state only advances when the batch is computed, which must happen once and in full.
+        with cached(batch):
+            batch.count()
+            self._handle(batch, batch_id)
+
     def _published(self, name: str, schema: str) -> DataFrame:
         """A Parquet table in the job's folder, which is empty until it is first written."""
         table = self.folder / name
