@@ -32,5 +32,11 @@ def tag_of(term: Column) -> Column:
 
 
 def by_frequency(term: str = "term") -> list[Column]:
-    """The order of every ranking: highest ``cnt`` first, ties by the whole term in byte order."""
+    """Highest ``cnt`` first, ties by the whole term in byte order."""
     return [F.desc("cnt"), F.asc(term)]
+
+
+def by_score(score: str, decimals: int, term: str) -> list[Column]:
+    """Highest score first. Scores that round alike tie, so floating-point noise cannot reorder terms."""
+    # Spark's own rounding goes through decimal text, which would cost more than the sort.
+    return [F.floor(F.col(score) * 10**decimals + 0.5).desc(), F.asc(term)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.terms import by_score
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
 from lexitally.operators.corpus.counts import word_counts
 from lexitally.operators.corpus.tokens import token_contexts
@@ -36,7 +37,7 @@ def file_keywords(lines: DataFrame, k: int = 5, rules: TokenRules = SIGN_COUNTED
     postings = materialize(word_counts(lines, rules, ["file_id"], name="word"))
     files = postings.agg(F.count_distinct("file_id")).scalar()
     scored = _with_file_count(postings).withColumn("score", F.col("cnt") * F.ln(files / F.col("file_count")))
-    return top_k(scored, k, [F.round("score", 6).desc(), "word"], ["file_id"], rank="word_rank")
+    return top_k(scored, k, by_score("score", 6, "word"), ["file_id"], rank="word_rank")
 
 
 def exact_count_concordance(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitally.functions.terms import by_frequency
+from lexitally.functions.terms import by_frequency, by_score
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
 from lexitally.operators.corpus.counts import tagged_counts, word_counts
 from lexitally.operators.corpus.report import STANDARD_REPORT, ReportSpec
@@ -38,7 +38,7 @@ def shard_keywords(lines: DataFrame, k: int = 20, rules: TokenRules = SIGN_COUNT
         .where(cnt.cast("decimal(19)") * other_size > other_cnt.cast("decimal(19)") * size)
         .select("shard", "word", "cnt", "other_cnt", score.alias("score"))
     )
-    return top_k(scored, k, [F.round("score", 6).desc(), "word"], ["shard"], rank="word_rank")
+    return top_k(scored, k, by_score("score", 6, "word"), ["shard"], rank="word_rank")
 
 
 def shard_divergence(lines: DataFrame, rules: TokenRules = SIGN_COUNTED) -> DataFrame:

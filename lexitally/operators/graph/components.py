@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph, with_both_ends
 from lexitally.plans.joins import lookup
@@ -46,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(leaders)
         edges = materialize(_contract(edges, leaders))
 
-    components = levels.pop().toDF("id", "component")
+    components = levels.pop().select("id", F.col("leader").alias("component"))
     for leaders in reversed(levels):
         components = leaders.join(components.toDF("leader", "component"), "leader", "left").select(
             "id", F.coalesce("component", "leader").alias("component")
@@ -55,18 +56,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
-        for end in ("source", "target")
-    ]
-    return edges.groupBy(F.col("source").alias("id")).agg(F.min(F.least(*ends))["id"].alias("leader"))
+    """Each vertex ``id`` with its ``leader`` and ``degree``."""
+    ends = [F.struct(uniform_draw(seed, end).alias("draw"), F.col(end).alias("id")) for end in ("source", "target")]
+    return edges.groupBy(F.col("source").alias("id")).agg(
+        F.min(F.least(*ends))["id"].alias("leader"), F.count("*").alias("degree")
+    )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.join(leaders.toDF("source", "source_leader"), "source")
-        .join(leaders.toDF("target", "target_leader"), "target")
-        .select(F.col("source_leader").alias("source"), F.col("target_leader").alias("target"))
-        .where(F.col("source") != F.col("target"))
-        .distinct()
-    )
+    for end in ("source", "target"):
+        followed = lookup(edges, leaders.withColumnRenamed("id", end), [end], "degree")
+        edges = followed.withColumn(end, F.col("leader")).select("source", "target")
+    return edges.where(F.col("source") != F.col("target")).distinct()

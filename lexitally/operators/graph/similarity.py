@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.terms import by_frequency
+from lexitally.functions.terms import by_frequency, by_score
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph
 from lexitally.plans.joins import lookup
@@ -32,6 +32,24 @@ class WordStripes:
         )
         self.words = materialize(vocabulary.join(sizes, "id"))
 
+    def best_matches(self, probes: DataFrame, k: int, min_count: int) -> DataFrame:
+        """The exact ``word, other_word, cosine, other_rank`` of the ``k`` best matches of a few words.
+
+        ``probes`` is a top list of fixed length: their ``id``, numbered from 1 as ``probe``. Their stripes
+        become the columns of one table. A single sparse product with it gives all dot products, in place
+        of one joined row for every two words and shared neighbour.
+        """
+        probes = F.broadcast(probes.select("id", "probe"))
+        others = self.words.where(F.col("cnt") >= min_count).select("id", "word", "norm")
+        scored = (
+            _dots_with_probes(self.entries, probes, others.toDF("id", "other_word", "other_norm"))
+            .join(F.broadcast(self.words.join(probes, "id")), "probe")
+            .where(F.col("word") != F.col("other_word"))
+            .withColumn("cosine", F.col("dot") / (F.col("norm") * F.col("other_norm")))
+        )
+        ranked = top_k(scored, k, by_score("cosine", 9, "other_word"), ["probe"], rank="other_rank")
+        return ranked.select("word", "other_word", "cosine", "other_rank")
+
     def cosines(self, pairs: DataFrame) -> DataFrame:
         """``word, other_word, cosine`` for each ``id, other_id`` pair that shares a neighbour.
 
@@ -68,26 +86,11 @@ class WordStripes:
 def similar_words(
     lines: DataFrame, top_words: int = 100, k: int = 10, min_count: int = 10, rules: TokenRules = SIGN_FREE
 ) -> DataFrame:
-    """For each of the ``top_words``, the ``k`` most similar words that occur at least ``min_count`` times.
-
-    The top words' stripes become the columns of one table. A single sparse product with it gives all
-    dot products, in place of one joined row for every two words and shared neighbour.
-    """
+    """For each of the ``top_words``, the ``k`` most similar words that occur at least ``min_count`` times."""
     graph = TokenGraph(lines, rules)
     top = materialize(top_k(graph.words(), top_words, by_frequency("word"), rank="probe"))
     rarest_top = summarize(top, cnt=F.min("cnt"))["cnt"] or min_count
-    stripes = WordStripes(graph, min(min_count, rarest_top))
-
-    probes = F.broadcast(top.select("id", "probe"))
-    others = stripes.words.where(F.col("cnt") >= min_count).select("id", "word", "norm")
-    scored = (
-        _dots_with_probes(stripes.entries, probes, others.toDF("id", "other_word", "other_norm"))
-        .join(F.broadcast(stripes.words.join(probes, "id")), "probe")
-        .where(F.col("word") != F.col("other_word"))
-        .withColumn("cosine", F.col("dot") / (F.col("norm") * F.col("other_norm")))
-    )
-    ranked = top_k(scored, k, [F.round("cosine", 9).desc(), "other_word"], ["probe"], rank="other_rank")
-    return ranked.select("word", "other_word", "cosine", "other_rank")
+    return WordStripes(graph, min(min_count, rarest_top)).best_matches(top, k, min_count)
 
 
 def _dots_with_probes(entries: DataFrame, probes: DataFrame, others: DataFrame) -> DataFrame:

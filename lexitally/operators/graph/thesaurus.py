@@ -10,7 +10,8 @@ inverted index:
 3. A word visits that bucket and those of its heaviest neighbours, and compares profiles with the champions.
 4. The best champions found are the word's partners. Their cosine is then taken over the whole stripes.
 
-Only the choice of partners is approximate. ``similar_words`` is the exact search for chosen words.
+Only the choice of partners is approximate, and it is checked. A random sample of words is also searched
+exactly, and if the result falls short on those, the search is widened. In the end it would be exhaustive.
 """
 
 from __future__ import annotations
@@ -20,20 +21,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.similarity import WordStripes
 from lexitally.operators.graph.token_graph import TokenGraph
 from lexitally.plans.joins import lookup
-from lexitally.plans.scratch import materialize
+from lexitally.plans.scratch import materialize, summarize
 from lexitally.plans.top_k import top_k
 
-# A bucket's visitors are handled in slices of about this many, and slices in batches of about that many.
+# A bucket is cut into slices that pair about this many visitors with at most this many champions.
 _VISITORS_PER_SLICE = 512
+_CHAMPIONS_PER_SLICE = 256
+
+# Most slices are tiny, so one call of the task function takes slices with about this many visitors in all.
 _VISITORS_PER_BATCH = 4096
 
+# The size of the sample on which the search is checked.
+_CHECKED_WORDS = 50
+
 
 @dataclass(frozen=True)
 class SearchEffort:
@@ -43,16 +51,42 @@ class SearchEffort:
     buckets_per_word: int = 10
     champions: int = 256
 
+    def doubled(self) -> SearchEffort:
+        return SearchEffort(2 * self.profile_entries, 2 * self.buckets_per_word, 2 * self.champions)
+
+
+USUAL_EFFORT = SearchEffort()
+
 
 def approx_similar_words(
     lines: DataFrame,
     k: int = 5,
     min_count: int = 10,
-    effort: SearchEffort = SearchEffort(),
+    min_quality: float = 0.95,
+    effort: SearchEffort = USUAL_EFFORT,
     rules: TokenRules = SIGN_FREE,
 ) -> DataFrame:
-    """Up to ``k`` rows of ``word, other_word, cosine`` for each word with at least ``min_count``."""
+    """Up to ``k`` rows of ``word, other_word, cosine`` for each word with at least ``min_count``.
+
+    On the checked words, the cosines sum to at least ``min_quality`` of the best possible.
+    """
+    if not 0 <= min_quality < 1:
+        raise ValueError(f"min_quality must be from 0 to below 1, not {min_quality}")
     stripes = WordStripes(TokenGraph(lines, rules), min_count)
+    checked = materialize(top_k(stripes.words, _CHECKED_WORDS, [uniform_draw("id")], rank="probe"))
+    required = min_quality * _summed_cosines(stripes.best_matches(checked, k, min_count))
+    while True:
+        found = materialize(_search(stripes, k, effort))
+        if _summed_cosines(found.join(checked, "word", "left_semi")) >= required:
+            return found
+        effort = effort.doubled()
+
+
+def _summed_cosines(matches: DataFrame) -> float:
+    return summarize(matches, total=F.sum("cosine"))["total"] or 0.0
+
+
+def _search(stripes: WordStripes, k: int, effort: SearchEffort) -> DataFrame:
     profiles = materialize(_profiles(stripes, effort.profile_entries))
     batches = profiles.count() * effort.buckets_per_word // _VISITORS_PER_BATCH + 1
     candidates = (
@@ -80,23 +114,32 @@ def _profiles(stripes: WordStripes, entries: int) -> DataFrame:
 
 
 def _bucket_slices(profiles: DataFrame, effort: SearchEffort) -> DataFrame:
-    """The visitors of each ``bucket`` cut into slices, and a copy of its champions for each ``slice``."""
+    """For each ``bucket`` and ``slice``, its words with their profiles and whether each is a ``champion``."""
     common_bucket = F.struct(F.col("degree").cast("float").alias("pull"), F.lit(0).cast("bigint").alias("bucket"))
     visited = F.array_append(F.slice("profile", 1, effort.buckets_per_word), common_bucket)
     visits = profiles.select("id", F.inline(visited))
-    buckets = materialize(
-        visits.groupBy("bucket")
-        .agg(F.count("*").alias("visitors"))
-        .where(F.col("visitors") > 1)
-        .withColumn("slices", F.ceil(F.col("visitors") / _VISITORS_PER_SLICE))
-    )
-    visitors = lookup(visits, buckets, ["bucket"], "visitors").select(
-        "bucket", F.pmod(F.xxhash64("id"), "slices").alias("slice"), "id", F.lit(False).alias("champion")
+    buckets = materialize(visits.groupBy("bucket").count().where(F.col("count") > 1))
+
+    # The slices of a bucket form a grid. A visitor goes to one whole row, and a champion to one whole column.
+    rows = F.ceil(F.col("count") / _VISITORS_PER_SLICE)
+    columns = F.ceil(F.least("count", F.lit(effort.champions)) / _CHAMPIONS_PER_SLICE)
+
+    def placed(words: DataFrame, row: Column, column: Column, champion: bool) -> DataFrame:
+        cells = words.withColumn("row", row).withColumn("column", column)
+        cell = F.col("row") * columns + F.col("column")
+        return cells.select("bucket", cell.alias("slice"), "id", F.lit(champion).alias("champion"))
+
+    visitors = placed(
+        lookup(visits, buckets, ["bucket"], "count"),
+        row=F.pmod(F.xxhash64("id"), rows),
+        column=F.explode(F.sequence(F.lit(0), columns - 1)),
+        champion=False,
     )
-    champions = (
-        top_k(visits, effort.champions, [F.desc("pull"), "id"], ["bucket"])
-        .join(buckets, "bucket")
-        .select("bucket", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)), "id", F.lit(True))
+    champions = placed(
+        top_k(visits, effort.champions, [F.desc("pull"), "id"], ["bucket"], rank="place").join(buckets, "bucket"),
+        row=F.explode(F.sequence(F.lit(0), rows - 1)),
+        column=F.floor((F.col("place") - 1) / _CHAMPIONS_PER_SLICE),
+        champion=True,
     )
     arrays = profiles.select("id", F.col("profile.bucket").alias("keys"), F.col("profile.pull").alias("pulls"))
     return visitors.union(champions).join(arrays, "id")
@@ -111,31 +154,29 @@ def _best_champions(k: int) -> Callable[[pa.Table], pa.Table]:
         matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
         return matrix
 
+    def dots(keys: np.ndarray, pulls: np.ndarray, is_champion: np.ndarray) -> np.ndarray:
+        """The dot products of one slice's visitors, by row, with its champions, by column."""
+        neighbors = np.unique(keys, return_inverse=True)[1].reshape(keys.shape)
+        column, entry = np.nonzero(pulls[is_champion])
+        dense = np.zeros((neighbors.max() + 1, is_champion.sum()), np.float32)
+        dense[neighbors[is_champion][column, entry], column] = pulls[is_champion][column, entry]
+        return np.einsum("ve,vec->vc", pulls[~is_champion], dense[neighbors[~is_champion]])
+
     def score_batch(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by([(name, "ascending") for name in ("bucket", "slice", "id")])
         keys, pulls = (padded(batch[name].combine_chunks()) for name in ("keys", "pulls"))
-        keys = np.unique(keys, return_inverse=True)[1].reshape(pulls.shape)
-        ids, bucket, part, is_champion = (batch[name].to_numpy() for name in ("id", "bucket", "slice", "champion"))
-        starts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])) + 1
+        ids, bucket, cell, is_champion = (batch[name].to_numpy() for name in ("id", "bucket", "slice", "champion"))
+        slice_starts = np.flatnonzero((bucket[1:] != bucket[:-1]) | (cell[1:] != cell[:-1])) + 1
 
-        # Row 0 of a slice's dense matrix stays zero, for the neighbours that no champion has.
-        dense_row = np.zeros(keys.max() + 1, np.int32)
         found = []
-        for rows in np.split(np.arange(len(batch)), starts):
-            visitors, champions = rows[~is_champion[rows]], rows[is_champion[rows]]
-            column, place = np.nonzero(pulls[champions])
-            held, row = np.unique(keys[champions[column], place], return_inverse=True)
-            dense = np.zeros((len(held) + 1, len(champions)), np.float32)
-            dense[row + 1, column] = pulls[champions[column], place]
-            dense_row[held] = np.arange(1, len(held) + 1)
-            scores = np.einsum("vp,vpc->vc", pulls[visitors], dense[dense_row[keys[visitors]]])
-            dense_row[held] = 0
-            scores[ids[visitors, None] == ids[champions]] = 0
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            top_scores = np.take_along_axis(scores, best, axis=1)
-            positive = top_scores > 0
-            found.append((visitors[np.nonzero(positive)[0]], champions[best[positive]], top_scores[positive]))
-        visitor, champion, score = map(np.concatenate, zip(*found, strict=True))
-        return pa.table({"id": ids[visitor], "other_id": ids[champion], "score": score})
+        for rows in np.split(np.arange(len(batch)), slice_starts):
+            visitors, champions = ids[rows[~is_champion[rows]]], ids[rows[is_champion[rows]]]
+            scores = dots(keys[rows], pulls[rows], is_champion[rows])
+            scores[visitors[:, None] == champions] = 0
+            best = np.argsort(-scores, axis=1)[:, :k]
+            best_scores = np.take_along_axis(scores, best, axis=1)
+            visitor, place = np.nonzero(best_scores)
+            found.append((visitors[visitor], champions[best[visitor, place]], best_scores[visitor, place]))
+        return pa.table(list(map(np.concatenate, zip(*found, strict=True))), names=["id", "other_id", "score"])
 
     return score_batch

@@ -11,7 +11,7 @@ from lexitally.operators.graph.centrality import token_centrality
 from lexitally.operators.graph.communities import word_communities
 from lexitally.operators.graph.components import connected_components
 from lexitally.operators.graph.core import cooccurrence_core
-from lexitally.operators.graph.thesaurus import approx_similar_words
+from lexitally.operators.graph.thesaurus import SearchEffort, approx_similar_words
 from tests import brute_force
 from tests.brute_force import as_dict, rows
 from tests.made_up import ODD_LINES, made_up_word, random_lines
@@ -77,8 +77,17 @@ def test_communities_recover_planted_groups_despite_a_hub(corpus):
     assert all(counts[row.community] >= row.cnt for row in found.values())
 
 
-@pytest.mark.parametrize("source", ["sample", "odd", "uniform", "mostly private"])
-def test_thesaurus_is_nearly_as_good_as_comparing_all_pairs(corpus, sample_tables, source):
+@pytest.mark.parametrize(
+    ("source", "effort"),
+    [
+        ("sample", SearchEffort()),
+        ("odd", SearchEffort()),
+        ("mostly private", SearchEffort()),
+        pytest.param("uniform", SearchEffort(champions=600), id="champions in several slices"),
+        pytest.param("uniform", SearchEffort(8, 2, 4), id="widened from too little effort"),
+    ],
+)
+def test_thesaurus_is_nearly_as_good_as_comparing_all_pairs(corpus, sample_tables, source, effort):
     draw = random.Random(4)
     lines = {
         "sample": lambda: brute_force.load_lines(sample_tables),
@@ -97,7 +106,7 @@ def test_thesaurus_is_nearly_as_good_as_comparing_all_pairs(corpus, sample_table
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, 0)
 
-    found = as_dict(approx_similar_words(corpus(*lines)))
+    found = as_dict(approx_similar_words(corpus(*lines), effort=effort))
     place = {word: number for number, word in enumerate(vocabulary)}
     assert found == pytest.approx({(word, other): cosines[place[word], place[other]] for word, other in found})
     assert min(found.values()) > 0
