@@ -37,6 +37,6 @@ def by_frequency(term: str = "term") -> list[Column]:
 
 
 def by_score(score: str, decimals: int, term: str) -> list[Column]:
-    """Highest score first. Scores that round alike tie, so floating-point noise cannot reorder terms."""
+    """Highest score first. Scores equal to ``decimals`` places tie, so floating-point noise cannot reorder terms."""
     # Spark's own rounding goes through decimal text, which would cost more than the sort.
     return [F.floor(F.col(score) * 10**decimals + 0.5).desc(), F.asc(term)]

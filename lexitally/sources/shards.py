@@ -27,7 +27,8 @@ class ShardList:
     def __post_init__(self) -> None:
         if len(self.names) > MAX_SHARDS:
             raise ValueError(f"a shard list holds at most {MAX_SHARDS} shards")
-        if len(set(self.names)) != len(self.steps) or list(self.steps) != sorted(set(self.steps)):
+        listed_once = len(set(self.names)) == len(self.names) == len(self.steps)
+        if not listed_once or list(self.steps) != sorted(set(self.steps)):
             raise ValueError("each shard must be listed once, with rising steps")
 
     @classmethod

@@ -6,12 +6,16 @@ start with an underscore or a dot are skipped. A file named by several paths is
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.sources.filesystem import Location
 from lexitally.sources.paths import ANY_DEPTH, ONE_LEVEL, Paths, paths_regex, split_glob, split_paths
 
+_log = logging.getLogger(__name__)
+
 # The columns of a scan that sort its lines as they stand in the files.
 FILE_ORDER = ("file_path", "split_start", "line_order")
 
@@ -85,7 +89,11 @@ def _read_files(spark: SparkSession, paths: Paths, below: str) -> DataFrame:
     rows = spark.read.text(sorted({start.pattern for start, _ in globs}), recursiveFileLookup=True)
     wanted = from_files_matching(paths_regex(*globs) + below)
     # Spark would also test every line, so the filter is left out when it excludes no file with text.
-    return rows if rows.where(~wanted).isEmpty() else rows.where(wanted)
+    if rows.where(~wanted).isEmpty():
+        return rows
+    if rows.where(wanted).isEmpty():
+        _log.warning("no file with text matches %s", paths)
+    return rows.where(wanted)
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ import pytest
 from lexitally.operators.corpus import counts, stripes
 from lexitally.operators.corpus.articles import with_article_start
 from lexitally.operators.corpus.audit import require_stripe_per_token
+from lexitally.operators.corpus.cumulative import cumulative_reports
 from lexitally.operators.corpus.phrases import frequent_phrases
 from lexitally.operators.corpus.report import ReportSpec, frequency_report, report_summary
+from lexitally.sources.shards import ShardList
 from tests import brute_force, made_up
 from tests.brute_force import as_dict, rows
 
@@ -86,3 +88,10 @@ def test_a_missing_stripe_fails_the_cross_check(table):
     sizes = table("shard string, token_rows bigint, stripe_rows bigint", [("AA", 3, 3), ("AB", 3, 2)])
     with pytest.raises(Exception, match="shard AB has 2 stripes for 3 tokens"):
         require_stripe_per_token(sizes).collect()
+
+
+def test_a_long_shard_list_keeps_totals_across_gaps(table):
+    shards = ShardList.of([f"shard {number}" for number in range(1, 151)])
+    lines = table("shard string, line string", [("shard 3", "census"), ("shard 140", "census census")])
+    reports = cumulative_reports(lines, shards).select("step", "cnt")
+    assert as_dict(reports) == {step: 1 if step < 140 else 3 for step in range(3, 151)}

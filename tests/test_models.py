@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -131,3 +131,15 @@ def test_topics_recover_planted_vocabularies(table):
     assert all(sum(mix.values()) == pytest.approx(1) for mix in mixes.values())
     assert mixes[100] == dict.fromkeys(range(1, 5), 0.25)
     assert 101 not in mixes
+
+
+def test_every_file_with_words_gets_a_topic_mix(spark, odd_tables):
+    found = models.file_topics(spark, odd_tables).collect()
+    lines = brute_force.load(odd_tables, "corpus_lines")
+    totals = Counter()
+    for row in found:
+        totals[row.file_id] += row.weight
+    del totals[None]
+    assert totals == pytest.approx({row["file_id"]: 1 for row in lines if brute_force.word_counts([row["line"]])})
+    leading = {row.word for row in found if row.kind == "word"}
+    assert set() < leading <= brute_force.word_counts(row["line"] for row in lines).keys()

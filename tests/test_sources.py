@@ -1,3 +1,5 @@
+import gzip
+
 import pytest
 
 from lexitally.sources import csv_files, result_files, text
@@ -50,6 +52,16 @@ def test_a_missing_input_is_an_error(spark, tmp_path):
         text.scan_text(spark, f"{tmp_path}/missing/*")
 
 
+def test_a_glob_that_matches_nothing_is_reported(spark, tree, caplog):
+    assert text.scan_text(spark, f"{escape_glob(tree)}/B*").count() == 0
+    assert "no file with text matches" in caplog.text
+
+
+def test_compressed_files_are_read(spark, tmp_path):
+    (tmp_path / "text.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
+    assert rows(text.numbered_lines(spark, str(tmp_path))) == [("text.gz", 1, "one"), ("text.gz", 2, "two")]
+
+
 def test_commas_inside_braces_do_not_split_a_list():
     assert split_paths(r"a/{b,c}/*,d\,e,f") == ["a/{b,c}/*", r"d\,e", "f"]
 
