@@ -2,24 +2,11 @@
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A Poisson count with mean 1 exceeds this with a chance below 1e-13.
-_LARGEST_POISSON_COUNT = 15
-
 
 def uniform_draw(*key: Column | str | int) -> Column:
     """A number from 0 to 1. Whole numbers in the key act as seeds, and the rest are columns."""
     parts = [F.lit(part) if isinstance(part, int) else part for part in key]
     return F.xxhash64(*parts) * 2.0**-64 + 0.5
-
-
-def poisson_count(uniform: Column) -> Column:
-    """A Poisson count with mean 1, from a uniform draw."""
-    at_most = accumulate(math.exp(-1) / math.factorial(count) for count in range(_LARGEST_POISSON_COUNT))
-    counts = [F.when(uniform < chance, count) for count, chance in enumerate(at_most)]
-    return F.coalesce(*counts, F.lit(_LARGEST_POISSON_COUNT))

@@ -37,6 +37,9 @@ Show = Callable[[str], None]
 
 SIGN_FREE_REPORT = ReportSpec(rules=SIGN_FREE)
 
+SHOWN_LINES = 10
+SHOWN_TOKENS = 20
+
 
 def frequency_report_job(
     spark: SparkSession, inputs: Paths, output: str, spec: ReportSpec = STANDARD_REPORT, show: Show = print
@@ -100,9 +103,9 @@ def stripe_table_job(
 def line_count_job(spark: SparkSession, inputs: Paths, output: str, show: Show = print) -> DataFrame:
     """Check that folder trees load: write ``TOTAL_LINES``, and show it with the first ten lines."""
     require_new(spark, output)
-    lines = scan_text_recursive(spark, inputs)
-    result_files.write_metrics(tokens.line_count(lines), output, [tokens.TOTAL_LINES])
-    return _show_check(output, preview_lines(lines, FILE_ORDER), "LINE", F.col("line"), show)
+    files = materialize(tokens.line_totals(scan_text_recursive(spark, inputs), ["file_path"]))
+    preview = preview_lines(_leading_files(files, SHOWN_LINES), FILE_ORDER, SHOWN_LINES)
+    return _write_totals(files, output, show).union(_show_numbered(preview, "LINE", F.col("line"), show))
 
 
 def token_totals_job(
@@ -110,11 +113,10 @@ def token_totals_job(
 ) -> DataFrame:
     """Check tokenizing: write the totals of words and numbers, and show them with the first 20 tokens."""
     require_new(spark, output)
-    lines = scan_text_recursive(spark, inputs)
-    names = [tokens.VALID_WORD_TOKENS, tokens.VALID_NUMBER_TOKENS]
-    result_files.write_metrics(tokens.token_kind_totals(lines, rules), output, names)
-    preview = preview_tokens(lines, FILE_ORDER, rules=rules)
-    return _show_check(output, preview, "TOKEN", F.concat_ws("\t", "kind", "token"), show)
+    files = materialize(tokens.token_totals(scan_text_recursive(spark, inputs), rules, ["file_path"]))
+    preview = preview_tokens(_leading_files(files, SHOWN_TOKENS), FILE_ORDER, SHOWN_TOKENS, rules)
+    value = F.concat_ws("\t", "kind", "token")
+    return _write_totals(files, output, show).union(_show_numbered(preview, "TOKEN", value, show))
 
 
 def load_text_tree_job(spark: SparkSession, root: str, output: str) -> DataFrame:
@@ -123,12 +125,30 @@ def load_text_tree_job(spark: SparkSession, root: str, output: str) -> DataFrame
     return write_table(numbered_lines(spark, root), output)
 
 
-def _show_check(output: str, preview: DataFrame, prefix: str, value: Column, show: Show) -> DataFrame:
-    """Show the written metrics and a numbered preview as ``NAME=value`` lines, and return both."""
-    metrics = result_files.read_metrics(preview.sparkSession, [escape_glob(output)])
-    metrics = metrics.withColumn("value", F.col("value").cast("string"))
-    numbered = materialize(preview).orderBy("idx").select(F.format_string(f"{prefix}_%d", "idx"), value)
-    check = metrics.union(numbered)
-    for name, text in check.toLocalIterator():
+def _leading_files(files: DataFrame, wanted: int) -> DataFrame:
+    """The lines of the first files whose totals reach ``wanted``, which spares a preview a second full scan."""
+    paths, found = [], 0
+    for path, *totals in files.orderBy("file_path").take(wanted):
+        if found < wanted:
+            paths.append(escape_glob(path))
+            found += sum(totals)
+    return scan_text(files.sparkSession, paths)
+
+
+def _write_totals(files: DataFrame, output: str, show: Show) -> DataFrame:
+    """Write and show the sums of the files' totals as ``NAME=value`` lines, and return them as text."""
+    totals = files.drop("file_path")
+    result_files.write_metrics(tokens.as_metrics(totals), output, totals.columns)
+    metrics = result_files.read_metrics(files.sparkSession, [escape_glob(output)])
+    for name, value in metrics.take(len(totals.columns)):
+        show(f"{name}={value}")
+    return metrics.withColumn("value", F.col("value").cast("string"))
+
+
+def _show_numbered(preview: DataFrame, prefix: str, value: Column, show: Show) -> DataFrame:
+    """Show the few rows of a preview as ``PREFIX_n=value`` lines, and return them."""
+    label = F.format_string(f"{prefix}_%d", "idx")
+    numbered = materialize(preview.select("idx", label.alias("name"), value.alias("value")))
+    for _, name, text in sorted(numbered.collect()):
         show(f"{name}={text}")
-    return check
+    return numbered.drop("idx")

@@ -89,10 +89,8 @@ def _tf_idf(counts: DataFrame, files: int) -> DataFrame:
 
 
 def _best_other_factor(matrix: SparseMatrix, factor: DataFrame, topics: int) -> DataFrame:
-    names = axes(topics)
     inverse = np.linalg.pinv(gram(factor, topics), rcond=1e-10, hermitian=True)
-    solved = transform(matrix.times(factor, names), inverse)
-    return materialize(solved.withColumns({name: F.greatest(name, F.lit(0.0)) for name in names}))
+    return materialize(transform(matrix.times(factor, axes(topics)), inverse, floor=0.0))
 
 
 def _by_topic(factor: DataFrame, topics: int, key: str) -> DataFrame:

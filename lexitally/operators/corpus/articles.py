@@ -9,48 +9,73 @@ from lexitally.functions.tokens import SIGN_COUNTED, TokenRules, is_number, is_w
 
 ARTICLE_OPENING = "<doc "
 
+BLOCK_LINES = 20_000
+_BLOCK = ["file_id", "_block"]
 
-def with_article_start(lines: DataFrame, block_lines: int = 20_000) -> DataFrame:
+
+def with_article_start(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Add each line's ``start_line_no``, and leave out the lines before a file's first article.
 
     Files are handled in blocks of ``block_lines`` line numbers, so a huge file is shared by many tasks.
     Only one row for each block carries the open article over to the next.
     """
-    block = ["file_id", "_block"]
+    return _in_blocks(lines, block_lines).drop("_block", "_crosses")
+
+
+def article_token_totals(
+    lines: DataFrame, rules: TokenRules = SIGN_COUNTED, block_lines: int = BLOCK_LINES
+) -> DataFrame:
+    """For each article: ``line_count``, occurrences of ``words`` and ``numbers``, and ``distinct_words``.
+
+    An article is counted where its block lies. Only one that crosses blocks has its tokens shuffled.
+    """
+    article, token, cnt = ["file_id", "start_line_no"], F.col("token"), F.col("cnt")
+    # A line is counted at its first token, or at the null that stands in for it.
+    in_block = (
+        _in_blocks(lines.select("file_id", "line_no", "line"), block_lines)
+        .select("*", F.posexplode_outer(rules.tokens("line")).alias("pos", "token"))
+        .groupBy(*article, "_block", "_crosses", "token")
+        .agg(F.count("token").alias("cnt"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("lines"))
+    )
+    parts = in_block.groupBy(*article, F.when(F.col("_crosses"), token).alias("_crossing_token")).agg(
+        F.sum("lines").alias("line_count"),
+        F.sum(F.when(is_word(token), cnt).otherwise(0)).alias("words"),
+        F.sum(F.when(is_number(token), cnt).otherwise(0)).alias("numbers"),
+        F.count_if(is_word(token)).alias("distinct_words"),
+    )
+    return parts.groupBy(*article).agg(
+        *[F.sum(total).alias(total) for total in ("line_count", "words", "numbers")],
+        F.sum(F.coalesce(is_word(F.col("_crossing_token")).cast("bigint"), "distinct_words")).alias("distinct_words"),
+    )
+
+
+def _in_blocks(lines: DataFrame, block_lines: int) -> DataFrame:
+    """Lines with their ``_block``, ``start_line_no``, and whether that article ``_crosses`` a block's bounds."""
+    opening = F.col("_opening")
     marked = lines.withColumns(
         {
             "_block": F.floor(F.col("line_no") / block_lines),
             "_opening": F.when(F.col("line").startswith(ARTICLE_OPENING), F.col("line_no")),
         }
     )
-    earlier_blocks = Window.partitionBy("file_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        marked.groupBy(*block)
-        .agg(F.max("_opening").alias("_opening"))
-        .select(*block, F.max("_opening").over(earlier_blocks).alias("_carried"))
+    blocks = Window.partitionBy("file_id").orderBy("_block")
+    bounds = (
+        marked.groupBy(*_BLOCK)
+        .agg(F.max(opening).alias("_opening"))
+        .select(
+            *_BLOCK,
+            F.max(opening).over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_entering"),
+            F.when(F.lead("_block").over(blocks).isNotNull(), opening).alias("_leaving"),
+        )
     )
     return (
-        marked.withColumn("_opening", F.max("_opening").over(Window.partitionBy(*block).orderBy("line_no")))
-        .join(carried, block)
-        .select(*lines.columns, F.coalesce("_opening", "_carried").alias("start_line_no"))
+        marked.withColumn("_opening", F.max(opening).over(Window.partitionBy(*_BLOCK).orderBy("line_no")))
+        .join(bounds, _BLOCK)
+        .select(
+            *lines.columns,
+            "_block",
+            F.coalesce(opening, "_entering").alias("start_line_no"),
+            (opening.isNull() | opening.eqNullSafe(F.col("_leaving"))).alias("_crosses"),
+        )
         .where(F.col("start_line_no").isNotNull())
     )
-
-
-def article_token_totals(lines: DataFrame, rules: TokenRules = SIGN_COUNTED) -> DataFrame:
-    """For each article: ``line_count``, occurrences of ``words`` and ``numbers``, and ``distinct_words``."""
-    article = ["file_id", "start_line_no"]
-    token = F.col("token")
-    # A line is counted at its first token, or at the null that stands in for it.
-    per_token = (
-        with_article_start(lines.select("file_id", "line_no", "line"))
-        .select(*article, F.posexplode_outer(rules.tokens("line")).alias("pos", "token"))
-        .groupBy(*article, "token")
-        .agg(F.count("token").alias("cnt"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("lines"))
-    )
-    return per_token.groupBy(*article).agg(
-        F.sum("lines").alias("line_count"),
-        F.sum(F.when(is_word(token), F.col("cnt")).otherwise(0)).alias("words"),
-        F.sum(F.when(is_number(token), F.col("cnt")).otherwise(0)).alias("numbers"),
-        F.count_if(is_word(token)).alias("distinct_words"),
-    )

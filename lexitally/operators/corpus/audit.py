@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import NUMBER_CHARACTER, SIGN_COUNTED, SIGN_FREE, WORD_CHARACTER, TokenRules
 from lexitally.functions.values import is_blank, matches_wholly
-from lexitally.operators.corpus.counts import count_by, token_counts
+from lexitally.operators.corpus.counts import count_by
 from lexitally.operators.corpus.tokens import raw_tokens, token_contexts
 
 
@@ -52,20 +52,21 @@ def dropped_token_profile(
 def result_sizes(lines: DataFrame, rules: TokenRules = SIGN_FREE) -> DataFrame:
     """The sizes of the token counts, adjacent pair counts and stripes of each ``shard``, zeros kept.
 
-    Tokens and stripes are counted independently, and the run fails if a shard has not as many stripes
-    as distinct tokens.
+    Tokens and stripes are counted from separate rows of one pass, and the run fails if a shard has not as
+    many stripes as distinct tokens.
     """
-    tokens = token_counts(lines, rules, ["shard"]).groupBy("shard").agg(
-        F.count("*").alias("token_rows"), F.sum("cnt").alias("token_total")
-    )
-    sizes = (
-        lines.select("shard")
-        .distinct()
-        .join(tokens, "shard", "left")
-        .join(_pair_and_stripe_sizes(lines, rules), "shard", "left")
-        .fillna(0)
+    has_entries, alone = F.col("entries") > 0, F.col("alone")
+    sizes = _sizes_by_token(lines, rules).groupBy("shard").agg(
+        F.count_if(F.col("occurrences") > 0).alias("token_rows"),
+        F.sum("occurrences").alias("token_total"),
+        F.sum("pair_rows").alias("pair_rows"),
+        F.sum("pair_total").alias("pair_total"),
+        F.count_if(has_entries | alone).alias("stripe_rows"),
+        F.sum("entries").alias("stripe_entries"),
+        F.count_if(~has_entries & alone).alias("empty_stripes"),
     )
-    return require_stripe_per_token(sizes).drop("stripe_rows")
+    every_shard = lines.select("shard").distinct().join(sizes, "shard", "left").fillna(0)
+    return require_stripe_per_token(every_shard).drop("stripe_rows")
 
 
 def require_stripe_per_token(sizes: DataFrame) -> DataFrame:
@@ -74,36 +75,37 @@ def require_stripe_per_token(sizes: DataFrame) -> DataFrame:
     return sizes.where(F.assert_true(F.col("stripe_rows") == F.col("token_rows"), message).isNull())
 
 
-def _pair_and_stripe_sizes(lines: DataFrame, rules: TokenRules) -> DataFrame:
-    token, following, low, high = map(F.col, ("token", "following", "low", "high"))
-    # One row for two tokens that are adjacent in either order; high is null for a token alone in a line.
+def _sizes_by_token(lines: DataFrame, rules: TokenRules) -> DataFrame:
+    """What each token of a shard adds to the sizes. A pair is credited to the lower of its tokens."""
+    token, following, partner, low, high = map(F.col, ("token", "following", "partner", "low", "high"))
+    # One row for two tokens that are adjacent in either order, and one without high for each token itself.
     links = (
         token_contexts(lines.select("shard", "line"), {"following": 1}, rules)
-        .where(following.isNotNull() | (F.col("pos") == 0))
+        .select("*", F.posexplode(F.array(F.lit(None), following)).alias("distance", "partner"))
+        .where((F.col("distance") == 0) | partner.isNotNull())
         .groupBy(
             "shard",
-            F.least(token, following).alias("low"),
-            F.when(following.isNotNull(), F.greatest(token, following)).alias("high"),
+            F.least(token, partner).alias("low"),
+            F.when(partner.isNotNull(), F.greatest(token, partner)).alias("high"),
+        )
+        .agg(
+            F.count("*").alias("cnt"),
+            F.count_if(token > partner).alias("falling"),
+            F.bool_or((F.col("pos") == 0) & following.isNull()).alias("alone"),
         )
-        .agg(F.count_if(token <= following).alias("rising"), F.count_if(token > following).alias("falling"))
     )
-    orders_seen = (F.col("rising") > 0).cast("int") + (F.col("falling") > 0).cast("int")
-    per_stripe = (
+    cnt, falling, owns_pair = F.col("cnt"), F.col("falling"), (token == low) & high.isNotNull()
+    return (
         links.withColumn("token", F.explode(F.when(high != low, F.array(low, high)).otherwise(F.array(low))))
         .groupBy("shard", "token")
         .agg(
-            F.sum(F.when(token == low, orders_seen)).alias("pair_rows"),
-            F.sum(F.when(token == low, F.col("rising") + F.col("falling"))).alias("pair_total"),
+            F.sum(F.when(high.isNull(), cnt)).alias("occurrences"),
+            F.sum(F.when(owns_pair, (falling > 0).cast("int") + (falling < cnt).cast("int"))).alias("pair_rows"),
+            F.sum(F.when(owns_pair, cnt)).alias("pair_total"),
             F.count(high).alias("entries"),
+            F.bool_or("alone").alias("alone"),
         )
     )
-    return per_stripe.groupBy("shard").agg(
-        F.sum("pair_rows").alias("pair_rows"),
-        F.sum("pair_total").alias("pair_total"),
-        F.count("*").alias("stripe_rows"),
-        F.sum("entries").alias("stripe_entries"),
-        F.count_if(F.col("entries") == 0).alias("empty_stripes"),
-    )
 
 
 def _outcome(piece: Column, rules: TokenRules) -> Column:

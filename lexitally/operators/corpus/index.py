@@ -9,7 +9,7 @@ from lexitally.functions.terms import by_score
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
 from lexitally.operators.corpus.counts import word_counts
 from lexitally.operators.corpus.tokens import token_contexts
-from lexitally.plans.joins import lookup
+from lexitally.plans.joins import EntrySize, broadcast_limit, lookup
 from lexitally.plans.scratch import materialize
 from lexitally.plans.top_k import top_k
 
@@ -46,10 +46,15 @@ def exact_count_concordance(
     """Every occurrence of the words with exactly ``target``, with ``width`` tokens on either side."""
     left = {f"left_{distance}": -distance for distance in range(width, 0, -1)}
     right = {f"right_{distance}": distance for distance in range(1, width + 1)}
-    # More frequent words are looked up too and dropped afterwards, so that the join knows its hot keys.
     frequent = materialize(word_counts(lines, rules, name="token").where(F.col("cnt") >= target))
+    on_target = F.col("cnt") == target
     contexts = token_contexts(lines.select("file_id", "line_no", "line"), left | right, rules)
-    occurrences = lookup(contexts, frequent, ["token"], "cnt").where(F.col("cnt") == target)
+    size = EntrySize.of(frequent.where(on_target), "cnt")
+    if size.entries <= broadcast_limit(lines.sparkSession):
+        occurrences = lookup(contexts, frequent.where(on_target), ["token"], "cnt", size=size)
+    else:
+        # More frequent words are looked up too and dropped afterwards, so that the join knows its hot keys.
+        occurrences = lookup(contexts, frequent, ["token"], "cnt").where(on_target)
     return occurrences.select(
         "file_id",
         "line_no",

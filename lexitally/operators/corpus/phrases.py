@@ -9,7 +9,7 @@ from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.corpus.counts import add_counts, count_by
 from lexitally.operators.corpus.pairs import adjacent_pairs, offsets_ahead
 from lexitally.operators.corpus.tokens import token_contexts
-from lexitally.plans.joins import lookup
+from lexitally.plans.joins import EntrySize, broadcast_limit, lookup
 from lexitally.plans.scratch import materialize
 
 
@@ -21,7 +21,7 @@ def frequent_phrases(
     A phrase is ``maximal`` unless a longer listed phrase contains it.
 
     A phrase can only be frequent if the shorter ones inside it are. So pairs are counted everywhere,
-    triples only where both their pairs are frequent, and longer phrases only at frequent triples.
+    triples where both their pairs may be frequent, and longer phrases only at frequent triples.
     """
     if max_tokens < 2:
         raise ValueError(f"a phrase has at least two tokens, not {max_tokens}")
@@ -32,27 +32,33 @@ def frequent_phrases(
     pair = F.concat_ws(" ", "first_token", "second_token").alias("phrase")
     phrases = pairs = frequent(count_by(adjacent_pairs(lines, rules), pair))
     if max_tokens > 2:
-        runs = materialize(_runs_from_frequent_pairs(lines, pairs, max_tokens, rules))
+        runs = _candidate_runs(lines, pairs, max_tokens, rules)
         triples = frequent(count_by(runs, "phrase"))
         longer = frequent(_count_longer_starts(_only_at(runs, triples)))
         phrases = pairs.unionByName(triples).unionByName(longer)
     return _mark_maximal(phrases.select("phrase", _token_count(F.col("phrase")).alias("token_count"), "cnt"))
 
 
-def _runs_from_frequent_pairs(
-    lines: DataFrame, pairs: DataFrame, max_tokens: int, rules: TokenRules
-) -> DataFrame:
-    """Where two frequent pairs overlap: their triple as ``phrase``, and the longest ``run`` from there."""
+def _candidate_runs(lines: DataFrame, pairs: DataFrame, max_tokens: int, rules: TokenRules) -> DataFrame:
+    """Each triple that may be frequent as ``phrase``, and the longest ``run`` from there.
+
+    Too many ``pairs`` to broadcast rule out no triple: that would shuffle every run twice, and a corpus
+    so large has few places without a frequent pair.
+    """
     ahead = offsets_ahead(max_tokens - 1)
     tokens = ["token", *ahead]
+    runs = [F.concat_ws(" ", *tokens[:3]).alias("phrase"), F.concat_ws(" ", *tokens).alias("run")]
     starts = token_contexts(lines.select("line"), ahead, rules).where(F.col(tokens[2]).isNotNull())
+    size = EntrySize.of(pairs, "cnt")
+    if size.entries > broadcast_limit(lines.sparkSession):
+        return starts.select(*runs)
     for pair in (tokens[0:2], tokens[1:3]):
-        starts = _only_at(starts.withColumn("phrase", F.concat_ws(" ", *pair)), pairs)
-    return starts.select(F.concat_ws(" ", *tokens[:3]).alias("phrase"), F.concat_ws(" ", *tokens).alias("run"))
+        starts = _only_at(starts.withColumn("phrase", F.concat_ws(" ", *pair)), pairs, size)
+    return materialize(starts.select(*runs))
 
 
-def _only_at(rows: DataFrame, frequent: DataFrame) -> DataFrame:
-    return lookup(rows, frequent, ["phrase"], "cnt").drop("cnt")
+def _only_at(rows: DataFrame, frequent: DataFrame, size: EntrySize | None = None) -> DataFrame:
+    return lookup(rows, frequent, ["phrase"], "cnt", size=size).drop("cnt")
 
 
 def _count_longer_starts(runs: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from lexitally.operators.corpus.report import STANDARD_REPORT, ReportSpec
 from lexitally.plans.joins import lookup
 from lexitally.plans.scratch import materialize
 from lexitally.plans.top_k import top_k
+from lexitally.sources.shards import MAX_SHARDS
+
+_Batches = Iterator[pa.RecordBatch]
 
 
 def top_terms_per_shard(lines: DataFrame, spec: ReportSpec = STANDARD_REPORT) -> DataFrame:
@@ -27,12 +33,14 @@ def top_terms_per_shard(lines: DataFrame, spec: ReportSpec = STANDARD_REPORT) ->
 
 def shard_keywords(lines: DataFrame, k: int = 20, rules: TokenRules = SIGN_COUNTED) -> DataFrame:
     """The ``k`` words most over-represented in each shard, by log-likelihood against all other shards."""
-    counts, sizes = _counts_and_sizes(lines, rules)
+    counts = materialize(word_counts(lines, rules, ["shard"], name="word"))
+    sizes = materialize(_shard_sizes(counts))
     cnt, other_cnt, size, other_size = map(F.col, ("cnt", "other_cnt", "size", "other_size"))
     rate = (cnt + other_cnt) / (size + other_size)
     score = 2 * (_times_log_ratio(cnt, size * rate) + _times_log_ratio(other_cnt, other_size * rate))
     scored = (
-        counts.withColumn("other_cnt", F.sum("cnt").over(Window.partitionBy("word")) - cnt)
+        lookup(counts, sizes, ["shard"], "size")
+        .withColumn("other_cnt", F.sum("cnt").over(Window.partitionBy("word")) - cnt)
         .withColumn("other_size", sizes.agg(F.sum("size")).scalar() - size)
         # In decimals, because these products pass 64 bits on a large corpus.
         .where(cnt.cast("decimal(19)") * other_size > other_cnt.cast("decimal(19)") * size)
@@ -44,28 +52,51 @@ def shard_keywords(lines: DataFrame, k: int = 20, rules: TokenRules = SIGN_COUNT
 def shard_divergence(lines: DataFrame, rules: TokenRules = SIGN_COUNTED) -> DataFrame:
     """The Jensen-Shannon divergence in bits between the words of every two shards.
 
-    Shards without a common word are 1 apart and each shared word takes something off, so only shared
-    words are joined. A word has one row for each shard, however frequent it is.
+    Shards without a common word are 1 apart, and each shared word takes something off. Tasks sum that
+    over whole batches of words, so no row is made for a word and a pair of shards.
     """
-    counts, sizes = _counts_and_sizes(lines, rules)
-    shares = counts.select("shard", "word", (F.col("cnt") / F.col("size")).alias("share"))
-    # All shards get the empty word with no share, which gives a row to those that have nothing in common.
-    shares = shares.union(sizes.select("shard", F.lit(""), F.lit(0.0)))
-    p, q = F.col("p"), F.col("q")
-    mean = (p + q) / 2
-    overlap = mean - (_times_log_ratio(p, mean) + _times_log_ratio(q, mean)) / (2 * F.ln(F.lit(2)))
+    counts = materialize(word_counts(lines, rules, ["shard"], name="word"))
+    sizes = _shard_sizes(counts).orderBy("shard").limit(MAX_SHARDS + 1).toArrow()
+    if len(sizes) > MAX_SHARDS:
+        raise ValueError(f"at most {MAX_SHARDS} shards can be compared with each other")
     return (
-        shares.toDF("shard_a", "word", "p")
-        .join(shares.toDF("shard_b", "word", "q"), "word")
-        .where(F.col("shard_a") < F.col("shard_b"))
+        # A word has one count for each shard, however frequent it is.
+        counts.groupBy("word")
+        .agg(F.collect_list(F.struct("shard", "cnt")).alias("counts"))
+        .select("counts")
+        .mapInArrow(_overlaps(sizes), "shard_a string, shard_b string, shared bigint, overlap double")
         .groupBy("shard_a", "shard_b")
-        .agg(
-            F.count_if(p > 0).alias("shared_words"),
-            F.greatest(1 - F.sum(overlap), F.lit(0.0)).alias("divergence"),
-        )
+        .agg(F.sum("shared").alias("shared_words"), F.greatest(1 - F.sum("overlap"), F.lit(0.0)).alias("divergence"))
     )
 
 
+def _overlaps(sizes: pa.Table) -> Callable[[_Batches], _Batches]:
+    """The task function that sums what a batch of words takes off the divergence of the shards."""
+    names, totals = sizes["shard"].combine_chunks(), sizes["size"].to_numpy()
+
+    def bits(share: np.ndarray) -> np.ndarray:
+        return -share * np.log2(np.where(share > 0, share, 1))
+
+    def sum_batches(batches: _Batches) -> _Batches:
+        for batch in batches:
+            word, entries = batch["counts"].value_parent_indices().to_numpy(), batch["counts"].flatten()
+            shard = pc.index_in(entries.field("shard"), names).to_numpy()
+            shares = np.zeros((len(batch), len(names)))
+            shares[word, shard] = entries.field("cnt").to_numpy() / totals[shard]
+            for first, name in enumerate(names[:-1]):
+                p, q = np.hsplit(shares[shares[:, first] > 0, first:], [1])
+                yield pa.record_batch(
+                    {
+                        "shard_a": pa.repeat(name, q.shape[1]),
+                        "shard_b": names[first + 1 :],
+                        "shared": (q > 0).sum(axis=0),
+                        "overlap": (bits(p) + bits(q) - bits(p + q)).sum(axis=0) / 2,
+                    }
+                )
+
+    return sum_batches
+
+
 def _contenders(counts: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
     """The rows that reach their group's k-th highest count, which spares sorting the mass of rare terms."""
     ahead = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("cnt"))) - F.col("count")
@@ -79,11 +110,9 @@ def _contenders(counts: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
     return lookup(counts, materialize(floors), by, "terms").where(F.col("cnt") >= F.col("floor"))
 
 
-def _counts_and_sizes(lines: DataFrame, rules: TokenRules) -> tuple[DataFrame, DataFrame]:
-    """``shard, word, cnt, size``, and just ``shard, size``. A shard's size is its word occurrences."""
-    counts = materialize(word_counts(lines, rules, ["shard"], name="word"))
-    sizes = materialize(counts.groupBy("shard").agg(F.sum("cnt").alias("size")))
-    return lookup(counts, sizes, ["shard"], "size"), sizes
+def _shard_sizes(counts: DataFrame) -> DataFrame:
+    """Each ``shard`` with its ``size`` in word occurrences."""
+    return counts.groupBy("shard").agg(F.sum("cnt").alias("size"))
 
 
 def _times_log_ratio(observed: Column, expected: Column) -> Column:

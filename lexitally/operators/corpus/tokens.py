@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,18 +79,33 @@ def token_contexts(lines: DataFrame, offsets: Mapping[str, int], rules: TokenRul
     )
 
 
-def line_count(lines: DataFrame) -> DataFrame:
-    """The metric ``TOTAL_LINES`` as ``name, value``. Blank lines count."""
-    return lines.agg(F.lit(TOTAL_LINES).alias("name"), F.count("*").alias("value"))
+def line_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The column ``TOTAL_LINES`` for each group. Blank lines count."""
+    return lines.groupBy(*by).agg(F.count("*").alias(TOTAL_LINES))
 
 
-def token_kind_totals(lines: DataFrame, rules: TokenRules = SIGN_COUNTED) -> DataFrame:
-    """The occurrences of words and of numbers as two ``name, value`` rows, zeros included."""
-    totals = valid_tokens(lines, rules).agg(
+def token_totals(lines: DataFrame, rules: TokenRules = SIGN_COUNTED, by: Sequence[str] = ()) -> DataFrame:
+    """The columns ``VALID_WORD_TOKENS`` and ``VALID_NUMBER_TOKENS`` for each group that has tokens."""
+    return valid_tokens(lines, rules).groupBy(*by).agg(
         F.count_if(is_word(F.col("token"))).alias(VALID_WORD_TOKENS),
         F.count_if(is_number(F.col("token"))).alias(VALID_NUMBER_TOKENS),
     )
-    return totals.unpivot([], totals.columns, "name", "value")
+
+
+def as_metrics(totals: DataFrame) -> DataFrame:
+    """The sum of each column as a ``name, value`` row, zeros included."""
+    sums = totals.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals.columns])
+    return sums.unpivot([], totals.columns, "name", "value")
+
+
+def line_count(lines: DataFrame) -> DataFrame:
+    """The number of lines as one ``name, value`` row."""
+    return as_metrics(line_totals(lines))
+
+
+def token_kind_totals(lines: DataFrame, rules: TokenRules = SIGN_COUNTED) -> DataFrame:
+    """The occurrences of words and of numbers as two ``name, value`` rows."""
+    return as_metrics(token_totals(lines, rules))
 
 
 def _shift(tokens: Column, offset: int) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph
-from lexitally.plans.joins import lookup
 from lexitally.plans.scratch import materialize, summarize
 from lexitally.plans.sparse import SparseMatrix
 
@@ -36,44 +35,44 @@ def token_centrality(
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be from 0 to below 1, not {damping}")
     graph = TokenGraph(lines, rules)
-    edges = materialize(graph.edges())
-    strengths = materialize(edges.groupBy("source").agg(F.sum("weight").alias("strength")))
-    shares = lookup(edges, strengths, ["source"], "strength").select(
-        "source", "target", (damping * F.col("weight") / F.col("strength")).alias("weight")
-    )
-    # An entry without weight from each token to itself carries its own value through the aggregation.
-    entries = shares.union(graph.tokens.select("id", "id", F.lit(None)))
+    # An entry without weight from each token to itself carries its own state through the aggregation.
+    entries = graph.edges().union(graph.tokens.select("id", "id", F.lit(None)))
+    totals = entries.groupBy("source").agg(F.sum("weight"), F.count("*"))
+    vertices = materialize(totals.toDF("id", "strength", "length"))
 
     sizes = [1 / (1 + damping * math.cos(math.pi * (step + 0.5) / _CYCLE_STEPS)) for step in range(_CYCLE_STEPS)]
     shrink = abs(math.prod(1 - size * (1 - damping) for size in sizes))
-    state = materialize(_first_guess(graph.tokens, strengths, damping))
-    with SparseMatrix(materialize(entries)).resident() as matrix:
+    state = _first_guess(vertices, damping)
+    with SparseMatrix(entries, vertices.select("id", "length")).resident() as matrix:
         for _ in range(max_cycles):
-            before = state
-            for size in sizes:
-                state = _step(matrix, state, size)
-            state = materialize(state)
-            if _largest_change(before, state) * shrink / (1 - shrink) <= tolerance:
-                score = F.col("x") / state.agg(F.sum("x")).scalar()
-                return graph.tokens.join(state, "id").select("token", score.alias("score"))
+            state = materialize(_cycle(matrix, state, sizes, damping))
+            figures = summarize(state, total=F.sum("x"), change=F.max(F.abs(F.try_divide("before", "x") - 1)))
+            if (figures["change"] or 0) * shrink / (1 - shrink) <= tolerance:
+                return graph.tokens.join(state, "id").select("token", (F.col("x") / figures["total"]).alias("score"))
     raise RuntimeError(f"centrality did not converge in {max_cycles} cycles")
 
 
-def _first_guess(tokens: DataFrame, strengths: DataFrame, damping: float) -> DataFrame:
+def _first_guess(vertices: DataFrame, damping: float) -> DataFrame:
     """On an undirected graph the inflow is close to proportional to a vertex's strength."""
-    inflow = F.col("strength") / strengths.agg(F.avg("strength")).scalar() / (1 - damping)
-    x = 1 + damping * F.coalesce(inflow, F.lit(0.0))
-    return tokens.join(strengths.toDF("id", "strength"), "id", "left").select("id", x.alias("x"))
+    inflow = F.col("strength") / vertices.agg(F.avg("strength")).scalar() / (1 - damping)
+    return vertices.select("id", "strength", (1 + damping * F.coalesce(inflow, F.lit(0.0))).alias("x"))
 
 
-def _step(matrix: SparseMatrix, state: DataFrame, size: float) -> DataFrame:
-    """``x + size * (1 + damping * inflow(x) - x)``, as one sum over the entries that reach a vertex."""
-    x = F.col("x")
-    parts = state.select("id", (size * x).alias("sent"), (size + (1 - size) * x).alias("kept"))
-    gathered = F.sum(F.coalesce(F.col("weight") * F.col("sent"), "kept"))
-    return matrix.spread(parts).groupBy("target").agg(gathered).toDF("id", "x")
+def _cycle(matrix: SparseMatrix, state: DataFrame, sizes: list[float], damping: float) -> DataFrame:
+    """For each size, set ``x += size * (1 + damping * inflow(x) - x)``. The first ``x`` stays as ``before``.
 
-
-def _largest_change(before: DataFrame, after: DataFrame) -> float:
-    both = before.toDF("id", "before").join(after, "id")
-    return summarize(both, change=F.max(F.abs(F.try_divide("before", "x") - 1)))["change"] or 0.0
+    A step is one sum over the entries that reach a vertex. The rows count the steps themselves, so that
+    all steps run the same generated code.
+    """
+    x, own = F.col("x"), F.col("weight").isNull()
+    size = F.get(F.lit(sizes), "step")
+    parts = {"sent": size * damping * x / F.col("strength"), "kept": size + (1 - size) * x}
+    gathered = [
+        F.sum(F.coalesce(F.col("weight") * F.col("sent"), "kept")).alias("x"),
+        (F.max("step") + 1).alias("step"),
+        *[F.max(F.when(own, F.col(name))).alias(name) for name in ("strength", "before")],
+    ]
+    state = state.withColumns({"before": x, "step": F.lit(0)})
+    for _ in sizes:
+        state = matrix.spread(state.withColumns(parts)).groupBy(F.col("target").alias("id")).agg(*gathered)
+    return state.drop("step")

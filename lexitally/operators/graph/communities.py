@@ -44,7 +44,7 @@ def word_communities(lines: DataFrame, min_gain: float = 0.01, rules: TokenRules
 
 
 def louvain(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
-    """The community ``label`` of each vertex ``id``, given ``source, target, weight`` in both directions.
+    """The community ``label`` of each vertex ``id``, given stored ``source, target, weight`` in both directions.
 
     At each level vertices move to the neighbouring community that raises modularity most, and then each
     community becomes a vertex. It ends with the first level that gains less than ``min_gain``.
@@ -75,12 +75,13 @@ class _Level:
     """A graph whose vertices are the communities found so far. A loop holds the weight inside one."""
 
     def __init__(self, edges: DataFrame) -> None:
-        edges = materialize(edges)
         loop = F.col("source") == F.col("target")
         self._links = edges.where(~loop)
         self._vertices = materialize(
             edges.groupBy(F.col("source").alias("id")).agg(
-                F.sum("weight").alias("strength"), F.sum(F.when(loop, F.col("weight")).otherwise(0)).alias("inside")
+                F.sum("weight").alias("strength"),
+                F.sum(F.when(loop, F.col("weight")).otherwise(0)).alias("inside"),
+                F.count_if(~loop).alias("degree"),
             )
         )
         total = F.sum("strength")
@@ -96,11 +97,11 @@ class _Level:
     def coarsen(self, seed: int) -> tuple[DataFrame, _Level]:
         """Let the vertices move. Gives their ``id, strength, label``, and the graph of those labels."""
         state = self.singletons()
-        with SparseMatrix(self._ballots()).resident() as matrix:
+        with SparseMatrix(self._ballots(), self._vertices.select("id", F.col("degree") + 1)).resident() as matrix:
             for sweep in range(_SWEEPS_PER_LEVEL):
                 may_move = uniform_draw(seed, sweep, "id") < _MOVING_SHARE
                 state = materialize(self._choose(self._votes(matrix, state), may_move))
-            return state, _Level(self._edges_between_labels(matrix, state))
+            return state, _Level(materialize(self._edges_between_labels(matrix, state)))
 
     def _ballots(self) -> DataFrame:
         """The links with their ``target_strength``, and one of weight 0 from each vertex to itself.
@@ -109,7 +110,7 @@ class _Level:
         """
         strengths = self._vertices.select("id", "strength").toDF("target", "target_strength")
         to_others = lookup(self._links, strengths, ["target"], "target_strength", size=self.size)
-        return materialize(to_others.union(self._vertices.select("id", "id", F.lit(0), "strength")))
+        return to_others.union(self._vertices.select("id", "id", F.lit(0), "strength"))
 
     def _votes(self, matrix: SparseMatrix, state: DataFrame) -> DataFrame:
         """For each vertex and each label around it: its ``attachment`` to the label, and that label's ``volume``."""

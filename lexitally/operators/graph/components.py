@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph, with_both_ends
-from lexitally.plans.joins import lookup
+from lexitally.plans.joins import EntrySize, lookup
 from lexitally.plans.scratch import materialize
 
 
@@ -20,11 +20,11 @@ def collocation_clusters(
     Two words are linked if they are adjacent at least ``min_count`` times, and at least once for every
     ``one_in`` occurrences of each.
     """
-    graph, weight = TokenGraph(lines, rules), F.col("weight")
+    graph = TokenGraph(lines, rules)
     # Each occurrence has two sides, so a word rarer than half of min_count has no link.
     words = graph.words((min_count + 1) // 2)
-    links = with_both_ends(graph.word_edges().where(weight >= min_count), words.select("id", "cnt"))
-    strong = links.where(weight * one_in >= F.greatest("source_total", "target_total"))
+    links = with_both_ends(graph.word_edges(min_count), words.select("id", "cnt"))
+    strong = links.where(F.col("weight") * one_in >= F.greatest("source_total", "target_total"))
     members = materialize(connected_components(strong.select("source", "target")).join(words, "id"))
     clusters = members.groupBy("component").agg(
         F.min("word").alias("cluster_word"), F.count("*").alias("cluster_size")
@@ -64,7 +64,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    size = EntrySize.of(leaders, "degree")
     for end in ("source", "target"):
-        followed = lookup(edges, leaders.withColumnRenamed("id", end), [end], "degree")
+        followed = lookup(edges, leaders.withColumnRenamed("id", end), [end], "degree", size=size)
         edges = followed.withColumn(end, F.col("leader")).select("source", "target")
     return edges.where(F.col("source") != F.col("target")).distinct()

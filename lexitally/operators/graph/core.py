@@ -19,18 +19,17 @@ def cooccurrence_core(lines: DataFrame, k: int = 5, rules: TokenRules = SIGN_FRE
 
 
 def k_core(edges: DataFrame, k: int) -> DataFrame:
-    """The ``id, core_degree, degree`` of the core, given ``source, target`` edges in both directions.
+    """The ``id, core_degree, degree`` of the core, given stored ``source, target`` edges in both directions.
 
     Each sweep removes all vertices below ``k`` and lowers their neighbours' degrees, until none is
     left. The edges stay where they are, and each is followed at most once.
     """
-    edges = materialize(edges)
     degree = F.count("*")
     standing = materialize(
         edges.groupBy(F.col("source").alias("id")).agg(degree.alias("core_degree"), degree.alias("degree"))
     )
     too_low = F.col("core_degree") < k
-    with SparseMatrix(edges).resident() as matrix:
+    with SparseMatrix(edges, standing.select("id", "degree")).resident() as matrix:
         while not standing.where(too_low).isEmpty():
             losses = matrix.spread(standing.where(too_low).select("id")).groupBy("target").count()
             standing = materialize(

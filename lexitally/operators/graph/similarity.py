@@ -74,7 +74,7 @@ class WordStripes:
         """The ``dot`` product of the stripes ``id`` and ``longer`` of each pair."""
         # Hashed into one leading key, an entry's two ids sort far faster than one after the other.
         cell = F.xxhash64("longer", "target")
-        wanted = SparseMatrix(self.entries).spread(pairs).withColumn("cell", cell)
+        wanted = SparseMatrix(self.entries, self.words.select("id", "degree")).spread(pairs).withColumn("cell", cell)
         present = self.entries.toDF("longer", "target", "other_weight").withColumn("cell", cell)
         return (
             wanted.join(present, ["cell", "longer", "target"])

@@ -8,25 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_FREE, TokenRules, is_word
-from lexitally.operators.corpus.counts import count_by, token_counts
-from lexitally.operators.corpus.pairs import adjacent_pairs
+from lexitally.operators.corpus.counts import count_by
 from lexitally.operators.corpus.stripes import both_directions
-from lexitally.plans.joins import lookup
+from lexitally.operators.corpus.tokens import token_contexts
+from lexitally.plans.joins import EntrySize, lookup
 from lexitally.plans.scratch import materialize, summarize
 
 
 class TokenGraph:
     """Tokens as vertices ``id, token, cnt``, and edges ``source, target, weight`` in both directions.
 
+    Both come from one pass over the text and are stored, so they are cheap to read again.
+
     Joins and iterations are much cheaper on numbers than on text. An id is a 64-bit hash of the token,
-    which numbers the edges without a join. Its seed is checked to give no two tokens the same id.
+    which numbers the edges without a join. Should two tokens get the same id, the text is counted once
+    more with a seed that is known to tell all its tokens apart.
     """
 
     def __init__(self, lines: DataFrame, rules: TokenRules = SIGN_FREE) -> None:
-        counts = materialize(token_counts(lines, rules))
-        self._seed = next(seed for seed in count() if not _has_collisions(counts, seed))
-        self._pairs = adjacent_pairs(lines.select("line"), rules)
-        self.tokens = counts.select(_id("term", self._seed), "term", "cnt").toDF("id", "token", "cnt")
+        self.tokens, self._links = _tokens_and_links(lines, rules, seed=0)
+        seed = next(seed for seed in count() if not _has_collisions(self.tokens, seed))
+        if seed:
+            self.tokens, self._links = _tokens_and_links(lines, rules, seed)
 
     def words(self, min_count: int = 1) -> DataFrame:
         """The vertices that are words and occur at least ``min_count`` times, as ``id, word, cnt``."""
@@ -35,30 +38,52 @@ class TokenGraph:
 
     def edges(self) -> DataFrame:
         """The entries of all stripes."""
-        return self._edges(self._pairs)
+        return _as_edges(self._links)
 
-    def word_edges(self) -> DataFrame:
+    def word_edges(self, min_weight: int = 1) -> DataFrame:
         """The edges between two different words. Numbers take a position but are not linked."""
-        first, second = F.col("first_token"), F.col("second_token")
-        return self._edges(self._pairs.where(is_word(first) & is_word(second) & (first != second)))
-
-    def _edges(self, pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(_id("first_token", self._seed), _id("second_token", self._seed)).toDF("a", "b")
-        half = count_by(ends, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        entries = both_directions(F.col("a"), F.col("b"), F.col("cnt"))
-        return half.select(F.inline(entries)).toDF("source", "target", "weight")
+        return _as_edges(self._links.where(F.col("joins_words") & (F.col("cnt") >= min_weight)))
 
 
 def with_both_ends(edges: DataFrame, totals: DataFrame) -> DataFrame:
     """The edges between the vertices of an ``id, total`` table, with ``source_total`` and ``target_total``."""
+    size = EntrySize.of(totals.toDF("id", "total"), "total")
     for end in ("source", "target"):
-        edges = lookup(edges, totals.toDF(end, f"{end}_total"), [end], f"{end}_total")
+        edges = lookup(edges, totals.toDF(end, f"{end}_total"), [end], f"{end}_total", size=size)
     return edges
 
 
-def _id(token: str, seed: int) -> Column:
+def token_id(token: Column, seed: int) -> Column:
+    """The vertex number of a token."""
     return F.xxhash64(F.lit(seed), token)
 
 
-def _has_collisions(counts: DataFrame, seed: int) -> bool:
-    return summarize(counts, clash=F.count_distinct(_id("term", seed)) < F.count("*"))["clash"]
+def _tokens_and_links(lines: DataFrame, rules: TokenRules, seed: int) -> tuple[DataFrame, DataFrame]:
+    """``id, token, cnt``, and ``low, high, joins_words, cnt`` for two ids that are adjacent in either order."""
+    token, following, is_link = F.col("token"), F.col("following"), F.col("is_link")
+    occurrences = (
+        token_contexts(lines.select("line"), {"following": 1}, rules)
+        .withColumns({"own": token_id(token, seed), "next": token_id(following, seed)})
+        .withColumn("is_link", F.explode(F.lit([False, True])))
+        .where(~is_link | following.isNotNull())
+    )
+    counts = materialize(
+        count_by(
+            occurrences,
+            F.when(~is_link, token).alias("token"),
+            F.when(is_link, F.least("own", "next")).otherwise(F.col("own")).alias("low"),
+            F.when(is_link, F.greatest("own", "next")).alias("high"),
+            (is_link & is_word(token) & is_word(following) & (token != following)).alias("joins_words"),
+        )
+    )
+    tokens = counts.where(token.isNotNull()).select(F.col("low").alias("id"), "token", "cnt")
+    return materialize(tokens), counts.where(F.col("high").isNotNull()).drop("token")
+
+
+def _as_edges(links: DataFrame) -> DataFrame:
+    entries = both_directions(F.col("low"), F.col("high"), F.col("cnt"))
+    return links.select(F.inline(entries)).toDF("source", "target", "weight")
+
+
+def _has_collisions(tokens: DataFrame, seed: int) -> bool:
+    return summarize(tokens, clash=F.count_distinct(token_id(F.col("token"), seed)) < F.count("*"))["clash"]

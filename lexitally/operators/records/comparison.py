@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.draws import poisson_count, uniform_draw
 from lexitally.functions.values import finite
 from lexitally.plans.running import running_totals
 
@@ -105,44 +104,3 @@ def stratified_gap(table: DataFrame, groups: TwoGroups, by: str, stratum: str) -
             F.try_divide(F.sum(weight * gap), F.sum(weight)).alias("adjusted_gap"),
         )
     )
-
-
-def bootstrap_gap(
-    table: DataFrame,
-    groups: TwoGroups,
-    key: str,
-    resamples: int = 400,
-    confidence: float = 0.95,
-    min_size: int = 30,
-    seed: int = 0,
-) -> DataFrame:
-    """The ``difference`` of the means with its resampled ``std_error``, ``ci_low`` and ``ci_high``.
-
-    There is no row if a group is smaller than ``min_size``. This is the Poisson bootstrap: each row
-    draws its weight in each resample from a hash of its unique ``key``. All resamples take one pass,
-    only their sums are shuffled, and reruns and retried tasks draw the same weights.
-    """
-    original = F.col("resample") == 0
-    weight = F.when(original, 1).otherwise(poisson_count(F.col("draw")))
-    sizes = {side: F.sum(F.when(F.col(side).isNotNull(), F.col("weight")).otherwise(0)) for side in "ab"}
-    means = {side: F.try_divide(F.sum(F.col("weight") * F.col(side)), sizes[side]) for side in "ab"}
-    gaps = (
-        groups.values(table, keep=[key])
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", uniform_draw(seed, key, "resample"))
-        .withColumn("weight", weight)
-        .groupBy("resample")
-        .agg((means["a"] - means["b"]).alias("gap"), F.least(*sizes.values()).alias("smaller_size"))
-    )
-    resampled = F.when(~original, F.col("gap"))
-    return (
-        gaps.agg(
-            F.max(F.when(original, F.col("smaller_size"))).alias("smaller_size"),
-            F.max(F.when(original, F.col("gap"))).alias("difference"),
-            F.stddev(resampled).alias("std_error"),
-            F.percentile(resampled, (1 - confidence) / 2).alias("ci_low"),
-            F.percentile(resampled, (1 + confidence) / 2).alias("ci_high"),
-        )
-        .where(F.col("smaller_size") >= min_size)
-        .drop("smaller_size")
-    )

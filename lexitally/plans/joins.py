@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.plans.scratch import summarize
@@ -21,6 +21,16 @@ class EntrySize(NamedTuple):
     entries: int
     weight: float
 
+    @classmethod
+    def of(cls, entries: DataFrame, weight: str) -> EntrySize:
+        """Count a table of entries, once for all the lookups that use it."""
+        return cls(**summarize(entries, entries=F.count("*"), weight=F.sum(weight)))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most entries that a lookup broadcasts. Beyond it, a lookup shuffles its rows."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ENTRIES)))
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` the way ``groupBy`` compares them: null matches null."""
@@ -46,8 +56,8 @@ def lookup(
     and there cannot be as many of those. The rows they settle are salted, so they pass evenly spread
     through the shuffle join that settles the others.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ENTRIES)))
-    size = size or EntrySize(**summarize(entries, entries=F.count("*"), weight=F.sum(weight)))
+    limit = broadcast_limit(rows.sparkSession)
+    size = size or EntrySize.of(entries, weight)
     if size.entries <= limit:
         return join_groups(rows, F.broadcast(entries), keys, "left" if keep_unmatched else "inner")
 

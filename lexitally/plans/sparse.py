@@ -5,37 +5,49 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.plans.scratch import cached
+from lexitally.plans.scratch import cached, summarize
 from lexitally.session import SHUFFLE_PARTITIONS, using_settings
 
 # Rows shorter than this are never worth slicing.
 MIN_SLICE_ENTRIES = 10_000
 
-# Adaptive execution cannot merge the partitions of a cached table, so a small matrix gets few from the start.
-_ENTRIES_PER_PARTITION = 2_000_000
+# A partition is worth a task of its own from the first size on, and is split from the second.
+_FEWEST_ENTRIES_PER_PARTITION = 50_000
+_MOST_ENTRIES_PER_PARTITION = 2_000_000
+
+# A loop repeats a few stages on partitions that are already sized and sliced. So they are not planned
+# anew after every shuffle, and equal stages share one compiled class, which the JVM has already optimized.
+_LOOP_SETTINGS = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
 
 
 class SparseMatrix:
-    """A matrix given as a stored table of ``source, target, weight`` entries.
+    """A matrix given as ``source, target, weight`` entries.
 
     In a word graph a few rows hold much of the matrix. A row that would fill more than half a task is
     cut into slices, and its vector is copied to each. There are at most two such rows for each
     partition, which bounds the list of them that is fetched and broadcast.
+
+    ``row_lengths`` is each source with its number of entries. If it is given, the entries are not read
+    to count them.
     """
 
-    def __init__(self, entries: DataFrame, min_slice_entries: int = MIN_SLICE_ENTRIES) -> None:
-        spark, size = entries.sparkSession, entries.count()
-        needed = max(spark.sparkContext.defaultParallelism, size // _ENTRIES_PER_PARTITION)
-        self._partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    def __init__(
+        self, entries: DataFrame, row_lengths: DataFrame | None = None, min_slice_entries: int = MIN_SLICE_ENTRIES
+    ) -> None:
+        spark = entries.sparkSession
+        lengths = (entries.groupBy("source").count() if row_lengths is None else row_lengths).toDF("source", "length")
+        shape = summarize(lengths, entries=F.sum("length"), longest=F.max("length"))
+        size, longest = shape["entries"] or 0, shape["longest"] or 0
+        self._partitions = _partitions_for(spark, size)
+        slice_entries = max(min_slice_entries, size / (2 * self._partitions))
 
-        slices = F.ceil(F.count("*") / max(min_slice_entries, size / (2 * self._partitions))).alias("_slices")
-        long_rows = entries.groupBy("source").agg(slices).where(F.col("_slices") > 1).toArrow()
-        self._long_rows = spark.createDataFrame(long_rows) if len(long_rows) else None
-        self._keys = ["source"]
-        if self._long_rows is not None:
+        self._long_rows, self._keys = None, ["source"]
+        if longest > slice_entries:
+            slices = lengths.select("source", F.ceil(F.col("length") / slice_entries).alias("_slices"))
+            self._long_rows = spark.createDataFrame(slices.where(F.col("_slices") > 1).toArrow())
             self._keys.append("_slice")
             entries = self._with_slices(entries).withColumn("_slice", F.pmod(F.xxhash64("target"), "_slices"))
         partitioned = entries.drop("_slices").repartition(self._partitions, *self._keys)
@@ -44,11 +56,8 @@ class SparseMatrix:
     @contextmanager
     def resident(self) -> Iterator[SparseMatrix]:
         """Keep the entries on the executors and shuffle to their partitions, so that only vectors move."""
-        with (
-            using_settings(self._entries.sparkSession, {SHUFFLE_PARTITIONS: self._partitions}),
-            cached(self._entries) as entries,
-        ):
-            entries.count()
+        settings = {SHUFFLE_PARTITIONS: self._partitions, **_LOOP_SETTINGS}
+        with using_settings(self._entries.sparkSession, settings), cached(self._entries):
             yield self
 
     def spread(self, vectors: DataFrame) -> DataFrame:
@@ -66,3 +75,8 @@ class SparseMatrix:
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._long_rows), "source", "left").fillna({"_slices": 1})
+
+
+def _partitions_for(spark: SparkSession, entries: int) -> int:
+    busy_cores = min(spark.sparkContext.defaultParallelism, entries // _FEWEST_ENTRIES_PER_PARTITION + 1)
+    return min(max(busy_cores, entries // _MOST_ENTRIES_PER_PARTITION), int(spark.conf.get(SHUFFLE_PARTITIONS)))

@@ -34,15 +34,15 @@ def gram(tall: DataFrame, width: int) -> np.ndarray:
     return cells["total"].to_numpy().reshape(width, width) if len(cells) else np.zeros((width, width))
 
 
-def transform(tall: DataFrame, matrix: np.ndarray) -> DataFrame:
-    """The tall matrix times a small one."""
+def transform(tall: DataFrame, matrix: np.ndarray, floor: float = -np.inf) -> DataFrame:
+    """The tall matrix times a small one, with values below ``floor`` raised to it."""
     width, names = matrix.shape[0], axes(matrix.shape[1])
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, *columns = batch.columns
             product = matrix.T @ np.array([column.to_numpy() for column in columns])
-            yield pa.record_batch([ids, *product], names=["id", *names])
+            yield pa.record_batch([ids, *np.maximum(product, floor)], names=["id", *names])
 
     schema = StructType([tall.schema["id"], *[StructField(name, DoubleType()) for name in names]])
     return tall.select("id", *axes(width)).mapInArrow(multiply, schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.values import DEFAULT_AGE, finite, or_default
-from lexitally.operators.records import comparison, quantiles, summaries
+from lexitally.operators.records import bootstrap, comparison, quantiles, summaries
 from lexitally.queries.sql import FILLED_AGE
 from lexitally.sources.tables import read_table
 
@@ -89,7 +89,7 @@ GROUP BY travel_class, raw_gap
 
 def fare_gap_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A resampled 95% confidence interval for the gap."""
-    return comparison.bootstrap_gap(read_table(spark, data_dir, "passengers"), SURVIVOR_FARES, "passenger_id")
+    return bootstrap.bootstrap_gap(read_table(spark, data_dir, "passengers"), SURVIVOR_FARES, "passenger_id")
 
 
 def fare_survival_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,6 +131,16 @@ def test_token_totals(root, out, capsys):
     assert shown.endswith("TOKEN_14=NUMBER\t2010.\n")
 
 
+def test_previews_continue_across_files_with_awkward_names(tmp_path, out, capsys):
+    files = {"a": "", "b [1]/c*": "few\n" * 4, "b+c%20": "census 2011\n" * 3, "d,{e}": "people\n" * 30, "f": "unseen"}
+    root = write_tree(tmp_path / "in", files)
+    run("line-count", root, out / "lines")
+    run("token-totals", root, out / "tokens")
+    shown = [line.partition("=")[2] for line in capsys.readouterr().out.splitlines()]
+    assert shown[:11] == ["38", *["few"] * 4, *["census 2011"] * 3, *["people"] * 3]
+    assert shown[11:] == ["34", "3", *["WORD\tcensus", "NUMBER\t2011"] * 3, *["WORD\tpeople"] * 14]
+
+
 def test_cumulative_run_replaces_its_own_files_only(root, out):
     write_tree(out, {"AC/part-00000": "stale", "AC_AA/part-00000": "stale", "summary.tsv": "stale", "notes": "kept"})
     for k in (1, 3):

@@ -3,11 +3,14 @@
 import pytest
 
 from lexitally.operators.corpus import counts, stripes
-from lexitally.operators.corpus.articles import with_article_start
+from lexitally.operators.corpus.articles import article_token_totals, with_article_start
 from lexitally.operators.corpus.audit import require_stripe_per_token
 from lexitally.operators.corpus.cumulative import cumulative_reports
+from lexitally.operators.corpus.index import exact_count_concordance
 from lexitally.operators.corpus.phrases import frequent_phrases
 from lexitally.operators.corpus.report import ReportSpec, frequency_report, report_summary
+from lexitally.operators.corpus.shard_comparison import shard_divergence
+from lexitally.plans.joins import BROADCAST_SETTING
 from lexitally.sources.shards import ShardList
 from tests import brute_force, made_up
 from tests.brute_force import as_dict, rows
@@ -77,6 +80,38 @@ def test_articles_carry_over_blocks_without_an_opening(corpus):
     assert as_dict(starts) == {**dict.fromkeys(range(2, 10), 2), 10: 10, 11: 10}
 
 
+@pytest.mark.parametrize("block_lines", [1, 7, 1000])
+def test_a_word_counts_once_in_an_article_that_crosses_blocks(corpus, block_lines):
+    lengths = [0, 1, 3, 20, 2, 0, 9, 5, 1]
+    articles = [["<doc opening", *made_up.random_lines(n, 12, seed=n), *[None, "2011"][: n % 3]] for n in lengths]
+    expected, start = [], 2
+    for article in articles:
+        words, tokens = brute_force.word_counts(article), sum(len(brute_force.tokens(line)) for line in article)
+        expected.append((1, start, len(article), words.total(), tokens - words.total(), len(words)))
+        start += len(article)
+    lines = corpus("preamble", *[line for article in articles for line in article])
+    assert rows(article_token_totals(lines, block_lines=block_lines)) == expected
+
+
+def test_divergence_of_equal_disjoint_and_wordless_shards(table, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    texts = {"a": "census people", "b": "people census " * 3, "c": "solitary", "d": "2011"}
+    found = shard_divergence(table("shard string, line string", list(texts.items())))
+    assert rows(found) == [("a", "b", 2, 0.0), ("a", "c", 0, 1.0), ("b", "c", 0, 1.0)]
+
+
+@pytest.mark.parametrize("limit", [1, 100])
+def test_concordance_on_both_sides_of_the_broadcast_limit(corpus, settings, limit):
+    settings({BROADCAST_SETTING: limit})
+    lines = corpus("common census common people", "people 2011 census common", "solitary")
+    assert rows(exact_count_concordance(lines, target=2).drop("file_id")) == [
+        (1, 1, "census", "common", "common people"),
+        (1, 3, "people", "census common", ""),
+        (2, 0, "people", "", "2011 census"),
+        (2, 2, "census", "people 2011", "common"),
+    ]
+
+
 @pytest.mark.parametrize("max_tokens", [2, 3, 5])
 def test_overlapping_phrases_all_count(corpus, max_tokens):
     found = frequent_phrases(corpus("echoes " * 7), min_count=4, max_tokens=max_tokens)

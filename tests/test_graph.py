@@ -6,7 +6,9 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from lexitally.operators.graph import token_graph
 from lexitally.operators.graph.centrality import token_centrality
 from lexitally.operators.graph.communities import word_communities
 from lexitally.operators.graph.components import connected_components
@@ -17,6 +19,19 @@ from tests.brute_force import as_dict, rows
 from tests.made_up import ODD_LINES, made_up_word, random_lines
 
 
+@pytest.mark.parametrize("colliding_seeds", [0, 2])
+def test_graph_holds_the_stripes_even_if_ids_collide_at_first(corpus, monkeypatch, colliding_seeds):
+    def weak_id(token, seed):
+        return F.xxhash64(F.length(token) if seed < colliding_seeds else token)
+
+    monkeypatch.setattr(token_graph, "token_id", weak_id)
+    graph, stripes = token_graph.TokenGraph(corpus(*ODD_LINES)), brute_force.stripes(ODD_LINES)
+    names = as_dict(graph.tokens.drop("cnt"))
+    assert sorted(names.values()) == sorted(stripes)
+    edges = {(names[source], names[target]): weight for (source, target), weight in as_dict(graph.edges()).items()}
+    assert edges == {(token, other): cnt for token, stripe in stripes.items() for other, cnt in stripe.items()}
+
+
 def test_centrality_solves_its_equations(corpus):
     chain = " ".join(map(made_up_word, range(500, 540)))
     star = [f"hubword {made_up_word(number)}" for number in range(600, 800)]

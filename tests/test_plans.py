@@ -91,7 +91,7 @@ def test_sparse_product_with_and_without_sliced_rows(table, min_slice_entries):
     dense, vectors = draw.random((60, 60)) * (draw.random((60, 60)) < 0.03), draw.random((60, 2))
     dense[0] = draw.random(60)
     entries = [(int(i), int(j), dense[i, j]) for i, j in zip(*dense.nonzero(), strict=True)]
-    matrix = SparseMatrix(table("source int, target int, weight double", entries), min_slice_entries)
+    matrix = SparseMatrix(table("source int, target int, weight double", entries), min_slice_entries=min_slice_entries)
     block = table("id int, x0 double, x1 double", [(i, *vector) for i, vector in enumerate(vectors)])
     with matrix.resident():
         product = np.array(rows(matrix.times(block, ["x0", "x1"])))

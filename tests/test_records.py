@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexitally.operators.records import comparison, imputation, quantiles
+from lexitally.operators.records import bootstrap, comparison, imputation, quantiles
 from lexitally.queries import fares
 from lexitally.sources.tables import read_table
 from tests import brute_force
@@ -84,14 +84,22 @@ def test_bootstrap_agrees_with_plain_resampling(spark, request, tables):
     assert found.std_error == pytest.approx(error, rel=0.15)
     assert [found.ci_low, found.ci_high] == pytest.approx(np.percentile(gaps, [2.5, 97.5]), abs=0.5 * error)
     shuffled = read_table(spark, data_dir, "passengers").repartition(5)
-    assert comparison.bootstrap_gap(shuffled, fares.SURVIVOR_FARES, "passenger_id").first() == pytest.approx(found)
+    assert bootstrap.bootstrap_gap(shuffled, fares.SURVIVOR_FARES, "passenger_id").first() == pytest.approx(found)
+
+
+def test_many_resamples_reach_the_true_standard_error(table):
+    paid = [(n, "xy"[n % 2], float(n * n % 101)) for n in range(1000)]
+    error = np.sqrt(sum(np.var([row[2] for row in paid[side::2]]) / 500 for side in (0, 1)))
+    found = bootstrap.bootstrap_gap(table("n int, side string, paid double", paid), GROUPS, "n", resamples=10_001)
+    difference, *spread = found.first()
+    assert spread == pytest.approx([error, difference - 1.96 * error, difference + 1.96 * error], rel=0.05)
 
 
 @pytest.mark.parametrize(("smaller", "expected_rows"), [(29, 0), (30, 1)])
 def test_bootstrap_needs_thirty_in_each_group(table, smaller, expected_rows):
     paid = [(n, "x" if n < smaller else "y", float(n)) for n in range(100)]
     records = table("n int, side string, paid double", paid)
-    assert comparison.bootstrap_gap(records, GROUPS, "n").count() == expected_rows
+    assert bootstrap.bootstrap_gap(records, GROUPS, "n").count() == expected_rows
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
