@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
+from lexitally.operators.corpus import sketches
 from lexitally.operators.corpus.counts import select_tag, tagged_counts, terms_with_count, top_terms
 from lexitally.operators.corpus.index import word_file_index
 from lexitally.operators.corpus.pairs import DEFAULT_WINDOW
 from lexitally.sources.filesystem import escape_glob
+from lexitally.sources.shards import ShardList
 
 
 @dataclass(frozen=True)
@@ -65,3 +68,46 @@ class WordIndex:
     def find(self, *words: str) -> DataFrame:
         """The postings of some words."""
         return self.read().where(F.col("word").isin(*[word.lower() for word in words]))
+
+
+@dataclass(frozen=True)
+class TermSketches:
+    """One summary of bounded size for each shard and tag, to size a full run on any set of shards."""
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def build(
+        cls, lines: DataFrame, path: str, window: int = DEFAULT_WINDOW, rules: TokenRules = SIGN_COUNTED
+    ) -> TermSketches:
+        sketches.distinct_term_sketches(lines, window, rules).write.parquet(path)
+        return cls(lines.sparkSession, path)
+
+    def estimate(self, shards: Sequence[str]) -> DataFrame:
+        """The ``estimate`` of the distinct terms of each ``tag`` in some shards together."""
+        return sketches.estimate_distinct_terms(self._read(), shards)
+
+    def growth(self, shards: ShardList) -> DataFrame:
+        """The same for every ``step`` of a shard list."""
+        return sketches.estimate_vocabulary_growth(self._read(), shards)
+
+    def _read(self) -> DataFrame:
+        return self.spark.read.parquet(escape_glob(self.path))
+
+
+@dataclass(frozen=True)
+class WordSketch:
+    """A summary of a corpus's word frequencies whose size does not grow with the vocabulary."""
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def build(cls, lines: DataFrame, path: str, rules: TokenRules = SIGN_COUNTED) -> WordSketch:
+        sketches.CountMin().summarize(lines, rules).write.parquet(path)
+        return cls(lines.sparkSession, path)
+
+    def estimate(self, lines: DataFrame, rules: TokenRules = SIGN_COUNTED) -> DataFrame:
+        """Each distinct ``word`` of some lines, with an ``estimate`` of its count that is never too low."""
+        return sketches.CountMin().estimate(self.spark.read.parquet(escape_glob(self.path)), lines, rules)

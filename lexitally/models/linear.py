@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.plans.scratch import cached
+from lexitally.sources.filesystem import escape_glob
 
 INTERCEPT = "intercept"
 
@@ -44,7 +45,7 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
-        return cls(spark.read.parquet(path).first().asDict())
+        return cls(spark.read.parquet(escape_glob(path)).first().asDict())
 
 
 def fit_least_squares(

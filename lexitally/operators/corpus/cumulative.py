@@ -2,7 +2,7 @@
 
 The lines need a ``shard`` column; shards that are not listed never count. Each term is aggregated
 once, into one running total for each step. That takes a single shuffle, where counting by step and
-then summing over a window would move every term twice.
+then summing over a window would move every term twice. Only long shard lists take two shuffles.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.terms import TAGS, WORD_PAIRS, by_frequency, tag_of
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
-from lexitally.operators.corpus.counts import report_terms
+from lexitally.operators.corpus.counts import count_by, report_terms
 from lexitally.operators.corpus.pairs import DEFAULT_WINDOW
 from lexitally.operators.corpus.report import STANDARD_REPORT, ReportSpec, report_from_counts, report_summary
 from lexitally.plans.scratch import materialize
 from lexitally.plans.top_k import top_k
 from lexitally.sources.shards import ShardList
 
+# Beyond this, a counter for every step would make the shuffled rows wider than a second shuffle is worth.
+_MOST_STEPS_IN_ONE_SHUFFLE = 24
+
 
 def cumulative_reports(lines: DataFrame, shards: ShardList, spec: ReportSpec = STANDARD_REPORT) -> DataFrame:
     """The frequency report of every step, as ``step, task, term, cnt``."""
@@ -71,7 +74,7 @@ def top_word_rank_changes(
 ) -> DataFrame:
     """The top ``k`` words of every step, with their count and rank one step earlier, however low."""
     words = shards.with_step(lines).select("step", F.explode(rules.words("line")).alias("word"))
-    totals = materialize(words.groupBy("word").agg(_running_totals(shards)))
+    totals = materialize(_running_totals(words, "word", shards))
     counts = _by_step(totals, shards).select("step", "word", "cnt", "previous_cnt")
     top = materialize(top_k(counts, k, by_frequency("word"), ["step"], rank="word_rank"))
     return top.join(_previous_ranks(counts, top), ["step", "word"], "left").select(
@@ -85,14 +88,24 @@ def for_every_step_and_tag(figures: DataFrame, shards: ShardList) -> DataFrame:
     return steps.join(figures, ["step", "tag"], "left").fillna(0)
 
 
-def _running_totals(shards: ShardList) -> Column:
-    totals = [F.count_if(F.col("step") <= step) for step in shards.steps]
-    return F.array(*totals).cast("array<bigint>").alias("totals")
+def _running_totals(occurrences: DataFrame, key: str, shards: ShardList) -> DataFrame:
+    """Each ``key`` with its ``totals``: for every step, its occurrences up to there."""
+    if len(shards.steps) <= _MOST_STEPS_IN_ONE_SHUFFLE:
+        totals = [F.count_if(F.col("step") <= step) for step in shards.steps]
+        return occurrences.groupBy(key).agg(F.array(*totals).cast("array<bigint>").alias("totals"))
+
+    def total_up_to(step: Column) -> Column:
+        so_far = F.filter("by_step", lambda own: own["step"] <= step)
+        return F.aggregate(so_far, F.lit(0).cast("bigint"), lambda total, own: total + own["cnt"])
+
+    by_step = F.collect_list(F.struct("step", "cnt")).alias("by_step")
+    sparse = count_by(occurrences, key, "step").groupBy(key).agg(by_step)
+    return sparse.select(key, F.transform(F.lit(list(shards.steps)), total_up_to).alias("totals"))
 
 
 def _tagged_totals(lines: DataFrame, shards: ShardList, window: int, rules: TokenRules) -> DataFrame:
     terms = report_terms(shards.with_step(lines), window, rules, ["step"])
-    return terms.groupBy("term").agg(_running_totals(shards)).withColumn("tag", tag_of(F.col("term")))
+    return _running_totals(terms, "term", shards).withColumn("tag", tag_of(F.col("term")))
 
 
 def _by_step(totals: DataFrame, shards: ShardList) -> DataFrame:

@@ -24,6 +24,8 @@ def running_totals(
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
     keys = [*by, "_range"]
     joined = join_groups(ranged, F.broadcast(_sums_across_ranges(ranged, columns, by)), keys, "left")
+    # Hashing would send several ranges to one task and leave others idle.
+    joined = joined.repartitionById(max(len(ranged.inputFiles()), 1), "_range")
 
     in_range = Window.partitionBy(*keys).orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)

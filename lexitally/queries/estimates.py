@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexitally.jobs.lookup_tables import TermSketches, WordSketch
 from lexitally.operators.corpus import sketches
 from lexitally.plans.scratch import scratch_path
 from lexitally.sources.shards import read_shard_list
-from lexitally.sources.tables import read_corpus, read_table, spread, write_table
+from lexitally.sources.tables import read_corpus, read_table, spread
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct terms of each prefix of the shard list, from one stored sketch for each shard and tag."""
-    stored = write_table(sketches.distinct_term_sketches(read_corpus(spark, data_dir)), scratch_path(spark))
-    return sketches.estimate_vocabulary_growth(stored, read_shard_list(spark, data_dir))
+    stored = TermSketches.build(read_corpus(spark, data_dir), scratch_path(spark))
+    return stored.growth(read_shard_list(spark, data_dir))
 
 
 def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +24,8 @@ def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common the words of the line feed are in the corpus, from a stored sketch of fixed size."""
-    count_min = sketches.CountMin()
-    stored = write_table(count_min.summarize(read_corpus(spark, data_dir)), scratch_path(spark))
-    return count_min.estimate(stored, spread(read_table(spark, data_dir, "line_feed")))
+    stored = WordSketch.build(read_corpus(spark, data_dir), scratch_path(spark))
+    return stored.estimate(spread(read_table(spark, data_dir, "line_feed")))
 
 
 def sampled_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

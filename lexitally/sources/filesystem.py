@@ -72,6 +72,8 @@ class Location:
     def move_onto(self, target: Location) -> None:
         """Rename this file to ``target``, taking the place of a file of that name."""
         target.parent.make_folder()
+        if not target.exists() and self._system.rename(self._path, target._path):
+            return
         rename = self._hadoop_class("Options").Rename
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

@@ -241,8 +241,45 @@ def test_failures(root, out, capsys, command):
     assert [path.name for path in out.iterdir()] == ["earlier"]
 
 
-def test_a_process_exits_with_the_status(root):
+def test_a_process_exits_with_the_status(root, monkeypatch):
+    monkeypatch.setenv("PYSPARK_SUBMIT_ARGS", "--conf spark.ui.enabled=false pyspark-shell")
     command = [sys.executable, "-m", "lexitally", "line-count", root, root]
     finished = subprocess.run(command, cwd=Path(lexitally.__file__).parents[1], capture_output=True, timeout=300)
     assert finished.returncode == 1
     assert b"already exists" in finished.stderr
+
+
+def test_count_table_serves_any_target_and_k(spark, root, out, capsys):
+    run("count-table", root, out / "counts")
+    run("terms-with-count", out / "counts", 3, out / "pairs", "--tag", "PWW")
+    assert rows(spark.read.parquet(str(out / "pairs"))) == [("census:counted", 3)]
+    run("top-terms", out / "counts", "--k", 1)
+    shown = capsys.readouterr().out
+    assert "census" in shown
+    assert "counted" not in shown
+
+
+def test_index_finds_the_files_of_a_word(spark, odd_tables, out):
+    run("index", odd_tables, out / "index")
+    run("find", out / "index", "Solitary,unheard-of", out / "found")
+    lines = brute_force.load(odd_tables, "corpus_lines")
+    expected = {("solitary", row["file_id"]) for row in lines if "solitary" in brute_force.tokens(row["line"])}
+    assert rows(spark.read.parquet(str(out / "found")).select("word", "file_id")) == sorted(expected) != []
+
+
+def test_sketches_answer_without_the_text(spark, root, tmp_path, out):
+    run("sketch-terms", root, "AA,AB,AC", out / "terms")
+    run("estimate-terms", out / "terms", "AA,AC", out / "distinct")
+    assert as_dict(spark.read.parquet(str(out / "distinct"))) == {"W": 4, "PWW": 4, "PNW": 2}
+    run("sketch-words", root, out / "words")
+    run("estimate-words", out / "words", write_tree(tmp_path / "new", {"f": "Census unheard-of"}), out / "common")
+    assert as_dict(spark.read.parquet(str(out / "common"))) == {"census": 3, "unheard-of": 0}
+
+
+def test_a_stored_model_scores_other_passengers(spark, tiny_tables, odd_tables, empty_tables, out):
+    run("fit-survival", tiny_tables, out / "model [1]")
+    run("score-survival", out / "model [1]", odd_tables, out / "scores")
+    scores = as_dict(spark.read.parquet(str(out / "scores")))
+    assert scores.keys() == {row["passenger_id"] for row in brute_force.load(odd_tables, "passengers")}
+    assert all(0 < chance < 1 for chance in scores.values())
+    assert main(["fit-survival", empty_tables, str(out / "nothing")]) == 1

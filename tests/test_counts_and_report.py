@@ -5,7 +5,7 @@ import pytest
 from lexitally.operators.corpus import counts, stripes
 from lexitally.operators.corpus.articles import article_token_totals, with_article_start
 from lexitally.operators.corpus.audit import require_stripe_per_token
-from lexitally.operators.corpus.cumulative import cumulative_reports
+from lexitally.operators.corpus.cumulative import cumulative_reports, vocabulary_growth
 from lexitally.operators.corpus.index import exact_count_concordance
 from lexitally.operators.corpus.phrases import frequent_phrases
 from lexitally.operators.corpus.report import ReportSpec, frequency_report, report_summary
@@ -130,3 +130,11 @@ def test_a_long_shard_list_keeps_totals_across_gaps(table):
     lines = table("shard string, line string", [("shard 3", "census"), ("shard 140", "census census")])
     reports = cumulative_reports(lines, shards).select("step", "cnt")
     assert as_dict(reports) == {step: 1 if step < 140 else 3 for step in range(3, 151)}
+
+
+def test_short_and_long_shard_lists_give_the_same_growth(table):
+    texts = [*made_up.ODD_LINES, *made_up.random_lines(60, 20, seed=1)]
+    lines = table("shard string, line string", [(str(number % 30), text) for number, text in enumerate(texts)])
+    short, long = (vocabulary_growth(lines, ShardList.of(list(map(str, range(n))))) for n in (10, 40))
+    assert rows(long.where("step <= 10")) == rows(short)
+    assert sum(row.occurrences for row in long.where("step = 40").collect()) == brute_force.tagged_counts(texts).total()

@@ -85,6 +85,15 @@ def test_running_totals_across_many_ranges(skewed, settings, by):
     assert rows(running_totals(skewed, ["n"], [F.desc("n")], by).drop("key")) == sorted(expected)
 
 
+def test_running_totals_share_a_hot_group_evenly(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    numbers = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS key")
+    totals = running_totals(numbers, ["id"], ["id"], ["key"])
+    task_rows = as_dict(totals.groupBy(F.spark_partition_id()).agg(F.count("id_running"))).values()
+    assert (len(task_rows), sum(task_rows)) == (8, 30_000)
+    assert max(task_rows) < 5_000
+
+
 @pytest.mark.parametrize("min_slice_entries", [1, 10_000])
 def test_sparse_product_with_and_without_sliced_rows(table, min_slice_entries):
     draw = np.random.default_rng(0)
