@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.plans.scratch import cached, summarize
-from lexitally.session import SHUFFLE_PARTITIONS, using_settings
+from lexitally.session import ADAPTIVE_EXECUTION, SHUFFLE_PARTITIONS, using_settings
 
 # Rows shorter than this are never worth slicing.
 MIN_SLICE_ENTRIES = 10_000
@@ -20,7 +20,7 @@ _MOST_ENTRIES_PER_PARTITION = 2_000_000
 
 # A loop repeats a few stages on partitions that are already sized and sliced. So they are not planned
 # anew after every shuffle, and equal stages share one compiled class, which the JVM has already optimized.
-_LOOP_SETTINGS = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
+_LOOP_SETTINGS = {ADAPTIVE_EXECUTION: False, "spark.sql.codegen.useIdInClassName": False}
 
 
 class SparseMatrix:

@@ -89,13 +89,18 @@ def _read_files(spark: SparkSession, paths: Paths, below: str) -> DataFrame:
     rows = spark.read.text(sorted({start.pattern for start, _ in globs}), recursiveFileLookup=True)
     wanted = from_files_matching(paths_regex(*globs) + below)
     # Spark would also test every line, so the filter is left out when it excludes no file with text.
-    if rows.where(~wanted).isEmpty():
+    if not _has_rows(rows.where(~wanted)):
         return rows
-    if rows.where(wanted).isEmpty():
+    if not _has_rows(rows.where(wanted)):
         _log.warning("no file with text matches %s", paths)
     return rows.where(wanted)
 
 
+def _has_rows(scan: DataFrame) -> bool:
+    # This stops at the first split that has one, where isEmpty would start a task for every split.
+    return bool(scan.select().take(1))
+
+
 def _in_file_order(rows: DataFrame) -> DataFrame:
     return rows.select(*file_order(), F.col("value").alias("line"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lexitally.plans.scratch import cached, scratch_scope
+from lexitally.session import ADAPTIVE_EXECUTION, using_settings
 from lexitally.sources.filesystem import Location
 
 
@@ -63,7 +64,9 @@ class StreamJob(ABC):
         # Spark's state only advances when the batch is computed, which must happen once and in full.
         with cached(batch):
             batch.count()
-            self._handle(batch, batch_id)
+            # Spark turns adaptive execution off for the state's sake, but the rest is batch work that gains by it.
+            with using_settings(batch.sparkSession, {ADAPTIVE_EXECUTION: self.spark.conf.get(ADAPTIVE_EXECUTION)}):
+                self._handle(batch, batch_id)
 
     def _published(self, name: str, schema: str) -> DataFrame:
         """A Parquet table in the job's folder, which is empty until it is first written."""

@@ -16,6 +16,7 @@ from lexitally.plans.scratch import materialize, scratch_scope, shared_root
 from lexitally.plans.sparse import SparseMatrix
 from lexitally.plans.top_k import top_k
 from lexitally.queries import all_queries
+from lexitally.session import ADAPTIVE_EXECUTION
 from tests.brute_force import as_dict, rows
 
 # A third of the rows have the key 0, and some have none.
@@ -107,6 +108,18 @@ def test_sparse_product_with_and_without_sliced_rows(table, min_slice_entries):
     np.testing.assert_allclose(product[:, 1:], dense.T @ vectors)
 
 
+def test_a_loop_survives_losing_everything_that_executors_hold(spark, table):
+    ring = table("source int, target int, weight double", [(n, (n + 1) % 5, 2.0) for n in range(5)])
+    vector = table("id int, x0 double", [(0, 1.0)])
+    with SparseMatrix(ring).resident() as matrix:
+        for _ in range(3):
+            vector = materialize(matrix.times(vector, ["x0"]))
+            for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+                held.unpersist(True)
+    assert rows(vector) == [(3, 8.0)]
+    assert spark.conf.get(ADAPTIVE_EXECUTION) == "true"
+
+
 def test_tall_matrix_products(table):
     draw = np.random.default_rng(0)
     values, small = draw.random((50, 3)), draw.random((3, 2))
