@@ -7,15 +7,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from lexitally.session import in_session
 from lexitally.sources.filesystem import Location, OwnFolder
 from lexitally.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,12 +35,16 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused shared path. It is removed when the enclosing ``scratch_scope`` or the application ends."""
+    return f"{_scratch_folder(spark)}/data"
+
+
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(Location(spark, shared_root(spark)), "lexitally")
     folder.remove_on_exit()
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)
-    return f"{folder}/data"
+    return folder
 
 
 @contextmanager
@@ -53,13 +60,32 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute a table once and return it without its lineage.
 
     As Parquet, it also gives later steps column pruning and its true size, from which Spark decides
-    whether a join may broadcast it.
+    whether a join may broadcast it. If a ``session`` is given, its settings hold for this one computation.
     """
-    return write_table(table, scratch_path(table.sparkSession))
+    spark = table.sparkSession
+    folder = _scratch_folder(spark)
+    stored = in_session(write_table(in_session(table, session or spark), f"{folder}/data"), spark)
+    _table_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        folder = _table_folders.pop(table, None)
+        if folder is not None:
+            folder.remove()
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Store the next state of a loop, and free the one it was computed from."""
+    stored = materialize(new)
+    release(old)
+    return stored
 
 
 def summarize(table: DataFrame, **aggregates: Column) -> dict[str, Any]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -46,3 +46,19 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> SparkSession:
+    """A copy of a session with other settings. It shares the executors and the cache, and leaves ``spark`` as it is."""
+    side = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        side.conf.set(name, value)
+    return side
+
+
+def in_session(table: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same table, to be planned and run with the settings of another session of this application."""
+    if table.sparkSession is spark:
+        return table
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, table._jdf.queryExecution().analyzed()), spark)
