@@ -42,7 +42,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, and case, punctuation and
     spacing are ignored. A copy with the same words is always found, wherever it lies; an edited copy is found
-    if it stays within the radius. ``first_word`` counts from 0.
+    if it stays within the radius. ``first_word`` is where its first shingle starts, from 0.
 
     Null and empty texts hold no item, and an item shorter than one shingle matches nothing. A null id is
     reported as it is, and repeated rows are reported once.
@@ -80,7 +80,8 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     worded = benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct()
     items = worded.withColumns({"item": F.xxhash64("item_id", "words"), "length": F.size("words")})
     items = settle(items.where(F.col("length") >= shingle_words))
-    shingles = items.select("item", F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle"))
+    distinct = F.array_distinct(_shingles(F.col("words"), shingle_words))
+    shingles = items.select("item", F.explode(distinct).alias("shingle"))
     holders = settle(shingles.groupBy("shingle").agg(F.count("*").alias("items")))
     # Whole numbers add up to the same total in any order.
     weight = F.round(1000 * F.log1p(items.count() / F.col("items"))).cast("long")
@@ -117,14 +118,16 @@ def _verified(probes: DataFrame, items: DataFrame, sizes: list[int], rules: Leak
 
     # A margin on both sides makes room for inserted words.
     margin = F.ceil(F.col("length") / 10).cast("int")
-    first_word = F.greatest(F.col("start") - F.col("item_start"), F.lit(0))
-    passage = F.slice("words", F.greatest(first_word - margin, F.lit(0)) + 1, F.col("length") + 2 * margin)
-    candidates = near.select("doc_id", *ROW_KEY, "item", first_word.alias("first_word"), passage.alias("passage"))
+    begin = F.greatest(F.col("start") - F.col("item_start") - margin, F.lit(0))
+    passage = F.slice("words", begin + 1, F.col("length") + 2 * margin)
+    candidates = near.select("doc_id", *ROW_KEY, "item", begin.alias("begin"), passage.alias("passage"))
 
-    held = F.array_intersect(F.map_keys("weights"), _shingles(F.col("passage"), rules.shingle_words))
+    shingles = _shingles(F.col("passage"), rules.shingle_words)
+    held = F.array_intersect(shingles, F.map_keys("weights"))
     weight = F.aggregate(held, F.lit(0).cast("long"), lambda total, shingle: total + F.col("weights")[shingle])
+    first_word = F.col("begin") + F.array_position(shingles, F.get(held, 0)) - 1
     scored = candidates.join(F.broadcast(items.select("item", "item_id", "weights", "total")), "item").select(
-        "doc_id", *ROW_KEY, "item_id", "first_word", (weight / F.col("total")).alias("similarity")
+        "doc_id", *ROW_KEY, "item_id", first_word.alias("first_word"), (weight / F.col("total")).alias("similarity")
     )
     return scored.where(F.col("similarity") >= rules.similarity)
 
@@ -134,6 +137,6 @@ def _words(text: Column) -> Column:
 
 
 def _shingles(words: Column, size: int) -> Column:
-    """The distinct runs of ``size`` words; all the words as one if there are fewer."""
+    """The runs of ``size`` words; all the words as one if there are fewer."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start, size), " ")))
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, size), " "))
