@@ -17,7 +17,7 @@ _VERSION_LINE = re.compile(rb"WARC/[01]\.\d+\r\n")
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
-_DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _LONGEST_HEADER = 1 << 22
 _INFLATE_STEP = 1 << 14
 
@@ -46,7 +46,11 @@ class Gap(NamedTuple):
 
 
 class _FailedCheck(Exception):
-    pass
+    """``content`` is what a truncated gzip member gave before its end."""
+
+    def __init__(self, problem: str, content: bytes = b"") -> None:
+        super().__init__(problem)
+        self.content = content
 
 
 def sha1_label(digest: bytes) -> str:
@@ -69,7 +73,8 @@ def salvage(archive: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped archive, and the gaps between them. Every byte is in one of them.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all checks.
-    What lies in a member is placed at the bytes of that member.
+    What lies in a member is placed at the bytes of that member. A truncated member is a gap, but it may hold
+    many records: those that their digest vouches for are still given, placed at its first byte.
     """
     position, gap = 0, None
     while position < len(archive):
@@ -82,6 +87,9 @@ def salvage(archive: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
                 stop = found[0].stop
         except _FailedCheck as failure:
             gap = gap or Gap(position, len(archive), str(failure))
+            for entry in salvage(failure.content, 0):
+                if isinstance(entry, Record) and entry.fields.get("warc-block-digest", "").startswith(_DIGESTS):
+                    yield entry._replace(start=position, stop=position)
             following = _RECORD_START.search(archive, position + 1)
             position = following.start() if following else len(archive)
             continue
@@ -99,7 +107,7 @@ def _inflate(archive: bytes, position: int, limit: int) -> tuple[bytes, int]:
     while not inflater.eof:
         packed = archive[position : position + _INFLATE_STEP]
         if not packed:
-            raise _FailedCheck("truncated gzip member")
+            raise _FailedCheck("truncated gzip member", bytes(content))
         try:
             content += inflater.decompress(packed)
         except zlib.error as error:
@@ -146,7 +154,7 @@ def _parse_fields(header: str) -> dict[str, str]:
 def _digest_holds(label: str, block: bytes) -> bool:
     """Whether a block has the digest, given in base 32 or 16. A missing or unknown kind of digest passes."""
     algorithm, _, stated = label.lower().rstrip("=").partition(":")
-    if algorithm not in _DIGEST_ALGORITHMS:
+    if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()
     return stated in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
