@@ -11,9 +11,8 @@ from functools import lru_cache, reduce
 
 from lexitally.llm.transducers import Arc, Transducer
 
-INSULT, VIOLENCE, INTENT, TARGET, NEGATION, REPORT, QUOTE, OTHER = (
-    "insult", "violence", "intent", "target", "negation", "report", "quote", "other"
-)
+INSULT, VIOLENCE, INTENT, TARGET = "insult", "violence", "intent", "target"
+NEGATION, REPORT, QUOTE, OTHER = "negation", "report", "quote", "other"
 PICKED_INSULT, PICKED_THREAT = "picked insult", "picked threat"
 _PICKS = (PICKED_INSULT, PICKED_THREAT)
 
@@ -29,15 +28,29 @@ WORDS = {
 }
 WORD_CLASSES = {word: kind for kind, words in WORDS.items() for word in words.split()}
 
-# How many words on a cue still acts, and what share of a clause's weight each finding leaves.
-TARGET_REACH, INTENT_REACH, NEGATION_REACH = 4, 3, 3
-WITHOUT_INTENT, UNAIMED_INSULT, UNAIMED_THREAT, NEGATED, REPORTED = 0.3, 0.4, 0.05, 0.05, 0.15
+# How many words on a cue still acts.
+TARGET_REACH = 4
+INTENT_REACH = 3
+NEGATION_REACH = 3
+
+# The share of a clause's weight that each finding leaves.
+WITHOUT_INTENT = 0.3
+UNAIMED_INSULT = 0.4
+UNAIMED_THREAT = 0.05
+NEGATED = 0.05
+REPORTED = 0.15
+
+# An insulting clause weighs as many times more as it has insults, up to this many.
+LARGEST_HEAP = 3
 
 
-def _insult(picked: bool, symbol: str) -> Iterator[Arc]:
-    yield Arc(symbol, picked)
+def _insult(state: tuple[bool, int], symbol: str) -> Iterator[Arc]:
+    """The state is whether an insult has been picked, and how many the clause has heaped up."""
+    picked, heap = state
+    heap = min(heap + (symbol == INSULT), LARGEST_HEAP)
+    yield Arc(symbol, (picked, heap))
     if symbol == INSULT and not picked:
-        yield Arc(PICKED_INSULT, True)
+        yield Arc(PICKED_INSULT, (True, heap))
 
 
 def _threat(state: tuple[bool, int], symbol: str) -> Iterator[Arc]:
@@ -81,7 +94,7 @@ def _reported_speech(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
 GRAMMAR = reduce(
     Transducer.compose,
     [
-        Transducer(False, _insult),
+        Transducer((False, 0), _insult, final=lambda state: state[1] if state[0] else 1.0),
         Transducer((False, 0), _threat, final=lambda state: float(state[0])),
         Transducer(0, _target, final=lambda reach: float(reach >= 0)),
         Transducer(0, _negation),
@@ -109,4 +122,4 @@ def match_clause(words: Sequence[str], insults: dict[str, float]) -> tuple[float
 def _match(readings: tuple[tuple[str, float], ...]) -> tuple[float, str | None]:
     lattice = [[(kind, 1.0), (INSULT, weight)] if weight else [(kind, 1.0)] for kind, weight in readings]
     weight, output = GRAMMAR.best_path(lattice)
-    return weight, ("threat" if PICKED_THREAT in output else "insult") if weight else None
+    return min(weight, 1.0), ("threat" if PICKED_THREAT in output else "insult") if weight else None
