@@ -55,13 +55,10 @@ def fit_toxicity(
     examples = settle(distinct.withColumn("set_aside", F.pmod(F.xxhash64("text"), F.lit(4)) == 0))
 
     words = F.explode(F.array_distinct(_tokens(_normalized(F.col("text"))))).alias("word")
-    uses = settle(
-        spread(examples).select("toxic", "set_aside", words)
-        .groupBy("word", "set_aside")
-        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("harmless"))
-    )
-    trial = _evidence(examples.where("set_aside"), _learn_insults(uses.where(~F.col("set_aside")), max_insults), "toxic")
-    outcomes = trial.select(*_features(), "toxic").toArrow()
+    by_word = spread(examples).select("toxic", "set_aside", words).groupBy("word", "set_aside")
+    uses = settle(by_word.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("harmless")))
+    trial = _learn_insults(uses.where(~F.col("set_aside")), max_insults)
+    outcomes = _evidence(examples.where("set_aside"), trial, "toxic").select(*_features(), "toxic").toArrow()
     model = ToxicityModel(_learn_insults(uses, max_insults), _fit_coefficients(np.array(outcomes.columns, float).T))
     release(sample, examples, uses)
     return model
