@@ -20,7 +20,7 @@ from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.llm.buffers import Spans, Texts, chunks, group_offsets, owners_of, ranges, runs, slide, window_starts
@@ -41,6 +41,7 @@ _CUT_COLUMNS = {
     "n_removed": "long",
 }
 _CHUNK_BYTES = 1 << 18
+_SAMPLED_PER_CROWD = 16
 
 
 class Shard(NamedTuple):
@@ -58,11 +59,11 @@ class Shard(NamedTuple):
 class WindowRule(ABC):
     """What a window of ``length`` units is, and when it counts as repeated.
 
-    An anchor with more than ``crowd`` pieces is salted. That changes the plan, never the result.
+    An anchor with more than about ``crowd`` pieces is salted. That changes the plan, never the result.
     """
 
     length: int
-    crowd: int = 2000
+    crowd: int = 128
 
     size_column: ClassVar[str]
     shard_bytes: ClassVar[int]
@@ -126,15 +127,9 @@ def _repeated_runs(passages: DataFrame, rule: WindowRule) -> DataFrame:
 def _search_level(passages: DataFrame, rule: WindowRule, anchor_length: int) -> DataFrame:
     """Runs of windows: repeated ones without ``text``, and with it those that need another level."""
     anchors = settle(spread(passages).mapInArrow(partial(_anchor_rows, rule, anchor_length), _ANCHOR_SCHEMA))
-    shared = settle(anchors.groupBy("anchor").agg(F.count("*").alias("pieces")).where(F.col("pieces") > 1))
-
-    salt = F.pmod(F.xxhash64(*_PASSAGE_KEY, "start", "pieces"), F.ceil(F.col("pieces") / rule.crowd))
-    crowded = F.col("pieces") > rule.crowd
-    piece = F.struct("start", "size", F.xxhash64("anchor", salt).alias("route"), crowded.alias("crowded"))
-    wanted = settle(
-        lookup(anchors, shared, ["anchor"], "pieces").groupBy(*_PASSAGE_KEY).agg(F.collect_set(piece).alias("wanted"))
-    )
-    release(anchors, shared)
+    listed = F.collect_set(F.struct("start", "size", "route", "crowded")).alias("wanted")
+    wanted = settle(_shared_pieces(anchors, rule.crowd).groupBy(*_PASSAGE_KEY).agg(listed))
+    release(anchors)
 
     pieces = passages.join(wanted.hint("shuffle_hash"), _PASSAGE_KEY).select(*_PASSAGE_KEY, "text", F.inline("wanted"))
     text = F.substring("text", F.col("start") + 1, F.col("size")).alias("text")
@@ -145,6 +140,24 @@ def _search_level(passages: DataFrame, rule: WindowRule, anchor_length: int) ->
     return found
 
 
+def _shared_pieces(anchors: DataFrame, crowd: int) -> DataFrame:
+    """The pieces whose anchor occurs again, with their ``route`` and whether the anchor is ``crowded``.
+
+    Crowds are sized from a hashed sample. A wrong size only makes a shard less even, or adds a level.
+    """
+    one_in = max(crowd // _SAMPLED_PER_CROWD, 1)
+    draw = F.xxhash64("anchor", *_PASSAGE_KEY, "start")
+    sampled = anchors.where(F.pmod(draw, F.lit(one_in)) == 0).groupBy("anchor")
+    crowds = settle(sampled.agg(F.ceil(F.count("*") * one_in / crowd).alias("salts")).where(F.col("salts") > 1))
+
+    salt = F.pmod(F.xxhash64(draw, "salts"), F.col("salts"))
+    routed = lookup(anchors, crowds, ["anchor"], "salts", keep_unmatched=True).withColumns(
+        {"route": F.xxhash64("anchor", salt), "crowded": F.col("salts").isNotNull()}
+    )
+    met = routed.withColumn("pieces", F.count("*").over(Window.partitionBy("route")))
+    return met.where(F.col("crowded") | (F.col("pieces") > 1))
+
+
 def _anchor_rows(rule: WindowRule, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
         texts = Texts.of(chunk["text"])
