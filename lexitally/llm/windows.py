@@ -162,8 +162,9 @@ def _anchor_rows(rule: WindowRule, anchor_length: int, batches: Iterator[pa.Reco
     for chunk in chunks(batches, "text", _CHUNK_BYTES):
         texts = Texts.of(chunk["text"])
         units = rule.units(texts)
-        anchors = slide(rule.hashes(texts, units, anchor_length), rule.length - anchor_length + 1, np.minimum)
-        rows, first, last = _pieces(anchors, units.offsets, rule.length)
+        hashes = rule.hashes(texts, units, anchor_length)
+        anchors = slide(hashes, rule.length - anchor_length + 1, np.minimum)
+        rows, first, last = _pieces(hashes, anchors, units.offsets, rule.length)
         starts, stops = units.starts[first], units.stops[last + rule.length - 1]
         located = chunk.select(_PASSAGE_KEY).take(rows)
         columns = [(starts - texts.offsets[rows]).astype(np.int32), (stops - starts).astype(np.int32)]
@@ -171,10 +172,16 @@ def _anchor_rows(rule: WindowRule, anchor_length: int, batches: Iterator[pa.Reco
         yield pa.record_batch([*located.columns, *columns, anchors[first].view(np.int64)], names)
 
 
-def _pieces(anchors: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, first window and last window of each piece. Periodic text is cut every ``length`` windows."""
+def _pieces(hashes: np.ndarray, anchors: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The text, first window and last window of each piece.
+
+    Periodic text keeps one anchor. It is cut every ``length`` windows, and also where the anchor's first
+    occurrence is left behind, so that a piece which repeats itself never has an anchor of its own.
+    """
     window_ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     bounds = np.unique(np.concatenate([group_offsets(anchors), offsets, window_ends]))
+    leaving = np.flatnonzero(hashes[: len(anchors)] == anchors) + 1
+    bounds = np.union1d(bounds, leaving[group_offsets(np.searchsorted(bounds, leaving))[:-1]])
     rows = np.searchsorted(offsets, bounds[:-1], "right") - 1
     within = bounds[:-1] < window_ends[rows]
     rows, first, stop = rows[within], bounds[:-1][within], bounds[1:][within]
