@@ -55,8 +55,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks the document that has it. Words
     lie between ASCII white space, with A to Z in lower case. A text shorter than a shingle is one shingle.
-    A text that is null or has no words has none, and is linked with nothing. Rows that share an id are one
-    document with the links of them all. A row without an id is linked with nothing, and kept.
+    A text that is null or has no words has none, and is linked with nothing. Each row is judged by its own
+    text, even if it shares its id. A null id counts as the largest.
     """
     return _groups(docs, likeness).drop(*ROW_KEY)
 
@@ -71,40 +71,34 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), *row_key(), F.col("text").cast("binary"))
     sketches = settle(spread(texts).mapInArrow(partial(_sketch_rows, likeness), _SKETCH_SCHEMA))
-    linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    # Documents with equal sets go on as one, however many they are.
-    classes = settle(
-        sketches.where(linkable)
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
-    )
-    smallest = _smallest_ids(_components(classes, texts, likeness))
-    labels = classes.join(smallest, "id", "left").select("digest", "copies", F.coalesce("smallest", "id").alias("id"))
-    rows = sketches.drop("buckets").withColumn("digest", F.when(linkable, F.col("digest")))
-    labelled = lookup(rows.where(linkable), settle(labels), ["digest"], "copies").unionByName(
-        rows.where(~linkable), allowMissingColumns=True
-    )
-    component = F.coalesce("id", "doc_id")
-    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
-    groups = settle(labelled.select("doc_id", *ROW_KEY, "n_shingles", component.alias("component_id"), kept))
-    release(sketches, classes)
+    has_words = F.col("n_shingles") > 0
+    # Documents with equal sets go on as one class, however many they are.
+    by_set = sketches.where(has_words).groupBy("digest")
+    firsts = by_set.agg(F.min(F.struct(*ROW_KEY, "doc_id", "buckets")).alias("first"), F.count("*").alias("copies"))
+    classes = settle(firsts.select(F.monotonically_increasing_id().alias("id"), "digest", "copies", "first.*"))
+
+    labels = _smallest_ids(classes, _components(classes, texts, likeness))
+    rows = sketches.drop("buckets")
+    labelled = lookup(rows.where(has_words), labels, ["digest"], "copies").drop("copies")
+    every_row = labelled.unionByName(rows.where(~has_words).withColumn("component_id", F.col("doc_id")))
+    groups = settle(every_row.drop("digest").withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
+    release(sketches, classes, labels)
     return groups
 
 
 def _components(classes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each ``id`` that shares a bucket with another, and its ``component``.
+    """The ``id`` of each class that shares a bucket with another, and its ``component``.
 
     No bucket is expanded into its pairs. Its members are compared with one hub, which links a whole group of
     copies at once. Where that leaves them in several components, an exact filter finds all other links.
     """
     members = _members_with_hubs(classes)
-    ids = settle(members.groupBy("id").agg(F.count("*").alias("buckets")))
-    wanted = lookup(texts.withColumnRenamed("doc_id", "id").where(F.col("id").isNotNull()), ids, ["id"], "buckets")
-    texts = settle(top_k(wanted.select("id", "variant", "text"), 1, ["id"], by=["id", "variant"]))
+    met = settle(classes.join(members.select("id").distinct(), "id").select(*ROW_KEY, "id", "copies"))
+    texts = settle(top_k(lookup(texts, met, ROW_KEY, "copies").select("id", "text"), 1, ["id"], by=["id"]))
 
     spokes = members.where(F.col("id") != F.col("hub"))
     tried = spokes.select(F.col("id").alias("source"), F.col("hub").alias("target")).distinct()
-    components = _merged(ids.select("id", F.col("id").alias("component")), _verified(tried, texts, likeness))
+    components = _merged(met.select("id", F.col("id").alias("component")), _verified(tried, texts, likeness))
 
     by_bucket = spokes.join(components, "id").groupBy("bucket")
     buckets = by_bucket.agg(F.count("*").alias("size"), (F.min("component") < F.max("component")).alias("divided"))
@@ -113,7 +107,7 @@ def _components(classes: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
         unsettled = texts.join(lookup(spokes, divided, ["bucket"], "size"), "id", "left_semi")
         pairs = pairs_across_components(unsettled, components, likeness.shingle_words, likeness.threshold)
         components = _merged(components, _verified(pairs, texts, likeness))
-    release(members, ids, texts, divided)
+    release(members, met, texts, divided)
     return components
 
 
@@ -147,9 +141,11 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
     return settle(components.join(merged, "component", "left").select("id", component))
 
 
-def _smallest_ids(components: DataFrame) -> DataFrame:
-    smallest = settle(components.groupBy("component").agg(F.min("id").alias("smallest"), F.count("*").alias("size")))
-    return lookup(components, smallest, ["component"], "size").select("id", "smallest")
+def _smallest_ids(classes: DataFrame, components: DataFrame) -> DataFrame:
+    """Each class's ``digest`` and ``copies``, with the smallest document of its component as ``component_id``."""
+    placed = classes.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size"))
+    return settle(lookup(placed, settle(smallest), ["component"], "size").select("digest", "copies", "component_id"))
 
 
 def _sketch_rows(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,10 +165,10 @@ def _alike_rows(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterat
     shingles = lru_cache(maxsize=4)(partial(shingle_set, size=likeness.shingle_words))
     threshold = likeness.threshold
 
-    def alike(text: bytes | None, other: bytes | None) -> bool:
-        these, those = shingles(text or b""), shingles(other or b"")
+    def alike(text: bytes, other: bytes) -> bool:
+        these, those = shingles(text), shingles(other)
         shared = len(these & those)
-        return shared > 0 and shared >= threshold * (len(these) + len(those) - shared)
+        return shared >= threshold * (len(these) + len(those) - shared)
 
     for batch in batches:
         verdicts = map(alike, batch["source_text"].to_pylist(), batch["target_text"].to_pylist())

@@ -25,7 +25,7 @@ def pairs_across_components(
 ) -> DataFrame:
     """Pairs ``source, target`` that include all in different components whose similarity reaches ``threshold``.
 
-    ``texts`` has ``id, variant, text``, and ``components`` has ``id, component``. With shingles ordered from
+    ``texts`` has ``id, text``, and ``components`` has ``id, component``. With shingles ordered from
     rare to frequent, the first one that two alike sets share comes early in both, so only early shingles are
     joined. The largest component that has a shingle is never joined with itself.
     """
@@ -53,12 +53,11 @@ def pairs_across_components(
 
 def _prefixes(texts: DataFrame, components: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
     """The early shingles of each set. ``room`` is the largest set it can be like, if that is the first they share."""
-    rows = texts.mapInArrow(partial(_set_rows, shingle_words), "id long, variant int, shingles array<long>")
-    sets = settle(rows)
-    shingles = sets.select("id", "variant", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    sets = settle(texts.mapInArrow(partial(_set_rows, shingle_words), "id long, shingles array<long>"))
+    shingles = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = settle(shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where(F.col("sets") > 1))
 
-    from_here_on = F.row_number().over(Window.partitionBy("id", "variant").orderBy(F.desc("sets"), "shingle"))
+    from_here_on = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("sets"), "shingle"))
     ranked = lookup(shingles, shared, ["shingle"], "sets").withColumn("rest", from_here_on.cast("long"))
     above, below = threshold.numerator, threshold.denominator
     roomy = ranked.selectExpr("id", "size", "shingle", f"rest * {above + below} DIV {above} - size AS room")
@@ -72,4 +71,4 @@ def _set_rows(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         sets = hashed_shingle_sets(Texts.of(chunk["text"]), shingle_words)
         offsets = offsets_of(np.array([len(shingles) for shingles in sets])).astype(np.int32)
         shingles = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
-        yield pa.record_batch({"id": chunk["id"], "variant": chunk["variant"], "shingles": shingles})
+        yield pa.record_batch({"id": chunk["id"], "shingles": shingles})
