@@ -102,7 +102,7 @@ def _keyed_windows(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame
 
 
 def _verified(probes: DataFrame, items: DataFrame, sizes: list[int], rules: LeakRules) -> DataFrame:
-    """The leaks of some items. Windows are probed and verified in the task that reads them, without a shuffle."""
+    """The leaks of some items. Windows are probed in the task that reads them, and only candidates shuffled."""
     own_windows = _keyed_windows(items, sizes, 1).where(
         (F.col("size") == F.col("item_size")) & (F.col("start") + F.col("size") <= F.col("length"))
     )
@@ -120,7 +120,8 @@ def _verified(probes: DataFrame, items: DataFrame, sizes: list[int], rules: Leak
     margin = F.ceil(F.col("length") / 10).cast("int")
     begin = F.greatest(F.col("start") - F.col("item_start") - margin, F.lit(0))
     passage = F.slice("words", begin + 1, F.col("length") + 2 * margin)
-    candidates = near.select("doc_id", *ROW_KEY, "item", begin.alias("begin"), passage.alias("passage"))
+    # All the windows and blocks of one copy lead to the same passage, which is verified once.
+    candidates = near.groupBy("doc_id", *ROW_KEY, "item", passage.alias("passage")).agg(F.min(begin).alias("begin"))
 
     shingles = _shingles(F.col("passage"), rules.shingle_words)
     held = F.array_intersect(shingles, F.map_keys("weights"))

@@ -19,16 +19,17 @@ def with_fingerprints(windows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     A fingerprint's bit is set where most of the hashes have it set. All 64 votes are counted at once by adders
     of bitwise operations, and each size goes on from the counts of the one before, all in generated code.
     """
-    votes = _VoteCounter()
-    fingerprints = []
-    for position in range(max(sizes)):
-        votes.add(f"coalesce(get(hashes, start + {position}), 0L)")
-        if position + 1 in sizes:
-            fingerprints.append(votes.at_least(position // 2 + 1))
-    counted = windows
-    for step in votes.steps():
-        counted = counted.selectExpr("*", *step)
-    each = counted.selectExpr(*windows.columns, f"posexplode(array({', '.join(fingerprints)})) AS (size, fingerprint)")
+    votes, counted, sized = _VoteCounter(), windows, []
+    for size in range(1, max(sizes) + 1):
+        votes.add(f"coalesce(get(hashes, start + {size - 1}), 0L)")
+        if size in sizes:
+            majority = votes.at_least(size // 2 + 1)
+            for step in votes.take_steps():
+                counted = counted.selectExpr("*", *step)
+            # A generator starts a new method in generated code. As one method, this is too long for the JIT compiler.
+            counted = counted.selectExpr("*", f"explode(array({majority})) AS _fingerprint_{size}")
+            sized.append(f"_fingerprint_{size}")
+    each = counted.select(*windows.columns, F.posexplode(F.array(*sized)).alias("size", "fingerprint"))
     return each.withColumn("size", F.lit(sorted(sizes))[F.col("size")])
 
 
@@ -65,17 +66,17 @@ class _VoteCounter:
         self._digits[0].append(self._named(number))
 
     def at_least(self, votes: int) -> str:
-        """The name of the number whose bits are set where the count so far is ``votes`` or more."""
+        """The number whose bits are set where the count so far is ``votes`` or more."""
         reached, digit = "-1L", 0
         while self._digits[digit]:
             self._carry(digit)
             reached = f"({self._digits[digit][0]} {'&' if votes >> digit & 1 else '|'} {reached})"
             digit += 1
-        return self._named(reached, [self._digits[used][0] for used in range(digit)])
+        return reached
 
-    def steps(self) -> list[list[str]]:
-        """The expressions in groups, each of which needs only the groups before it."""
-        return [self._steps[step] for step in sorted(self._steps)]
+    def take_steps(self) -> list[list[str]]:
+        """The expressions since the last call, in groups that each need only those before."""
+        return [self._steps.pop(step) for step in sorted(self._steps)]
 
     def _carry(self, digit: int) -> None:
         terms = self._digits[digit]
