@@ -1,4 +1,4 @@
-"""The session settings that the jobs run best with. The command line applies them; no result needs them."""
+"""The settings that the jobs run best with, and sessions that apply them without changing the caller's."""
 
 from __future__ import annotations
 

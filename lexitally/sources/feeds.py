@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lexitally.sources.filesystem import Location, escape_glob
-from lexitally.sources.paths import ANY_DEPTH, paths_regex
 from lexitally.sources.tables import SCHEMAS
-from lexitally.sources.text import from_files_matching
+from lexitally.sources.text import is_visible_below
 
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 
@@ -26,8 +25,7 @@ def watch_text_tree(spark: SparkSession, root: str, files_per_batch: int | None
     """The lines of the text files at any depth under ``root`` as a stream, hidden ones left out."""
     tree = Location(spark, root)
     rows = _file_stream(spark, files_per_batch).text(tree.pattern, recursiveFileLookup=True)
-    visible = from_files_matching(paths_regex((tree, "")) + ANY_DEPTH)
-    return rows.where(visible).select(F.col("value").alias("line"))
+    return rows.where(is_visible_below([str(tree)])).select(F.col("value").alias("line"))
 
 
 def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -6,11 +6,19 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
+class Listing(NamedTuple):
+    """The full paths of some files and folders."""
+
+    files: list[str]
+    folders: list[str]
+
+
 class Location:
     """A literal path, local or remote. ``str()`` gives it in full, as Spark's writers take it."""
 
@@ -52,12 +60,21 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
-
-    def file_count(self) -> int:
-        """How many files lie directly in this folder."""
-        return sum(entry.isFile() for entry in self._system.listStatus(self._path))
+        files, folders = self.listing() if self.exists() else ([], [])
+        return sorted(path.rpartition("/")[2] for path in files + folders)
+
+    def listing(self) -> Listing:
+        """What lies directly in this folder. It crosses from the JVM as two strings, not entry by entry."""
+        entries = self._system.listStatus(self._path)
+        paths, descriptions = (
+            self.spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0").split("\0")
+            for array in (self._hadoop_class("FileUtil").stat2Paths(entries), entries)
+        )
+        listing = Listing([], [])
+        for path, entry in zip(paths, descriptions, strict=True):
+            if path:
+                (listing.folders if "isDirectory=true" in entry.replace(path, "") else listing.files).append(path)
+        return listing
 
     def size(self) -> int:
         """The bytes in all files at or below this path."""

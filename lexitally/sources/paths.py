@@ -3,24 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from os.path import commonprefix
+from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import SparkSession
 
-from lexitally.sources.filesystem import Location
+from lexitally.sources.filesystem import Listing, Location
 
 Paths = str | Sequence[str]
 
-# A slash before a name that is not hidden. Hidden names start with an underscore or a dot.
-_INTO_VISIBLE = "/(?![_.])"
-
-# What may follow a named path in the path of a file to read: one more visible name, or any number.
-ONE_LEVEL = f"(?:{_INTO_VISIBLE}[^/]++)?"
-ANY_DEPTH = f"(?:{_INTO_VISIBLE}[^/]++)*"
-
+_HIDDEN_PREFIXES = ("_", ".")
 _GLOB_PART = re.compile(r"\\.|\[.+?\]|\{.*?\}|.", re.DOTALL)
-_WILDCARDS = {"*": "[^/]*", "?": "[^/]", "/": _INTO_VISIBLE}
+_WILDCARDS = {"*": ".*", "?": "."}
 
 
 def split_paths(paths: Paths) -> list[str]:
@@ -33,39 +27,68 @@ def split_paths(paths: Paths) -> list[str]:
     return entries
 
 
-def split_glob(spark: SparkSession, path: str) -> tuple[Location, str]:
-    """The fixed start of a path, and the glob that follows it from the first name with a wildcard."""
-    parts = _GLOB_PART.findall(path.rstrip("/") or path)
-    wild = next((place for place, part in enumerate(parts) if part[0] in "*?[{"), None)
-    fixed = len(parts)
-    if wild is not None:
-        fixed = max((place + 1 for place in range(wild) if parts[place] == "/"), default=0)
-    unescaped = "".join(part[-1] for part in parts[:fixed])
-    return Location(spark, unescaped or "."), "".join(parts[fixed:])
+def expand_paths(spark: SparkSession, paths: Paths) -> Listing:
+    """The files and folders that a list names. An entry that names nothing is an error.
+
+    Globs are expanded level by level, so only folders that lead to a match are listed, and wildcards match
+    no hidden name. ``folder/*`` may match nothing as long as the folder exists.
+    """
+    found = []
+    for path in split_paths(paths):
+        matches = [match for glob in _without_braces(path) if (match := _expand(spark, glob))]
+        if not matches:
+            raise FileNotFoundError(f"input path matches nothing: {path}")
+        found += matches
+    return _combined(found)
+
+
+def direct_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths that name just the visible files directly in a folder: the folder itself, if it holds nothing else."""
+    listing = Location(spark, folder).listing()
+    return list(filter(_is_visible, listing.files)) if listing.folders else [folder]
+
+
+def _without_braces(path: str) -> list[str]:
+    choices = []
+    for part in _GLOB_PART.findall(path):
+        if part[0] == "{" and "{" in part[1:]:
+            raise ValueError(f"nested braces are not supported in a glob: {part}")
+        choices.append(part[1:-1].split(",") if part[0] == "{" and len(part) > 1 else [part])
+    return ["".join(parts) for parts in product(*choices)]
+
+
+def _expand(spark: SparkSession, glob: str) -> Listing | None:
+    parts = _GLOB_PART.findall(glob.rstrip("/") or glob)
+    if not any(part[0] in "*?[" for part in parts):
+        path = Location(spark, "".join(part[-1] for part in parts) or ".")
+        if not path.exists():
+            return None
+        return Listing([str(path)], []) if path.is_file() else Listing([], [str(path)])
+
+    cut = max((place + 1 for place, part in enumerate(parts) if part == "/"), default=0)
+    parents = _expand(spark, "".join(parts[:cut]))
+    if not parents or not parents.folders:
+        return None
+    fits = re.compile("".join(map(_part_regex, parts[cut:])), re.DOTALL).fullmatch
+    entries = _combined(Location(spark, folder).listing() for folder in parents.folders)
+    matches = Listing(*([path for path in filter(_is_visible, kind) if fits(_name(path))] for kind in entries))
+    return matches if any(matches) or parts[cut:] == ["*"] else None
 
 
-def paths_regex(*globs: tuple[Location, str]) -> str:
-    """A regular expression for the full paths that any of the globs names, with any scheme and host."""
-    starts = [start.absolute_path.rstrip("/") for start, _ in globs]
-    common = commonprefix(starts)
-    endings = [
-        re.escape(start.removeprefix(common)) + (_glob_regex(f"/{glob}") if glob else "")
-        for start, (_, glob) in zip(starts, globs, strict=True)
-    ]
-    return f"[^/]*+(?://[^/]*+)?{re.escape(common)}(?:{'|'.join(endings)})"
+def _combined(listings: Iterable[Listing]) -> Listing:
+    files, folders = zip(*listings, ((), ()), strict=True)
+    return Listing(sorted(set().union(*files)), sorted(set().union(*folders)))
 
 
-def _glob_regex(glob: str) -> str:
-    return "".join(_part_regex(part) for part in _GLOB_PART.findall(glob))
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _is_visible(path: str) -> bool:
+    return not _name(path).startswith(_HIDDEN_PREFIXES)
 
 
 def _part_regex(part: str) -> str:
-    if len(part) == 1:
-        return _WILDCARDS.get(part, re.escape(part))
-    if part.startswith("{"):
-        if "{" in part[1:]:
-            raise ValueError(f"nested braces are not supported in a glob: {part}")
-        return "(?:" + "|".join(map(_glob_regex, part[1:-1].split(","))) + ")"
-    if part.startswith("["):
-        return "(?!/)" + re.sub(r"^\[!", "[^", part)
-    return re.escape(part[1])
+    if len(part) > 1 and part[0] == "[":
+        return re.sub(r"^\[!", "[^", part)
+    return _WILDCARDS.get(part, re.escape(part[-1]))

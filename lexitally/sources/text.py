@@ -1,20 +1,20 @@
 """Text files as a corpus.
 
 Lines end at CRLF, CR or LF, and a file's byte order mark is dropped. Files and folders whose names
-start with an underscore or a dot are skipped. A file named by several paths is read once.
+start with an underscore or a dot are skipped. A file named by several paths is read once, and a path
+that names nothing is an error.
 """
 
 from __future__ import annotations
 
-import logging
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitally.sources.filesystem import Location
-from lexitally.sources.paths import ANY_DEPTH, ONE_LEVEL, Paths, paths_regex, split_glob, split_paths
-
-_log = logging.getLogger(__name__)
+from lexitally.session import in_session, recommended_settings, side_session
+from lexitally.sources.filesystem import Location, escape_glob
+from lexitally.sources.paths import Paths, direct_files, expand_paths
 
 # The columns of a scan that sort its lines as they stand in the files.
 FILE_ORDER = ("file_path", "split_start", "line_order")
@@ -22,12 +22,12 @@ FILE_ORDER = ("file_path", "split_start", "line_order")
 
 def scan_text(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of the named files, and of the files lying directly in the named folders."""
-    return _in_file_order(_read_files(spark, paths, ONE_LEVEL))
+    return _in_file_order(_read_files(spark, paths, recursive=False))
 
 
 def scan_text_recursive(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of the named files, and of the files at any depth in the named folders."""
-    return _in_file_order(_read_files(spark, paths, ANY_DEPTH))
+    return _in_file_order(_read_files(spark, paths, recursive=True))
 
 
 def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -36,7 +36,7 @@ def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     Each split of a large file is numbered by its own task and then shifted by the lines of the splits
     before it. Only files that have several splits are read a second time to count those.
     """
-    rows = _read_files(spark, [Location(spark, root).pattern], ANY_DEPTH)
+    rows = _read_files(spark, [Location(spark, root).pattern], recursive=True)
     split = ["file_path", "split_start"]
     earlier = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -65,16 +65,18 @@ def file_order() -> list[Column]:
 
 def path_below(spark: SparkSession, root: str) -> Column:
     """The ``file_path`` of a scan, relative to a folder above it."""
-    folder = paths_regex((Location(spark, root), ""))
-    return F.regexp_replace("file_path", rf"\A{folder}/", "")
+    scheme, _, folder = str(Location(spark, root)).partition(":")
+    after_scheme = F.ltrim(F.substr("file_path", F.lit(len(scheme) + 2)), F.lit("/"))
+    return F.substr(after_scheme, F.lit(len(f"{folder.rstrip('/')}/".lstrip("/")) + 1))
 
 
-def from_files_matching(regex: str) -> Column:
-    """Whether a row of a file source comes from a file whose full path matches.
+def is_visible_below(paths: list[str]) -> Column:
+    """Whether a row of a file source comes from one of the full paths, or by names that are not hidden from there.
 
     Spark applies such a filter to the file listing, so the other files are never opened.
     """
-    return _file_path().rlike(rf"\A(?:{regex})\z")
+    starts = "|".join(re.escape(path.partition(":")[2].strip("/")) for path in paths)
+    return _file_path().rlike(rf"\A[^/]*+/*(?:{starts})(?:/[^_./][^/]*+)*+\z")
 
 
 def document_lines(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -82,18 +84,14 @@ def document_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     return documents.withColumn("line", F.explode(F.split(text, r"\r\n|\r|\n"))).drop(text)
 
 
-def _read_files(spark: SparkSession, paths: Paths, below: str) -> DataFrame:
-    # Handing a glob to Spark would enter hidden folders that it matches, and list each match in a task
-    # of its own. Listing from the glob's fixed start and filtering the listing avoids both.
-    globs = [split_glob(spark, path) for path in split_paths(paths)]
-    rows = spark.read.text(sorted({start.pattern for start, _ in globs}), recursiveFileLookup=True)
-    wanted = from_files_matching(paths_regex(*globs) + below)
-    # Spark would also test every line, so the filter is left out when it excludes no file with text.
-    if not _has_rows(rows.where(~wanted)):
-        return rows
-    if not _has_rows(rows.where(wanted)):
-        _log.warning("no file with text matches %s", paths)
-    return rows.where(wanted)
+def _read_files(spark: SparkSession, paths: Paths, recursive: bool) -> DataFrame:
+    files, folders = expand_paths(spark, paths)
+    chosen = files + (folders if recursive else [path for folder in folders for path in direct_files(spark, folder)])
+    reader = side_session(spark, recommended_settings(spark)).read
+    rows = in_session(reader.text([escape_glob(path) for path in chosen], recursiveFileLookup=True), spark)
+    # Spark skips hidden names by itself, except those that look like a partition, such as ``_key=value``.
+    may_hide = _has_rows(rows.where(_file_path().rlike("/_[^/]*=")))
+    return rows.where(is_visible_below(chosen)) if may_hide else rows
 
 
 def _has_rows(scan: DataFrame) -> bool:
