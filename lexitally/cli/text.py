@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from lexitally.cli.command import INPUTS, OUTPUT, ROOT, SHARDS, WINDOW, Argument, Command, K, path_job
 from lexitally.functions.tokens import SIGN_COUNTED, SIGN_FREE, TokenRules
 from lexitally.jobs import cumulative, merges, text_files
-from lexitally.operators.corpus.report import STANDARD_REPORT, ReportSpec
+from lexitally.operators.corpus.cumulative import labelled_summary
+from lexitally.operators.corpus.report import STANDARD_REPORT, ReportSpec, report_summary
 from lexitally.sources.shards import ShardList, count_shard_files
 
 _TARGET = Argument("--target", "count that the exact tasks look for", type=int, default=STANDARD_REPORT.target)
@@ -27,10 +28,11 @@ def _report_from_globs(spark: SparkSession, options: Namespace) -> None:
 
 def _cumulative(spark: SparkSession, options: Namespace) -> None:
     """Write the report of every prefix of a shard list, and summary.tsv. A rerun replaces them."""
-    shards = ShardList.of(options.shards)
+    shards = ShardList.of(spark, options.shards)
     reports = cumulative.cumulative_reports_job(spark, options.root, shards, options.output, _spec(options))
-    file_counts = count_shard_files(spark, options.root, shards.names)
-    cumulative.cumulative_summary_job(reports, file_counts, shards, f"{options.output}/summary.tsv")
+    file_counts = count_shard_files(spark, options.root, options.shards)
+    summary = labelled_summary(report_summary(reports, ["step"]), file_counts, shards)
+    cumulative.cumulative_summary_job(summary, f"{options.output}/summary.tsv")
 
 
 def _load_tree(spark: SparkSession, options: Namespace) -> None:

@@ -10,7 +10,7 @@ from lexitally.cli.command import DATA_DIR, ROOT, SHARDS, Argument, Command
 from lexitally.jobs.edit_upserts import EditedCorpus
 from lexitally.jobs.shard_upserts import ShardCounts
 from lexitally.sources.feeds import watch_table, watch_text_tree
-from lexitally.sources.shards import ShardList, scan_shards
+from lexitally.sources.shards import scan_shards
 from lexitally.sources.tables import read_corpus, read_table, table_path
 from lexitally.streaming.counts import StripeStream, TokenCountStream
 from lexitally.streaming.daily import DailyTopWordStream
@@ -35,11 +35,12 @@ _JOB = Argument("--job", "the result to keep current", required=True, choices=_T
 
 
 def _add_shards(spark: SparkSession, options: Namespace) -> None:
-    """Add those shards of the list to a stored count table that it does not have yet."""
+    """Add those shards of the list that a stored count table does not have yet, as its next steps."""
     table = ShardCounts(spark, options.folder)
-    pending = table.pending(ShardList.of(options.shards))
-    table.add(scan_shards(spark, options.root, pending.names), pending)
-    print(f"ADDED_SHARDS={','.join(pending.names)}")
+    delivery = table.next_steps(options.shards)
+    names = list(delivery.folders.values())
+    table.add(scan_shards(spark, options.root, names), delivery)
+    print(f"ADDED_SHARDS={','.join(names)}")
 
 
 def _apply_edits(spark: SparkSession, options: Namespace) -> None:

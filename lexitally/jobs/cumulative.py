@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.operators.corpus.cumulative import cumulative_reports, cumulative_summary
+from lexitally.operators.corpus.cumulative import cumulative_reports
 from lexitally.operators.corpus.report import STANDARD_REPORT, ReportSpec
 from lexitally.plans.scratch import materialize
 from lexitally.sources.result_files import replace_step_reports, replace_tsv
 from lexitally.sources.shards import ShardList, scan_shards
 
+# The longest name, in bytes, that local file systems and HDFS allow.
+_LONGEST_FOLDER_NAME = 255
+
 
 def cumulative_reports_job(
     spark: SparkSession, root: str, shards: ShardList, output: str, spec: ReportSpec = STANDARD_REPORT
 ) -> DataFrame:
-    """Write the report of each prefix of the shard folders under ``root`` to ``output/AA_AB_...``."""
-    reports = materialize(cumulative_reports(scan_shards(spark, root, shards.names), shards, spec))
-    replace_step_reports(reports, output, dict(zip(shards.steps, shards.labels, strict=True)))
+    """Write the report of each prefix of the shard folders under ``root`` to ``output/AA_AB_...``.
+
+    A list too long for such a name is refused before anything is read. ``cumulative_reports`` takes any list.
+    """
+    names = list(shards.folders.values())
+    if len("_".join(names).encode()) > _LONGEST_FOLDER_NAME:
+        raise ValueError(f"the joined shard names pass the {_LONGEST_FOLDER_NAME} bytes that a folder name may have")
+    reports = materialize(cumulative_reports(scan_shards(spark, root, names), shards, spec))
+    replace_step_reports(reports, output, dict(zip(shards.folders, accumulate(names, "{}_{}".format), strict=True)))
     return reports
 
 
-def cumulative_summary_job(
-    reports: DataFrame, file_counts: DataFrame, shards: ShardList, output_file: str
-) -> DataFrame:
-    """Write the input files and the size of each task at every step as one TSV file."""
-    summary = materialize(cumulative_summary(reports, file_counts, shards))
+def cumulative_summary_job(summary: DataFrame, output_file: str) -> DataFrame:
+    """Write the summary of every step as one TSV file, and return it."""
+    summary = materialize(summary)
     replace_tsv(summary, output_file, order="step")
     return summary

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from lexitally.functions.terms import tag_of
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
 from lexitally.operators.corpus.counts import report_terms
 from lexitally.operators.corpus.pairs import DEFAULT_WINDOW
+from lexitally.plans.scratch import materialize, summarize
 from lexitally.sources.shards import ShardList
 from lexitally.sources.store import Store, StoredTable
 
@@ -40,20 +43,27 @@ class ShardCounts:
 
     def pending(self, delivery: ShardList) -> ShardList:
         """The shards of a delivery that are not applied yet."""
-        offered = delivery.to_table(self._spark).select("shard")
-        known = self._store.read(_APPLIED, matching=offered).take(len(delivery.names))
-        return delivery.without({row.shard for row in known})
+        return ShardList(materialize(delivery.table.join(self.applied_shards(), "shard", "left_anti")))
+
+    def next_steps(self, names: Sequence[str]) -> ShardList:
+        """Those of the shards that are not applied yet, as the steps after the highest stored one."""
+        last_step = summarize(self.applied_shards(), step=F.max("step"))["step"] or 0
+        pending = self.pending(ShardList.of(self._spark, names))
+        return ShardList(pending.places.select("shard", (F.col("place") + (last_step + 1)).alias("step")))
 
     def add(self, lines: DataFrame, delivery: ShardList) -> None:
-        """Add the lines of the delivery's pending shards. The lines need a ``shard`` column."""
+        """Add the lines of the delivery's pending shards, whose steps must be new. The lines need a ``shard``."""
         pending = self.pending(delivery)
-        if not pending.names:
+        if not pending.size:
             return
+        taken = self.applied_shards().join(pending.table, "step", "left_semi").first()
+        if taken:
+            raise ValueError(f"step {taken.step} is already taken by shard {taken.shard}")
         occurrences = report_terms(pending.with_step(lines), self._window, self._rules, ["step"])
         totals = occurrences.groupBy("term").agg(
             F.count("*").alias("cnt"), F.min("step").alias("first_step"), F.max("step").alias("last_step")
         )
-        self._store.commit(self._store.version + 1, {_TOTALS: totals, _APPLIED: pending.to_table(self._spark)})
+        self._store.commit(self._store.version + 1, {_TOTALS: totals, _APPLIED: pending.table})
 
     def counts(self) -> DataFrame:
         """``tag, term, cnt``, with the ``first_step`` and ``last_step`` whose shard has the term."""

@@ -39,5 +39,5 @@ def next_token_accuracy(lines: DataFrame, shards: ShardList, rules: TokenRules =
             F.sum("cnt").alias("hits"),
         )
     )
-    every_step = shards.to_table(lines.sparkSession).select("step").join(scores, "step", "left").fillna(0)
+    every_step = shards.table.select("step").join(scores, "step", "left").fillna(0)
     return every_step.withColumn("accuracy", F.try_divide("hits", "examples"))

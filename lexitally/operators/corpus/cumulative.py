@@ -1,50 +1,62 @@
 """Results for every prefix of a shard list, from one pass over the text.
 
-The lines need a ``shard`` column; shards that are not listed never count. Each term is aggregated
-once, into one running total for each step. That takes a single shuffle, where counting by step and
-then summing over a window would move every term twice. Only long shard lists take two shuffles.
+The lines need a ``shard`` column; shards that are not listed never count. A term has a running total only
+at the steps whose shard has it. Figures for a step are sums of the changes up to it, and only the rows
+that can appear in a report are ever repeated for the steps in between.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitally.functions.terms import TAGS, WORD_PAIRS, by_frequency, tag_of
+from lexitally.functions.terms import NUMBER_WORD_PAIRS, TAGS, WORD_PAIRS, WORDS, by_frequency, tag_of
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
-from lexitally.operators.corpus.counts import count_by, report_terms
+from lexitally.operators.corpus.counts import count_by, report_terms, word_counts
 from lexitally.operators.corpus.pairs import DEFAULT_WINDOW
-from lexitally.operators.corpus.report import STANDARD_REPORT, ReportSpec, report_from_counts, report_summary
+from lexitally.operators.corpus.report import CONTEST, STANDARD_REPORT, ReportSpec, task_entries
+from lexitally.plans.joins import broadcast_limit
 from lexitally.plans.scratch import materialize
 from lexitally.plans.top_k import top_k
 from lexitally.sources.shards import ShardList
 
-# Beyond this, a counter for every step would make the shuffled rows wider than a second shuffle is worth.
-_MOST_STEPS_IN_ONE_SHUFFLE = 24
-
 
 def cumulative_reports(lines: DataFrame, shards: ShardList, spec: ReportSpec = STANDARD_REPORT) -> DataFrame:
     """The frequency report of every step, as ``step, task, term, cnt``."""
-    totals = _tagged_totals(lines, shards, spec.window, spec.rules)
-    # Word pairs are most of the terms, and matter only if they meet the target at some step.
-    reportable = totals.where((F.col("tag") != WORD_PAIRS) | F.array_contains("totals", spec.target))
-    counts = _by_step(reportable, shards).select("step", "tag", "term", "cnt")
-    return report_from_counts(counts, spec, ["step"])
+    entries = task_entries(_reportable_totals(lines, shards, spec), spec, ["place", "until"])
+    return shards.place_as_step(_leaders(entries, spec.k, CONTEST, shards).select("place", "task", "term", "cnt"))
 
 
-def cumulative_summary(reports: DataFrame, file_counts: DataFrame, shards: ShardList) -> DataFrame:
-    """For every step its ``label``, its input ``files`` and the size of each task, zeros kept.
+def cumulative_summary(
+    lines: DataFrame, file_counts: DataFrame, shards: ShardList, spec: ReportSpec = STANDARD_REPORT
+) -> DataFrame:
+    """For every step its ``label``, its input ``files`` and the size of each task, without making the reports.
 
-    ``reports`` are the cumulative reports, and ``file_counts`` holds ``shard, files``.
+    ``file_counts`` holds ``shard, files``.
     """
-    files = shards.in_every_prefix(file_counts).groupBy("step").agg(F.sum("files").alias("files"))
-    return (
-        shards.to_table(reports.sparkSession)
-        .select("step", "label")
-        .join(files, "step", "left")
-        .join(report_summary(reports, ["step"]), "step", "left")
-        .fillna(0)
+    tag, is_new = F.col("tag"), F.col("previous_cnt") == 0
+    changes = _reportable_totals(lines, shards, spec).groupBy("place").agg(
+        F.sum(F.when(tag == WORDS, _change_at(spec.target))).alias("task1"),
+        F.sum(F.when(tag == WORD_PAIRS, _change_at(spec.target))).alias("task2"),
+        F.count_if((tag == WORDS) & is_new).alias("task3"),
+        F.count_if((tag == NUMBER_WORD_PAIRS) & is_new).alias("task4"),
     )
+    sizes = {task: F.sum(task).over(Window.orderBy("step")) for task in changes.drop("place").columns}
+    sizes |= {task: F.least(sizes[task], F.lit(spec.k)) for task in ("task3", "task4")}
+    steps = shards.places.join(changes, "place", "left").fillna(0).withColumns(sizes)
+    totalled = steps.select("step", *sizes, sum(map(F.col, sizes)).alias("total_lines"))
+    return labelled_summary(totalled, file_counts, shards)
+
+
+def labelled_summary(sizes: DataFrame, file_counts: DataFrame, shards: ShardList) -> DataFrame:
+    """The task ``sizes`` of every ``step``, zeros kept, after its ``label`` and its input ``files``."""
+    so_far = Window.orderBy("step")
+    label = F.array_join(F.collect_list("shard").over(so_far), "_").alias("label")
+    steps = shards.table.join(file_counts, "shard", "left").join(sizes, "step", "left").fillna(0)
+    return steps.select("step", label, F.sum("files").over(so_far).alias("files"), *sizes.drop("step").columns)
 
 
 def direct_file_counts(listing: DataFrame) -> DataFrame:
@@ -56,85 +68,106 @@ def vocabulary_growth(
     lines: DataFrame, shards: ShardList, window: int = DEFAULT_WINDOW, rules: TokenRules = SIGN_COUNTED
 ) -> DataFrame:
     """For every step and tag: ``occurrences``, distinct ``terms``, ``singletons`` and ``new_terms``."""
-    growth = (
-        _by_step(_tagged_totals(lines, shards, window, rules), shards)
-        .groupBy("step", "tag")
-        .agg(
-            F.sum("cnt").alias("occurrences"),
-            F.count("*").alias("terms"),
-            F.count_if(F.col("cnt") == 1).alias("singletons"),
-            F.count_if(F.col("previous_cnt") == 0).alias("new_terms"),
-        )
+    changes = _running_totals(_term_counts(lines, shards, window, rules), shards).groupBy("place", "tag").agg(
+        F.sum(F.col("cnt") - F.col("previous_cnt")).alias("occurrences"),
+        F.sum(_change_at(1)).alias("singletons"),
+        F.count_if(F.col("previous_cnt") == 0).alias("new_terms"),
+    )
+    so_far = Window.partitionBy("tag").orderBy("step")
+    return for_every_step_and_tag(shards.place_as_step(changes), shards).select(
+        "step",
+        "tag",
+        F.sum("occurrences").over(so_far).alias("occurrences"),
+        F.sum("new_terms").over(so_far).alias("terms"),
+        F.sum("singletons").over(so_far).alias("singletons"),
+        "new_terms",
     )
-    return for_every_step_and_tag(growth, shards)
 
 
 def top_word_rank_changes(
     lines: DataFrame, shards: ShardList, k: int = 100, rules: TokenRules = SIGN_COUNTED
 ) -> DataFrame:
     """The top ``k`` words of every step, with their count and rank one step earlier, however low."""
-    words = shards.with_step(lines).select("step", F.explode(rules.words("line")).alias("word"))
-    totals = materialize(_running_totals(words, "word", shards))
-    counts = _by_step(totals, shards).select("step", "word", "cnt", "previous_cnt")
-    top = materialize(top_k(counts, k, by_frequency("word"), ["step"], rank="word_rank"))
-    return top.join(_previous_ranks(counts, top), ["step", "word"], "left").select(
-        "step", "word", "cnt", F.col("word_rank").cast("bigint"), "previous_cnt", "previous_rank"
-    )
+    totals = materialize(_running_totals(word_counts(shards.with_place(lines), rules, ["place"]), shards))
+    leaders = _leaders(totals.withColumn("counted_at", F.col("place")), k, [], shards)
+    previous_cnt = F.when(F.col("place") == F.col("counted_at"), F.col("previous_cnt")).otherwise(F.col("cnt"))
+    top = materialize(leaders.withColumn("previous_cnt", previous_cnt).withColumnRenamed("term", "word"))
+    ranked = top.join(_previous_ranks(totals, top, k * shards.size, shards), ["place", "word"], "left")
+    rank = F.col("rank").cast("bigint").alias("word_rank")
+    return shards.place_as_step(ranked.select("place", "word", "cnt", rank, "previous_cnt", "previous_rank"))
 
 
 def for_every_step_and_tag(figures: DataFrame, shards: ShardList) -> DataFrame:
     """Add a row of zeros for each ``step, tag`` that has no figures."""
-    steps = shards.to_table(figures.sparkSession).select("step", F.explode(F.lit(list(TAGS))).alias("tag"))
+    steps = shards.table.select("step", F.explode(F.lit(list(TAGS))).alias("tag"))
     return steps.join(figures, ["step", "tag"], "left").fillna(0)
 
 
-def _running_totals(occurrences: DataFrame, key: str, shards: ShardList) -> DataFrame:
-    """Each ``key`` with its ``totals``: for every step, its occurrences up to there."""
-    if len(shards.steps) <= _MOST_STEPS_IN_ONE_SHUFFLE:
-        totals = [F.count_if(F.col("step") <= step) for step in shards.steps]
-        return occurrences.groupBy(key).agg(F.array(*totals).cast("array<bigint>").alias("totals"))
+def _term_counts(lines: DataFrame, shards: ShardList, window: int, rules: TokenRules) -> DataFrame:
+    return count_by(report_terms(shards.with_place(lines), window, rules, ["place"]), "term", "place")
 
-    def total_up_to(step: Column) -> Column:
-        so_far = F.filter("by_step", lambda own: own["step"] <= step)
-        return F.aggregate(so_far, F.lit(0).cast("bigint"), lambda total, own: total + own["cnt"])
 
-    by_step = F.collect_list(F.struct("step", "cnt")).alias("by_step")
-    sparse = count_by(occurrences, key, "step").groupBy(key).agg(by_step)
-    return sparse.select(key, F.transform(F.lit(list(shards.steps)), total_up_to).alias("totals"))
+def _reportable_totals(lines: DataFrame, shards: ShardList, spec: ReportSpec) -> DataFrame:
+    """Running totals, without the many word pairs that are too rare in every shard to reach the target."""
+    counts = materialize(_term_counts(lines, shards, spec.window, spec.rules))
+    is_word_pair = tag_of(F.col("term")) == WORD_PAIRS
+    frequent = counts.where((F.col("cnt") >= math.ceil(spec.target / max(shards.size, 1))) & is_word_pair)
+    pairs = counts.join(materialize(frequent.select("term")), "term", "left_semi")
+    return _running_totals(counts.where(~is_word_pair).unionByName(pairs), shards)
 
 
-def _tagged_totals(lines: DataFrame, shards: ShardList, window: int, rules: TokenRules) -> DataFrame:
-    terms = report_terms(shards.with_step(lines), window, rules, ["step"])
-    return _running_totals(terms, "term", shards).withColumn("tag", tag_of(F.col("term")))
+def _running_totals(counts: DataFrame, shards: ShardList) -> DataFrame:
+    """Turn ``term, place, cnt`` into the total ``cnt``, which was ``previous_cnt`` and holds ``until`` some place."""
+    total = F.sum("cnt").over(Window.partitionBy("term").orderBy("place"))
+    columns = {"cnt": total, "previous_cnt": total - F.col("cnt"), "until": _last_place("term", shards)}
+    return counts.withColumns(columns).withColumn("tag", tag_of(F.col("term")))
 
 
-def _by_step(totals: DataFrame, shards: ShardList) -> DataFrame:
-    """One row with ``step, cnt, previous_cnt`` for each step by which a term has occurred."""
-    place = F.col("_place")
-    return (
-        totals.select("*", F.posexplode("totals").alias("_place", "cnt"))
-        .where(F.col("cnt") > 0)
-        .withColumn("step", shards.step_at(place))
-        .withColumn("previous_cnt", F.coalesce(F.get("totals", place - 1), F.lit(0)))
-    )
+def _last_place(key: str, shards: ShardList) -> Column:
+    """The place before that of the next row with the same key, or else the last of all."""
+    return F.lead("place", default=shards.size).over(Window.partitionBy(key).orderBy("place")) - 1
 
 
-def _previous_ranks(counts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The ``previous_rank`` of the chosen words, found by counting the words ahead instead of sorting."""
-    level = ["step", "previous_cnt"]
-    rivals = counts.where(F.col("previous_cnt") > 0).select(*level, F.col("word").alias("rival"))
-    # n occurrences allow fewer than sqrt(2n) different counts, which keeps this window short.
-    higher = Window.partitionBy("step").orderBy(F.desc("previous_cnt"))
-    above = (
-        rivals.groupBy(*level)
+def _change_at(count: int) -> Column:
+    """What a running total adds to the number of terms with exactly that count."""
+    return (F.col("cnt") == count).cast("int") - (F.col("previous_cnt") == count).cast("int")
+
+
+def _leaders(totals: DataFrame, k: int, by: Sequence[str], shards: ShardList) -> DataFrame:
+    """The ``k`` highest totals of each group at every ``place``, with their ``rank``.
+
+    Totals only grow, so a row that is once behind ``k`` others stays behind. Rows are cut where they begin and
+    again at the start of every block of places, before the rest is repeated for single places.
+    """
+    for block in (math.isqrt(shards.size) + 1, 1):
+        blocks = F.explode(F.sequence(F.floor(F.col("place") / block), F.floor(F.col("until") / block)))
+        start = (F.col("block") * block).cast("int")
+        cut = {"place": F.greatest("place", start), "until": F.least("until", start + (block - 1))}
+        totals = top_k(totals, k, by_frequency(), ["place", *by]).withColumn("block", blocks).withColumns(cut)
+    return top_k(totals, k, by_frequency(), ["place", *by], rank="rank")
+
+
+def _previous_ranks(totals: DataFrame, top: DataFrame, top_rows: int, shards: ShardList) -> DataFrame:
+    """The ``previous_rank`` of each ``place, word`` of ``top``, by counting the words ahead instead of sorting."""
+    asked = top.select((F.col("place") - 1).alias("before"), F.col("previous_cnt").alias("cnt"), "word")
+    if top_rows <= broadcast_limit(top.sparkSession):
+        asked = F.broadcast(asked)
+    among_ties = (
+        totals.join(asked, "cnt")
+        .where(F.col("before").between(F.col("place"), F.col("until")) & (F.col("term") <= F.col("word")))
+        .groupBy("before", "cnt", "word")
         .count()
-        .select(*level, (F.sum("count").over(higher) - F.col("count")).alias("words_above"))
     )
-    # There are k chosen words for each step of the shard list, whatever the size of the corpus.
-    among_ties = (
-        rivals.join(F.broadcast(chosen.select(*level, "word")), level)
-        .groupBy(*level, "word")
-        .agg(F.count_if(F.col("rival") <= F.col("word")).alias("place"))
+
+    # n occurrences allow fewer than sqrt(2n) different counts at a place, which keeps this histogram short.
+    moves = totals.select("place", F.expr("stack(2, cnt, 1, previous_cnt, -1) AS (cnt, words)"))
+    words = F.sum(F.sum("words")).over(Window.partitionBy("cnt").orderBy("place")).alias("words")
+    above = (
+        moves.groupBy("place", "cnt")
+        .agg(words, _last_place("cnt", shards).alias("until"))
+        .where(F.col("words") > 0)
+        .withColumn("before", F.explode(F.sequence("place", "until")))
+        .withColumn("above", F.sum("words").over(Window.partitionBy("before").orderBy(F.desc("cnt"))) - F.col("words"))
     )
-    rank = F.col("words_above") + F.col("place")
-    return among_ties.join(above, level).select("step", "word", rank.alias("previous_rank"))
+    rank = (F.col("above") + F.col("count")).alias("previous_rank")
+    return among_ties.join(above, ["before", "cnt"]).select((F.col("before") + 1).alias("place"), "word", rank)

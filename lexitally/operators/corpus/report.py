@@ -21,6 +21,9 @@ TOP_WORDS = "TASK3"
 TOP_NUMBER_WORD_PAIRS = "TASK4"
 TASKS = (EXACT_WORDS, EXACT_WORD_PAIRS, TOP_WORDS, TOP_NUMBER_WORD_PAIRS)
 
+# The columns of ``task_entries`` within which terms compete for the first places.
+CONTEST = ("task", "_alone")
+
 
 @dataclass(frozen=True)
 class ReportSpec:
@@ -49,21 +52,25 @@ def frequency_report(
 def report_from_counts(
     tagged: DataFrame, spec: ReportSpec = STANDARD_REPORT, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Cut the report from tagged counts, reading them once and caching nothing.
+    """Cut the report from tagged counts, reading them once and caching nothing."""
+    return top_k(task_entries(tagged, spec, by), spec.k, by_frequency(), [*by, *CONTEST]).drop("_alone")
+
+
+def task_entries(tagged: DataFrame, spec: ReportSpec, by: Sequence[str] = ()) -> DataFrame:
+    """Each count once for each ``task`` that it may appear in.
 
-    All four tasks go through one top-k. In the exact tasks each term is a group of its own and so
-    always stays; in the top tasks the terms compete.
+    All four tasks can then go through one top-k. In the exact tasks each term is a ``CONTEST`` of its own
+    and so always stays; in the top tasks the terms compete.
     """
     tag, on_target = F.col("tag"), F.col("cnt") == spec.target
     exact_task = F.when(tag == WORDS, EXACT_WORDS).when(tag == WORD_PAIRS, EXACT_WORD_PAIRS)
     top_task = F.when(tag == WORDS, TOP_WORDS).when(tag == NUMBER_WORD_PAIRS, TOP_NUMBER_WORD_PAIRS)
-    entries = (
+    return (
         tagged.where(on_target | (tag != WORD_PAIRS))
         .select(*by, F.explode(F.array(F.when(on_target, exact_task), top_task)).alias("task"), "term", "cnt")
         .where(F.col("task").isNotNull())
         .withColumn("_alone", F.when(F.col("task").isin(EXACT_WORDS, EXACT_WORD_PAIRS), F.col("term")))
     )
-    return top_k(entries, spec.k, by_frequency(), [*by, "task", "_alone"]).drop("_alone")
 
 
 def report_summary(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:

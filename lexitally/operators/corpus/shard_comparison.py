@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,12 +14,11 @@ from lexitally.functions.terms import by_frequency, by_score
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
 from lexitally.operators.corpus.counts import tagged_counts, word_counts
 from lexitally.operators.corpus.report import STANDARD_REPORT, ReportSpec
-from lexitally.plans.joins import lookup
-from lexitally.plans.scratch import materialize
+from lexitally.plans.joins import EntrySize, lookup
+from lexitally.plans.scratch import materialize, summarize
 from lexitally.plans.top_k import top_k
-from lexitally.sources.shards import MAX_SHARDS
 
-_Batches = Iterator[pa.RecordBatch]
+_COUNTS_PER_TASK = 1_000_000
 
 
 def top_terms_per_shard(lines: DataFrame, spec: ReportSpec = STANDARD_REPORT) -> DataFrame:
@@ -49,52 +48,67 @@ def shard_keywords(lines: DataFrame, k: int = 20, rules: TokenRules = SIGN_COUNT
     return top_k(scored, k, by_score("score", 6, "word"), ["shard"], rank="word_rank")
 
 
-def shard_divergence(lines: DataFrame, rules: TokenRules = SIGN_COUNTED) -> DataFrame:
+def shard_divergence(lines: DataFrame, rules: TokenRules = SIGN_COUNTED, block: int = 256) -> DataFrame:
     """The Jensen-Shannon divergence in bits between the words of every two shards.
 
-    Shards without a common word are 1 apart, and each shared word takes something off. Tasks sum that
-    over whole batches of words, so no row is made for a word and a pair of shards.
+    Shards without a common word are 1 apart, and each shared word takes something off. The result is cut into
+    tiles of ``block`` by ``block`` shards. A task sums one tile over a slice of the words, so no row is made
+    for a word and a pair of shards.
     """
     counts = materialize(word_counts(lines, rules, ["shard"], name="word"))
-    sizes = _shard_sizes(counts).orderBy("shard").limit(MAX_SHARDS + 1).toArrow()
-    if len(sizes) > MAX_SHARDS:
-        raise ValueError(f"at most {MAX_SHARDS} shards can be compared with each other")
-    return (
-        # A word has one count for each shard, however frequent it is.
-        counts.groupBy("word")
-        .agg(F.collect_list(F.struct("shard", "cnt")).alias("counts"))
-        .select("counts")
-        .mapInArrow(_overlaps(sizes), "shard_a string, shard_b string, shared bigint, overlap double")
-        .groupBy("shard_a", "shard_b")
+    sizes = counts.groupBy("shard").agg(F.sum("cnt").alias("size"), F.count("*").alias("words"))
+    shards = materialize(sizes.withColumn("place", F.row_number().over(Window.orderBy("shard")) - 1))
+    size = EntrySize.of(shards, "words")
+    own, other = F.floor(F.col("place") / block), F.col("other_block")
+    fullest = summarize(shards.groupBy(own).agg(F.sum("words").alias("words")), words=F.max("words"))["words"] or 1
+
+    def sum_tile(key: tuple, rows: pa.Table) -> pa.Table:
+        firsts, seconds = (range(size.entries)[index.as_py() * block :][:block] for index in key[:2])
+        return _overlaps(rows, firsts, seconds)
+
+    every_block = F.explode(F.sequence(F.lit(0), F.lit((size.entries - 1) // block)))
+    shares = lookup(counts, shards, ["shard"], "words", size=size).withColumn("other_block", every_block).select(
+        F.least(own, other).alias("row"),
+        F.greatest(own, other).alias("column"),
+        F.pmod(F.xxhash64("word"), F.lit(math.ceil(2 * fullest / _COUNTS_PER_TASK))).alias("slice"),
+        "word",
+        "place",
+        (F.col("cnt") / F.col("size")).alias("share"),
+    )
+    pairs = (
+        shares.groupBy("row", "column", "slice")
+        .applyInArrow(sum_tile, "a bigint, b bigint, shared bigint, overlap double")
+        .groupBy("a", "b")
         .agg(F.sum("shared").alias("shared_words"), F.greatest(1 - F.sum("overlap"), F.lit(0.0)).alias("divergence"))
     )
+    for side in ("a", "b"):
+        pairs = pairs.join(shards.select(F.col("place").alias(side), F.col("shard").alias(f"shard_{side}")), side)
+    return pairs.select("shard_a", "shard_b", "shared_words", "divergence")
 
 
-def _overlaps(sizes: pa.Table) -> Callable[[_Batches], _Batches]:
-    """The task function that sums what a batch of words takes off the divergence of the shards."""
-    names, totals = sizes["shard"].combine_chunks(), sizes["size"].to_numpy()
+def _overlaps(rows: pa.Table, firsts: range, seconds: range) -> pa.Table:
+    """For each two places of a tile, the words they share among ``rows`` and what those take off the divergence."""
 
     def bits(share: np.ndarray) -> np.ndarray:
-        return -share * np.log2(np.where(share > 0, share, 1))
-
-    def sum_batches(batches: _Batches) -> _Batches:
-        for batch in batches:
-            word, entries = batch["counts"].value_parent_indices().to_numpy(), batch["counts"].flatten()
-            shard = pc.index_in(entries.field("shard"), names).to_numpy()
-            shares = np.zeros((len(batch), len(names)))
-            shares[word, shard] = entries.field("cnt").to_numpy() / totals[shard]
-            for first, name in enumerate(names[:-1]):
-                p, q = np.hsplit(shares[shares[:, first] > 0, first:], [1])
-                yield pa.record_batch(
-                    {
-                        "shard_a": pa.repeat(name, q.shape[1]),
-                        "shard_b": names[first + 1 :],
-                        "shared": (q > 0).sum(axis=0),
-                        "overlap": (bits(p) + bits(q) - bits(p + q)).sum(axis=0) / 2,
-                    }
-                )
-
-    return sum_batches
+        return -share * np.log2(share)
+
+    rows = rows.sort_by([("word", "ascending"), ("place", "ascending")])
+    words = rows["word"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+    places, shares = rows["place"].to_numpy(), rows["share"].to_numpy()
+    # Each row of the first block meets, one after the other, its word's later rows in the second block.
+    left = np.flatnonzero(places < firsts.stop)
+    first_partner = np.maximum(places[left] + 1, seconds.start)
+    right = np.searchsorted(words * seconds.stop + places, words[left] * seconds.stop + first_partner)
+    words = np.append(words, -1)
+    shared, overlap = np.zeros((len(firsts), len(seconds)), np.int64), np.zeros((len(firsts), len(seconds)))
+    while len(meeting := np.flatnonzero(words[left] == words[right])):
+        left, right = left[meeting], right[meeting]
+        cells, p, q = (places[left] - firsts.start, places[right] - seconds.start), shares[left], shares[right]
+        np.add.at(shared, cells, 1)
+        np.add.at(overlap, cells, (bits(p) + bits(q) - bits(p + q)) / 2)
+        right += 1
+    a, b = np.nonzero(np.less.outer(firsts, seconds))
+    return pa.table({"a": a + firsts.start, "b": b + seconds.start, "shared": shared[a, b], "overlap": overlap[a, b]})
 
 
 def _contenders(counts: DataFrame, k: int, by: Sequence[str]) -> DataFrame:

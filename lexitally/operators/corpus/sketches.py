@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.draws import uniform_draw
@@ -41,8 +41,9 @@ def estimate_distinct_terms(sketches: DataFrame, shards: Sequence[str]) -> DataF
 
 def estimate_vocabulary_growth(sketches: DataFrame, shards: ShardList) -> DataFrame:
     """The ``estimate`` of the distinct terms for every ``step`` and ``tag``, zeros kept."""
-    estimates = shards.in_every_prefix(sketches).groupBy("step", "tag").agg(_union_estimate())
-    return for_every_step_and_tag(estimates, shards)
+    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("tag").orderBy("step"))
+    steps = for_every_step_and_tag(shards.with_step(sketches), shards)
+    return steps.select("step", "tag", F.hll_sketch_estimate(so_far).alias("estimate"))
 
 
 def heavy_word_pairs(

@@ -10,7 +10,7 @@ from lexitally.jobs.edit_upserts import EditedCorpus
 from lexitally.jobs.shard_upserts import ShardCounts
 from lexitally.plans.scratch import scratch_path
 from lexitally.queries.sql import EDITED_LINES, SIGN_FREE_NUMBER, on_corpus
-from lexitally.sources.shards import read_shard_list
+from lexitally.sources.shards import ShardList, read_shard_list
 from lexitally.sources.tables import read_corpus, read_table
 
 
@@ -56,7 +56,7 @@ def upsert_shard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored count table after two deliveries: the first half of the shard list, then the whole list."""
     lines, shards = read_corpus(spark, data_dir), read_shard_list(spark, data_dir)
     table = ShardCounts(spark, scratch_path(spark))
-    table.add(lines, shards.without(shards.names[len(shards.names) // 2 :]))
+    table.add(lines, ShardList(shards.places.where(F.col("place") < shards.size // 2).drop("place")))
     table.add(lines, shards)
     return table.counts()
 

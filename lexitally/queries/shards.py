@@ -22,10 +22,9 @@ CUMULATIVE_REPORTS_SQL = on_corpus(report_of("step"), lines=PREFIX_LINES)
 
 def cumulative_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input files and the rows of each task at every step, also written as a TSV file."""
-    shards = read_shard_list(spark, data_dir)
-    reports = cumulative.cumulative_reports(read_corpus(spark, data_dir), shards)
     file_counts = cumulative.direct_file_counts(read_table(spark, data_dir, "corpus_files"))
-    return cumulative_summary_job(reports, file_counts, shards, f"{scratch_path(spark)}/summary.tsv")
+    summary = cumulative.cumulative_summary(read_corpus(spark, data_dir), file_counts, read_shard_list(spark, data_dir))
+    return cumulative_summary_job(summary, f"{scratch_path(spark)}/summary.tsv")
 
 
 CUMULATIVE_SUMMARY_SQL = f"""

@@ -2,91 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitally.sources.filesystem import Location
+from lexitally.plans.joins import EntrySize, lookup
+from lexitally.sources.filesystem import Location, escape_glob
 from lexitally.sources.tables import read_table
 from lexitally.sources.text import path_below, scan_text_recursive
 
-# The list is a setting of a run and becomes part of its plan, so a table of data is refused in its place.
-MAX_SHARDS = 10_000
 
-
-@dataclass(frozen=True)
 class ShardList:
-    """Shard names in the order they are added, with the rising step number of each."""
-
-    names: tuple[str, ...]
-    steps: tuple[int, ...]
+    """A ``table`` of ``shard, step`` with one row for each shard. Steps rise in the order that shards are added."""
 
-    def __post_init__(self) -> None:
-        if len(self.names) > MAX_SHARDS:
-            raise ValueError(f"a shard list holds at most {MAX_SHARDS} shards")
-        listed_once = len(set(self.names)) == len(self.names) == len(self.steps)
-        if not listed_once or list(self.steps) != sorted(set(self.steps)):
-            raise ValueError("each shard must be listed once, with rising steps")
+    def __init__(self, table: DataFrame) -> None:
+        self.table = table
 
     @classmethod
-    def of(cls, names: Sequence[str]) -> ShardList:
-        """The given shards as steps 1, 2, 3 and so on."""
-        return cls(tuple(names), tuple(range(1, len(names) + 1)))
+    def of(cls, spark: SparkSession, names: Sequence[str], first_step: int = 1) -> ShardList:
+        """The given shards as consecutive steps."""
+        if len(set(names)) < len(names):
+            raise ValueError("each shard must be listed once")
+        steps = pa.array(range(first_step, first_step + len(names)), pa.int32())
+        return cls(spark.createDataFrame(pa.table({"shard": pa.array(names, pa.string()), "step": steps})))
+
+    @cached_property
+    def size(self) -> int:
+        return self.table.count()
+
+    @cached_property
+    def folders(self) -> dict[int, str]:
+        """Each step's shard, in order. Only the jobs that must name the folders to Spark fetch this."""
+        return dict(sorted(self.table.select("step", "shard").collect()))
 
     @property
-    def labels(self) -> list[str]:
-        """For each step, its shards so far joined with underscores."""
-        return list(accumulate(self.names, lambda label, name: f"{label}_{name}"))
-
-    def without(self, names: Collection[str]) -> ShardList:
-        """The other shards, with their steps unchanged."""
-        kept = {name: step for name, step in zip(self.names, self.steps, strict=True) if name not in names}
-        return ShardList(tuple(kept), tuple(kept.values()))
+    def places(self) -> DataFrame:
+        """The table with each shard's ``place``, which counts from 0 without the gaps that steps may have."""
+        return self.table.withColumn("place", F.row_number().over(Window.orderBy("step")) - 1)
 
     def with_step(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``shard`` is listed, with that shard's ``step``."""
-        place = F.array_position(_array(self.names, "string"), F.col("shard")).cast("int") - 1
-        return rows.where(F.col("shard").isin(*self.names)).withColumn("step", self.step_at(place))
+        return self._joined(rows, self.table, "shard")
 
-    def step_at(self, place: Column) -> Column:
-        """The step at a place in the list, counted from 0."""
-        return F.get(_array(self.steps, "int"), place)
+    def with_place(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``shard`` is listed, with that shard's ``place``."""
+        return self._joined(rows, self.places.drop("step"), "shard")
 
-    def in_every_prefix(self, summaries: DataFrame) -> DataFrame:
-        """Repeat each row for every ``step`` whose input includes its ``shard``."""
-        later = F.filter(_array(self.steps, "int"), lambda step: step >= F.col("step"))
-        return self.with_step(summaries).withColumn("step", F.explode(later))
+    def place_as_step(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``step`` of their ``place`` instead of it."""
+        return self._joined(rows, self.places.drop("shard"), "place").select("step", *rows.drop("place").columns)
 
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row for each ``step``, with its ``shard`` and ``label``."""
-        place = F.col("id").cast("int")
-        return spark.range(0, len(self.steps), numPartitions=1).select(
-            self.step_at(place).alias("step"),
-            F.get(_array(self.names, "string"), place).alias("shard"),
-            F.get(_array(self.labels, "string"), place).alias("label"),
-        )
+    def _joined(self, rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+        evenly = entries.withColumn("_weight", F.lit(1))
+        return lookup(rows, evenly, [key], "_weight", size=EntrySize(self.size, self.size)).drop("_weight")
 
 
 def read_shard_list(spark: SparkSession, data_dir: str) -> ShardList:
     """The list in the ``shards`` table."""
-    rows = read_table(spark, data_dir, "shards").orderBy("step").take(MAX_SHARDS + 1)
-    return ShardList(tuple(row.shard for row in rows), tuple(row.step for row in rows))
+    return ShardList(read_table(spark, data_dir, "shards"))
 
 
 def scan_shards(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
     """The text in the named folder trees of a corpus root, as ``shard`` and ``line``."""
-    lines = scan_text_recursive(spark, [(Location(spark, root) / name).pattern for name in names])
+    folder = Location(spark, root).pattern
+    lines = scan_text_recursive(spark, [f"{folder}/{escape_glob(name)}" for name in names])
     return lines.select(F.substring_index(path_below(spark, root), "/", 1).alias("shard"), "line")
 
 
 def count_shard_files(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
     """How many ``files`` lie directly in each ``shard`` folder, empty and hidden ones included."""
-    counts = [(name, (Location(spark, root) / name).file_count()) for name in names]
+    folder = Location(spark, root)
+    counts = [(name, len((folder / name).listing().files)) for name in names]
     return spark.createDataFrame(counts, "shard string, files bigint")
-
-
-def _array(values: Sequence[str | int], element_type: str) -> Column:
-    return F.array(*map(F.lit, values)).cast(f"array<{element_type}>")
