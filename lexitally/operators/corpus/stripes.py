@@ -72,13 +72,14 @@ def stripe_texts(entries: DataFrame) -> DataFrame:
     """One row for each ``token``, with its ``stripe`` as `` neighbour:count`` items in neighbour order.
 
     Neighbours are sorted and rendered apart for each initial character. That spreads a frequent
-    token over many tasks, and leaves the last one to join a few dozen finished strings.
+    token over many tasks, and leaves the last one to join a few dozen finished strings. The sections
+    are shuffled by ranges of tokens, so the result sorts by token without moving a whole stripe.
     """
     # A stand-in for the colon that sorts before any token character lets items sort as plain text.
     item = F.when(F.col("cnt") > 0, F.concat(F.lit(" "), "neighbor", F.lit("!"), "cnt"))
     sections = entries.groupBy("token", F.ascii("neighbor")).agg(_joined_in_order(item).alias("section"))
     stripe = F.replace(_joined_in_order(F.col("section")), F.lit("!"), F.lit(":"))
-    return sections.groupBy("token").agg(stripe.alias("stripe"))
+    return sections.repartitionByRange("token").groupBy("token").agg(stripe.alias("stripe"))
 
 
 def _entry(token: Column, neighbor: Column, cnt: Column) -> Column:

@@ -5,12 +5,13 @@ import pytest
 from lexitally.operators.corpus import counts, stripes
 from lexitally.operators.corpus.articles import article_token_totals, with_article_start
 from lexitally.operators.corpus.audit import require_stripe_per_token
-from lexitally.operators.corpus.cumulative import cumulative_reports, vocabulary_growth
+from lexitally.operators.corpus.cumulative import cumulative_reports, top_word_rank_changes, vocabulary_growth
 from lexitally.operators.corpus.index import exact_count_concordance
 from lexitally.operators.corpus.phrases import frequent_phrases
 from lexitally.operators.corpus.report import ReportSpec, frequency_report, report_summary
 from lexitally.operators.corpus.shard_comparison import shard_divergence
 from lexitally.plans.joins import BROADCAST_SETTING
+from lexitally.sources.result_files import write_stripes
 from lexitally.sources.shards import ShardList
 from tests import brute_force, made_up
 from tests.brute_force import as_dict, rows
@@ -125,16 +126,51 @@ def test_a_missing_stripe_fails_the_cross_check(table):
         require_stripe_per_token(sizes).collect()
 
 
-def test_a_long_shard_list_keeps_totals_across_gaps(table):
-    shards = ShardList.of([f"shard {number}" for number in range(1, 151)])
+def test_a_long_shard_list_keeps_totals_across_gaps(spark, table):
+    shards = ShardList.of(spark, [f"shard {number}" for number in range(1, 151)])
     lines = table("shard string, line string", [("shard 3", "census"), ("shard 140", "census census")])
     reports = cumulative_reports(lines, shards).select("step", "cnt")
     assert as_dict(reports) == {step: 1 if step < 140 else 3 for step in range(3, 151)}
 
 
-def test_short_and_long_shard_lists_give_the_same_growth(table):
+def test_short_and_long_shard_lists_give_the_same_growth(spark, table):
     texts = [*made_up.ODD_LINES, *made_up.random_lines(60, 20, seed=1)]
     lines = table("shard string, line string", [(str(number % 30), text) for number, text in enumerate(texts)])
-    short, long = (vocabulary_growth(lines, ShardList.of(list(map(str, range(n))))) for n in (10, 40))
+    short, long = (vocabulary_growth(lines, ShardList.of(spark, list(map(str, range(n))))) for n in (10, 10_001))
     assert rows(long.where("step <= 10")) == rows(short)
-    assert sum(row.occurrences for row in long.where("step = 40").collect()) == brute_force.tagged_counts(texts).total()
+    last = long.where("step = 10001").collect()
+    assert sum(row.occurrences for row in last) == brute_force.tagged_counts(texts).total()
+    assert sum(row.terms for row in last) == len(brute_force.tagged_counts(texts))
+
+
+def test_leaders_of_many_steps_are_those_of_each_prefix(spark, table):
+    texts = made_up.random_lines(40, 25, seed=2)
+    lines = table("shard string, line string", [(str(number), text) for number, text in enumerate(texts)])
+    found = top_word_rank_changes(lines, ShardList.of(spark, list(map(str, range(40)))), k=3)
+    expected, before = [], {}
+    for step in range(1, 41):
+        ordered = sorted(brute_force.word_counts(texts[:step]).items(), key=lambda entry: (-entry[1], entry[0]))
+        now = {word: (cnt, rank) for rank, (word, cnt) in enumerate(ordered, 1)}
+        expected += [(step, word, *now[word], *before.get(word, (0, None))) for word, _ in ordered[:3]]
+        before = now
+    assert rows(found) == sorted(expected)
+
+
+def test_divergence_is_the_same_in_small_tiles(table):
+    texts = [(f"{number % 7}", text) for number, text in enumerate(made_up.random_lines(50, 30, seed=3))]
+    lines = table("shard string, line string", [*texts, ("apart", "unshared")])
+    whole, tiled = (rows(shard_divergence(lines, block=block)) for block in (256, 3))
+    assert [row[:3] for row in tiled] == [row[:3] for row in whole] and len(whole) == 28
+    assert [row[3] for row in tiled] == pytest.approx([row[3] for row in whole])
+
+
+def test_stripes_are_written_in_order_after_three_shuffles(corpus, settings, tmp_path, capsys):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    lines = made_up.random_lines(100, 200, seed=4)
+    texts = stripes.stripe_texts(stripes.neighbor_counts(corpus(*lines)))
+    texts.orderBy("token").explain()
+    assert capsys.readouterr().out.count("Exchange") == 3
+    write_stripes(texts, str(tmp_path / "out"))
+    parts = sorted((tmp_path / "out").glob("part-*"))
+    tokens = [line.split("\t")[0] for part in parts for line in part.read_text().splitlines()]
+    assert len(parts) > 1 and tokens == sorted(brute_force.stripes(lines))
