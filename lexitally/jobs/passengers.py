@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexitally.functions.values import DEFAULT_AGE, or_default
 from lexitally.operators.preview import preview_rows
@@ -14,15 +15,12 @@ from lexitally.operators.records.imputation import imputed_median
 from lexitally.operators.records.manifests import OK, classify_lines, parse_passengers
 from lexitally.operators.records.summaries import group_average
 from lexitally.plans.scratch import materialize
-from lexitally.sources.csv_files import scan_named_columns, scan_typed_csv
+from lexitally.sources.csv_files import MANIFEST_HEADER, scan_named_columns, scan_typed_csv
 from lexitally.sources.filesystem import require_new
 from lexitally.sources.paths import Paths
 from lexitally.sources.tables import SCHEMAS, write_table
 from lexitally.sources.text import FILE_ORDER
 
-# The columns that the analysis needs. The files may have any others, in any order.
-ANALYSIS_COLUMNS = "Name string, Survived int, Age double, Fare double"
-
 
 @dataclass(frozen=True)
 class PassengerAnalysis:
@@ -47,16 +45,20 @@ class PassengerAnalysis:
 def passenger_analysis_job(
     spark: SparkSession, inputs: Paths, default_age: float = DEFAULT_AGE, show: Callable[[str], None] = print
 ) -> PassengerAnalysis:
-    """Analyse passenger CSV files, and show the results with the first 20 loaded and older passengers."""
+    """Analyse passenger CSV files, and show the results with the first 20 loaded and older passengers.
+
+    The files share one header, with Name, Survived, Age and Fare among any other columns, in any order.
+    """
+    types = [column.dataType for column in StructType.fromDDL(SCHEMAS["passengers"])]
     # Parsed once, for the three results and their previews.
-    passengers = materialize(scan_named_columns(spark, inputs, ANALYSIS_COLUMNS))
+    passengers = materialize(scan_named_columns(spark, inputs, dict(zip(MANIFEST_HEADER, types, strict=True))))
     median_age = imputed_median(passengers, "Age", default_age).first().median_value
     older = passengers.where(or_default(F.col("Age"), default_age) > F.lit(median_age))
     average_fares = group_average(passengers, ["Survived"], "Fare")
 
     show(f"Loaded passengers\n{_first_rows(passengers, FILE_ORDER)}")
     show(f"Median age: {median_age}")
-    show(f"Older than the median\n{_first_rows(older.drop('Survived', 'Age'), FILE_ORDER)}")
+    show(f"Older than the median\n{_first_rows(older.select(*FILE_ORDER, 'Name', 'Fare'), FILE_ORDER)}")
     show(f"Average fare by survival\n{_first_rows(average_fares, ['Survived'])}")
     return PassengerAnalysis(median_age, older.select("Name", "Fare"), average_fares)
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from lexitally.functions.values import parse_strictly
 from lexitally.sources.paths import Paths, split_paths
-from lexitally.sources.text import file_order
+from lexitally.sources.text import FILE_ORDER, file_order
 
 # The header of a passenger manifest. Its fields are the columns of the passengers table, in order.
 MANIFEST_HEADER = (
@@ -29,6 +30,14 @@ MANIFEST_HEADER = (
 # A doubled quote inside a quoted field is one quote. Absent fields are null and extra ones are ignored.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
 
+# With a separator of non-characters and no quoting, Spark gives each record as it is written, and refuses
+# a file whose header line is not the expected one.
+_WHOLE_LINES = {"sep": "\uffff\ufffe", "quote": "", "enforceSchema": False}
+
+# A field after its comma, where an unclosed quote runs to the end; and a quoted field with no quote inside.
+_FIELD = r',((?:"[^"]*+(?:""[^"]*+)*+)?[^,]*+)'
+_PLAINLY_QUOTED = r'\A"([^"]*+)"?\z'
+
 
 def scan_csv(
     spark: SparkSession, paths: Paths, schema: StructType | str | None = None, **options: str | bool
@@ -48,25 +57,23 @@ def scan_typed_csv(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
     return fields.select(*typed_columns([F.col(name) for name in declared.names], declared))
 
 
-def scan_named_columns(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
-    """The columns of a declared schema, found by name in the header that all the files share.
+def scan_named_columns(spark: SparkSession, paths: Paths, types: Mapping[str, DataType]) -> DataFrame:
+    """All columns of CSV files with one header, after the ``FILE_ORDER`` columns. Other headers fail the read.
 
-    They follow the ``FILE_ORDER`` columns. Text that holds doubled quotes is given as it is written in
-    the file, outer quotes included.
+    A column is text unless ``types`` names it. A field that holds quotes of its own is given as it is
+    written in the file, any outer quotes included.
     """
-    header = scan_csv(spark, paths, inferSchema=False, **_DIALECT).columns
-    # Without column pruning, Spark gives the raw line of every record that has too few or many fields.
-    fields = scan_csv(
-        spark,
-        paths,
-        _all_text([*header, "_damaged_line"]),
-        columnNameOfCorruptRecord="_damaged_line",
-        columnPruning=False,
-        **_DIALECT,
-    )
-    declared = StructType.fromDDL(schema)
-    written = [_as_written(F.col(name), F.col("_damaged_line")) for name in declared.names]
-    return fields.select(*file_order(), *typed_columns(written, declared))
+    header = scan_csv(spark, paths, inferSchema=False, **_WHOLE_LINES)
+    names = next(csv.reader(header.columns), None)
+    if not names or len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"the CSV files need a header that names each column once: {paths}")
+    line = F.concat(F.lit(","), F.col("`{}`".format(header.columns[0].replace("`", "``"))))
+    records = header.select(*file_order(), F.regexp_extract_all(line, F.lit(_FIELD)).alias("fields"))
+    texts = [_unquoted(F.get("fields", place)).alias(f"field_{place}") for place in range(len(names))]
+    known = {name.lower(): kind for name, kind in types.items()}
+    schema = StructType([StructField(name or "_", known.get(name.lower(), StringType())) for name in names])
+    fields = [F.nullif(f"field_{place}", F.lit("")) for place in range(len(names))]
+    return records.select(*FILE_ORDER, *texts).select(*FILE_ORDER, *typed_columns(fields, schema))
 
 
 def split_record(line: Column, names: Sequence[str]) -> Column:
@@ -86,8 +93,5 @@ def _all_text(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _as_written(field: Column, damaged_line: Column) -> Column:
-    opened = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')))
-    closed = F.concat(opened, F.lit('"'))
-    cut_off = damaged_line.endswith(opened) & ~damaged_line.contains(closed)
-    return F.when(~field.contains('"'), field).when(cut_off, opened).otherwise(closed)
+def _unquoted(written: Column) -> Column:
+    return F.when(written.startswith('"'), F.regexp_replace(written, _PLAINLY_QUOTED, "$1")).otherwise(written)

@@ -160,13 +160,37 @@ def test_cumulative_run_replaces_its_own_files_only(root, out):
 def test_passengers(tmp_path, capsys):
     run("passengers", write_tree(tmp_path, {"list.csv": PASSENGERS}))
     loaded, results = capsys.readouterr().out.split("Median age: 21.5\n")
-    assert '"Dogwood, D. ""Dee"""\t1\t0.5\t30.0' in loaded
+    assert "Fare\tName\tCabin\tSurvived\tAge\n" in loaded
+    assert '30.0\t"Dogwood, D. ""Dee"""\t' in loaded
     assert results.splitlines() == [
         *["Older than the median", "Name\tFare", "Birch, B.\t70.0", "Cedar, C.\t8.0", "Elm, E.\t8.75"],
         *["Average fare by survival", "Survived\taverage", "0\t12.0", "1\t36.0"],
     ]
 
 
+def test_passengers_shows_all_ten_columns_of_a_manifest(tmp_path, capsys):
+    run("passengers", write_tree(tmp_path, {"list.csv": f'{HEADER}\n7,2,1,3,O"Neil,male,30,0,8,north\n'}))
+    shown = capsys.readouterr().out.splitlines()
+    assert shown[1:3] == [HEADER.replace(",", "\t"), '7\t2\t1\t3\tO"Neil\tmale\t30.0\t0\t8.0\tnorth']
+
+
+def test_passengers_refuses_files_with_different_headers(tmp_path, capsys):
+    files = {"a.csv": "Name,Survived,Age,Fare\nAlder,1,30,500\n", "b.csv": "Name,Survived,Fare,Age\nBirch,1,500,30\n"}
+    assert main(["passengers", write_tree(tmp_path, files)]) == 1
+    assert not capsys.readouterr().out
+
+
+def test_one_unmatched_glob_fails_the_run_without_output(root, out):
+    assert main(["token-counts", f"{root}/AA/*,{root}/AB/*.missing", str(out)]) == 1
+    assert not out.exists()
+
+
+def test_an_overlong_shard_list_is_refused_before_any_reading(tmp_path, out, capsys):
+    assert main(["cumulative", str(tmp_path / "missing"), ",".join(f"{n:02d}" for n in range(90)), str(out)]) == 1
+    assert "255 bytes" in capsys.readouterr().err
+    assert not out.exists()
+
+
 def test_load_passengers_keeps_damaged_records(spark, tmp_path, out):
     # Deliberately damaged records, made up for the test.
     manifest = f'{HEADER}\n1,2,yes,3,"A ""B"", C", male,NaN,0,7.5,x,extra\n \n2,2,1,1,"cut, off\n{HEADER}\n'
@@ -200,6 +224,7 @@ def test_add_shards_skips_those_it_has(spark, root, out, capsys):
     assert capsys.readouterr().out.split() == ["ADDED_SHARDS=AA", "ADDED_SHARDS=AB", "ADDED_SHARDS="]
     stored = ShardCounts(spark, str(out)).counts().select("tag", "term", "cnt")
     assert as_dict(stored) == brute_force.tagged_counts(CENSUS.splitlines())
+    assert as_dict(ShardCounts(spark, str(out)).applied_shards()) == {"AA": 1, "AB": 2}
 
 
 def test_apply_edits_twice(odd_tables, out, capsys):

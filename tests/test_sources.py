@@ -1,9 +1,10 @@
 import gzip
 
 import pytest
+from pyspark.sql.types import DoubleType
 
 from lexitally.sources import csv_files, result_files, text
-from lexitally.sources.filesystem import escape_glob
+from lexitally.sources.filesystem import Location, escape_glob
 from lexitally.sources.paths import split_paths
 from lexitally.sources.shards import ShardList, count_shard_files, scan_shards
 from tests.brute_force import as_dict, rows
@@ -47,14 +48,26 @@ def test_paths_choose_files(spark, tree, scan, paths, expected):
     assert sorted(row.line for row in scan(spark, comma_list).collect()) == expected.split(",")
 
 
-def test_a_missing_input_is_an_error(spark, tmp_path):
-    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        text.scan_text(spark, f"{tmp_path}/missing/*")
+@pytest.mark.parametrize("unmatched", ["missing", "missing/*", "B*", "AB/*.csv", "AA/f/*", "{B,C}", "AA/_*"])
+def test_one_path_that_matches_nothing_is_an_error(spark, tree, unmatched):
+    with pytest.raises(FileNotFoundError, match="matches nothing"):
+        text.scan_text(spark, f"{escape_glob(tree)}/AA/*,{escape_glob(tree)}/{unmatched}")
 
 
-def test_a_glob_that_matches_nothing_is_reported(spark, tree, caplog):
-    assert text.scan_text(spark, f"{escape_glob(tree)}/B*").count() == 0
-    assert "no file with text matches" in caplog.text
+@pytest.mark.parametrize("path", ["empty", "empty/*", "marked/*"])
+def test_an_empty_folder_is_no_error(spark, tmp_path, path):
+    (tmp_path / "empty").mkdir()
+    assert text.scan_text(spark, f"{write_tree(tmp_path, {'marked/_SUCCESS': 'hidden'})}/{path}").count() == 0
+
+
+def test_a_glob_lists_only_what_leads_to_a_match(spark, tmp_path, monkeypatch, capsys):
+    root = write_tree(tmp_path, {"a/2024/f": "kept", "a/2023/f": "other", "a/2023/deep/f": "other"})
+    listed, listing = [], Location.listing
+    monkeypatch.setattr(Location, "listing", lambda folder: listed.append(folder.name) or listing(folder))
+    lines = text.scan_text(spark, f"{root}/*/2024/*").select("line")
+    assert (rows(lines), len(lines.inputFiles()), listed[1:]) == ([("kept",)], 1, ["a", "2024"])
+    lines.explain()
+    assert "RLIKE" not in capsys.readouterr().out.upper()
 
 
 def test_compressed_files_are_read(spark, tmp_path):
@@ -80,10 +93,26 @@ def test_shard_folders(spark, tree):
     assert as_dict(count_shard_files(spark, tree, ["AA", "AB"])) == {"AA": 3, "AB": 2}
 
 
-def test_a_shard_is_listed_once():
-    assert ShardList.of(["AA", "AB"]).labels == ["AA", "AA_AB"]
+def test_a_shard_is_listed_once(spark):
+    assert ShardList.of(spark, ["AB", "AA"]).folders == {1: "AB", 2: "AA"}
     with pytest.raises(ValueError, match="listed once"):
-        ShardList.of(["AA", "AA"])
+        ShardList.of(spark, ["AA", "AA"])
+
+
+def test_fields_with_quotes_of_their_own_stay_as_written(spark, tmp_path):
+    # Made-up names, the last two deliberately cut off inside a quote.
+    names = {
+        'O"Neil,1': ('O"Neil', 1.0),
+        'Ann ""Nan"" Lee,2': ('Ann ""Nan"" Lee', 2.0),
+        '"Lee, Ann ""Nan""","3"': ('"Lee, Ann ""Nan"""', 3.0),
+        '" Lee, Ann ",4,extra': (" Lee, Ann ", 4.0),
+        '"", 5': (None, None),
+        '"Lee, ""N': ('"Lee, ""N', None),
+        '"Lee, A': ("Lee, A", None),
+    }
+    root = write_tree(tmp_path, {"p.csv": "\n".join(["Name,Age", " \t", *names])})
+    loaded = csv_files.scan_named_columns(spark, root, {"Age": DoubleType()}).orderBy(*text.FILE_ORDER)
+    assert [(row.Name, row.Age) for row in loaded.collect()] == list(names.values())
 
 
 def test_csv_types_are_inferred_and_options_passed_on(spark, tmp_path):
