@@ -9,10 +9,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from lexitally.functions.values import DEFAULT_AGE, is_missing, or_default
 from lexitally.operators.records.quantiles import exact_quantiles, histogram, histogram_quantiles
 from lexitally.plans.joins import lookup
+from lexitally.plans.running import running_totals
 from lexitally.plans.scratch import materialize
 
 MEDIAN = (50,)
@@ -37,32 +39,33 @@ def imputed_median(
     return _as_median_rows(medians, by)
 
 
-def imputed_median_udaf(
-    table: DataFrame,
-    column: str,
-    default: float = DEFAULT_AGE,
-    by: Sequence[str] = (),
-    max_distinct: int = 100_000,
-) -> DataFrame:
-    """``imputed_median`` through a pandas aggregate function, for columns with few distinct values.
+@F.pandas_udf(DoubleType())
+def weighted_median(values: pd.Series, weights: pd.Series) -> float:
+    """An aggregate function for ``agg``: the exact median of values that each occur ``weights`` times.
 
-    The function receives each group's distinct values with their weights, never its rows. If a group
-    has more than ``max_distinct`` of them, the medians are found by running totals instead.
+    It holds a group in one task, so give it the rows of ``middle_values`` where a group may be large.
     """
+    order = np.argsort(values.to_numpy())
+    upto = np.cumsum(weights.to_numpy()[order])
+    middles = np.searchsorted(upto, [(upto[-1] - 1) // 2, upto[-1] // 2], side="right")
+    return float(values.to_numpy()[order[middles]].mean())
 
-    @F.pandas_udf("double")
-    def weighted_median(values: pd.Series, weights: pd.Series) -> float:
-        order = np.argsort(values.to_numpy())
-        upto = np.cumsum(weights.to_numpy()[order])
-        middles = np.searchsorted(upto, [(upto[-1] - 1) // 2, upto[-1] // 2], side="right")
-        return float(values.to_numpy()[order[middles]].mean())
 
-    weighted = materialize(histogram(table, or_default(F.col(column), default), by))
-    if weighted.groupBy(*by).count().where(F.col("count") > max_distinct).isEmpty():
-        medians = weighted.groupBy(*by).agg(weighted_median("value", "weight").alias("value"))
-    else:
-        medians = histogram_quantiles(weighted, MEDIAN, by)
-    return _as_median_rows(medians, by)
+def middle_values(weighted: DataFrame, by: Sequence[str] = (), margin: int = 100) -> DataFrame:
+    """Trim each group of ``value, weight`` rows evenly at both ends, to ``margin`` occurrences around its median."""
+    total, upto = F.col("weight_total"), F.col("weight_running")
+    trimmed = F.shiftright(total - 1, 1) - margin
+    weight = F.least(upto, total - trimmed) - F.greatest(upto - F.col("weight"), trimmed)
+    middle = running_totals(weighted, ["weight"], ["value"], by).select(*by, "value", weight.alias("weight"))
+    return middle.where(F.col("weight") > 0)
+
+
+def imputed_median_udaf(
+    table: DataFrame, column: str, default: float = DEFAULT_AGE, by: Sequence[str] = ()
+) -> DataFrame:
+    """``imputed_median`` through the aggregate function ``weighted_median``, on the middle of each group."""
+    middle = middle_values(histogram(table, or_default(F.col(column), default), by), by)
+    return _as_median_rows(middle.groupBy(*by).agg(weighted_median("value", "weight").alias("value")), by)
 
 
 def imputed_and_known_median(

@@ -29,11 +29,17 @@ def test_imputed_median(table, median, ages, expected):
     assert rows(median(table("age double", [(age,) for age in ages]), "age")) == [(expected,)]
 
 
-@pytest.mark.parametrize("max_distinct", [2, 100])
-def test_median_function_hands_wide_groups_to_running_totals(table, max_distinct):
-    ages = table("deck int, age int", [(1, 1), (1, 2), (1, 9), (1, None), (None, 4)])
-    medians = imputation.imputed_median_udaf(ages, "age", 5, ["deck"], max_distinct)
-    assert as_dict(medians) == {1: 3.5, None: 4.0}
+def test_median_function_gets_only_the_middle_of_a_wide_group(table):
+    wide = [(2, age) for age in range(5000)]
+    ages = table("deck int, age int", [(1, 1), (1, 2), (1, 9), (1, None), (None, 4), *wide, *[(2, 0)] * 1000])
+    assert as_dict(imputation.imputed_median_udaf(ages, "age", 5, ["deck"])) == {1: 3.5, None: 4.0, 2: 1999.5}
+    weighted = ages.where("deck = 2").groupBy("age").count().toDF("value", "weight")
+    assert rows(imputation.middle_values(weighted, margin=1)) == [(1998, 1), (1999, 1), (2000, 1), (2001, 1)]
+
+
+def test_median_function_can_be_used_in_any_aggregation(table):
+    fares = table("fare double, tickets int", [(9.0, 1), (1.0, 3), (5.0, 2)])
+    assert rows(fares.agg(imputation.weighted_median("fare", "tickets"))) == [(3.0,)]
 
 
 def test_filling_keeps_the_type_and_changes_nothing_the_second_time(table):
