@@ -9,7 +9,7 @@ from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.corpus.counts import add_counts, count_by
 from lexitally.operators.corpus.pairs import adjacent_pairs, offsets_ahead
 from lexitally.operators.corpus.tokens import token_contexts
-from lexitally.plans.joins import EntrySize, broadcast_limit, lookup
+from lexitally.plans.joins import broadcast_limit, lookup
 from lexitally.plans.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def frequent_phrases(
     if max_tokens > 2:
         runs = _candidate_runs(lines, pairs, max_tokens, rules)
         triples = frequent(count_by(runs, "phrase"))
-        longer = frequent(_count_longer_starts(_only_at(runs, triples)))
+        longer = frequent(_count_longer_starts(lookup(runs, triples, ["phrase"], "cnt").drop("cnt")))
         phrases = pairs.unionByName(triples).unionByName(longer)
     return _mark_maximal(phrases.select("phrase", _token_count(F.col("phrase")).alias("token_count"), "cnt"))
 
@@ -42,23 +42,28 @@ def frequent_phrases(
 def _candidate_runs(lines: DataFrame, pairs: DataFrame, max_tokens: int, rules: TokenRules) -> DataFrame:
     """Each triple that may be frequent as ``phrase``, and the longest ``run`` from there.
 
-    Too many ``pairs`` to broadcast rule out no triple: that would shuffle every run twice, and a corpus
-    so large has few places without a frequent pair.
+    The frequent pairs are looked up in a blocked Bloom filter, which is broadcast. It has at most as many
+    blocks as a broadcast may have entries, however many pairs there are, and never rules out a frequent one.
     """
     ahead = offsets_ahead(max_tokens - 1)
     tokens = ["token", *ahead]
     runs = [F.concat_ws(" ", *tokens[:3]).alias("phrase"), F.concat_ws(" ", *tokens).alias("run")]
     starts = token_contexts(lines.select("line"), ahead, rules).where(F.col(tokens[2]).isNotNull())
-    size = EntrySize.of(pairs, "cnt")
-    if size.entries > broadcast_limit(lines.sparkSession):
-        return starts.select(*runs)
+    blocks = broadcast_limit(lines.sparkSession)
+    block, bits = _bloom_place(F.col("phrase"), blocks)
+    bloom = F.broadcast(pairs.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("set_bits")))
     for pair in (tokens[0:2], tokens[1:3]):
-        starts = _only_at(starts.withColumn("phrase", F.concat_ws(" ", *pair)), pairs, size)
+        block, bits = _bloom_place(F.concat_ws(" ", *pair), blocks)
+        probed = starts.withColumns({"block": block, "bits": bits}).join(bloom, "block")
+        starts = probed.where("bits & set_bits = bits").select(*tokens)
     return materialize(starts.select(*runs))
 
 
-def _only_at(rows: DataFrame, frequent: DataFrame, size: EntrySize | None = None) -> DataFrame:
-    return lookup(rows, frequent, ["phrase"], "cnt", size=size).drop("cnt")
+def _bloom_place(phrase: Column, blocks: int) -> tuple[Column, Column]:
+    """A phrase's block of 64 bits, and its three bits there."""
+    hashed, one = F.xxhash64(phrase), F.lit(1).cast("long")
+    picks = [F.call_function("shiftleft", one, F.pmod(F.hash(hashed, F.lit(n)), 64)) for n in range(3)]
+    return F.pmod(hashed, blocks), picks[0].bitwiseOR(picks[1]).bitwiseOR(picks[2])
 
 
 def _count_longer_starts(runs: DataFrame) -> DataFrame:
