@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph
-from lexitally.plans.scratch import materialize, summarize
+from lexitally.plans.scratch import materialize, summarize, supersede
 from lexitally.plans.sparse import SparseMatrix
 
 # The steps between two stored states.
@@ -45,7 +45,7 @@ def token_centrality(
     state = _first_guess(vertices, damping)
     with SparseMatrix(entries, vertices.select("id", "length")).resident() as matrix:
         for _ in range(max_cycles):
-            state = materialize(_cycle(matrix, state, sizes, damping))
+            state = supersede(state, _cycle(matrix, state, sizes, damping))
             figures = summarize(state, total=F.sum("x"), change=F.max(F.abs(F.try_divide("before", "x") - 1)))
             if (figures["change"] or 0) * shrink / (1 - shrink) <= tolerance:
                 return graph.tokens.join(state, "id").select("token", (F.col("x") / figures["total"]).alias("score"))

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +14,7 @@ from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph, with_both_ends
 from lexitally.plans.joins import EntrySize, lookup
-from lexitally.plans.scratch import materialize
+from lexitally.plans.scratch import materialize, supersede
 
 
 def collocation_clusters(
@@ -33,19 +38,19 @@ def collocation_clusters(
     return named.select("word", "cluster_word", "cluster_size")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """Each vertex ``id`` with its ``component``, given ``source, target`` edges in both directions.
 
-    This is randomised contraction. At each level every vertex is replaced by its leader, the first
-    of itself and its neighbours in a hashed order. The graph shrinks by a constant factor on average,
-    so even a long chain takes a logarithmic number of levels.
+    This is randomised contraction. At each level every vertex is replaced by its leader: the first, in a
+    hashed order, of all that it reaches within the edges of any one task. Those include its neighbours, so the
+    graph shrinks by a constant factor on average, and even a long chain takes a logarithmic number of levels.
     """
     edges = materialize(edges)
     levels = []
-    while not levels or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(levels)))
+    while (size := edges.count()) or not levels:
+        leaders = materialize(_leaders(edges.coalesce(math.ceil((size or 1) / edges_per_task)), seed=len(levels)))
         levels.append(leaders)
-        edges = materialize(_contract(edges, leaders))
+        edges = supersede(edges, _contract(edges, leaders))
 
     components = levels.pop().select("id", F.col("leader").alias("component"))
     for leaders in reversed(levels):
@@ -57,10 +62,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each vertex ``id`` with its ``leader`` and ``degree``."""
-    ends = [F.struct(uniform_draw(seed, end).alias("draw"), F.col(end).alias("id")) for end in ("source", "target")]
-    return edges.groupBy(F.col("source").alias("id")).agg(
-        F.min(F.least(*ends))["id"].alias("leader"), F.count("*").alias("degree")
+    drawn = edges.withColumns({f"{end}_draw": uniform_draw(seed, end) for end in ("source", "target")})
+    vertex = edges.schema["source"].dataType.simpleString()
+    reached = drawn.mapInArrow(_local_leaders, f"id {vertex}, leader {vertex}, draw double, degree bigint")
+    return reached.groupBy("id").agg(
+        F.min(F.struct("draw", "leader"))["leader"].alias("leader"), F.sum("degree").alias("degree")
+    )
+
+
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first vertex of each component of a task's edges, by hooking roots together and jumping pointers."""
+    batches = list(batches)
+    if not batches:
+        return
+    ends, draws = (
+        np.concatenate([batch[f"{end}{suffix}"].to_numpy() for end in ("source", "target") for batch in batches])
+        for suffix in ("", "_draw")
     )
+    ids, first_seen, vertices, degrees = np.unique_all(ends)
+    order = np.argsort(draws[first_seen], kind="stable")
+    links, roots = np.argsort(order)[vertices].reshape(2, -1), np.arange(len(ids))
+    while links.size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(roots, jumped := roots[roots]):
+            roots = jumped
+        links = roots[links]
+        links = links[:, links[0] != links[1]]
+    leaders = first_seen[order[roots]]
+    yield pa.record_batch({"id": ids[order], "leader": ends[leaders], "draw": draws[leaders], "degree": degrees[order]})
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.plans.scratch import cached, summarize
-from lexitally.session import ADAPTIVE_EXECUTION, SHUFFLE_PARTITIONS, using_settings
+from lexitally.session import ADAPTIVE_EXECUTION, SHUFFLE_PARTITIONS, in_session, side_session
 
 # Rows shorter than this are never worth slicing.
 MIN_SLICE_ENTRIES = 10_000
@@ -55,10 +56,14 @@ class SparseMatrix:
 
     @contextmanager
     def resident(self) -> Iterator[SparseMatrix]:
-        """Keep the entries on the executors and shuffle to their partitions, so that only vectors move."""
-        settings = {SHUFFLE_PARTITIONS: self._partitions, **_LOOP_SETTINGS}
-        with using_settings(self._entries.sparkSession, settings), cached(self._entries):
-            yield self
+        """The same matrix kept on the executors, with shuffles to its partitions, so that only vectors move.
+
+        Its products belong to a session of its own, which leaves the caller's settings alone.
+        """
+        session = side_session(self._entries.sparkSession, {SHUFFLE_PARTITIONS: self._partitions, **_LOOP_SETTINGS})
+        matrix = copy(self)
+        with cached(in_session(self._entries, session)) as matrix._entries:
+            yield matrix
 
     def spread(self, vectors: DataFrame) -> DataFrame:
         """Each entry together with the rows of ``vectors`` whose ``id`` is its source."""
