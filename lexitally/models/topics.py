@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +15,24 @@ from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
 from lexitally.operators.corpus.counts import word_counts
 from lexitally.plans.joins import lookup
-from lexitally.plans.scratch import materialize, summarize
+from lexitally.plans.scratch import materialize, summarize, supersede
 from lexitally.plans.sparse import SparseMatrix
-from lexitally.plans.tall import axes, gram, transform
+from lexitally.plans.tall import axes, gram, solve_non_negative
 from lexitally.plans.top_k import top_k
+from lexitally.session import in_session
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Tall matrices with a column for each topic. Each column of ``words`` sums to 1, unless unused."""
+    """Tall matrices with a column for each topic. Each column of ``words`` sums to 1, unless unused.
+
+    ``error`` is the share of the matrix's sum of squares that their product leaves unexplained.
+    """
 
     words: DataFrame
     files: DataFrame
     topics: int
+    error: float
 
     def leading_words(self, k: int = 10) -> DataFrame:
         """The ``k`` heaviest words of each topic, as ``topic, word, weight, rank``."""
@@ -38,47 +42,65 @@ class TopicModel:
     def file_mixes(self) -> DataFrame:
         """Each file's topics as ``topic, file_id, weight, rank``, with weights that sum to 1.
 
-        A file that shares no telling word with another gets all topics in equal parts.
+        A file whose words belong to no topic has one row, whose topic is null.
         """
         names = axes(self.topics)
         mass = sum(map(F.col, names))
-        shares = {name: F.coalesce(F.try_divide(name, mass), F.lit(1 / self.topics)) for name in names}
-        weights = _by_topic(self.files.withColumns(shares), self.topics, "file_id")
+        shares = self.files.where(mass > 0).withColumns({name: F.col(name) / mass for name in names})
+        unexplained = self.files.where(mass == 0).select(F.lit(None), "id", F.lit(1.0))
+        weights = _by_topic(shares, self.topics, "file_id").union(unexplained)
         return top_k(weights, self.topics, [F.desc("weight"), "topic"], ["file_id"], rank="rank")
 
 
 def fit_topics(
-    lines: DataFrame, topics: int = 16, passes: int = 8, seed: int = 0, rules: TokenRules = SIGN_COUNTED
+    lines: DataFrame,
+    topics: int = 16,
+    tolerance: float = 1e-5,
+    min_files: int = 1,
+    seed: int = 0,
+    rules: TokenRules = SIGN_COUNTED,
 ) -> TopicModel:
-    """Fit the topics by alternating least squares, with negative weights set to zero after each half-pass."""
-    if min(topics, passes) < 1:
-        raise ValueError("topics and passes must each be at least 1")
+    """Fit the topics by alternating non-negative least squares, where no pass raises the squared error.
+
+    It ends with the first pass that lowers the ``error`` by no more than ``tolerance``. Words in fewer than
+    ``min_files`` files are left out.
+    """
+    if topics < 1 or tolerance <= 0:
+        raise ValueError("topics must be at least 1, and tolerance above 0")
     names = axes(topics)
     counts = materialize(word_counts(lines, rules, ["file_id"], name="word"))
     all_files = materialize(counts.select(F.col("file_id").alias("id")).distinct())
-    weights = materialize(_tf_idf(counts, all_files.count()))
+    weights = materialize(_tf_idf(counts, all_files.count(), min_files))
+    squares = summarize(weights, total=F.sum(F.pow("weight", 2)))["total"] or 1.0
 
-    files = all_files.withColumns({name: uniform_draw(seed, axis, "id") for axis, name in enumerate(names)})
+    errors = []
+    words = files = all_files.withColumns({name: uniform_draw(seed, axis, "id") for axis, name in enumerate(names)})
     with (
         SparseMatrix(weights.toDF("source", "target", "weight")).resident() as files_to_words,
         SparseMatrix(weights.toDF("target", "source", "weight")).resident() as words_to_files,
     ):
-        for _ in range(passes):
-            words = _best_other_factor(files_to_words, files, topics)
-            files = _best_other_factor(words_to_files, words, topics)
+        file_products = gram(files, topics)
+        while len(errors) < 3 or errors[-2] - errors[-1] > tolerance:
+            words = supersede(words, solve_non_negative(files_to_words.times(files, names), file_products))
+            word_products = gram(words, topics)
+            files = supersede(files, solve_non_negative(words_to_files.times(words, names), word_products))
+            file_products = gram(files, topics)
+            # What is left by a least-squares fit is orthogonal to the fit, so its size needs no pass of its own.
+            errors.append(1 - (file_products * word_products).sum() / squares)
 
     mass = summarize(words, **{name: F.sum(name) for name in names})
-    files = all_files.join(files, "id", "left").fillna(0.0)
+    words, files = in_session(words, lines.sparkSession), all_files.join(files, "id", "left").fillna(0.0)
     return TopicModel(
         words.withColumns({name: F.col(name) / (mass[name] or 1.0) for name in names}),
         files.withColumns({name: F.col(name) * (mass[name] or 0.0) for name in names}),
         topics,
+        errors[-1],
     )
 
 
-def _tf_idf(counts: DataFrame, files: int) -> DataFrame:
-    """``file_id, word, weight``. A word of just one file says nothing about what files share, and has none."""
-    spread_of_words = counts.groupBy("word").agg(F.count("*").alias("files")).where(F.col("files") > 1)
+def _tf_idf(counts: DataFrame, files: int, min_files: int) -> DataFrame:
+    """``file_id, word, weight``."""
+    spread_of_words = counts.groupBy("word").agg(F.count("*").alias("files")).where(F.col("files") >= min_files)
     weight = F.log1p("cnt") * F.ln((files + 1) / F.col("files"))
     raw = lookup(counts, materialize(spread_of_words), ["word"], "files").withColumn("weight", weight)
     length = F.sqrt(F.sum(F.pow("weight", 2)))
@@ -88,11 +110,6 @@ def _tf_idf(counts: DataFrame, files: int) -> DataFrame:
     )
 
 
-def _best_other_factor(matrix: SparseMatrix, factor: DataFrame, topics: int) -> DataFrame:
-    inverse = np.linalg.pinv(gram(factor, topics), rcond=1e-10, hermitian=True)
-    return materialize(transform(matrix.times(factor, axes(topics)), inverse, floor=0.0))
-
-
 def _by_topic(factor: DataFrame, topics: int, key: str) -> DataFrame:
     weights = factor.select("id", F.posexplode(F.array(*axes(topics))).alias("axis", "weight"))
     return weights.where(F.col("weight") > 0).select(

@@ -7,27 +7,24 @@ only rewards edges beyond those that the words' frequencies lead one to expect.
 from __future__ import annotations
 
 from itertools import count
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph
 from lexitally.plans.joins import EntrySize, lookup
-from lexitally.plans.scratch import materialize, summarize
+from lexitally.plans.scratch import materialize, release, summarize, supersede
 from lexitally.plans.sparse import SparseMatrix
-
-_SWEEPS_PER_LEVEL = 3
+from lexitally.session import in_session
 
 # Only some vertices may move in a sweep. If all did, neighbours would keep swapping places.
-_MOVING_SHARE = 0.6
-
-# Simultaneous moves can cancel out or do harm. Such a level is undone and drawn again this many times.
-_RETRIES = 2
+_MOVING_SHARE = 0.7
 
 
-def word_communities(lines: DataFrame, min_gain: float = 0.01, rules: TokenRules = SIGN_FREE) -> DataFrame:
+def word_communities(lines: DataFrame, tolerance: float = 1e-3, rules: TokenRules = SIGN_FREE) -> DataFrame:
     """Every ``word`` with its ``cnt``, its ``community`` and the ``community_size`` in words.
 
     A community is named by its most frequent word. A word that is never next to another stays alone.
@@ -35,7 +32,7 @@ def word_communities(lines: DataFrame, min_gain: float = 0.01, rules: TokenRules
     graph = TokenGraph(lines, rules)
     members = materialize(
         graph.words()
-        .join(louvain(graph.word_edges(), min_gain), "id", "left")
+        .join(louvain(graph.word_edges(), tolerance), "id", "left")
         .select("word", "cnt", F.coalesce("label", "id").alias("label"))
     )
     most_frequent = F.min(F.struct(-F.col("cnt"), "word"))["word"]
@@ -43,40 +40,49 @@ def word_communities(lines: DataFrame, min_gain: float = 0.01, rules: TokenRules
     return lookup(members, materialize(names), ["label"], "community_size").drop("label")
 
 
-def louvain(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def louvain(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """The community ``label`` of each vertex ``id``, given stored ``source, target, weight`` in both directions.
 
-    At each level vertices move to the neighbouring community that raises modularity most, and then each
-    community becomes a vertex. It ends with the first level that gains less than ``min_gain``.
+    At each level vertices move to the neighbouring community that raises modularity most, until the best
+    moves of all vertices together promise no more than ``tolerance``. Then each community becomes a vertex.
+    It ends with a level at which nothing moves.
     """
-    level, finer_levels, failures = _Level(edges), [], 0
-    for attempt in count():
-        if not level.size.entries or failures > _RETRIES:
-            break
-        membership, coarser = level.coarsen(seed=attempt)
-        gain = coarser.modularity - level.modularity
-        if gain <= 1e-12:
-            failures += 1
-            continue
-        finer_levels.append((membership, coarser.size))
-        level, failures = coarser, 0
-        if gain < min_gain:
-            break
-
-    labels = level.singletons()
-    for membership, size in reversed(finer_levels):
-        children = membership.withColumnRenamed("label", "parent")
-        parents = materialize(labels).toDF("parent", "parent_strength", "label")
-        labels = lookup(children, parents, ["parent"], "parent_strength", size=size).select(*membership.columns)
+    level, memberships = _Level(edges.select("source", "target", "weight")), []
+    while level.size.entries and (step := level.coarsen(tolerance)):
+        level.free()
+        membership, level = step
+        memberships.append((membership, level.size))
+
+    labels = materialize(in_session(level.singletons(), edges.sparkSession))
+    level.free()
+    for membership, size in reversed(memberships):
+        children = membership.select("id", "strength", F.col("label").alias("parent"))
+        parents = labels.toDF("parent", "parent_strength", "label")
+        named = lookup(in_session(children, edges.sparkSession), parents, ["parent"], "parent_strength", size=size)
+        labels = supersede(labels, named.select("id", "strength", "label"))
+        release(membership)
     return labels.drop("strength")
 
 
+class _Rating(NamedTuple):
+    """A stored ``id, strength, label, best_label``, with figures for its labels.
+
+    ``modularity`` leaves out the loops, which no move changes. ``promise`` sums what each vertex would gain
+    if it moved alone, and ``keenest`` is the vertex that would gain most.
+    """
+
+    state: DataFrame
+    modularity: float
+    promise: float
+    keenest: int
+
+
 class _Level:
     """A graph whose vertices are the communities found so far. A loop holds the weight inside one."""
 
     def __init__(self, edges: DataFrame) -> None:
         loop = F.col("source") == F.col("target")
-        self._links = edges.where(~loop)
+        self._edges, self._links = edges, edges.where(~loop)
         self._vertices = materialize(
             edges.groupBy(F.col("source").alias("id")).agg(
                 F.sum("weight").alias("strength"),
@@ -84,24 +90,35 @@ class _Level:
                 F.count_if(~loop).alias("degree"),
             )
         )
-        total = F.sum("strength")
-        modularity = F.sum("inside") / total - F.sum(F.pow("strength", 2)) / F.pow(total, 2)
-        figures = summarize(self._vertices, vertices=F.count("*"), total=total, modularity=modularity)
-        self.size = EntrySize(figures["vertices"], figures["total"])
-        self.modularity = figures["modularity"]
+        self.size = EntrySize.of(self._vertices, "strength")
+
+    def free(self) -> None:
+        release(self._edges, self._vertices)
 
     def singletons(self) -> DataFrame:
         """``id, strength, label`` with every vertex in a community of its own."""
         return self._vertices.select("id", "strength", F.col("id").alias("label"))
 
-    def coarsen(self, seed: int) -> tuple[DataFrame, _Level]:
-        """Let the vertices move. Gives their ``id, strength, label``, and the graph of those labels."""
-        state = self.singletons()
+    def coarsen(self, tolerance: float) -> tuple[DataFrame, _Level] | None:
+        """Let the vertices move. Gives their ``id, strength, label`` and the graph of those labels, if any moved."""
         with SparseMatrix(self._ballots(), self._vertices.select("id", F.col("degree") + 1)).resident() as matrix:
-            for sweep in range(_SWEEPS_PER_LEVEL):
-                may_move = uniform_draw(seed, sweep, "id") < _MOVING_SHARE
-                state = materialize(self._choose(self._votes(matrix, state), may_move))
-            return state, _Level(materialize(self._edges_between_labels(matrix, state)))
+            best = start = self._rate(matrix, self.singletons())
+            share, sweeps = _MOVING_SHARE, count()
+            while best.promise > tolerance:
+                moves = (uniform_draw(next(sweeps), "id") < share) | (F.col("id") == best.keenest)
+                label = F.when(moves, F.col("best_label")).otherwise(F.col("label")).alias("label")
+                trial = self._rate(matrix, best.state.select("id", "strength", label))
+                # Simultaneous moves can cancel out. Then fewer are tried: in the end one alone, which is sure to gain.
+                if trial.modularity > best.modularity + 1e-15:
+                    best, trial = trial, best
+                else:
+                    share /= 2
+                release(trial.state)
+            if best is start:
+                release(start.state)
+                return None
+            edges = materialize(self._edges_between_labels(matrix, best.state.select("id", "strength", "label")))
+        return best.state, _Level(edges)
 
     def _ballots(self) -> DataFrame:
         """The links with their ``target_strength``, and one of weight 0 from each vertex to itself.
@@ -126,15 +143,31 @@ class _Level:
             )
         )
 
-    def _choose(self, votes: DataFrame, may_move: Column) -> DataFrame:
-        """Give each vertex that may move the label with the highest modularity gain."""
-        own, strength = F.col("own"), F.col("strength")
+    def _rate(self, matrix: SparseMatrix, state: DataFrame) -> _Rating:
+        """Find each vertex's label with the highest modularity gain."""
+        own, strength, total = F.col("own"), F.col("strength"), self.size.weight
         volume_of_others = F.col("volume") - F.when(own, strength).otherwise(0)
+        fit = F.col("attachment") - strength / total * volume_of_others
         # The nudge settles ties the same way on every run, and in favour of staying.
         nudge = F.when(own, 2).otherwise(uniform_draw("label")) * strength * 1e-9
-        gain = F.col("attachment") - strength / self.size.weight * volume_of_others + nudge
-        label = F.when(may_move, F.max_by("label", gain)).otherwise(F.max_by("label", own))
-        return votes.groupBy("id", "strength").agg(label.alias("label"))
+        rated = materialize(
+            self._votes(matrix, state)
+            .groupBy("id", "strength")
+            .agg(
+                F.max_by("label", own).alias("label"),
+                F.max_by("label", fit + nudge).alias("best_label"),
+                F.max_by(fit, own).alias("fit"),
+                F.max_by(fit, fit + nudge).alias("best_fit"),
+            )
+        )
+        gain = F.col("best_fit") - F.col("fit")
+        figures = summarize(
+            rated,
+            modularity=F.sum(F.col("fit") - strength / total * strength) / total,
+            promise=2 * F.sum(gain) / total,
+            keenest=F.max_by("id", F.struct(gain, "id")),
+        )
+        return _Rating(rated, **figures)
 
     def _edges_between_labels(self, matrix: SparseMatrix, state: DataFrame) -> DataFrame:
         received = matrix.spread(state).groupBy("label", "target").agg(F.sum("weight")).toDF("source", "id", "weight")

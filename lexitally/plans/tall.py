@@ -5,7 +5,7 @@ The rows stay distributed. Only square matrices as wide as a row are ever held o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+_NUDGE = 1e-6
+
 
 def axes(width: int) -> list[str]:
     """The names of the columns of a tall matrix."""
@@ -34,15 +36,50 @@ def gram(tall: DataFrame, width: int) -> np.ndarray:
     return cells["total"].to_numpy().reshape(width, width) if len(cells) else np.zeros((width, width))
 
 
-def transform(tall: DataFrame, matrix: np.ndarray, floor: float = -np.inf) -> DataFrame:
-    """The tall matrix times a small one, with values below ``floor`` raised to it."""
-    width, names = matrix.shape[0], axes(matrix.shape[1])
+def transform(tall: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """The tall matrix times a small one."""
+    return _map_columns(tall, *matrix.shape, lambda columns: matrix.T @ columns)
+
+
+def solve_non_negative(tall: DataFrame, products: np.ndarray) -> DataFrame:
+    """For each row ``b``, the ``x >= 0`` with the least ``x @ products @ x - 2 * b @ x``.
+
+    This is block principal pivoting (Kim and Park, 2011): solve for the axes that are guessed to be positive, and
+    swap all wrong guesses, or just the last one where that has stopped helping. It ends with the exact solution.
+    """
+    width = len(products)
+    # Scaled to a unit diagonal and nudged, the system stays solvable where axes are unused or depend on others.
+    scale = np.sqrt(np.where(np.diag(products) > 0, np.diag(products), 1))
+    system = products / np.outer(scale, scale) + _NUDGE * np.eye(width)
+
+    def solve(targets: np.ndarray) -> np.ndarray:
+        b = targets.T / scale
+        solution, rows = np.zeros_like(b), np.arange(len(b))
+        positive, fewest_wrong = b @ np.linalg.inv(system) > 0, np.full(len(b), width + 1)
+        while len(rows):
+            masked = np.where(positive[:, :, None] & positive[:, None, :], system, np.eye(width))
+            x = solution[rows] = np.linalg.solve(masked, (b * positive)[:, :, None])[:, :, 0]
+            wrong = np.where(positive, x, x @ system - b) < -_NUDGE * np.abs(b).max(axis=1, keepdims=True)
+            count = wrong.sum(axis=1)
+            positive ^= wrong & ((count < fewest_wrong)[:, None] | (wrong.cumsum(axis=1) == count[:, None]))
+            fewest_wrong = np.minimum(fewest_wrong, count)
+            rows, b, positive, fewest_wrong = (field[count > 0] for field in (rows, b, positive, fewest_wrong))
+        return (np.maximum(solution, 0) / scale).T
+
+    return _map_columns(tall, width, width, solve)
+
+
+def _map_columns(
+    tall: DataFrame, width: int, new_width: int, function: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Apply a function to batches of rows, which it takes and gives with one array row for each axis."""
+    names = axes(new_width)
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, *columns = batch.columns
-            product = matrix.T @ np.array([column.to_numpy() for column in columns])
-            yield pa.record_batch([ids, *np.maximum(product, floor)], names=["id", *names])
+            mapped = function(np.array([column.to_numpy() for column in columns]))
+            yield pa.record_batch([ids, *mapped], names=["id", *names])
 
     schema = StructType([tall.schema["id"], *[StructField(name, DoubleType()) for name in names]])
-    return tall.select("id", *axes(width)).mapInArrow(multiply, schema)
+    return tall.select("id", *axes(width)).mapInArrow(apply, schema)

@@ -129,10 +129,20 @@ def test_topics_recover_planted_vocabularies(table):
     topic_of = [next(topic for topic, words in leading.items() if words <= set(theme)) for theme in themes]
     assert all(mixes[n][topic_of[n % 4]] > 0.8 for n in range(60))
     assert all(sum(mix.values()) == pytest.approx(1) for mix in mixes.values())
-    assert mixes[100] == dict.fromkeys(range(1, 5), 0.25)
     assert 101 not in mixes
 
 
+def test_topics_stop_only_when_more_passes_gain_nothing(table):
+    draw = random.Random(1)
+    themes = [[made_up_word(10 * theme + member) for member in range(14)] for theme in range(3)]
+    texts = [(n, " ".join(draw.choices(themes[n % 3] * 3 + themes[n % 2], k=40))) for n in range(30)]
+    lines = table("file_id bigint, line string", [*texts, (100, "unshared")])
+    usual, longer = (fit_topics(lines, topics=3, tolerance=tolerance, min_files=2) for tolerance in (1e-5, 1e-7))
+    assert 0 <= usual.error - longer.error < 1e-4
+    assert rows(usual.leading_words(3).drop("weight")) == rows(longer.leading_words(3).drop("weight"))
+    assert rows(usual.file_mixes().where("file_id = 100")) == [(None, 100, 1.0, 1)]
+
+
 def test_every_file_with_words_gets_a_topic_mix(spark, odd_tables):
     found = models.file_topics(spark, odd_tables).collect()
     lines = brute_force.load(odd_tables, "corpus_lines")

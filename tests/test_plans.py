@@ -9,14 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexitally.plans import tall
+from lexitally.plans import scratch, tall
 from lexitally.plans.joins import BROADCAST_SETTING, lookup
 from lexitally.plans.running import running_totals
-from lexitally.plans.scratch import materialize, scratch_scope, shared_root
+from lexitally.plans.scratch import materialize, scratch_scope, shared_root, supersede
 from lexitally.plans.sparse import SparseMatrix
 from lexitally.plans.top_k import top_k
 from lexitally.queries import all_queries
 from lexitally.session import ADAPTIVE_EXECUTION
+from lexitally.sources.filesystem import Location
+from lexitally.sources.tables import write_table
 from tests.brute_force import as_dict, rows
 
 # A third of the rows have the key 0, and some have none.
@@ -103,8 +105,8 @@ def test_sparse_product_with_and_without_sliced_rows(table, min_slice_entries):
     entries = [(int(i), int(j), dense[i, j]) for i, j in zip(*dense.nonzero(), strict=True)]
     matrix = SparseMatrix(table("source int, target int, weight double", entries), min_slice_entries=min_slice_entries)
     block = table("id int, x0 double, x1 double", [(i, *vector) for i, vector in enumerate(vectors)])
-    with matrix.resident():
-        product = np.array(rows(matrix.times(block, ["x0", "x1"])))
+    with matrix.resident() as resident:
+        product = np.array(rows(resident.times(block, ["x0", "x1"])))
     np.testing.assert_allclose(product[:, 1:], dense.T @ vectors)
 
 
@@ -117,7 +119,31 @@ def test_a_loop_survives_losing_everything_that_executors_hold(spark, table):
             for held in spark.sparkContext._jsc.getPersistentRDDs().values():
                 held.unpersist(True)
     assert rows(vector) == [(3, 8.0)]
-    assert spark.conf.get(ADAPTIVE_EXECUTION) == "true"
+
+
+def test_a_loop_leaves_the_settings_of_its_caller_alone(spark, table):
+    with SparseMatrix(table("source int, target int, weight double", [(0, 1, 2.0)])).resident() as matrix:
+        product = matrix.times(table("id int, x0 double", [(0, 1.0)]), ["x0"])
+        assert product.sparkSession.conf.get(ADAPTIVE_EXECUTION) == "false"
+        assert (spark.conf.get(ADAPTIVE_EXECUTION), spark.conf.get("spark.sql.shuffle.partitions")) == ("true", "8")
+
+
+def test_a_superseded_state_is_freed_but_no_other_table(spark, tmp_path):
+    given = write_table(spark.range(3), str(tmp_path / "given"))
+    first = supersede(given, given.selectExpr("id + 1 AS id"))
+    files = first.inputFiles()
+    second = supersede(first, first.selectExpr("id * 2 AS id"))
+    assert (rows(given), rows(second)) == ([(0,), (1,), (2,)], [(2,), (4,), (6,)])
+    assert not any(Location(spark, file).exists() for file in files)
+
+
+def test_non_negative_solutions_cannot_be_improved(table):
+    draw = np.random.default_rng(0)
+    basis, targets = draw.random((20, 3)), draw.normal(size=(40, 3))
+    block = table("id int, x0 double, x1 double, x2 double", [(n, *row) for n, row in enumerate(targets)])
+    solution = np.array(rows(tall.solve_non_negative(block, basis.T @ basis)))[:, 1:]
+    slope = solution @ basis.T @ basis - targets
+    assert solution.min() == 0 and slope.min() > -1e-4 and np.abs(solution * slope).max() < 1e-4
 
 
 def test_tall_matrix_products(table):
@@ -147,7 +173,8 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.mark.parametrize(
     "name", ["frequency_report", "cumulative_reports", "forward_pairs", "token_neighbors", "word_pair_counts"]
 )
-def test_text_is_tokenized_once_and_never_leaves_the_jvm(spark, tiny_tables, capsys, name):
+def test_text_is_tokenized_once_and_never_leaves_the_jvm(spark, tiny_tables, capsys, monkeypatch, name):
+    monkeypatch.setattr(scratch, "write_table", lambda step, path: step.explain() or write_table(step, path))
     plan = plan_of(all_queries()[name](spark, tiny_tables), capsys)
     assert plan.count("regexp_extract_all") == 1
     assert "Python" not in plan
