@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
-from lexitally.operators.graph.token_graph import TokenGraph
-from lexitally.plans.scratch import materialize
-from lexitally.plans.sparse import SparseMatrix
+from lexitally.operators.graph.token_graph import TokenGraph, with_both_ends
+from lexitally.plans.joins import EntrySize, lookup
+from lexitally.plans.scratch import materialize, release, supersede
+
+# A vertex with fewer than this many times k neighbours is fragile: a cascade is likely to reach it.
+_FRAGILE_FACTOR = 4
 
 
 def cooccurrence_core(lines: DataFrame, k: int = 5, rules: TokenRules = SIGN_FREE) -> DataFrame:
@@ -18,24 +26,61 @@ def cooccurrence_core(lines: DataFrame, k: int = 5, rules: TokenRules = SIGN_FRE
     return core.join(graph.words(), "id").select("word", "core_degree", "degree")
 
 
-def k_core(edges: DataFrame, k: int) -> DataFrame:
+def k_core(edges: DataFrame, k: int, edges_per_task: int = 2_000_000) -> DataFrame:
     """The ``id, core_degree, degree`` of the core, given stored ``source, target`` edges in both directions.
 
-    Each sweep removes all vertices below ``k`` and lowers their neighbours' degrees, until none is
-    left. The edges stay where they are, and each is followed at most once.
+    Cascades run to their end among the fragile vertices, whose short neighbour lists are a small part of the
+    graph. Only then are the dead edges dropped and the other vertices recounted, until none is below ``k``.
     """
-    degree = F.count("*")
-    standing = materialize(
-        edges.groupBy(F.col("source").alias("id")).agg(degree.alias("core_degree"), degree.alias("degree"))
-    )
-    too_low = F.col("core_degree") < k
-    with SparseMatrix(edges, standing.select("id", "degree")).resident() as matrix:
-        while not standing.where(too_low).isEmpty():
-            losses = matrix.spread(standing.where(too_low).select("id")).groupBy("target").count()
-            standing = materialize(
-                standing.where(~too_low)
-                .join(losses.toDF("id", "lost"), "id", "left")
-                .withColumn("core_degree", F.col("core_degree") - F.coalesce("lost", F.lit(0)))
-                .drop("lost")
-            )
-    return standing
+    degrees = all_degrees = materialize(_degrees(edges))
+    living = edges.select("source", "target")
+    while not degrees.where(F.col("degree") < k).isEmpty():
+        is_fragile = F.col("degree") < _FRAGILE_FACTOR * k
+        spared = _peel(living, degrees.where(is_fragile), k, edges_per_task)
+        standing = degrees.where(~is_fragile).union(spared.select("id", "degree"))
+        living = supersede(living, with_both_ends(living, standing).select("source", "target"))
+        release(spared, *([] if degrees is all_degrees else [degrees]))
+        degrees = materialize(_degrees(living))
+    return degrees.withColumnRenamed("degree", "core_degree").join(all_degrees, "id")
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("source").alias("id")).agg(F.count("*").alias("degree"))
+
+
+def _peel(edges: DataFrame, fragile: DataFrame, k: int, edges_per_task: int) -> DataFrame:
+    """The fragile vertices that keep ``k`` neighbours as long as all other vertices stand."""
+
+    def peel_part(part: pa.Table) -> pa.Table:
+        return _peel_locally(part, k)
+
+    size = EntrySize.of(fragile, "degree")
+    part = F.pmod(F.xxhash64("id"), F.lit(math.ceil(size.weight / edges_per_task)))
+    links = lookup(edges.withColumnRenamed("source", "id"), fragile, ["id"], "degree", size=size)
+    standing = links.groupBy("id", "degree").agg(F.collect_list("target").alias("neighbors"))
+    while True:
+        told = standing.groupBy(part).applyInArrow(peel_part, standing.schema.toNullable())
+        updated = told.groupBy("id").agg(F.sum("degree").alias("degree"), F.max("neighbors").alias("neighbors"))
+        standing = supersede(standing, updated.where(F.col("neighbors").isNotNull()))
+        if standing.where(F.col("degree") < k).isEmpty():
+            return standing
+
+
+def _peel_locally(part: pa.Table, k: int) -> pa.Table:
+    """Run a cascade within some vertices. Gives those left, and rows without neighbours for what others lost."""
+    ids, degrees = pd.Index(part["id"].to_numpy()), part["degree"].to_numpy().copy()
+    neighbors = part["neighbors"].combine_chunks().cast(pa.list_(part["id"].type))
+    standing, elsewhere = np.ones(len(part), bool), [ids.to_numpy()[:0]]
+    falling = np.flatnonzero(degrees < k)
+    while len(falling):
+        standing[falling] = False
+        hit = neighbors.take(falling).flatten().to_numpy()
+        places = ids.get_indexer(hit)
+        elsewhere.append(hit[places < 0])
+        places, losses = np.unique(places[places >= 0], return_counts=True)
+        degrees[places] -= losses
+        falling = places[standing[places] & (degrees[places] < k)]
+    others, losses = np.unique(np.concatenate(elsewhere), return_counts=True)
+    left = pa.table({"id": part["id"], "degree": degrees, "neighbors": neighbors}).filter(standing)
+    lost = pa.table({"id": others, "degree": -losses, "neighbors": pa.nulls(len(others), neighbors.type)})
+    return pa.concat_tables([left, lost])

@@ -11,13 +11,14 @@ inverted index:
 4. The best champions found are the word's partners. Their cosine is then taken over the whole stripes.
 
 Only the choice of partners is approximate, and it is checked. A random sample of words is also searched
-exactly, and if the result falls short on those, the search is widened. In the end it would be exhaustive.
+exactly. If the result falls short on those, the poorly served words search again with more effort, and keep
+their best partners. Effort has a fixed limit, so the cost stays linear; a result still short there is an error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.similarity import WordStripes
 from lexitally.operators.graph.token_graph import TokenGraph
 from lexitally.plans.joins import lookup
-from lexitally.plans.scratch import materialize, summarize
+from lexitally.plans.scratch import materialize, release, supersede
 from lexitally.plans.top_k import top_k
 
 # A bucket is cut into slices that pair about this many visitors with at most this many champions.
@@ -40,7 +41,10 @@ _CHAMPIONS_PER_SLICE = 256
 _VISITORS_PER_BATCH = 4096
 
 # The size of the sample on which the search is checked.
-_CHECKED_WORDS = 50
+_CHECKED_WORDS = 128
+
+# A wider search takes the words that found least, as far up as this share of the sample's shortfall lies.
+_WIDENED_SHORTFALL = 0.9
 
 
 @dataclass(frozen=True)
@@ -51,11 +55,14 @@ class SearchEffort:
     buckets_per_word: int = 10
     champions: int = 256
 
-    def doubled(self) -> SearchEffort:
-        return SearchEffort(2 * self.profile_entries, 2 * self.buckets_per_word, 2 * self.champions)
+    def doubled(self, limit: SearchEffort) -> SearchEffort:
+        """Twice this effort, as far as ``limit`` allows."""
+        bounds = zip(astuple(self), astuple(limit), strict=True)
+        return SearchEffort(*(max(now, min(2 * now, most)) for now, most in bounds))
 
 
 USUAL_EFFORT = SearchEffort()
+GREATEST_EFFORT = SearchEffort(512, 80, 4096)
 
 
 def approx_similar_words(
@@ -65,6 +72,7 @@ def approx_similar_words(
     min_quality: float = 0.95,
     effort: SearchEffort = USUAL_EFFORT,
     rules: TokenRules = SIGN_FREE,
+    max_effort: SearchEffort = GREATEST_EFFORT,
 ) -> DataFrame:
     """Up to ``k`` rows of ``word, other_word, cosine`` for each word with at least ``min_count``.
 
@@ -74,29 +82,46 @@ def approx_similar_words(
         raise ValueError(f"min_quality must be from 0 to below 1, not {min_quality}")
     stripes = WordStripes(TokenGraph(lines, rules), min_count)
     checked = materialize(top_k(stripes.words, _CHECKED_WORDS, [uniform_draw("id")], rank="probe"))
-    required = min_quality * _summed_cosines(stripes.best_matches(checked, k, min_count))
-    while True:
-        found = materialize(_search(stripes, k, effort))
-        if _summed_cosines(found.join(checked, "word", "left_semi")) >= required:
-            return found
-        effort = effort.doubled()
-
-
-def _summed_cosines(matches: DataFrame) -> float:
-    return summarize(matches, total=F.sum("cosine"))["total"] or 0.0
-
-
-def _search(stripes: WordStripes, k: int, effort: SearchEffort) -> DataFrame:
+    sample = checked.select("word")
+    possible = _sums_in_word_order(sample, stripes.best_matches(checked, k, min_count))
+    found = _search(stripes, stripes.words, k, effort)
+    while (reached := _sums_in_word_order(sample, found)).sum() < min_quality * possible.sum():
+        if effort.doubled(max_effort) == effort:
+            raise RuntimeError(f"the search reached only {reached.sum() / possible.sum():.1%}; raise max_effort")
+        effort = effort.doubled(max_effort)
+        order = np.argsort(reached)
+        shortfall = np.cumsum((possible - reached)[order])
+        poor = reached[order][np.argmax(shortfall >= _WIDENED_SHORTFALL * shortfall[-1])]
+        wider = _search(stripes, _with_sums(stripes.words, found).where(F.col("sum") <= poor + 1e-9), k, effort)
+        partners = found.union(wider).groupBy("word", "other_word").agg(F.max("cosine").alias("cosine"))
+        found = supersede(found, top_k(partners, k, [F.desc("cosine"), "other_word"], ["word"]))
+        release(wider)
+    return found
+
+
+def _with_sums(words: DataFrame, matches: DataFrame) -> DataFrame:
+    sums = matches.groupBy("word").agg(F.sum("cosine").alias("sum"))
+    return words.join(sums, "word", "left").fillna({"sum": 0.0})
+
+
+def _sums_in_word_order(sample: DataFrame, matches: DataFrame) -> np.ndarray:
+    return _with_sums(sample, matches).toArrow().sort_by("word")["sum"].to_numpy()
+
+
+def _search(stripes: WordStripes, seekers: DataFrame, k: int, effort: SearchEffort) -> DataFrame:
+    """The stored partners of the words whose ``id`` is among the ``seekers``."""
     profiles = materialize(_profiles(stripes, effort.profile_entries))
     batches = profiles.count() * effort.buckets_per_word // _VISITORS_PER_BATCH + 1
     candidates = (
-        _bucket_slices(profiles, effort)
+        _bucket_slices(profiles, seekers, effort)
         .groupBy(F.pmod(F.xxhash64("bucket", "slice"), batches))
         .applyInArrow(_best_champions(k), "id bigint, other_id bigint, score float")
         .groupBy("id", "other_id")
         .agg(F.max("score").alias("score"))
     )
-    return stripes.cosines(top_k(candidates, k, [F.desc("score"), "other_id"], ["id"]).drop("score"))
+    found = materialize(stripes.cosines(top_k(candidates, k, [F.desc("score"), "other_id"], ["id"]).drop("score")))
+    release(profiles)
+    return found
 
 
 def _profiles(stripes: WordStripes, entries: int) -> DataFrame:
@@ -113,7 +138,7 @@ def _profiles(stripes: WordStripes, entries: int) -> DataFrame:
     )
 
 
-def _bucket_slices(profiles: DataFrame, effort: SearchEffort) -> DataFrame:
+def _bucket_slices(profiles: DataFrame, seekers: DataFrame, effort: SearchEffort) -> DataFrame:
     """For each ``bucket`` and ``slice``, its words with their profiles and whether each is a ``champion``."""
     common_bucket = F.struct(F.col("degree").cast("float").alias("pull"), F.lit(0).cast("bigint").alias("bucket"))
     visited = F.array_append(F.slice("profile", 1, effort.buckets_per_word), common_bucket)
@@ -130,7 +155,7 @@ def _bucket_slices(profiles: DataFrame, effort: SearchEffort) -> DataFrame:
         return cells.select("bucket", cell.alias("slice"), "id", F.lit(champion).alias("champion"))
 
     visitors = placed(
-        lookup(visits, buckets, ["bucket"], "count"),
+        lookup(visits.join(seekers, "id", "left_semi"), buckets, ["bucket"], "count"),
         row=F.pmod(F.xxhash64("id"), rows),
         column=F.explode(F.sequence(F.lit(0), columns - 1)),
         champion=False,

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from lexitally.operators.graph import token_graph
 from lexitally.operators.graph.centrality import token_centrality
-from lexitally.operators.graph.communities import word_communities
+from lexitally.operators.graph.communities import louvain, word_communities
 from lexitally.operators.graph.components import connected_components
-from lexitally.operators.graph.core import cooccurrence_core
+from lexitally.operators.graph.core import cooccurrence_core, k_core
 from lexitally.operators.graph.thesaurus import SearchEffort, approx_similar_words
 from tests import brute_force
 from tests.brute_force import as_dict, rows
@@ -75,6 +75,34 @@ def test_core_can_be_empty(corpus):
     assert cooccurrence_core(corpus(*clique[1:])).count() == 0
 
 
+@pytest.mark.parametrize(("tail", "edges_per_task"), [(3000, 1_000_000), (8, 10)])
+def test_a_deep_cascade_is_peeled_to_its_end(table, tail, edges_per_task):
+    hub = [(-9, leaf) for leaf in range(-30, -10)]
+    edges = [(-1, -2), (-2, 0), (0, -1), *pairwise(range(tail)), *hub, (-9, 0)]
+    core = k_core(table("source int, target int", edges + [(b, a) for a, b in edges]), 2, edges_per_task)
+    assert rows(core) == [(-2, 2, 2), (-1, 2, 2), (0, 2, 4)]
+
+
+def test_no_two_communities_would_gain_by_merging(table):
+    draw = np.random.default_rng(0)
+    groups = np.arange(60) // 10
+    links = np.triu(draw.random((60, 60)) < np.where(groups[:, None] == groups, 0.6, 0.04), 1)
+    weights = (links | links.T).astype(int)
+    edges = [(int(source), int(target), 1) for source, target in zip(*weights.nonzero(), strict=True)]
+    labels = as_dict(louvain(table("source bigint, target bigint, weight bigint", edges), tolerance=1e-9))
+    members = np.array([labels[vertex] for vertex in range(60)])[:, None] == np.unique(list(labels.values()))
+    between = members.T @ weights @ members / weights.sum()
+    surplus = between - np.outer(between.sum(axis=0), between.sum(axis=0))
+    assert np.triu(surplus, 1).max() <= 0 and np.trace(surplus) > 0.5
+
+
+def test_thesaurus_fails_rather_than_widen_to_all_pairs(corpus):
+    draw = random.Random(4)
+    lines = corpus(*[" ".join(map(made_up_word, draw.choices(range(300), k=12))) for _ in range(400)])
+    with pytest.raises(RuntimeError, match="raise max_effort"):
+        approx_similar_words(lines, effort=SearchEffort(2, 1, 2), max_effort=SearchEffort(2, 1, 2))
+
+
 def test_communities_recover_planted_groups_despite_a_hub(corpus):
     draw = random.Random(3)
     groups = [[made_up_word(100 * group + member) for member in range(15)] for group in range(5)]
