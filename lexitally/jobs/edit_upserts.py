@@ -19,7 +19,7 @@ from lexitally.plans.scratch import materialize
 from lexitally.sources.store import Store, StoredTable
 from lexitally.sources.tables import SCHEMAS
 
-_LINES = StoredTable("lines", SCHEMAS["line_edits"], latest_versions)
+_LINES = StoredTable("lines", SCHEMAS["line_edits"], latest_versions, tuple(LINE_KEY))
 
 
 class EditedCorpus:
@@ -34,7 +34,7 @@ class EditedCorpus:
         self._counter = counter
         # The term itself comes before its tag, because joins sort fastest on a first key that varies.
         self._term = no_counts.drop("cnt").columns[::-1]
-        self._counts = StoredTable("counts", no_counts.schema.toNullable().toDDL(), net_counts)
+        self._counts = StoredTable("counts", no_counts.schema.toNullable().toDDL(), net_counts, tuple(self._term))
         self._store = Store(spark, path, [_LINES, self._counts])
 
     def load(self, lines: DataFrame) -> None:

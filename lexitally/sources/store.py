@@ -4,6 +4,9 @@ A commit is a new folder with the changes to each table. It counts once its mark
 run that stops halfway leaves all tables as they were. Readers fold the commits together, which keeps
 the cost of a commit in proportion to its changes. When there are too many, a commit also takes in the
 smaller ones before it. A store has one writer at a time.
+
+A table with a key is written in the order of the key's hash. Looking up some keys then reads only the
+Parquet row groups and pages in whose range of hashes they lie.
 """
 
 from __future__ import annotations
@@ -12,22 +15,33 @@ import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexitally.sources.filesystem import Location, OwnFolder
 
 _MARKER = "_COMMITTED"
 _COMMIT_NAME = re.compile(r"(?P<last>\d+)-from-(?P<first>\d+)-\w+")
 
+_KEY_HASH = "_key_hash"
+# Wanted hashes are fetched as one range for each value of their first bits, and joined into this many ranges.
+_FETCHED_BITS = 12
+_MOST_RANGES = 64
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. ``merge`` folds the rows of any run of commits into those of a single commit."""
+    """A table of a store. ``merge`` folds the rows of any run of commits into those of a single commit.
+
+    ``key`` names the columns by which rows are looked up.
+    """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -56,11 +70,18 @@ class Store:
         return max((commit.last for commit in self._live_commits()), default=-1)
 
     def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
-        """A table as it is now, or just its rows whose key columns equal a row of ``matching``."""
+        """A table as it is now, or just its rows that equal a row of the stored table ``matching``.
+
+        They are compared in the table's key. Without one, all rows are read and compared in ``matching``'s columns.
+        """
         commits = self._live_commits()
         rows = self._rows(table, commits)
         if matching is not None:
+            if table.key:
+                matching = matching.select(*[F.col(name).cast(rows.schema[name].dataType) for name in table.key])
+                rows = rows.where(_in_hash_ranges(matching))
             rows = rows.join(matching, matching.columns, "left_semi")
+        rows = rows.drop(_KEY_HASH)
         return table.merge(rows) if len(commits) > 1 else rows
 
     def commit(self, version: int, changes: Mapping[StoredTable, DataFrame]) -> None:
@@ -70,9 +91,14 @@ class Store:
         taken_in = self._commits_to_take_in()
         folder = OwnFolder(self._root, f"{version:012d}-from-{taken_in[0].first if taken_in else version}")
         for table in self._tables:
-            earlier = self._rows(table, taken_in)
+            earlier = self._rows(table, taken_in).drop(_KEY_HASH)
             rows = changes[table].select(*earlier.columns)
-            (table.merge(earlier.union(rows)) if taken_in else rows).write.parquet(str(folder / table.name))
+            if taken_in:
+                rows = table.merge(earlier.union(rows))
+            if table.key:
+                typed_key = [F.col(name).cast(earlier.schema[name].dataType) for name in table.key]
+                rows = rows.withColumn(_KEY_HASH, F.hash(*typed_key)).orderBy(_KEY_HASH)
+            rows.write.parquet(str(folder / table.name))
         (folder / _MARKER).make_empty_file()
         self._written[folder.name] = folder
         if taken_in:
@@ -80,7 +106,7 @@ class Store:
 
     def _rows(self, table: StoredTable, commits: Sequence[_Commit]) -> DataFrame:
         folders = [(commit.folder / table.name).pattern for commit in commits]
-        return self._spark.read.schema(table.schema).parquet(*folders)
+        return self._spark.read.schema(f"{table.schema}, {_KEY_HASH} int").parquet(*folders)
 
     def _live_commits(self) -> list[_Commit]:
         """The finished commits that no later one has taken in, oldest first."""
@@ -106,3 +132,18 @@ class Store:
         for folder in self._superseded:
             folder.remove()
         self._superseded = [self._written.pop(name) for name in names & self._written.keys()]
+
+
+def _in_hash_ranges(keys: DataFrame) -> Column:
+    """A filter that Parquet can skip by: a few ranges that hold the keys' hashes, parted at their widest gaps."""
+    hashes = keys.select(F.hash(*keys.columns).alias(_KEY_HASH))
+    cells = hashes.groupBy(F.shiftright(_KEY_HASH, 32 - _FETCHED_BITS)).agg(F.min(_KEY_HASH), F.max(_KEY_HASH))
+    spans = sorted((low, high) for _, low, high in cells.collect())
+    if not spans:
+        return F.lit(False)
+    gaps = sorted(((high, low) for (_, high), (low, _) in pairwise(spans)), key=lambda gap: gap[0] - gap[1])
+    bounds = sorted([spans[0][0], spans[-1][1], *(bound for gap in gaps[: _MOST_RANGES - 1] for bound in gap)])
+    ranges = zip(bounds[::2], bounds[1::2], strict=True)
+    within = F.expr(" OR ".join(f"({_KEY_HASH} >= {low} AND {_KEY_HASH} <= {high})" for low, high in ranges))
+    # Commits that were written without hashes are read in full.
+    return within | F.col(_KEY_HASH).isNull()

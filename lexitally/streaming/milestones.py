@@ -20,6 +20,7 @@ _MILESTONES = StoredTable(
     "milestones",
     "word string, milestone int, reached_at timestamp, message_id bigint",
     lambda rows: top_k(rows, 1, _EVENT_ORDER, ["word", "milestone"]),
+    key=("word",),
 )
 
 
@@ -41,7 +42,7 @@ class MilestoneStream(StreamJob):
         self._milestones = list(milestones)
         self._rules = rules
         self._occurrences = StoredTable(
-            "occurrences", "word string, reached_at timestamp, message_id bigint", self._earliest
+            "occurrences", "word string, reached_at timestamp, message_id bigint", self._earliest, key=("word",)
         )
         self._store = Store(spark, str(self.folder / "store"), [self._occurrences, _MILESTONES])
 
@@ -53,7 +54,7 @@ class MilestoneStream(StreamJob):
             return
         word = F.explode(self._rules.words("line"))
         occurrences = batch.select(word, "written_at", "message_id").toDF("word", *_EVENT_ORDER)
-        arrived = materialize(self._before_last_milestone(self._earliest(occurrences)))
+        arrived = materialize(self._before_last_milestone(materialize(self._earliest(occurrences))))
         touched = materialize(arrived.select("word").distinct())
         reached = (
             self._store.read(self._occurrences, touched)
@@ -73,6 +74,6 @@ class MilestoneStream(StreamJob):
     def _before_last_milestone(self, occurrences: DataFrame) -> DataFrame:
         """Without the occurrences that change nothing, a word that has all its milestones costs no work."""
         moment = F.struct(*_EVENT_ORDER)
-        last = self.result().where(F.col("milestone") == max(self._milestones))
+        last = self._store.read(_MILESTONES, occurrences).where(F.col("milestone") == max(self._milestones))
         joined = occurrences.join(last.select("word", moment.alias("last")), "word", "left")
         return joined.where(F.col("last").isNull() | (moment < F.col("last"))).drop("last")

@@ -10,7 +10,7 @@ from lexitally.operators.corpus.counts import add_counts
 from lexitally.operators.corpus.stripes import stripes
 from lexitally.queries.maintenance import UPSERT_SHARD_COUNTS_SQL
 from lexitally.queries.sql import EDITED_LINES
-from lexitally.sources.shards import read_shard_list
+from lexitally.sources.shards import ShardList, read_shard_list
 from lexitally.sources.store import Store, StoredTable
 from lexitally.sources.tables import read_table
 from tests import brute_force
@@ -19,7 +19,7 @@ from tests.comparison import assert_matches_sql, run_sql
 from tests.made_up import CENSUS
 from tests.stops import stop_before_commit
 
-COUNTS = StoredTable("counts", "term string, cnt bigint", add_counts)
+COUNTS = StoredTable("counts", "term string, cnt bigint", add_counts, key=("term",))
 
 
 def test_store_folds_its_commits(spark, table, tmp_path):
@@ -58,18 +58,35 @@ def test_small_changes_do_not_rewrite_a_large_commit(spark, table, tmp_path):
 
 def test_shards_count_once_through_stops_and_repeats(spark, odd_tables, tmp_path):
     lines, shards = read_table(spark, odd_tables, "corpus_lines"), read_shard_list(spark, odd_tables)
-    ShardCounts(spark, str(tmp_path)).add(lines, shards.without(["AA", "silent"]))
+    ShardCounts(spark, str(tmp_path)).add(lines, ShardList(shards.table.where("shard NOT IN ('AA', 'silent')")))
     with stop_before_commit():
         ShardCounts(spark, str(tmp_path)).add(lines, shards)
 
     resumed = ShardCounts(spark, str(tmp_path))
-    assert resumed.pending(shards).names == ("AA", "silent")
+    assert list(resumed.pending(shards).folders.values()) == ["AA", "silent"]
     for _ in range(2):
         resumed.add(lines, shards)
     assert_matches_sql(resumed.counts(), UPSERT_SHARD_COUNTS_SQL, odd_tables)
     assert_matches_sql(resumed.applied_shards(), "SELECT * FROM shards", odd_tables)
 
 
+def test_a_step_that_is_taken_is_refused(spark, table, tmp_path):
+    stored, lines = ShardCounts(spark, str(tmp_path)), table("shard string, line string", [("AA", "census")])
+    stored.add(lines, ShardList.of(spark, ["AA"]))
+    with pytest.raises(ValueError, match="step 1 is already taken by shard AA"):
+        stored.add(lines, ShardList.of(spark, ["AB"]))
+
+
+def test_a_few_keys_read_only_their_part_of_a_store(spark, table, settings, tmp_path):
+    store = Store(spark, str(tmp_path), [COUNTS])
+    store.commit(0, {COUNTS: spark.range(600_000).selectExpr("string(id) AS term", "id AS cnt")})
+    settings({"spark.sql.adaptive.enabled": False})
+    found = store.read(COUNTS, matching=table("term string", [("7",), ("424242",), ("absent",)]))
+    assert sorted(found.collect()) == [("424242", 424242), ("7", 7)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 60_000
+
+
 def test_edits_apply_in_any_order_and_only_once(spark, odd_tables, tmp_path):
     edits = read_table(spark, odd_tables, "line_edits")
     corpus = EditedCorpus(spark, str(tmp_path))
