@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lexitally.plans.scratch import cached, scratch_scope
-from lexitally.session import ADAPTIVE_EXECUTION, using_settings
+from lexitally.session import ADAPTIVE_EXECUTION, in_session, recommended_settings, side_session, using_settings
 from lexitally.sources.filesystem import Location
 
 
@@ -41,7 +41,12 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Look for new input every ``interval``, such as ``1 minute``, or else stop after what is there."""
+        """Look for new input every ``interval``, such as ``1 minute``, or else stop after what is there.
+
+        State is kept on disk in RocksDB, unless the session names another store. The query runs in a session of
+        its own, so it is reached through the returned handle and not through the caller's ``spark.streams``.
+        """
+        source = in_session(source, side_session(self.spark, recommended_settings(self.spark)))
         prepared = self.prepare(source)
         return (
             prepared.writeStream.outputMode(self.output_mode)

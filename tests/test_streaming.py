@@ -143,3 +143,13 @@ def test_a_late_message_moves_a_milestone_earlier(spark, feed, folder):
     assert rows(job.catch_up(feed.stream).drop("reached_at")) == [("census", 2, 2), ("census", 3, 3)]
     feed.put([message(9, "census census", DAY_BEFORE)])
     assert rows(job.catch_up(feed.stream).drop("reached_at")) == [("census", 2, 9), ("census", 3, 1)]
+
+
+@pytest.mark.parametrize("job_type", [ReportStream, StripeStream, DailyTopWordStream, MilestoneStream])
+def test_feed_state_is_kept_in_rocksdb_without_any_setting(spark, feed, folder, job_type):
+    feed.put([message(1, "census counted")])
+    query = job_type(spark, folder).start(feed.stream)
+    query.awaitTermination()
+    operators = query.lastProgress.stateOperators
+    assert operators and all("rocksdbSstFileSize" in operator.customMetrics for operator in operators)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
