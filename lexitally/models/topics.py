@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.draws import uniform_draw
@@ -36,7 +36,7 @@ class TopicModel:
 
     def leading_words(self, k: int = 10) -> DataFrame:
         """The ``k`` heaviest words of each topic, as ``topic, word, weight, rank``."""
-        weights = _by_topic(self.words, self.topics, "word")
+        weights = _by_topic(self.words, [F.lit(0.0), *map(F.col, axes(self.topics))], "word")
         return top_k(weights, k, [F.desc("weight"), "word"], ["topic"], rank="rank")
 
     def file_mixes(self) -> DataFrame:
@@ -46,9 +46,8 @@ class TopicModel:
         """
         names = axes(self.topics)
         mass = sum(map(F.col, names))
-        shares = self.files.where(mass > 0).withColumns({name: F.col(name) / mass for name in names})
-        unexplained = self.files.where(mass == 0).select(F.lit(None), "id", F.lit(1.0))
-        weights = _by_topic(shares, self.topics, "file_id").union(unexplained)
+        unexplained = F.when(mass == 0, 1.0)
+        weights = _by_topic(self.files, [unexplained, *[F.try_divide(name, mass) for name in names]], "file_id")
         return top_k(weights, self.topics, [F.desc("weight"), "topic"], ["file_id"], rank="rank")
 
 
@@ -110,8 +109,7 @@ def _tf_idf(counts: DataFrame, files: int, min_files: int) -> DataFrame:
     )
 
 
-def _by_topic(factor: DataFrame, topics: int, key: str) -> DataFrame:
-    weights = factor.select("id", F.posexplode(F.array(*axes(topics))).alias("axis", "weight"))
-    return weights.where(F.col("weight") > 0).select(
-        (F.col("axis") + 1).alias("topic"), F.col("id").alias(key), "weight"
-    )
+def _by_topic(factor: DataFrame, weights: list[Column], key: str) -> DataFrame:
+    """A row for each positive weight. The first is that of no topic, and the others those of topics 1, 2 and so on."""
+    each = factor.select("id", F.posexplode(F.array(*weights)).alias("topic", "weight")).where(F.col("weight") > 0)
+    return each.select(F.nullifzero("topic").alias("topic"), F.col("id").alias(key), "weight")
