@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.frames import ROW_KEY, row_key, settle, without_documents
 from lexitally.llm.kneser_ney import train_model, with_perplexity
 from lexitally.plans.joins import lookup
+from lexitally.plans.running import running_totals
 from lexitally.plans.scratch import summarize
 
 # Perplexities within about one part in this many are tied, which bounds the histogram of a language.
@@ -36,11 +37,11 @@ class QualityRules:
 
 
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each row ``doc_id, lang, perplexity, quantile, cutoff, kept``.
+    """For each row ``doc_id, lang, perplexity, quantile, kept``.
 
     The model is trained on the documents whose ``doc_id`` is in ``trusted_ids``, and scores all. ``quantile`` is
-    the share of a language's documents that rank better, and a document is kept if that is at most the
-    language's ``cutoff``. So ties and repeated rows share their fate, and without trusted text all are kept.
+    the share of a language's documents that rank better, and a document is kept if that is within the
+    language's cut. So ties and repeated rows share their fate, and without trusted text all are kept.
     A null ``lang`` is a language of its own. A null or empty text has no perplexity and is not kept.
     """
     return _classified(docs, trusted_ids, rules).drop(*ROW_KEY)
@@ -68,23 +69,18 @@ def _classified(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules) ->
     has_text = F.col("perplexity").isNotNull()
     bins = settle(_quantiles(binned.where(has_text), rules))
     placed = lookup(binned.where(has_text), bins, ["lang", "bin"], "documents")
-    kept = F.coalesce(F.col("quantile") <= F.col("cutoff"), F.lit(False)).alias("kept")
-    every_row = placed.unionByName(binned.where(~has_text), allowMissingColumns=True)
-    return every_row.select("doc_id", *ROW_KEY, "lang", "perplexity", "quantile", "cutoff", kept)
+    every_row = placed.unionByName(binned.where(~has_text), allowMissingColumns=True).fillna({"kept": False})
+    return every_row.select("doc_id", *ROW_KEY, "lang", "perplexity", "quantile", "kept")
 
 
 def _quantiles(binned: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each ``lang, bin`` with its number of ``documents``, their ``quantile`` and the language's ``cutoff``."""
-    language = Window.partitionBy("lang")
-    so_far = language.orderBy("bin")
+    """Each ``lang, bin`` with its number of ``documents``, their ``quantile`` and whether they are ``kept``."""
     bins = binned.groupBy("lang", "bin").agg(F.count("*").alias("documents"), F.count_if("held_out").alias("held_out"))
-    ranked = bins.withColumns(
-        {
-            "quantile": (F.sum("documents").over(so_far) - F.col("documents")) / F.sum("documents").over(language),
-            "enough": F.sum("held_out").over(so_far) >= rules.trusted_kept * F.sum("held_out").over(language),
-        }
+    ranked = running_totals(bins, ["documents", "held_out"], ["bin"], by=["lang"])
+    quantile, trusted_quantile = (
+        F.try_divide(F.col(f"{counted}_running") - F.col(counted), f"{counted}_total")
+        for counted in ("documents", "held_out")
     )
-    calibrated = F.min(F.when(F.col("enough"), F.col("quantile"))).over(language)
-    can_calibrate = F.sum("held_out").over(language) >= max(rules.min_held_out, 1)
-    cutoff = F.when(can_calibrate, calibrated).otherwise(rules.default_quantile).alias("cutoff")
-    return ranked.select("lang", "bin", "documents", "quantile", cutoff)
+    can_calibrate = F.col("held_out_total") >= max(rules.min_held_out, 1)
+    kept = F.when(can_calibrate, trusted_quantile < rules.trusted_kept).otherwise(quantile <= rules.default_quantile)
+    return ranked.select("lang", "bin", "documents", quantile.alias("quantile"), kept.alias("kept"))
