@@ -30,11 +30,12 @@ class ToxicityModel:
     """Learned ``insults`` with their weights, and the ``coefficients`` that turn matched clauses into a score.
 
     These are the log odds without any match, and the factors of the logarithms of the clauses' summed weight
-    and of that weight for each thousand characters. The default model knows only the grammar's own words.
+    and of that weight for each thousand characters. The default model knows only the grammar's own words,
+    and flags a text of any length for one clause of full weight.
     """
 
     insults: Mapping[str, float] = field(default_factory=dict)
-    coefficients: tuple[float, float, float] = (-3.0, 3.0, 2.0)
+    coefficients: tuple[float, float, float] = (-3.0, 4.5, 2.0)
 
 
 def fit_toxicity(
