@@ -43,9 +43,10 @@ def expand_paths(spark: SparkSession, paths: Paths) -> Listing:
 
 
 def direct_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths that name just the visible files directly in a folder: the folder itself, if it holds nothing else."""
+    """Paths that name just the visible files directly in a folder: the folder, if Spark reads no others there."""
     listing = Location(spark, folder).listing()
-    return list(filter(_is_visible, listing.files)) if listing.folders else [folder]
+    shown_by_spark = any(_name(path).startswith("_") and "=" in _name(path) for path in listing.files)
+    return list(filter(_is_visible, listing.files)) if listing.folders or shown_by_spark else [folder]
 
 
 def _without_braces(path: str) -> list[str]:

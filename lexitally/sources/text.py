@@ -90,7 +90,7 @@ def _read_files(spark: SparkSession, paths: Paths, recursive: bool) -> DataFrame
     reader = side_session(spark, recommended_settings(spark)).read
     rows = in_session(reader.text([escape_glob(path) for path in chosen], recursiveFileLookup=True), spark)
     # Spark skips hidden names by itself, except those that look like a partition, such as ``_key=value``.
-    may_hide = _has_rows(rows.where(_file_path().rlike("/_[^/]*=")))
+    may_hide = recursive and _has_rows(rows.where(_file_path().rlike("/_[^/]*=")))
     return rows.where(is_visible_below(chosen)) if may_hide else rows
 
 
