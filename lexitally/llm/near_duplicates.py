@@ -31,7 +31,7 @@ _CHUNK_BYTES = 4 << 20
 class Likeness:
     """Documents are linked if the Jaccard similarity of their sets of word shingles is ``similarity`` or more.
 
-    Such a pair shares no band with a chance of at most ``(1 - similarity ** band_size) ** bands``: three in a
+    Such a pair shares no band with a chance of about ``(1 - similarity ** band_size) ** bands``: three in a
     million for the defaults, and far less above the threshold. Lower thresholds need smaller bands.
     """
 
@@ -78,10 +78,11 @@ def _groups(docs: DataFrame, likeness: Likeness) -> DataFrame:
     classes = settle(firsts.select(F.monotonically_increasing_id().alias("id"), "digest", "copies", "first.*"))
 
     labels = _smallest_ids(classes, _components(classes, texts, likeness))
-    rows = sketches.drop("buckets")
-    labelled = lookup(rows.where(has_words), labels, ["digest"], "copies").drop("copies")
-    every_row = labelled.unionByName(rows.where(~has_words).withColumn("component_id", F.col("doc_id")))
-    groups = settle(every_row.drop("digest").withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
+    labelled = lookup(sketches.where(has_words), labels, ["digest"], "copies", keep_unmatched=True)
+    labelled = labelled.unionByName(sketches.where(~has_words), allowMissingColumns=True)
+    component = F.coalesce("component_id", "doc_id")
+    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
+    groups = settle(labelled.select("doc_id", *ROW_KEY, "n_shingles", component.alias("component_id"), kept))
     release(sketches, classes, labels)
     return groups
 
@@ -142,8 +143,9 @@ def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _smallest_ids(classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Each class's ``digest`` and ``copies``, with the smallest document of its component as ``component_id``."""
-    placed = classes.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    """``digest, copies, component_id`` of the classes that are not just one document on its own."""
+    accompanied = classes.join(components, "id", "left").where(F.col("component").isNotNull() | (F.col("copies") > 1))
+    placed = accompanied.withColumn("component", F.coalesce("component", "id"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("size"))
     return settle(lookup(placed, settle(smallest), ["component"], "size").select("digest", "copies", "component_id"))
 
