@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -66,14 +66,9 @@ class Location:
     def listing(self) -> Listing:
         """What lies directly in this folder. It crosses from the JVM as two strings, not entry by entry."""
         entries = self._system.listStatus(self._path)
-        paths, descriptions = (
-            self.spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0").split("\0")
-            for array in (self._hadoop_class("FileUtil").stat2Paths(entries), entries)
-        )
         listing = Listing([], [])
-        for path, entry in zip(paths, descriptions, strict=True):
-            if path:
-                (listing.folders if "isDirectory=true" in entry.replace(path, "") else listing.files).append(path)
+        for path, is_folder in zip(self._ask(entries, "getPath"), self._ask(entries, "isDirectory"), strict=True):
+            (listing.folders if is_folder == "true" else listing.files).append(path)
         return listing
 
     def size(self) -> int:
@@ -97,6 +92,15 @@ class Location:
         context = self._hadoop_class("FileContext").getFileContext(self._path.toUri(), self._system.getConf())
         context.rename(self._path, target._path, options)
 
+    def _ask(self, entries: JavaObject, method: str) -> list[str]:
+        """What a method returns for each entry of a Java array, as text."""
+        iterators, calls, strings = (
+            getattr(self.spark._jvm, f"org.apache.commons.{name}")
+            for name in ("collections4.IteratorUtils", "collections4.TransformerUtils", "lang3.StringUtils")
+        )
+        answers = iterators.transformedIterator(iterators.getIterator(entries), calls.invokerTransformer(method))
+        return list(filter(None, strings.join(answers, "\0").split("\0")))
+
     def _hadoop_class(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
