@@ -46,7 +46,7 @@ class Gap(NamedTuple):
 
 
 class _FailedCheck(Exception):
-    """``content`` is what a truncated gzip member gave before its end."""
+    """``content`` is what a damaged gzip member gave before it failed."""
 
     def __init__(self, problem: str, content: bytes = b"") -> None:
         super().__init__(problem)
@@ -73,8 +73,8 @@ def salvage(archive: bytes, max_member_bytes: int) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped archive, and the gaps between them. Every byte is in one of them.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all checks.
-    What lies in a member is placed at the bytes of that member. A truncated member is a gap, but it may hold
-    many records: those that their digest vouches for are still given, placed at its first byte.
+    What lies in a member is placed at the bytes of that member. A truncated or corrupt member is a gap, but it
+    may hold many records: those that their digest vouches for are still given, placed at its first byte.
     """
     position, gap = 0, None
     while position < len(archive):
@@ -111,7 +111,7 @@ def _inflate(archive: bytes, position: int, limit: int) -> tuple[bytes, int]:
         try:
             content += inflater.decompress(packed)
         except zlib.error as error:
-            raise _FailedCheck("corrupt gzip member") from error
+            raise _FailedCheck("corrupt gzip member", bytes(content)) from error
         if len(content) > limit:
             raise _FailedCheck("oversized gzip member")
         position += len(packed)

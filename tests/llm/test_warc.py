@@ -65,6 +65,17 @@ def test_an_archive_that_is_one_member_keeps_its_records_up_to_a_cut():
     assert blocks_in(entries) == BLOCKS[:-1] and entries[-1] == Gap(0, len(archive) - 30, "truncated gzip member")
 
 
+def test_an_archive_that_is_one_member_keeps_records_around_a_changed_byte():
+    blocks = [prose(2000, seed).encode() for seed in range(20)]
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test>", "WARC-Date": "2024"}
+    whole = b"".join(record_bytes(fields, block) for block in blocks)
+    changed = whole.replace(blocks[3], b"#" + blocks[3][1:])
+    archive = gzip_member(changed, 6)[:-8] + gzip_member(whole, 6)[-8:]
+    entries = list(salvage(archive, LIMIT))
+    assert blocks_in(entries)[:10] == blocks[:3] + blocks[4:11] and set(blocks_in(entries)) < set(blocks)
+    assert entries[-1] == Gap(0, len(archive), "corrupt gzip member")
+
+
 @pytest.mark.parametrize("gzip_level", [None, 1])
 def test_pages_make_an_exact_round_trip(spark, documents, tmp_path, gzip_level):
     large, small = "é" * 500, "x" * 999
