@@ -6,6 +6,9 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,10 @@ from lexitally.llm.near_duplicates import drop_near_duplicates
 from lexitally.llm.pieces import encode, load_vocabulary
 from lexitally.llm.quality import drop_low_quality
 from lexitally.llm.queries import read, trusted_ids
+from lexitally.llm.stages import run_stages
 from lexitally.llm.suffix_dedup import remove_repeated_bytes
 from lexitally.plans.scratch import release
+from lexitally.session import session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +74,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         given, docs = docs, settle(stage(spark, docs, sf_dir))
         release(given)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages as a job that can be resumed, and show how many documents each has left."""
+    parser = ArgumentParser(description="Turn raw documents into training tokens. Run it again to resume.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder that gets a Parquet table for each stage")
+    options = parser.parse_args(arguments)
+    spark = session_builder("lexitally corpus pipeline").getOrCreate()
+    for name, table in run_stages(spark, STAGES, options.data_dir, options.output).items():
+        print(f"{name}\t{table.count()}")
+
+
+if __name__ == "__main__":
+    main()
