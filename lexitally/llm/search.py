@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -30,8 +31,9 @@ def top_inner_products(
     candidates: DataFrame,
     k: int = 20,
     exclude_same_id: bool = True,
-    query_block: int = 1024,
+    query_block: int = 16384,
     candidate_block: int = 16384,
+    wave_blocks: int = 2,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest inner products of each query, ties to the smaller id.
 
@@ -41,24 +43,36 @@ def top_inner_products(
     different vectors with one id, each is a candidate, and as queries they share one list.
 
     Each task searches one block of candidates for one block of queries, whose sizes in rows bound its memory.
+    Queries go in waves of ``wave_blocks`` blocks, so the shuffle space in use grows with the candidates alone.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     elements = [side.schema["embedding"].dataType.elementType for side in (queries, candidates)]
     score_type = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
     queries, candidates = _usable(queries, score_type), _usable(candidates, score_type)
-    query_blocks = max(math.ceil(queries.count() / query_block), 1)
+    query_rows = max(queries.count(), 1)
     candidate_blocks = max(math.ceil(candidates.count() / candidate_block), 1)
-    queries = queries.withColumns({"across": _own_block(query_blocks), "down": _each_block(candidate_blocks)})
-    candidates = candidates.withColumns({"across": _each_block(query_blocks), "down": _own_block(candidate_blocks)})
+    waves = math.ceil(query_rows / (query_block * wave_blocks))
+    # Where full blocks would leave cores idle, the queries of a wave are cut into smaller ones.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = min(2 * cores / candidate_blocks, query_rows / waves / _QUERIES_AT_ONCE)
+    query_blocks = math.ceil(max(query_rows / waves / query_block, for_all_cores))
+    places = {"wave": F.pmod(F.hash("vec_id"), F.lit(waves)), "across": _own_block(query_blocks)}
+    queries = queries.withColumns(places).withColumn("down", _each_block(candidate_blocks))
+    candidates = candidates.withColumn("down", _own_block(candidate_blocks))
+    candidates = candidates.withColumn("across", _each_block(query_blocks))
 
     def search_block(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
         return _search_block(some_queries, some_candidates, k, exclude_same_id)
 
-    blocks = queries.groupBy("across", "down").cogroup(candidates.groupBy("across", "down"))
-    found = blocks.applyInArrow(search_block, f"query_id long, vec_id long, score {score_type}")
-    best = top_k(found, k, [F.desc("score"), "vec_id"], by=["query_id"], rank="rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    def search_wave(wave: int) -> DataFrame:
+        asked = queries.where(F.col("wave") == wave)
+        blocks = asked.groupBy("across", "down").cogroup(candidates.groupBy("across", "down"))
+        found = blocks.applyInArrow(search_block, f"query_id long, vec_id long, score {score_type}")
+        best = top_k(found, k, [F.desc("score"), "vec_id"], by=["query_id"], rank="rank")
+        return settle(best.select("query_id", "rank", "vec_id", "score"))
+
+    return reduce(DataFrame.union, map(search_wave, range(waves)))
 
 
 def _usable(vectors: DataFrame, score_type: str) -> DataFrame:

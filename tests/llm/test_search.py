@@ -42,3 +42,11 @@ def test_scores_that_could_overflow_are_refused(table):
     vectors = table(INTEGERS, [(1, [2**40]), (2, [2**40])])
     with pytest.raises(Exception, match="may not fit 64 bits"):
         top_inner_products(vectors, vectors).collect()
+
+
+def test_waves_change_nothing_even_for_queries_that_share_an_id(table):
+    drawn = np.random.default_rng(7).integers(-3, 4, (60, 9)).tolist()
+    vectors = table(INTEGERS, [(n % 40, vector) for n, vector in enumerate(drawn)])
+    in_waves = top_inner_products(vectors, vectors, k=3, query_block=20, candidate_block=25, wave_blocks=1)
+    assert rows(in_waves) == rows(top_inner_products(vectors, vectors, k=3))
+    assert in_waves.count() == 40 * 3
