@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.frames import ROW_KEY, row_key, settle, without_documents
 from lexitally.llm.kneser_ney import train_model, with_perplexity
-from lexitally.plans.joins import lookup
+from lexitally.plans.joins import join_groups, lookup
 from lexitally.plans.running import running_totals
 from lexitally.plans.scratch import summarize
 
-# Perplexities within about one part in this many are tied, which bounds the histogram of a language.
+# Log perplexities within about one part in this many are tied, which bounds the histogram of a language.
 _RESOLUTION = 1000
 
+# How far a clean text behind all held-out ones is taken to lie behind them on average, as a share of its level.
+_TAIL_WIDTH = 0.05
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -23,16 +26,17 @@ class QualityRules:
 
     One trusted text in ``hold_out_one_in`` is not trained on. A language is cut at the quantile of all its
     documents up to which the share ``trusted_kept`` of those texts lie, so clean text stays however much or
-    little junk there is. With fewer than ``min_held_out`` of them, it is cut at ``default_quantile``.
+    little junk there is. Its own held-out texts are joined by those of all languages, each measured against the
+    usual level of its language. Together these count as ``min_held_out`` texts, so they decide the cut of a
+    language that has none, and matter ever less as it gains its own.
 
-    A few words say little, so each text is ranked as if ``prior_bytes`` of typical trusted text followed it.
+    A few words say little, so each text is ranked as if ``prior_bytes`` of text at that level followed it.
     """
 
     order: int = 5
     hold_out_one_in: int = 5
     trusted_kept: float = 0.995
     min_held_out: int = 50
-    default_quantile: float = 0.9
     prior_bytes: int = 100
 
 
@@ -43,6 +47,7 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRule
     the share of a language's documents that rank better, and a document is kept if that is within the
     language's cut. So ties and repeated rows share their fate, and without trusted text all are kept.
     A null ``lang`` is a language of its own. A null or empty text has no perplexity and is not kept.
+    In a language without held-out trusted text, the best quarter of the documents is taken to be clean.
     """
     return _classified(docs, trusted_ids, rules).drop(*ROW_KEY)
 
@@ -60,27 +65,56 @@ def _classified(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules) ->
     trusted, set_aside = F.col("vouched").isNotNull(), F.pmod("variant", F.lit(rules.hold_out_one_in)) == 0
     model = train_model(rows.where(trusted & ~set_aside), rules.order)
     marked = rows.withColumns({"held_out": trusted & set_aside, "bytes": F.octet_length("text")}).drop("vouched")
-    scored = with_perplexity(marked, model)
-
     surprise = F.round(F.log("perplexity") * _RESOLUTION).cast("long")
-    typical = summarize(scored.where("held_out"), surprise=F.avg(surprise))["surprise"]
-    prior_share = F.lit(0 if typical is None else rules.prior_bytes) / (F.col("bytes") + rules.prior_bytes + 1)
-    binned = scored.withColumn("bin", F.floor(surprise + prior_share * ((typical or 0) - surprise)))
+    scored = with_perplexity(marked, model).withColumn("surprise", surprise)
+
     has_text = F.col("perplexity").isNotNull()
-    bins = settle(_quantiles(binned.where(has_text), rules))
-    placed = lookup(binned.where(has_text), bins, ["lang", "bin"], "documents")
-    every_row = placed.unionByName(binned.where(~has_text), allowMissingColumns=True).fillna({"kept": False})
+    texts = scored.where(has_text)
+    levelled = lookup(texts, settle(_levels(texts)), ["lang"], "texts")
+    own_share = (F.col("bytes") + 1) / (F.col("bytes") + rules.prior_bytes + 1)
+    # A level that rests on few texts is uncertain itself, so clean text lies further from it.
+    scale = F.greatest("level", F.lit(1)) * F.sqrt(1 + 1 / F.col("votes"))
+    binned = levelled.withColumn("bin", F.floor(_RESOLUTION * own_share * (F.col("surprise") - F.col("level")) / scale))
+    placed = lookup(binned, settle(_quantiles(binned, rules)), ["lang", "bin"], "documents")
+    every_row = placed.unionByName(scored.where(~has_text), allowMissingColumns=True).fillna({"kept": False})
     return every_row.select("doc_id", *ROW_KEY, "lang", "perplexity", "quantile", "kept")
 
 
+def _levels(texts: DataFrame) -> DataFrame:
+    """Each ``lang`` with its number of ``texts``, the ``level`` of surprise of clean ones, and the ``votes`` on it.
+
+    The level is the upper median of the language's held-out texts and one guess. That is the median of all
+    held-out texts, or the language's lower quartile if higher, so that being new to the model is not being junk.
+    """
+    held_out = texts.where("held_out").select("lang", "surprise")
+    pooled = summarize(held_out, level=F.median("surprise"))["level"] or 0
+    guess = F.greatest(F.percentile("surprise", 0.25), F.lit(pooled))
+    guesses = texts.groupBy("lang").agg(guess.alias("surprise"), F.count("*").alias("texts"))
+    votes = guesses.unionByName(held_out, allowMissingColumns=True)
+    level = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY surprise DESC)")
+    return votes.groupBy("lang").agg(F.max("texts").alias("texts"), level.alias("level"), F.count("*").alias("votes"))
+
+
 def _quantiles(binned: DataFrame, rules: QualityRules) -> DataFrame:
     """Each ``lang, bin`` with its number of ``documents``, their ``quantile`` and whether they are ``kept``."""
-    bins = binned.groupBy("lang", "bin").agg(F.count("*").alias("documents"), F.count_if("held_out").alias("held_out"))
+    counts = F.count("*").alias("documents"), F.count_if("held_out").alias("held_out")
+    bins = settle(binned.groupBy("lang", "bin").agg(*counts))
     ranked = running_totals(bins, ["documents", "held_out"], ["bin"], by=["lang"])
-    quantile, trusted_quantile = (
-        F.try_divide(F.col(f"{counted}_running") - F.col(counted), f"{counted}_total")
-        for counted in ("documents", "held_out")
-    )
-    can_calibrate = F.col("held_out_total") >= max(rules.min_held_out, 1)
-    kept = F.when(can_calibrate, trusted_quantile < rules.trusted_kept).otherwise(quantile <= rules.default_quantile)
+    ranked = join_groups(ranked, F.broadcast(_pooled_quantiles(bins)), ["bin"])
+    lent = max(rules.min_held_out, 1)
+    trusted_quantile = (_before("held_out") + lent * F.col("pooled")) / (F.col("held_out_total") + lent)
+    quantile, kept = _before("documents") / F.col("documents_total"), trusted_quantile < rules.trusted_kept
     return ranked.select("lang", "bin", "documents", quantile.alias("quantile"), kept.alias("kept"))
+
+
+def _pooled_quantiles(bins: DataFrame) -> DataFrame:
+    """Each ``bin`` with the share ``pooled`` of the held-out texts of all languages that rank better."""
+    ranked = running_totals(bins.groupBy("bin").agg(F.sum("held_out").alias("held_out")), ["held_out"], ["bin"])
+    # Of the clean texts, one in n + 1 ranks behind the worst of n. That share tails off from the worst.
+    worst = summarize(bins.where(F.col("held_out") > 0), bin=F.max("bin"))["bin"] or 0
+    unseen = 1 - F.exp(-F.greatest(F.col("bin") - worst, F.lit(0)) / (_RESOLUTION * _TAIL_WIDTH))
+    return ranked.select("bin", ((_before("held_out") + unseen) / (F.col("held_out_total") + 1)).alias("pooled"))
+
+
+def _before(counted: str) -> Column:
+    return F.col(f"{counted}_running") - F.col(counted)

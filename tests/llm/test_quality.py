@@ -68,6 +68,27 @@ def test_each_language_is_cut_at_its_own_quantile(documents):
     assert max(ids) < 400 and len(ids) > 370
 
 
+def test_a_small_language_keeps_its_clean_texts_and_loses_its_junk(documents):
+    # The junk and the foreign script are made up for the test.
+    foreign = str.maketrans("kalomirenstuv", "каломиренстув")
+    sizes = {"big": (400, 0), "clean": (40, 0), "dirty": (28, 12), None: (16, 24), "new": (40, 0), "foreign": (40, 0)}
+    texts = []
+    for lang, (clean, junk) in sizes.items():
+        for n in range(clean + junk):
+            text = prose(60, len(texts)).translate(foreign if lang == "foreign" else {})
+            trusted = lang == "big" or (lang in ("clean", "dirty") and n < 15)
+            texts.append((len(texts), text if n < clean else text.upper(), lang, n < clean, trusted))
+    docs = documents(texts, f"{LANGUAGES}, clean boolean, trusted boolean")
+    kept = as_dict(drop_low_quality(docs, docs.where("trusted")).groupBy("lang", "clean").count())
+    assert set(kept) == {(lang, True) for lang in sizes}
+    assert all(kept[lang, True] >= 0.97 * clean for lang, (clean, _) in sizes.items()), kept
+
+
+def test_a_clean_corpus_with_few_labels_stays_whole(documents):
+    docs = documents([(n, prose(200, n), "en") for n in range(100)], LANGUAGES)
+    assert drop_low_quality(docs, docs.where("doc_id < 20")).count() == 100
+
+
 def test_without_trusted_text_every_text_is_kept(documents):
     docs = documents([(1, "one", "en"), (1, "one", "en"), (None, prose(40_000, 1), "en"), (2, None, None)], LANGUAGES)
     found = classify_quality(docs, docs.where("false")).selectExpr("doc_id", "round(perplexity, 6)", "kept")
