@@ -41,8 +41,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     """``doc_id, item_id, first_word, similarity`` of the best passage for each item that a document holds.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, and case, punctuation and
-    spacing are ignored. A copy with the same words is always found, wherever it lies; an edited copy is found
-    if it stays within the radius. ``first_word`` is where its first shingle starts, from 0.
+    spacing are ignored. An unbroken quote with the same words, whole or shortened, is always found if it holds
+    enough of the item; an edited copy is found if it stays within the radius. ``first_word`` is where its first
+    shingle starts, from 0.
 
     Null and empty texts hold no item, and an item shorter than one shingle matches nothing. A null id is
     reported as it is, and repeated rows are reported once.
@@ -56,11 +57,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    items = _weighted_items(benchmark, rules.shingle_words)
-    shortest = summarize(items, words=F.min("length"))["words"] or 1
+    items = _weighted_items(benchmark, rules)
+    shortest = summarize(items, words=F.min("quote"))["words"] or 1
     stride = min(max(shortest // 3, 1), _LONGEST_STRIDE)
-    # Windows of this size at this stride cannot miss an item: one of them lies wholly within any copy of it.
-    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda words: words <= F.col("length") - stride + 1))
+    # Windows of this size at this stride cannot miss an item: one of them lies wholly within any quote that counts.
+    size = F.array_max(F.filter(F.lit(list(WINDOW_SIZES)), lambda words: words <= F.col("quote") - stride + 1))
     items = items.withColumn("item_size", size)
     shape = summarize(items, sizes=F.collect_set("item_size"), windows=F.sum(F.col("length") - size + 1))
     sizes = sorted(shape["sizes"]) or [1]
@@ -75,23 +76,38 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     return found.groupBy("doc_id", *ROW_KEY, "item_id").agg(best, F.max("similarity").alias("similarity"))
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each ``item`` with its ``words``, their number ``length``, and its shingles' ``weights`` and their ``total``."""
+def _weighted_items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each ``item`` with its ``words``, their number ``length``, and its shingles' ``weights`` and their ``total``.
+
+    No passage of fewer words than ``quote`` is a leak of it.
+    """
     worded = benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct()
     items = worded.withColumns({"item": F.xxhash64("item_id", "words"), "length": F.size("words")})
-    items = settle(items.where(F.col("length") >= shingle_words))
-    distinct = F.array_distinct(_shingles(F.col("words"), shingle_words))
+    items = settle(items.where(F.col("length") >= rules.shingle_words))
+    distinct = F.array_distinct(_shingles(F.col("words"), rules.shingle_words))
     shingles = items.select("item", F.explode(distinct).alias("shingle"))
     holders = settle(shingles.groupBy("shingle").agg(F.count("*").alias("items")))
     # Whole numbers add up to the same total in any order.
     weight = F.round(1000 * F.log1p(items.count() / F.col("items"))).cast("long")
     weights = F.map_from_entries(F.collect_list(F.struct("shingle", weight))).alias("weights")
     by_item = lookup(shingles, holders, ["shingle"], "items").groupBy("item").agg(weights, F.sum(weight).alias("total"))
-    weighted = settle(items.join(by_item, "item"))
+    weighted = settle(items.join(by_item, "item").withColumn("quote", _shortest_quote(rules)))
     release(items, holders)
     return weighted
 
 
+def _shortest_quote(rules: LeakRules) -> Column:
+    """The words it would take to reach the similarity if an item's heaviest shingles lay side by side."""
+
+    def take(taken: Column, weight: Column) -> Column:
+        more = F.struct((taken["weight"] + weight).alias("weight"), (taken["shingles"] + 1).alias("shingles"))
+        return F.when(taken["weight"] / F.col("total") < rules.similarity, more).otherwise(taken)
+
+    nothing = F.struct(F.lit(0).cast("long").alias("weight"), F.lit(0).alias("shingles"))
+    needed = F.aggregate(F.sort_array(F.map_values("weights"), asc=False), nothing, take)["shingles"]
+    return F.greatest(needed, F.lit(1)) + rules.shingle_words - 1
+
+
 def _keyed_windows(texts: DataFrame, sizes: list[int], stride: int) -> DataFrame:
     """Each row once for each ``start``, ``size`` and block ``key`` of the windows of its ``words``."""
     hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -43,6 +44,26 @@ def test_a_copy_is_found_at_any_offset_and_nothing_else(documents, lengths, inde
     assert rows(found) == [(10 * length + offset, length, offset, 1.0) for length, offset, _ in planted]
 
 
+def test_a_quote_is_found_however_far_the_similarity_lets_it_be_shortened(documents):
+    items = {length: [f"i{length}w{n}" for n in range(length)] for length in (18, 26, 34, 42, 50, 51)}
+    docs, expected = [], []
+    for length, words in items.items():
+        cut = (length - 4) // 5
+        for first, offset in product((0, cut // 2, cut), range(4)):
+            quote = words[first : first + length - cut]
+            expected.append((len(docs), length, offset))
+            docs += [f"{prose(offset, 1)} {' '.join(part)} {prose(20, len(docs))}" for part in (quote, quote[:-1])]
+    benchmark = documents([(length, " ".join(words)) for length, words in items.items()], ITEMS)
+    assert rows(find_leaks(documents(list(enumerate(docs))), benchmark).drop("similarity")) == expected
+
+
+def test_a_quote_is_found_without_the_wording_that_all_items_share(documents):
+    questions = [" ".join(f"q{item}w{n}" for n in range(34)) for item in range(100)]
+    benchmark = documents([(item, f"{question} {prose(24, 1)}") for item, question in enumerate(questions)], ITEMS)
+    docs = documents([(item, f"{prose(item, 2)} {questions[item]} {prose(30, 3)}") for item in range(8)])
+    assert rows(find_leaks(docs, benchmark).drop("similarity")) == [(item, item, item) for item in range(8)]
+
+
 def test_edits_and_templates_are_judged_by_weighted_shingles(documents):
     words, template = [f"w{number}" for number in range(54)], prose(24, 1)
     items = [(1, " ".join(words)), *[(10 + n, f"{template} q{n} r{n} s{n} t{n}") for n in range(20)]]
