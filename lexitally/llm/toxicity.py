@@ -38,15 +38,13 @@ class ToxicityModel:
     coefficients: tuple[float, float, float] = (-3.0, 4.5, 2.0)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_insults: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000) -> ToxicityModel:
     """Learn from a hashed sample of at most ``max_examples`` rows of ``doc_id, toxic``.
 
     Insults are learned from three quarters of the examples and the coefficients fitted on the rest, so that
     they allow for words that only looked like insults. Then the insults are learned again from all. Null
     labels are ignored, and a document with several labels is toxic if one says so. Without labels the result
-    is the default model.
+    is the default model. Every word that qualifies is kept, so the sample's vocabulary bounds the model's size.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic") > 0).alias("toxic"))
     sample = settle(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
@@ -58,9 +56,9 @@ def fit_toxicity(
     words = F.explode(F.array_distinct(_tokens(_normalized(F.col("text"))))).alias("word")
     by_word = spread(examples).select("toxic", "set_aside", words).groupBy("word", "set_aside")
     uses = settle(by_word.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("harmless")))
-    trial = _learn_insults(uses.where(~F.col("set_aside")), max_insults)
+    trial = _learn_insults(uses.where(~F.col("set_aside")))
     outcomes = _evidence(examples.where("set_aside"), trial, "toxic").select(*_features(), "toxic").toArrow()
-    model = ToxicityModel(_learn_insults(uses, max_insults), _fit_coefficients(np.array(outcomes.columns, float).T))
+    model = ToxicityModel(_learn_insults(uses), _fit_coefficients(np.array(outcomes.columns, float).T))
     release(sample, examples, uses)
     return model
 
@@ -116,7 +114,7 @@ def _evidence(docs: DataFrame, insults: Mapping[str, float], *columns: str) -> D
     return found.fillna(0, ["length", "n_clauses", "weight"])
 
 
-def _learn_insults(uses: DataFrame, max_insults: int) -> dict[str, float]:
+def _learn_insults(uses: DataFrame) -> dict[str, float]:
     """The words more likely than not to be insults, given the labels of the texts they occur in, with that chance."""
     totals = summarize(uses, toxic=F.sum("toxic"), harmless=F.sum("harmless"))
     if not totals["toxic"] or not totals["harmless"]:
@@ -128,8 +126,7 @@ def _learn_insults(uses: DataFrame, max_insults: int) -> dict[str, float]:
         + F.sum("harmless") * math.log(_HARMLESS_USE / (1 - usual))
     )
     likely = uses.groupBy("word").agg(log_odds.alias("log_odds")).where(F.col("log_odds") > 0)
-    best = likely.orderBy(F.desc("log_odds"), "word").limit(max_insults)
-    return dict(best.select("word", F.round(_logistic(F.col("log_odds")), 2)).collect())
+    return dict(likely.select("word", F.round(_logistic(F.col("log_odds")), 2)).collect())
 
 
 def _fit_coefficients(outcomes: np.ndarray) -> tuple[float, float, float]:

@@ -68,5 +68,14 @@ def test_learned_insults_carry_over_to_unlabelled_documents(documents, table):
     assert as_dict(score_toxicity(docs, model).selectExpr("doc_id", "score >= 0.5")) == toxic
 
 
+def test_every_word_that_qualifies_is_learned(documents):
+    insults, others = ([f"{stem}{n:05}" for n in range(20_050)] for stem in ("snarg", "kalo"))
+    texts = [(n, ". ".join([f"text{n}", *(insults if n < 10 else others)]), int(n < 10)) for n in range(22)]
+    docs = documents(texts, "doc_id bigint, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert len(model.insults) == len(insults) and set(model.insults) == set(insults)
+    assert rows(score_toxicity(documents([(1, f"you {insults[-1]}")]), model).drop("score")) == [(1, 1)]
+
+
 def test_without_labels_the_model_is_the_default(documents, table):
     assert fit_toxicity(documents([(1, "text")]), table("doc_id bigint, toxic int", [])) == ToxicityModel()
