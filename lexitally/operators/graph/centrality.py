@@ -12,7 +12,7 @@ from lexitally.operators.graph.token_graph import TokenGraph
 from lexitally.plans.scratch import materialize, summarize, supersede
 from lexitally.plans.sparse import SparseMatrix
 
-# The steps between two stored states.
+# The steps between two checks of convergence.
 _CYCLE_STEPS = 9
 
 
@@ -43,9 +43,9 @@ def token_centrality(
     sizes = [1 / (1 + damping * math.cos(math.pi * (step + 0.5) / _CYCLE_STEPS)) for step in range(_CYCLE_STEPS)]
     shrink = abs(math.prod(1 - size * (1 - damping) for size in sizes))
     state = _first_guess(vertices, damping)
-    with SparseMatrix(entries, vertices.select("id", "length")).resident() as matrix:
+    with SparseMatrix(entries, vertices.select("id", "length"), symmetric=True).resident() as matrix:
         for _ in range(max_cycles):
-            state = supersede(state, _cycle(matrix, state, sizes, damping))
+            state = _cycle(matrix, state, sizes, damping)
             figures = summarize(state, total=F.sum("x"), change=F.max(F.abs(F.try_divide("before", "x") - 1)))
             if (figures["change"] or 0) * shrink / (1 - shrink) <= tolerance:
                 return graph.tokens.join(state, "id").select("token", (F.col("x") / figures["total"]).alias("score"))
@@ -62,17 +62,15 @@ def _cycle(matrix: SparseMatrix, state: DataFrame, sizes: list[float], damping:
     """For each size, set ``x += size * (1 + damping * inflow(x) - x)``. The first ``x`` stays as ``before``.
 
     A step is one sum over the entries that reach a vertex. The rows count the steps themselves, so that
-    all steps run the same generated code.
+    all steps run the same generated code. Each state is stored, and frees the one before it.
     """
     x, own = F.col("x"), F.col("weight").isNull()
-    size = F.get(F.lit(sizes), "step")
+    size = F.get(F.lit(sizes), F.col("step").cast("int"))
     parts = {"sent": size * damping * x / F.col("strength"), "kept": size + (1 - size) * x}
-    gathered = [
-        F.sum(F.coalesce(F.col("weight") * F.col("sent"), "kept")).alias("x"),
-        (F.max("step") + 1).alias("step"),
-        *[F.max(F.when(own, F.col(name))).alias(name) for name in ("strength", "before")],
-    ]
-    state = state.withColumns({"before": x, "step": F.lit(0)})
+    carried = {"strength": F.col("strength"), "before": F.col("before"), "step": F.col("step") + 1}
+    gathered = {name: F.when(own, value) for name, value in carried.items()}
+    gathered["x"] = F.coalesce(F.col("weight") * F.col("sent"), "kept")
+    senders = state.withColumns({"before": x, "step": F.lit(0)})
     for _ in sizes:
-        state = matrix.spread(state.withColumns(parts)).groupBy(F.col("target").alias("id")).agg(*gathered)
-    return state.drop("step")
+        senders = state = supersede(state, matrix.gather(senders.withColumns(parts), gathered))
+    return state

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph
-from lexitally.plans.joins import EntrySize, lookup
+from lexitally.plans.joins import EntrySize, lookup, lookup_in_place
 from lexitally.plans.scratch import materialize, release, summarize, supersede
 from lexitally.plans.sparse import SparseMatrix
 from lexitally.session import in_session
@@ -101,7 +101,8 @@ class _Level:
 
     def coarsen(self, tolerance: float) -> tuple[DataFrame, _Level] | None:
         """Let the vertices move. Gives their ``id, strength, label`` and the graph of those labels, if any moved."""
-        with SparseMatrix(self._ballots(), self._vertices.select("id", F.col("degree") + 1)).resident() as matrix:
+        lengths = self._vertices.select("id", F.col("degree") + 1)
+        with SparseMatrix(self._ballots(), lengths, symmetric=True).resident() as matrix:
             best = start = self._rate(matrix, self.singletons())
             share, sweeps = _MOVING_SHARE, count()
             while best.promise > tolerance:
@@ -126,22 +127,16 @@ class _Level:
         The votes that reach a vertex over these hold all that it needs to choose, with no further join.
         """
         strengths = self._vertices.select("id", "strength").toDF("target", "target_strength")
-        to_others = lookup(self._links, strengths, ["target"], "target_strength", size=self.size)
+        to_others = lookup_in_place(self._links, strengths, ["target"], "target_strength", size=self.size)
         return to_others.union(self._vertices.select("id", "id", F.lit(0), "strength"))
 
     def _votes(self, matrix: SparseMatrix, state: DataFrame) -> DataFrame:
         """For each vertex and each label around it: its ``attachment`` to the label, and that label's ``volume``."""
         volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
-        return (
-            matrix.spread(lookup(state.drop("strength"), volumes, ["label"], "volume", size=self.size))
-            .groupBy(F.col("target").alias("id"), "label")
-            .agg(
-                F.sum("weight").alias("attachment"),
-                F.max("volume").alias("volume"),
-                F.max("target_strength").alias("strength"),
-                F.bool_or(F.col("source") == F.col("target")).alias("own"),
-            )
-        )
+        voters = lookup_in_place(state.drop("strength"), volumes, ["label"], "volume", size=self.size)
+        terms = {"attachment": F.col("weight"), "own": (F.col("source") == F.col("target")).cast("int")}
+        votes = matrix.gather(voters, terms, ["label", "volume", "target_strength"])
+        return votes.withColumnRenamed("target_strength", "strength").withColumn("own", F.col("own") > 0)
 
     def _rate(self, matrix: SparseMatrix, state: DataFrame) -> _Rating:
         """Find each vertex's label with the highest modularity gain."""
@@ -170,8 +165,9 @@ class _Level:
         return _Rating(rated, **figures)
 
     def _edges_between_labels(self, matrix: SparseMatrix, state: DataFrame) -> DataFrame:
-        received = matrix.spread(state).groupBy("label", "target").agg(F.sum("weight")).toDF("source", "id", "weight")
-        between = lookup(received, state.withColumnRenamed("label", "target"), ["id"], "strength", size=self.size)
+        received = matrix.gather(state, {"weight": F.col("weight")}, ["label"]).toDF("id", "source", "weight")
+        targets = state.withColumnRenamed("label", "target")
+        between = lookup_in_place(received, targets, ["id"], "strength", size=self.size)
         within = self._vertices.join(state, "id").select("label", "label", "inside")
         edges = between.select("source", "target", "weight").union(within).where(F.col("weight") > 0)
         return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))

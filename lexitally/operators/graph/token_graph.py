@@ -11,8 +11,9 @@ from lexitally.functions.tokens import SIGN_FREE, TokenRules, is_word
 from lexitally.operators.corpus.counts import count_by
 from lexitally.operators.corpus.stripes import both_directions
 from lexitally.operators.corpus.tokens import token_contexts
-from lexitally.plans.joins import EntrySize, lookup
+from lexitally.plans.joins import EntrySize, lookup_in_place
 from lexitally.plans.scratch import materialize, summarize
+from lexitally.session import with_small_splits
 
 
 class TokenGraph:
@@ -46,10 +47,10 @@ class TokenGraph:
 
 
 def with_both_ends(edges: DataFrame, totals: DataFrame) -> DataFrame:
-    """The edges between the vertices of an ``id, total`` table, with ``source_total`` and ``target_total``."""
+    """The stored edges between the vertices of an ``id, total`` table, with ``source_total`` and ``target_total``."""
     size = EntrySize.of(totals.toDF("id", "total"), "total")
     for end in ("source", "target"):
-        edges = lookup(edges, totals.toDF(end, f"{end}_total"), [end], f"{end}_total", size=size)
+        edges = lookup_in_place(edges, totals.toDF(end, f"{end}_total"), [end], f"{end}_total", size=size)
     return edges
 
 
@@ -74,7 +75,8 @@ def _tokens_and_links(lines: DataFrame, rules: TokenRules, seed: int) -> tuple[D
             F.when(is_link, F.least("own", "next")).otherwise(F.col("own")).alias("low"),
             F.when(is_link, F.greatest("own", "next")).alias("high"),
             (is_link & is_word(token) & is_word(following) & (token != following)).alias("joins_words"),
-        )
+        ),
+        with_small_splits(lines.sparkSession),
     )
     tokens = counts.where(token.isNotNull()).select(F.col("low").alias("id"), "token", "cnt")
     return materialize(tokens), counts.where(F.col("high").isNotNull()).drop("token")

@@ -70,3 +70,19 @@ def lookup(
     joined = join_groups(routed, packed.withColumn("_route", plain), ["_route", *keys], "left")
     found = joined.withColumn("_entry", F.coalesce("_hot", "_entry"))
     return found.where(F.col("_entry").isNotNull() | keep_unmatched).select(*rows.columns, "_entry.*")
+
+
+def lookup_in_place(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], weight: str, size: EntrySize | None = None
+) -> DataFrame:
+    """A ``lookup`` for stored rows, which are cheaper to read twice than to shuffle.
+
+    The rows that the broadcast entries settle stay where they are. Only those with rare keys move.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    size = size or EntrySize.of(entries, weight)
+    if size.entries <= limit:
+        return lookup(rows, entries, keys, weight, size=size)
+    hot = entries.where(F.col(weight) > size.weight / limit)
+    rare = join_groups(rows, F.broadcast(hot.select(*keys)), keys, "left_anti")
+    return join_groups(rows, F.broadcast(hot), keys).union(join_groups(rare, entries, keys))

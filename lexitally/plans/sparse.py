@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from copy import copy
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.plans.scratch import cached, summarize
+from lexitally.plans.joins import broadcast_limit
+from lexitally.plans.scratch import cached, materialize
 from lexitally.session import ADAPTIVE_EXECUTION, SHUFFLE_PARTITIONS, in_session, side_session
 
 # Rows shorter than this are never worth slicing.
@@ -17,42 +19,83 @@ MIN_SLICE_ENTRIES = 10_000
 
 # A partition is worth a task of its own from the first size on, and is split from the second.
 _FEWEST_ENTRIES_PER_PARTITION = 50_000
-_MOST_ENTRIES_PER_PARTITION = 2_000_000
+_MOST_ENTRIES_PER_PARTITION = 1_000_000
+
+# A partition by source sends a partial sum for every target in it, so fewer and larger ones send less.
+_MOST_ENTRIES_BY_SOURCE = 8_000_000
 
 # A loop repeats a few stages on partitions that are already sized and sliced. So they are not planned
 # anew after every shuffle, and equal stages share one compiled class, which the JVM has already optimized.
 _LOOP_SETTINGS = {ADAPTIVE_EXECUTION: False, "spark.sql.codegen.useIdInClassName": False}
 
+# A vector of up to this many numbers counts as one entry toward the broadcast limit.
+_NUMBERS_PER_ENTRY = 16
+
 
 class SparseMatrix:
-    """A matrix given as ``source, target, weight`` entries.
+    """A matrix given as stored ``source, target, weight`` entries.
+
+    In a word graph a few rows hold much of the matrix. The vectors of the longest rows are broadcast, as
+    many as the broadcast limit allows for their ``width`` in numbers. The entries of those rows are
+    partitioned by target, so their products are summed where they lie, without a shuffle.
 
-    In a word graph a few rows hold much of the matrix. A row that would fill more than half a task is
-    cut into slices, and its vector is copied to each. There are at most two such rows for each
-    partition, which bounds the list of them that is fetched and broadcast.
+    All other entries are partitioned by source and shuffle their partial sums. So do those of a column
+    that would fill more than half a task. Among them, a row of that length is cut into slices, and its
+    vector is copied to each. There are at most two such rows and columns for each partition, which
+    bounds the lists of them that are fetched and broadcast.
 
     ``row_lengths`` is each source with its number of entries. If it is given, the entries are not read
-    to count them.
+    to count them. If the matrix is ``symmetric``, they serve for the columns too. Entries that are stored
+    ``by_target`` already are not partitioned again.
     """
 
     def __init__(
-        self, entries: DataFrame, row_lengths: DataFrame | None = None, min_slice_entries: int = MIN_SLICE_ENTRIES
+        self,
+        entries: DataFrame,
+        row_lengths: DataFrame | None = None,
+        min_slice_entries: int = MIN_SLICE_ENTRIES,
+        width: int = 1,
+        symmetric: bool = False,
+        by_target: bool = False,
     ) -> None:
-        spark = entries.sparkSession
-        lengths = (entries.groupBy("source").count() if row_lengths is None else row_lengths).toDF("source", "length")
-        shape = summarize(lengths, entries=F.sum("length"), longest=F.max("length"))
-        size, longest = shape["entries"] or 0, shape["longest"] or 0
+        spark = self._spark = entries.sparkSession
+        lengths = materialize(entries.groupBy("source").count()) if row_lengths is None else row_lengths
+        lengths = lengths.toDF("source", "length")
+        # The different lengths are fewer than the square root of twice the entries.
+        rows_by_length = dict(lengths.groupBy("length").count().collect())
+        size = sum(length * rows for length, rows in rows_by_length.items())
         self._partitions = _partitions_for(spark, size)
         slice_entries = max(min_slice_entries, size / (2 * self._partitions))
 
-        self._long_rows, self._keys = None, ["source"]
-        if longest > slice_entries:
-            slices = lengths.select("source", F.ceil(F.col("length") / slice_entries).alias("_slices"))
-            self._long_rows = spark.createDataFrame(slices.where(F.col("_slices") > 1).toArrow())
-            self._keys.append("_slice")
-            entries = self._with_slices(entries).withColumn("_slice", F.pmod(F.xxhash64("target"), "_slices"))
-        partitioned = entries.drop("_slices").repartition(self._partitions, *self._keys)
-        self._entries = partitioned.sortWithinPartitions(*self._keys)
+        long_rows = _long_lines(lengths, slice_entries) if max(rows_by_length, default=0) > slice_entries else None
+        long_columns = None
+        if not by_target:
+            long_columns = long_rows if symmetric else _long_lines(entries.groupBy("target").count(), slice_entries)
+        limit = broadcast_limit(spark) * _NUMBERS_PER_ENTRY // max(width, _NUMBERS_PER_ENTRY)
+        too_short = _longest_beyond(rows_by_length, limit)
+        self._broadcast_rows = F.broadcast(lengths.where(F.col("length") > too_short).select("source"))
+
+        others = []
+        if long_columns is not None:
+            targets = F.broadcast(long_columns.select(F.col("source").alias("target")))
+            others.append(entries.join(targets, "target", "left_semi"))
+            entries = entries.join(targets, "target", "left_anti")
+        if too_short:
+            others.append(entries.join(self._broadcast_rows, "source", "left_anti"))
+            entries = entries.join(self._broadcast_rows, "source", "left_semi")
+        # In the order of their sources, equal columns add up to exactly equal sums.
+        partitioned = entries.repartition(self._partitions, "target").sortWithinPartitions("source")
+        self._by_target = entries if by_target else partitioned
+
+        self._by_source, self._long_rows, self._keys = None, long_rows, ["source"]
+        if others:
+            entries = reduce(DataFrame.unionByName, others)
+            if long_rows is not None:
+                self._keys.append("_slice")
+                entries = self._with_slices(entries).withColumn("_slice", F.pmod(F.xxhash64("target"), "_slices"))
+            parts = _partitions_for(spark, size, _MOST_ENTRIES_BY_SOURCE)
+            partitioned = entries.drop("_slices").repartition(parts, *self._keys)
+            self._by_source = partitioned.sortWithinPartitions(*self._keys)
 
     @contextmanager
     def resident(self) -> Iterator[SparseMatrix]:
@@ -60,28 +103,60 @@ class SparseMatrix:
 
         Its products belong to a session of its own, which leaves the caller's settings alone.
         """
-        session = side_session(self._entries.sparkSession, {SHUFFLE_PARTITIONS: self._partitions, **_LOOP_SETTINGS})
+        session = side_session(self._spark, {SHUFFLE_PARTITIONS: self._partitions, **_LOOP_SETTINGS})
         matrix = copy(self)
-        with cached(in_session(self._entries, session)) as matrix._entries:
+        with ExitStack() as held:
+            matrix._by_target = held.enter_context(cached(in_session(self._by_target, session)))
+            if self._by_source is not None:
+                matrix._by_source = held.enter_context(cached(in_session(self._by_source, session)))
             yield matrix
 
     def spread(self, vectors: DataFrame) -> DataFrame:
         """Each entry together with the rows of ``vectors`` whose ``id`` is its source."""
-        vectors = vectors.withColumnRenamed("id", "source")
-        if self._long_rows is not None:
-            each_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-            vectors = self._with_slices(vectors).withColumn("_slice", each_slice).drop("_slices")
-        return self._entries.join(vectors.hint("merge"), self._keys).drop("_slice")
+        return reduce(DataFrame.unionByName, self._spread_parts(vectors))
+
+    def gather(self, vectors: DataFrame, terms: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+        """For each target ``id``, the sums of ``terms`` over its entries and the ``vectors`` of their sources."""
+        sums = [F.sum(term).alias(name) for name, term in terms.items()]
+        parts = [part.groupBy("target", *by).agg(*sums) for part in self._spread_parts(vectors)]
+        total = reduce(DataFrame.union, parts)
+        if len(parts) > 1:
+            total = total.groupBy("target", *by).agg(*[F.sum(name).alias(name) for name in terms])
+        return total.withColumnRenamed("target", "id")
 
     def times(self, vectors: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """For each target ``id``, the weighted sum of its sources' ``columns``."""
-        sums = [F.expr(f"sum(weight * {column}) AS {column}") for column in columns]
-        return self.spread(vectors).groupBy(F.col("target").alias("id"), *by).agg(*sums)
+        return self.gather(vectors, {column: F.expr(f"weight * {column}") for column in columns}, by)
+
+    def _spread_parts(self, vectors: DataFrame) -> Iterator[DataFrame]:
+        vectors = vectors.withColumnRenamed("id", "source")
+        yield self._by_target.join(F.broadcast(vectors.join(self._broadcast_rows, "source", "left_semi")), "source")
+        if self._by_source is not None:
+            if self._long_rows is not None:
+                each_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+                vectors = self._with_slices(vectors).withColumn("_slice", each_slice).drop("_slices")
+            yield self._by_source.join(vectors.hint("merge"), self._keys).drop("_slice")
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._long_rows), "source", "left").fillna({"_slices": 1})
 
 
-def _partitions_for(spark: SparkSession, entries: int) -> int:
+def _long_lines(lengths: DataFrame, slice_entries: float) -> DataFrame | None:
+    """The rows or columns that need several ``_slices``, as ``source``, if there are any."""
+    slices = F.ceil(F.col("length") / slice_entries).alias("_slices")
+    found = lengths.toDF("source", "length").select("source", slices).where(F.col("_slices") > 1).toArrow()
+    return lengths.sparkSession.createDataFrame(found) if len(found) else None
+
+
+def _longest_beyond(rows_by_length: Mapping[int, int], limit: int) -> int:
+    """The length of the longest row that is not among the ``limit`` longest, or 0."""
+    for length in sorted(rows_by_length, reverse=True):
+        limit -= rows_by_length[length]
+        if limit < 0:
+            return length
+    return 0
+
+
+def _partitions_for(spark: SparkSession, entries: int, most: int = _MOST_ENTRIES_PER_PARTITION) -> int:
     busy_cores = min(spark.sparkContext.defaultParallelism, entries // _FEWEST_ENTRIES_PER_PARTITION + 1)
-    return min(max(busy_cores, entries // _MOST_ENTRIES_PER_PARTITION), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return max(min(busy_cores, int(spark.conf.get(SHUFFLE_PARTITIONS))), entries // most)

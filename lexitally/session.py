@@ -56,6 +56,11 @@ def side_session(spark: SparkSession, settings: Mapping[str, str | int | bool])
     return side
 
 
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A side session for steps that hold about as many rows as they read, so that those stay in memory."""
+    return side_session(spark, {"spark.sql.files.maxPartitionBytes": "16m"})
+
+
 def in_session(table: DataFrame, spark: SparkSession) -> DataFrame:
     """The same table, to be planned and run with the settings of another session of this application."""
     if table.sparkSession is spark:
