@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules
 from lexitally.operators.corpus.counts import word_counts
-from lexitally.plans.joins import lookup
-from lexitally.plans.scratch import materialize, summarize, supersede
+from lexitally.plans.joins import lookup_in_place
+from lexitally.plans.scratch import cached, materialize, release, summarize
 from lexitally.plans.sparse import SparseMatrix
 from lexitally.plans.tall import axes, gram, solve_non_negative
 from lexitally.plans.top_k import top_k
-from lexitally.session import in_session
+from lexitally.session import in_session, with_small_splits
 
 
 @dataclass(frozen=True)
@@ -67,25 +67,31 @@ def fit_topics(
     if topics < 1 or tolerance <= 0:
         raise ValueError("topics must be at least 1, and tolerance above 0")
     names = axes(topics)
-    counts = materialize(word_counts(lines, rules, ["file_id"], name="word"))
+    counts = materialize(word_counts(lines, rules, ["file_id"], name="word"), with_small_splits(lines.sparkSession))
     all_files = materialize(counts.select(F.col("file_id").alias("id")).distinct())
-    weights = materialize(_tf_idf(counts, all_files.count(), min_files))
+    # With equal words side by side, the weights compress well when they are stored and shuffled.
+    by_word = _tf_idf(counts, all_files.count(), min_files).sortWithinPartitions("word", "file_id")
+    weights = materialize(by_word, with_small_splits(lines.sparkSession))
     squares = summarize(weights, total=F.sum(F.pow("weight", 2)))["total"] or 1.0
 
-    errors = []
-    words = files = all_files.withColumns({name: uniform_draw(seed, axis, "id") for axis, name in enumerate(names)})
+    errors, words = [], None
+    files = all_files.withColumns({name: uniform_draw(seed, axis, "id") for axis, name in enumerate(names)})
     with (
-        SparseMatrix(weights.toDF("source", "target", "weight")).resident() as files_to_words,
-        SparseMatrix(weights.toDF("target", "source", "weight")).resident() as words_to_files,
+        SparseMatrix(weights.toDF("source", "target", "weight"), width=topics).resident() as files_to_words,
+        SparseMatrix(weights.toDF("target", "source", "weight"), width=topics).resident() as words_to_files,
     ):
         file_products = gram(files, topics)
-        while len(errors) < 3 or errors[-2] - errors[-1] > tolerance:
-            words = supersede(words, solve_non_negative(files_to_words.times(files, names), file_products))
-            word_products = gram(words, topics)
-            files = supersede(files, solve_non_negative(words_to_files.times(words, names), word_products))
-            file_products = gram(files, topics)
-            # What is left by a least-squares fit is orthogonal to the fit, so its size needs no pass of its own.
-            errors.append(1 - (file_products * word_products).sum() / squares)
+        while words is None:
+            # A pass's words can be recomputed from the stored files, so only those of the last pass are written.
+            with cached(solve_non_negative(files_to_words.times(files, names), file_products)) as fitted:
+                earlier_files, word_products = files, gram(fitted, topics)
+                files = materialize(solve_non_negative(words_to_files.times(fitted, names), word_products))
+                file_products = gram(files, topics)
+                # What is left by a least-squares fit is orthogonal to the fit, so its size needs no pass of its own.
+                errors.append(1 - (file_products * word_products).sum() / squares)
+                if len(errors) >= 3 and not errors[-2] - errors[-1] > tolerance:
+                    words = materialize(fitted)
+            release(earlier_files)
 
     mass = summarize(words, **{name: F.sum(name) for name in names})
     words, files = in_session(words, lines.sparkSession), all_files.join(files, "id", "left").fillna(0.0)
@@ -101,10 +107,10 @@ def _tf_idf(counts: DataFrame, files: int, min_files: int) -> DataFrame:
     """``file_id, word, weight``."""
     spread_of_words = counts.groupBy("word").agg(F.count("*").alias("files")).where(F.col("files") >= min_files)
     weight = F.log1p("cnt") * F.ln((files + 1) / F.col("files"))
-    raw = lookup(counts, materialize(spread_of_words), ["word"], "files").withColumn("weight", weight)
+    raw = lookup_in_place(counts, materialize(spread_of_words), ["word"], "files").withColumn("weight", weight)
     length = F.sqrt(F.sum(F.pow("weight", 2)))
     lengths = materialize(raw.groupBy("file_id").agg(length.alias("length"), F.count("*").alias("words")))
-    return lookup(raw, lengths, ["file_id"], "words").select(
+    return lookup_in_place(raw, lengths, ["file_id"], "words").select(
         "file_id", "word", (F.col("weight") / F.col("length")).alias("weight")
     )
 
