@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.terms import by_frequency, by_score
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph
-from lexitally.plans.joins import lookup
+from lexitally.plans.joins import EntrySize, lookup, lookup_in_place
+from lexitally.plans.running import running_totals
 from lexitally.plans.scratch import materialize, summarize
 from lexitally.plans.sparse import SparseMatrix
 from lexitally.plans.top_k import top_k
@@ -16,17 +19,40 @@ from lexitally.plans.top_k import top_k
 # Probe words per row of the product: few enough for the aggregation to stay in generated code.
 _PROBES_PER_BLOCK = 25
 
+# A stored row holds at most this many entries of a stripe.
+SECTION_ENTRIES = 1_000_000
+
+# Pairs are multiplied in batches that look up about this many entries.
+BATCH_ENTRIES = 500_000
+
 
 class WordStripes:
     """The whole stripes of the words that occur at least ``min_count`` times.
 
     ``entries`` holds their edges, and ``words`` has ``id, word, cnt, norm, degree`` of those that have any.
+    To keep stripes small, a ``target`` is the neighbour's place among all ids, from 1. They are stored as
+    arrays, in sections of the neighbours if there are more than ``section_entries`` of those.
     """
 
-    def __init__(self, graph: TokenGraph, min_count: int) -> None:
-        vocabulary = graph.words(min_count)
+    def __init__(self, graph: TokenGraph, min_count: int, section_entries: int = SECTION_ENTRIES) -> None:
+        vocabulary, tokens = graph.words(min_count), EntrySize.of(graph.tokens, "cnt")
+        self._sections = tokens.entries // section_entries + 1
+        self._cores = vocabulary.sparkSession.sparkContext.defaultParallelism
+        ranked = running_totals(graph.tokens.select("id", "cnt", F.lit(1).alias("place")), ["place"], ["id"])
+        place = F.col("place_running").cast("int" if tokens.entries < 2**31 else "bigint")
+        places = materialize(ranked.select("id", "cnt", place).toDF("target", "cnt", "place"))
+
         sources = vocabulary.select("id", "cnt").toDF("source", "cnt")
-        self.entries = materialize(lookup(graph.edges(), sources, ["source"], "cnt").drop("cnt"))
+        edges = lookup_in_place(graph.edges(), sources, ["source"], "cnt").drop("cnt")
+        self._stripes = materialize(
+            lookup_in_place(edges, places, ["target"], "cnt", size=tokens)
+            .select("source", (F.col("place") % self._sections).cast("int").alias("section"), "weight", "place")
+            .repartition(max(self._cores, (tokens.weight or 0) // SECTION_ENTRIES), "source", "section")
+            .groupBy("source", "section")
+            .agg(F.sort_array(F.collect_list(F.struct("weight", F.col("place").alias("target")))).alias("stripe"))
+            .select("source", "section", "stripe.target", "stripe.weight")
+        )
+        self.entries = self._stripes.select("source", F.inline(F.arrays_zip("target", "weight")))
         sizes = self.entries.groupBy(F.col("source").alias("id")).agg(
             F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"), F.count("*").alias("degree")
         )
@@ -50,7 +76,7 @@ class WordStripes:
         ranked = top_k(scored, k, by_score("cosine", 9, "other_word"), ["probe"], rank="other_rank")
         return ranked.select("word", "other_word", "cosine", "other_rank")
 
-    def cosines(self, pairs: DataFrame) -> DataFrame:
+    def cosines(self, pairs: DataFrame, batch_entries: int = BATCH_ENTRIES) -> DataFrame:
         """``word, other_word, cosine`` for each ``id, other_id`` pair that shares a neighbour.
 
         The shorter stripe of a pair is looked up in the longer, so a huge stripe is not copied for
@@ -64,23 +90,37 @@ class WordStripes:
                 "other_word",
                 F.least("length", "other_length")["id"].alias("id"),
                 F.greatest("length", "other_length")["id"].alias("longer"),
+                F.least("degree", "other_degree").alias("lookups"),
                 (F.col("norm") * F.col("other_norm")).alias("norms"),
             )
         )
-        scored = oriented.join(self._dots(oriented.select("id", "longer").distinct()), ["id", "longer"])
+        dots = self._dots(oriented.select("id", "longer", "lookups").distinct(), batch_entries)
+        scored = oriented.join(dots, ["id", "longer"])
         return scored.select("word", "other_word", (F.col("dot") / F.col("norms")).alias("cosine"))
 
-    def _dots(self, pairs: DataFrame) -> DataFrame:
-        """The ``dot`` product of the stripes ``id`` and ``longer`` of each pair."""
-        # Hashed into one leading key, an entry's two ids sort far faster than one after the other.
-        cell = F.xxhash64("longer", "target")
-        wanted = SparseMatrix(self.entries, self.words.select("id", "degree")).spread(pairs).withColumn("cell", cell)
-        present = self.entries.toDF("longer", "target", "other_weight").withColumn("cell", cell)
-        return (
-            wanted.join(present, ["cell", "longer", "target"])
-            .groupBy(F.col("source").alias("id"), "longer")
-            .agg(F.sum(F.col("weight").cast("double") * F.col("other_weight")).alias("dot"))
+    def _dots(self, pairs: DataFrame, batch_entries: int) -> DataFrame:
+        """The ``dot`` product of the stripes ``id`` and ``longer`` of each pair, where it is positive.
+
+        Stripes travel as arrays, once to each batch that needs them. The pairs of one longer stripe share a
+        batch, or several if their ``lookups`` are too many for one.
+        """
+        loads = materialize(pairs.groupBy("longer").agg(F.sum("lookups").alias("load")))
+        batch_load = batch_entries * self._sections
+        batches = (summarize(loads, load=F.sum("load"))["load"] or 0) // batch_load + 1
+        share = F.pmod(F.xxhash64("id"), F.ceil(F.col("load") / batch_load))
+        batch = F.pmod(F.xxhash64("longer", share), F.lit(batches)).alias("batch")
+        placed = materialize(lookup(pairs, loads, ["longer"], "load").select(batch, "id", "longer"))
+
+        tasks = max(self._cores, batches * self._sections // 4)
+        needed = placed.select("batch", F.explode(F.array("id", "longer")).alias("source")).distinct()
+        each_section = F.explode(F.sequence(F.lit(0), F.lit(self._sections - 1)))
+        stripes = self._stripes.join(needed, "source")
+        pair_groups, stripe_groups = (
+            side.repartition(tasks, "batch", "section").toDF(*side.columns).groupBy("batch", "section")
+            for side in (placed.withColumn("section", each_section), stripes)
         )
+        parts = pair_groups.cogroup(stripe_groups).applyInArrow(_batch_dots, "id bigint, longer bigint, dot double")
+        return parts.where(F.col("dot") > 0).groupBy("id", "longer").agg(F.sum("dot").alias("dot"))
 
 
 def similar_words(
@@ -93,6 +133,30 @@ def similar_words(
     return WordStripes(graph, min(min_count, rarest_top)).best_matches(top, k, min_count)
 
 
+def _batch_dots(pairs: pa.Table, stripes: pa.Table) -> pa.Table:
+    """The ``dot`` of each pair ``id, longer``, from the ``target`` and ``weight`` arrays of each ``source``."""
+    found = pairs.select(["id", "longer"])
+    if not len(stripes):
+        return found.append_column("dot", pa.array(np.zeros(len(pairs))))
+    stripes = stripes.sort_by("source")
+    sources, targets = stripes["source"].to_numpy(), stripes["target"].combine_chunks()
+    weights = stripes["weight"].combine_chunks().flatten().to_numpy().astype(float)
+    lengths = targets.value_lengths().to_numpy()
+    neighbors = targets.flatten().dictionary_encode().indices.to_numpy()
+    cells = np.repeat(np.arange(len(sources)), lengths) * len(neighbors) + neighbors
+    order = np.argsort(cells)
+    cells, neighbors, weights = cells[order], neighbors[order], weights[order]
+
+    found = found.filter(np.isin(found["id"].to_numpy(), sources) & np.isin(found["longer"].to_numpy(), sources))
+    shorter, longer = (np.searchsorted(sources, column.to_numpy()) for column in found.columns)
+    pair = np.repeat(np.arange(len(found)), lengths[shorter])
+    entry = np.arange(len(pair)) + (lengths.cumsum()[shorter] - lengths[shorter].cumsum())[pair]
+    wanted = longer[pair] * len(neighbors) + neighbors[entry]
+    match = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
+    products = np.where(cells[match] == wanted, weights[entry] * weights[match], 0)
+    return found.append_column("dot", pa.array(np.bincount(pair, products, len(found)), pa.float64()))
+
+
 def _dots_with_probes(entries: DataFrame, probes: DataFrame, others: DataFrame) -> DataFrame:
     """Each of the ``others`` with its ``dot`` product with each ``probe``, where that is positive."""
     slots = [f"slot_{slot}" for slot in range(_PROBES_PER_BLOCK)]
@@ -103,7 +167,8 @@ def _dots_with_probes(entries: DataFrame, probes: DataFrame, others: DataFrame)
         .groupBy(F.col("target").alias("id"), F.floor(place / _PROBES_PER_BLOCK).alias("block"))
         .agg(*[F.sum(F.when(in_slot == slot, weight).otherwise(0.0)).alias(name) for slot, name in enumerate(slots)])
     )
-    transposed = SparseMatrix(entries.toDF("target", "source", "weight"))
+    width = probes.count() + _PROBES_PER_BLOCK
+    transposed = SparseMatrix(entries.toDF("target", "source", "weight"), width=width, by_target=True)
     return (
         transposed.times(columns, slots, ["block"])
         .join(others, "id")

@@ -29,9 +29,10 @@ from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.similarity import WordStripes
 from lexitally.operators.graph.token_graph import TokenGraph
-from lexitally.plans.joins import lookup
+from lexitally.plans.joins import lookup, lookup_in_place
 from lexitally.plans.scratch import materialize, release, supersede
 from lexitally.plans.top_k import top_k
+from lexitally.session import with_small_splits
 
 # A bucket is cut into slices that pair about this many visitors with at most this many champions.
 _VISITORS_PER_SLICE = 512
@@ -110,7 +111,7 @@ def _sums_in_word_order(sample: DataFrame, matches: DataFrame) -> np.ndarray:
 
 def _search(stripes: WordStripes, seekers: DataFrame, k: int, effort: SearchEffort) -> DataFrame:
     """The stored partners of the words whose ``id`` is among the ``seekers``."""
-    profiles = materialize(_profiles(stripes, effort.profile_entries))
+    profiles = materialize(_profiles(stripes, effort.profile_entries), with_small_splits(seekers.sparkSession))
     batches = profiles.count() * effort.buckets_per_word // _VISITORS_PER_BATCH + 1
     candidates = (
         _bucket_slices(profiles, seekers, effort)
@@ -128,7 +129,7 @@ def _profiles(stripes: WordStripes, entries: int) -> DataFrame:
     """Each word's ``id`` with its ``degree`` and its ``profile``, heaviest neighbour first."""
     edges = stripes.entries.toDF("id", "bucket", "weight")
     shared = materialize(edges.groupBy("bucket").count().where(F.col("count") > 1))
-    telling = lookup(edges, shared, ["bucket"], "count").drop("count")
+    telling = lookup_in_place(edges, shared, ["bucket"], "count").drop("count")
     entry = F.struct((F.col("weight") / F.col("norm")).cast("float").alias("pull"), "bucket")
     return (
         top_k(telling, entries, [F.desc("weight"), F.desc("bucket")], ["id"])
@@ -140,8 +141,8 @@ def _profiles(stripes: WordStripes, entries: int) -> DataFrame:
 
 def _bucket_slices(profiles: DataFrame, seekers: DataFrame, effort: SearchEffort) -> DataFrame:
     """For each ``bucket`` and ``slice``, its words with their profiles and whether each is a ``champion``."""
-    common_bucket = F.struct(F.col("degree").cast("float").alias("pull"), F.lit(0).cast("bigint").alias("bucket"))
-    visited = F.array_append(F.slice("profile", 1, effort.buckets_per_word), common_bucket)
+    common_bucket = F.struct(F.col("degree").cast("float").alias("pull"), F.lit(0).alias("bucket"))
+    visited = F.concat(F.slice("profile", 1, effort.buckets_per_word), F.array(common_bucket))
     visits = profiles.select("id", F.inline(visited))
     buckets = materialize(visits.groupBy("bucket").count().where(F.col("count") > 1))
 

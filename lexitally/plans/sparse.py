@@ -111,10 +111,6 @@ class SparseMatrix:
                 matrix._by_source = held.enter_context(cached(in_session(self._by_source, session)))
             yield matrix
 
-    def spread(self, vectors: DataFrame) -> DataFrame:
-        """Each entry together with the rows of ``vectors`` whose ``id`` is its source."""
-        return reduce(DataFrame.unionByName, self._spread_parts(vectors))
-
     def gather(self, vectors: DataFrame, terms: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
         """For each target ``id``, the sums of ``terms`` over its entries and the ``vectors`` of their sources."""
         sums = [F.sum(term).alias(name) for name, term in terms.items()]
