@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import SIGN_COUNTED, TokenRules, is_number, is_word
+from lexitally.operators.corpus.tokens import text_bytes
 
 ARTICLE_OPENING = "<doc "
 
 BLOCK_LINES = 20_000
 _BLOCK = ["file_id", "_block"]
 
+# A task holds a count for each token of each of its articles, which takes many times the size of their text.
+TASK_BYTES = 8_000_000
+
 
 def with_article_start(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Add each line's ``start_line_no``, and leave out the lines before a file's first article.
@@ -23,16 +27,18 @@ def with_article_start(lines: DataFrame, block_lines: int = BLOCK_LINES) -> Data
 
 
 def article_token_totals(
-    lines: DataFrame, rules: TokenRules = SIGN_COUNTED, block_lines: int = BLOCK_LINES
+    lines: DataFrame, rules: TokenRules = SIGN_COUNTED, block_lines: int = BLOCK_LINES, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
     """For each article: ``line_count``, occurrences of ``words`` and ``numbers``, and ``distinct_words``.
 
     An article is counted where its block lies. Only one that crosses blocks has its tokens shuffled.
+    A task takes blocks with about ``task_bytes`` of text, so its memory does not grow with the corpus.
     """
+    tasks = max(text_bytes(lines) // task_bytes + 1, lines.sparkSession.sparkContext.defaultParallelism)
     article, token, cnt = ["file_id", "start_line_no"], F.col("token"), F.col("cnt")
     # A line is counted at its first token, or at the null that stands in for it.
     in_block = (
-        _in_blocks(lines.select("file_id", "line_no", "line"), block_lines)
+        _in_blocks(lines.select("file_id", "line_no", "line"), block_lines, tasks)
         .select("*", F.posexplode_outer(rules.tokens("line")).alias("pos", "token"))
         .groupBy(*article, "_block", "_crosses", "token")
         .agg(F.count("token").alias("cnt"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("lines"))
@@ -49,7 +55,7 @@ def article_token_totals(
     )
 
 
-def _in_blocks(lines: DataFrame, block_lines: int) -> DataFrame:
+def _in_blocks(lines: DataFrame, block_lines: int, tasks: int | None = None) -> DataFrame:
     """Lines with their ``_block``, ``start_line_no``, and whether that article ``_crosses`` a block's bounds."""
     opening = F.col("_opening")
     marked = lines.withColumns(
@@ -68,8 +74,9 @@ def _in_blocks(lines: DataFrame, block_lines: int) -> DataFrame:
             F.when(F.lead("_block").over(blocks).isNotNull(), opening).alias("_leaving"),
         )
     )
+    dealt = marked.repartition(tasks, *_BLOCK) if tasks else marked
     return (
-        marked.withColumn("_opening", F.max(opening).over(Window.partitionBy(*_BLOCK).orderBy("line_no")))
+        dealt.withColumn("_opening", F.max(opening).over(Window.partitionBy(*_BLOCK).orderBy("line_no")))
         .join(bounds, _BLOCK)
         .select(
             *lines.columns,

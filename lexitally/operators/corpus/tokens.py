@@ -17,6 +17,7 @@ from lexitally.functions.tokens import (
     pieces,
 )
 from lexitally.functions.values import matches_wholly
+from lexitally.plans.scratch import summarize
 
 # The names of the metrics.
 TOTAL_LINES = "TOTAL_LINES"
@@ -79,6 +80,11 @@ def token_contexts(lines: DataFrame, offsets: Mapping[str, int], rules: TokenRul
     )
 
 
+def text_bytes(lines: DataFrame) -> int:
+    """The size of all lines together, by which work is divided. It takes a scan, but no tokenizing."""
+    return summarize(lines, size=F.sum(F.octet_length("line")))["size"] or 0
+
+
 def line_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The column ``TOTAL_LINES`` for each group. Blank lines count."""
     return lines.groupBy(*by).agg(F.count("*").alias(TOTAL_LINES))
