@@ -9,8 +9,15 @@ from lexitally.functions.terms import by_frequency, pair_term
 from lexitally.functions.tokens import NUMBER, SIGN_COUNTED, SIGN_FREE, WORD, TokenRules
 from lexitally.functions.values import matches_wholly
 from lexitally.operators.corpus.counts import count_by
-from lexitally.operators.corpus.pairs import DEFAULT_WINDOW, adjacent_pairs, forward_pairs, pairs_of_kind
+from lexitally.operators.corpus.pairs import (
+    DEFAULT_WINDOW,
+    adjacent_pairs,
+    expected_pairs,
+    forward_pairs,
+    pairs_of_kind,
+)
 from lexitally.plans.joins import lookup
+from lexitally.plans.packed import packed_counts
 from lexitally.plans.scratch import materialize
 from lexitally.plans.top_k import top_k
 
@@ -64,13 +71,10 @@ def pair_distance_profile(
 ) -> DataFrame:
     """Word pair counts split by distance into ``d1``, ``d2`` and so on. A fixed phrase has one distance."""
     distances = range(1, window + 1)
-    by_distance = [F.count_if(F.col("distance") == distance).alias(f"d{distance}") for distance in distances]
-    return (
-        pairs_of_kind(forward_pairs(lines, window, rules), WORD, WORD)
-        .groupBy(pair_term("first_token", "second_token").alias("term"))
-        .agg(F.count("*").alias("cnt"), *by_distance)
-        .where(F.col("cnt") >= min_count)
-    )
+    by_distance = [(F.col("distance") == distance).alias(f"d{distance}") for distance in distances]
+    pairs = pairs_of_kind(forward_pairs(lines, window, rules), WORD, WORD)
+    occurrences = pairs.select(pair_term("first_token", "second_token").alias("term"), *by_distance)
+    return packed_counts(occurrences, ["term"], expected_pairs(lines, window), min_count)
 
 
 def top_words_per_year(

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.functions.tokens import NUMBER, SIGN_COUNTED, SIGN_FREE, WORD, TokenRules, kind_of
-from lexitally.operators.corpus.tokens import token_contexts
+from lexitally.operators.corpus.tokens import text_bytes, token_contexts
 
 # How many tokens ahead a token finds its partners.
 DEFAULT_WINDOW = 2
 
+# Prose has about one token in this many bytes, since its short words are dropped.
+_BYTES_PER_TOKEN = 16
+
 
 def offsets_ahead(window: int) -> dict[str, int]:
     """The ``token_contexts`` offsets of the next ``window`` tokens."""
@@ -19,6 +22,11 @@ def offsets_ahead(window: int) -> dict[str, int]:
     return {f"ahead_{distance}": distance for distance in range(1, window + 1)}
 
 
+def expected_pairs(lines: DataFrame, window: int) -> int:
+    """Roughly how many ``forward_pairs`` there are, from the size of the text alone."""
+    return text_bytes(lines) * window // _BYTES_PER_TOKEN
+
+
 def adjacent_pairs(lines: DataFrame, rules: TokenRules = SIGN_FREE) -> DataFrame:
     """Every token with the next one, of any kinds, as ``pos, first_token, second_token``."""
     contexts = token_contexts(lines, {"second_token": 1}, rules)
