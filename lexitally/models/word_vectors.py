@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexitally.functions.draws import uniform_draw
 from lexitally.functions.tokens import SIGN_FREE, TokenRules
 from lexitally.operators.graph.token_graph import TokenGraph, with_both_ends
-from lexitally.plans.scratch import materialize, supersede
+from lexitally.plans.scratch import materialize, release, supersede
 from lexitally.plans.sparse import SparseMatrix
 from lexitally.plans.tall import axes, gram, transform
 
@@ -51,10 +51,12 @@ def leading_subspace(entries: DataFrame, ids: DataFrame, dimensions: int, tolera
         return ids
     block = stretched = _with_random_axes(ids, 0, width)
     energies: list[float] = []
-    with SparseMatrix(entries).resident() as matrix:
+    with SparseMatrix(entries, width=width, symmetric=True).resident() as matrix:
         # The random start is not orthonormal, so the first pass gives no figure to compare with.
         while width and (len(energies) < 3 or energies[-1] - energies[-2] > tolerance * energies[-1]):
-            stretched = supersede(stretched, matrix.times(matrix.times(block, axes(width)), axes(width)))
+            halfway = materialize(matrix.times(block, axes(width)))
+            stretched = supersede(stretched, matrix.times(halfway, axes(width)))
+            release(halfway)
             squares, directions = np.linalg.eigh(gram(stretched, width))
             kept = np.flatnonzero(squares > _RANK_CUTOFF * squares[-1])[::-1]
             lengths, width = np.sqrt(squares[kept]), len(kept)
