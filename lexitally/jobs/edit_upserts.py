@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from lexitally.sources.store import Store, StoredTable
 from lexitally.sources.tables import SCHEMAS
 
 _LINES = StoredTable("lines", SCHEMAS["line_edits"], latest_versions, tuple(LINE_KEY))
+_ALL_TERMS = partial(tagged_counts, packed=True)
 
 
 class EditedCorpus:
@@ -29,7 +32,7 @@ class EditedCorpus:
     come in any order and any number of times, and a stopped run can simply be repeated.
     """
 
-    def __init__(self, spark: SparkSession, path: str, counter: Counter = tagged_counts) -> None:
+    def __init__(self, spark: SparkSession, path: str, counter: Counter = _ALL_TERMS) -> None:
         no_counts = counter(spark.range(0).select(F.lit("").alias("line")))
         self._counter = counter
         # The term itself comes before its tag, because joins sort fastest on a first key that varies.
@@ -40,7 +43,7 @@ class EditedCorpus:
     def load(self, lines: DataFrame) -> None:
         """Store and count the corpus to start from, unless that is already done."""
         if self._store.version < 0:
-            self._store.commit(0, {_LINES: unedited(lines), self._counts: self._counter(lines)})
+            self._store.commit(0, {_LINES: unedited(lines), self._counts: self._counter(lines)}, in_place=True)
 
     def apply(self, edits: DataFrame) -> DataFrame:
         """Apply edits, and return the terms whose totals changed with ``old_cnt`` and ``new_cnt``."""

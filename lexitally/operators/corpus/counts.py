@@ -16,11 +16,13 @@ from lexitally.functions.tokens import NUMBER, SIGN_COUNTED, SIGN_FREE, WORD, To
 from lexitally.operators.corpus.pairs import (
     DEFAULT_WINDOW,
     adjacent_pairs,
+    expected_pairs,
     forward_pairs,
     offsets_ahead,
     pairs_of_kind,
 )
 from lexitally.operators.corpus.tokens import token_contexts
+from lexitally.plans.packed import packed_counts
 from lexitally.plans.top_k import top_k
 
 
@@ -90,13 +92,19 @@ def report_terms(
 
 
 def tagged_counts(
-    lines: DataFrame, window: int = DEFAULT_WINDOW, rules: TokenRules = SIGN_COUNTED, by: Sequence[str] = ()
+    lines: DataFrame,
+    window: int = DEFAULT_WINDOW,
+    rules: TokenRules = SIGN_COUNTED,
+    by: Sequence[str] = (),
+    packed: bool = False,
 ) -> DataFrame:
     """The counts of words, word:word pairs and number:word pairs as ``tag, term, cnt``.
 
     A term's spelling shows its tag, so the tag is added after the shuffle and does not travel.
+    ``packed`` gives the same counts with far less disk, for one more scan and a pass through Arrow.
     """
-    counts = count_by(report_terms(lines, window, rules, by), *by, "term")
+    terms, keys = report_terms(lines, window, rules, by), [*by, "term"]
+    counts = packed_counts(terms, keys, expected_pairs(lines, window)) if packed else count_by(terms, *keys)
     return counts.select(*by, tag_of(F.col("term")).alias("tag"), "term", "cnt")
 
 

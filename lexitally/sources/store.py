@@ -6,7 +6,8 @@ the cost of a commit in proportion to its changes. When there are too many, a co
 smaller ones before it. A store has one writer at a time.
 
 A table with a key is written in the order of the key's hash. Looking up some keys then reads only the
-Parquet row groups and pages in whose range of hashes they lie.
+Parquet row groups and pages in whose range of hashes they lie. Many keys lie in all ranges; a bitmap of
+their hashes then drops most other rows before they are shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexitally.plans.joins import broadcast_limit
 from lexitally.sources.filesystem import Location, OwnFolder
 
 _MARKER = "_COMMITTED"
@@ -29,6 +31,11 @@ _KEY_HASH = "_key_hash"
 # Wanted hashes are fetched as one range for each value of their first bits, and joined into this many ranges.
 _FETCHED_BITS = 12
 _MOST_RANGES = 64
+# The ranges of more keys than this hold nearly all hashes.
+_MOST_KEYS_IN_RANGES = 4096
+# A bitmap of wanted hashes has rows of this many 64-bit numbers, and 16 bits for each key up to the broadcast limit.
+_BITMAP_WIDTH = 16
+_KEYS_PER_BITMAP_ROW = 64
 
 
 @dataclass(frozen=True)
@@ -79,13 +86,17 @@ class Store:
         if matching is not None:
             if table.key:
                 matching = matching.select(*[F.col(name).cast(rows.schema[name].dataType) for name in table.key])
-                rows = rows.where(_in_hash_ranges(matching))
+                rows = _with_wanted_hashes(rows, matching)
             rows = rows.join(matching, matching.columns, "left_semi")
         rows = rows.drop(_KEY_HASH)
         return table.merge(rows) if len(commits) > 1 else rows
 
-    def commit(self, version: int, changes: Mapping[StoredTable, DataFrame]) -> None:
-        """Apply changes to all tables at once. Each table's changes must be merged already."""
+    def commit(self, version: int, changes: Mapping[StoredTable, DataFrame], in_place: bool = False) -> None:
+        """Apply changes to all tables at once. Each table's changes must be merged already.
+
+        ``in_place`` suits a bulk load: each file is sorted by itself, which spares a shuffle of all rows.
+        In return, looking up a key reads a page of every file of that commit.
+        """
         if version <= self.version:
             raise ValueError(f"version {version} is already committed in {self._root}")
         taken_in = self._commits_to_take_in()
@@ -97,8 +108,9 @@ class Store:
                 rows = table.merge(earlier.union(rows))
             if table.key:
                 typed_key = [F.col(name).cast(earlier.schema[name].dataType) for name in table.key]
-                rows = rows.withColumn(_KEY_HASH, F.hash(*typed_key)).orderBy(_KEY_HASH)
-            rows.write.parquet(str(folder / table.name))
+                rows = rows.withColumn(_KEY_HASH, F.hash(*typed_key))
+                rows = rows.sortWithinPartitions(_KEY_HASH) if in_place else rows.orderBy(_KEY_HASH)
+            rows.write.parquet(str(folder / table.name), compression="zstd")
         (folder / _MARKER).make_empty_file()
         self._written[folder.name] = folder
         if taken_in:
@@ -134,6 +146,21 @@ class Store:
         self._superseded = [self._written.pop(name) for name in names & self._written.keys()]
 
 
+def _with_wanted_hashes(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All stored rows that have one of the keys, and a few others, found without shuffling them."""
+    wanted = keys.count()
+    if wanted <= _MOST_KEYS_IN_RANGES:
+        return rows.where(_in_hash_ranges(keys))
+    height = min(wanted // _KEYS_PER_BITMAP_ROW, broadcast_limit(rows.sparkSession)) + 1
+    line = F.pmod(F.floor(F.col(_KEY_HASH) / (64 * _BITMAP_WIDTH)), F.lit(height))
+    slot, bit = F.pmod(F.shiftright(_KEY_HASH, 6), F.lit(_BITMAP_WIDTH)), F.expr(f"shiftleft(1L, {_KEY_HASH} & 63)")
+    bits = F.array(*[F.bit_or(F.when(slot == place, bit).otherwise(0)) for place in range(_BITMAP_WIDTH)])
+    hashes = keys.select(F.hash(*keys.columns).alias(_KEY_HASH)).withColumn("_line", line)
+    bitmap = hashes.repartition("_line").groupBy("_line").agg(bits.alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), line == F.col("_line"), "left")
+    return marked.where((F.col("_bits")[slot].bitwiseAND(bit) != 0) | F.col(_KEY_HASH).isNull()).select(*rows.columns)
+
+
 def _in_hash_ranges(keys: DataFrame) -> Column:
     """A filter that Parquet can skip by: a few ranges that hold the keys' hashes, parted at their widest gaps."""
     hashes = keys.select(F.hash(*keys.columns).alias(_KEY_HASH))
